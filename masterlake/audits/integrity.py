@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from masterlake.functions.names import quoted
 from masterlake.functions.text import filled, loose_key, names_where, without_white_space
 from masterlake.operators.cleaning import data_columns, unique_rows, valid_rows, valid_text
-from masterlake.operators.frames import union_named, with_costly_columns
+from masterlake.operators.frames import union_all, union_named, with_costly_columns
 from masterlake.operators.keys import key_text, keyed_rows
 from masterlake.operators.skew import key_hash
 from masterlake.rules import DIMENSIONS, TableRules
@@ -20,6 +20,8 @@ MATERIAL_REFERENCES = {
     "distribution_channel_cd": "z_distch",
     "successor_id": "z_material",
 }
+# The hierarchies, each with the column that names a row's parent.
+_PARENTS = {"z_prodgrp": "parent_hierarchy", "z_prfcent": "parent_center_cd"}
 
 
 def conflicting_keys(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules] = DIMENSIONS) -> DataFrame:
@@ -48,11 +50,8 @@ def orphan_codes(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules
     The cause is ``QUARANTINED`` if the target has the key in bad rows only, else ``UNKNOWN``. Both sides are
     reduced to one row per code before they meet, so a catch-all code is no heavier than any other.
     """
-    codes = ", ".join(f"('{target}', string({column}))" for column, target in MATERIAL_REFERENCES.items())
     used = (
-        valid_rows(tables["z_material"], rules["z_material"])
-        .selectExpr("MATERIAL_ID", f"inline(array({codes})) AS (table_name, code)")
-        .where(filled("code"))
+        _with_codes(valid_rows(tables["z_material"], rules["z_material"]), MATERIAL_REFERENCES)
         .groupBy("table_name", "code")
         .agg(F.count("*").alias("row_count"), F.count_distinct("MATERIAL_ID").alias("material_count"))
     )
@@ -70,10 +69,36 @@ def orphan_codes(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules
     )
 
 
+def unused_keys(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules] = DIMENSIONS) -> DataFrame:
+    """The product groups, profit centers and channels that could be archived, with their first and last load.
+
+    They have a valid row, but no valid row names them: neither a material's nor, as its parent, one of their own
+    table. Keys and uses meet in one aggregation, so there is no join for a catch-all code to skew.
+    """
+    lookups = {column: target for column, target in MATERIAL_REFERENCES.items() if target != "z_material"}
+    naming = {"z_material": lookups} | {table: {column: table} for table, column in _PARENTS.items()}
+    uses = union_all(
+        _with_codes(valid_rows(tables[name], rules[name]), references).selectExpr("table_name", "code AS business_key")
+        for name, references in naming.items()
+    )
+    keys = keyed_rows({name: tables[name] for name in lookups.values()}, rules).where("valid")
+    return (
+        keys.unionByName(uses.withColumn("used", F.lit(True)), allowMissingColumns=True)
+        .groupBy("table_name", "business_key")
+        .agg(
+            F.min("load_date").alias("first_load_date"),
+            F.max("load_date").alias("last_load_date"),
+            F.count("used").alias("uses"),
+        )
+        .where("uses = 0")
+        .drop("uses")
+    )
+
+
 def check_calendar(dates: DataFrame) -> DataFrame:
     """Per clean calendar key: whether its fields agree with its date, and the doubled or missing days around it."""
     calendar = unique_rows(dates, DIMENSIONS["z_date"], up_to="DAY")
-    # The window sees one row per distinct date, however large the table is.
+    # The window sees one row per distinct date: 366 a year at most, however large the table is.
     gap = F.datediff("DATE", F.lag("DATE").over(Window.orderBy("DATE"))) - 1
     days = calendar.groupBy("DATE").agg(F.count("*").alias("keys_on_date")).withColumn("gap", gap)
     return calendar.join(days, "DATE").selectExpr(
@@ -86,6 +111,12 @@ def check_calendar(dates: DataFrame) -> DataFrame:
     )
 
 
+def _with_codes(rows: DataFrame, references: Mapping[str, str]) -> DataFrame:
+    """Each row once for every filled ``code`` that it holds, with the ``table_name`` that the code points into."""
+    codes = ", ".join(f"('{target}', string({column}))" for column, target in references.items())
+    return rows.selectExpr("*", f"inline(array({codes})) AS (table_name, code)").where(filled("code"))
+
+
 def _conflicts(bronze: DataFrame, rules: TableRules) -> DataFrame:
     """Casts decide which rows are valid, but rows are compared as text: ``07`` and ``7`` are two variants."""
     text = valid_text(bronze, rules)

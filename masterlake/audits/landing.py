@@ -10,7 +10,7 @@ from masterlake.functions.inference import narrowest_type
 from masterlake.functions.names import table_name_of
 from masterlake.operators.dedup import first_per_key
 from masterlake.operators.frames import listing
-from masterlake.operators.skew import find_hot_keys, lookup
+from masterlake.operators.skew import lookup
 from masterlake.sources import csv_files
 from masterlake.storage.scratch import materialize
 
@@ -93,7 +93,7 @@ def redeliveries(files: DataFrame) -> DataFrame:
     )
     firsts = first_per_key(digests, same, earliest=["modified_at"], copies=F.count("*"))
     originals = firsts.where("copies > 1").selectExpr(*same, "file_path AS original_path")
-    copies = lookup(digests, originals, same, find_hot_keys(digests, same), "inner").where("file_path != original_path")
+    copies = lookup(digests, originals, same, "inner").where("file_path != original_path")
     return copies.select("file_path", "folder", "modified_at", "original_path", "size_bytes")
 
 
@@ -103,7 +103,7 @@ def inferred_types(files: DataFrame) -> DataFrame:
     per_file = materialize(csv_files.with_types(csv_files.header_fields(headers), csv_files.records(headers)))
     column = ["folder", "name"]
     per_folder = per_file.groupBy(*column).agg(narrowest_type(F.bit_and("types")).alias("folder_type"))
-    return lookup(per_file, per_folder, column, find_hot_keys(per_file, column)).select(
+    return lookup(per_file, per_folder, column).select(
         "file_path",
         F.expr("position + 1 AS column_number"),
         F.expr("name AS column_name"),

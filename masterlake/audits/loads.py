@@ -11,20 +11,22 @@ from pyspark.sql import functions as F
 
 from masterlake.functions.casts import cast_text
 from masterlake.functions.text import filled
-from masterlake.operators.cleaning import standardize
+from masterlake.operators.cleaning import data_columns, standardize
 from masterlake.operators.frames import union_named, with_costly_columns
 from masterlake.operators.keys import keyed_rows
-from masterlake.operators.skew import find_hot_keys, key_hash, lookup
+from masterlake.operators.skew import find_hot_keys, key_hash, salted_join
 from masterlake.rules import DIMENSIONS, TableRules
 
 # A sketch has 2^14 registers, for a standard error of 0.8%.
 _SKETCH_BITS = 14
+# Fewer missing values than this are put down to chance, however small the load.
+_LEAST_MISSING = 10
 
 
 def row_counts(tables: Mapping[str, DataFrame], more_than: int = 5) -> DataFrame:
     """Each table's rows, and whether it ``passed`` the smoke check of having more than a handful."""
-    counts = union_named({name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}, "table_name")
-    return counts.withColumn("passed", F.col("row_count") > more_than)
+    counts = {name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}
+    return union_named(counts, "table_name").withColumn("passed", F.col("row_count") > more_than)
 
 
 def delivery_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -68,6 +70,39 @@ def volume_verdicts(tables: Mapping[str, DataFrame], history: int = 14, least: i
     return compared.withColumn("verdict", verdict)
 
 
+def fill_rates(tables: Mapping[str, DataFrame], history: int = 14, least: int = 7, drop: float = 0.1) -> DataFrame:
+    """Per table, column and load, the share of filled values against that of the last ``history`` loads.
+
+    An optional column that the source stops sending breaks no rule and changes no row count. Here it is ``DROPPED``
+    if a load lacks more values than usual by ``drop`` of its rows, and ``UNKNOWN`` with fewer than ``least`` loads
+    before it.
+    """
+
+    def counted(bronze: DataFrame) -> DataFrame:
+        rows = standardize(bronze)
+        counts = [
+            F.struct(F.lit(name).alias("column_name"), F.count_if(filled(name)).alias("filled_values"))
+            for name in data_columns(rows)
+        ]
+        loads = rows.groupBy("_load_date").agg(F.count("*").alias("row_count"), F.array(*counts).alias("counts"))
+        return loads.select(F.expr("_load_date AS load_date"), "row_count", F.inline("counts"))
+
+    earlier = Window.partitionBy("table_name", "column_name").orderBy("load_date").rowsBetween(-history, -1)
+    rows, values = F.col("row_count"), F.col("filled_values")
+    usual = F.sum(values).over(earlier) / F.sum(rows).over(earlier)
+    verdict = (
+        F.when(F.count("*").over(earlier) < least, "UNKNOWN")
+        .when(usual * rows - values >= F.greatest(drop * rows, F.lit(_LEAST_MISSING)), "DROPPED")
+        .otherwise("NORMAL")
+    )
+    return union_named({name: counted(bronze) for name, bronze in tables.items()}, "table_name").select(
+        *("table_name", "column_name", "load_date", "row_count", "filled_values"),
+        (values / rows).alias("fill_rate"),
+        usual.alias("usual_fill_rate"),
+        verdict.alias("verdict"),
+    )
+
+
 def quality_scorecard(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules] = DIMENSIONS) -> DataFrame:
     """Per table and load date, how many rows were bad, brought a new key, or repeated a known one."""
     rows = keyed_rows(tables, rules)
@@ -125,7 +160,7 @@ def late_arrivals(materials: DataFrame) -> DataFrame:
     )
     lag = F.expr("datediff(load_date, CAST(changed AS DATE))")
     return (
-        lookup(rows, overtaken, delivery, find_hot_keys(keyed, ["MATERIAL_ID"]))
+        salted_join(rows, overtaken, delivery, find_hot_keys(keyed, ["MATERIAL_ID"]))
         .groupBy("load_date")
         .agg(
             F.count("*").alias("row_count"),
@@ -138,8 +173,8 @@ def late_arrivals(materials: DataFrame) -> DataFrame:
 
 
 def _rows_per_load(tables: Mapping[str, DataFrame]) -> DataFrame:
-    dates = union_named({name: rows.selectExpr("_load_date AS load_date") for name, rows in tables.items()}, "table_name")
-    return dates.groupBy("table_name", "load_date").agg(F.count("*").alias("row_count"))
+    dates = {name: rows.selectExpr("_load_date AS load_date") for name, rows in tables.items()}
+    return union_named(dates, "table_name").groupBy("table_name", "load_date").agg(F.count("*").alias("row_count"))
 
 
 def _by_load_date() -> WindowSpec:

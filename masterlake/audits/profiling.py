@@ -6,7 +6,8 @@ value that fills a third of a column crosses the shuffle once per task.
 
 import json
 import math
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,11 @@ from masterlake.functions.names import quoted, standard_name
 from masterlake.operators.cleaning import BRONZE_AUDIT, data_columns, standardize
 from masterlake.operators.frames import union_all
 
+# The material columns in which catch-all values gather.
+MATERIAL_CODES = ("material_id", "plant_cd", "product_group_hierarchy", "profit_center_cd")
+# The tasks' sketches are merged in this many groups first, so that no task has to merge one per input partition.
+_SKETCH_GROUPS = 512
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per data column: its null, empty and padded values, and the number, lengths and mode of the trimmed others."""
@@ -46,13 +52,14 @@ def cast_failures(tables: Mapping[str, DataFrame], casts: Mapping[str, Mapping[s
 
     ``casts`` holds each table's rules by standard column name, as ``TableRules`` does.
     """
-    columns = [(t, name) for t, rows in tables.items() for name in rows.columns if standard_name(name) in casts.get(t, {})]
-    rules = [casts[table][standard_name(name)] for table, name in columns]
+    columns = [(t, name) for t, rules in casts.items() for name in tables[t].columns if standard_name(name) in rules]
+    if not columns:
+        raise ValueError("none of the casts names a column of these tables")
+    by_rule = defaultdict(list)
+    for item, (table, name) in enumerate(columns):
+        by_rule[casts[table][standard_name(name)]].append(item)
     value = F.col("value")
-    fails = [
-        F.when(F.col("item").isin([i for i, other in enumerate(rules) if other == rule]), cast_text(value, rule).isNull())
-        for rule in dict.fromkeys(rules)
-    ]
+    fails = [F.when(F.col("item").isin(items), cast_text(value, rule).isNull()) for rule, items in by_rule.items()]
     filled_values = _stacked(tables, columns).withColumn("value", F.trim(value)).where(value != "")
     failures = filled_values.groupBy("item", F.when(F.coalesce(*fails), value).alias("value"))
     report = (
@@ -92,17 +99,22 @@ def candidate_keys(bronze: DataFrame) -> DataFrame:
     return labelled.withColumn("is_key", F.expr("distinct_keys = record_count AND blank_records = 0"))
 
 
-def frequent_codes(bronze: DataFrame, columns: list[str], share: float = 0.0075) -> DataFrame:
-    """The trimmed values that fill about ``share`` of the rows or more, per column, from one scan and no shuffle of them.
+def frequent_codes(bronze: DataFrame, columns: Sequence[str] = MATERIAL_CODES, share: float = 0.0075) -> DataFrame:
+    """Per column, the trimmed values that fill about ``share`` of the rows or more.
 
-    A frequent-items sketch of fixed size is kept per column. Its counts are off by less than a tenth of ``share``.
+    One scan keeps a frequent-items sketch of fixed size per column, and only sketches are shuffled. Their counts
+    are off by less than a tenth of ``share``.
     """
     most = math.ceil(1 / share) + 1
-    sketches = [
-        F.expr(f"approx_top_k(coalesce(trim({quoted(name)}), ''), {most}, {most * 40})").alias(name) for name in columns
-    ]
+    tracked = 40 * most
+    names = list(map(quoted, columns))
+    sketches = [f"approx_top_k_accumulate(coalesce(trim({name}), ''), {tracked}) AS {name}" for name in names]
+    merged = [f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {most}) AS {name}" for name in names]
     return (
-        bronze.agg(F.count("*").alias("total_rows"), *sketches)
+        bronze.select(*names, (F.spark_partition_id() % _SKETCH_GROUPS).alias("_group"))
+        .groupBy("_group")
+        .agg(F.count("*").alias("_rows"), *map(F.expr, sketches))
+        .agg(F.sum("_rows").alias("total_rows"), *map(F.expr, merged))
         .unpivot("total_rows", None, "column_name", "top")
         .selectExpr("column_name", "inline(top) AS (code, estimated_rows)", "total_rows")
         .where((F.col("code") != "") & (F.col("estimated_rows") >= share * F.col("total_rows")))

@@ -56,7 +56,7 @@ def assignments_out_of_period(materials: DataFrame, centers: DataFrame) -> DataF
         F.max("valid_to").over(of_center.orderBy("day")).alias("last_valid_day"),
         F.min("valid_from").over(of_center.orderBy(F.desc("day"))).alias("next_valid_day"),
     ).where("coalesce(last_valid_day < day, next_valid_day IS NOT NULL)")
-    return lookup(assignments, uncovered, center_day, find_hot_keys(assignments, center_day), "inner").selectExpr(
+    return lookup(assignments, uncovered, center_day, "inner").selectExpr(
         "material_id", _CENTER, "day AS change_day", "last_valid_day", "next_valid_day"
     )
 

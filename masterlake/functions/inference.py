@@ -19,6 +19,7 @@ def _mask(*types: str) -> int:
 
 def fitting_types(text: Column) -> Column:
     """The mask of the types that can hold the trimmed text; null for a blank, which says nothing."""
+    starts_with_letter = text >= "A"
     whole = cast_text(text, "bigint")
     numeric = (
         F.when(whole.isNull(), _mask("double"))
@@ -26,10 +27,10 @@ def fitting_types(text: Column) -> Column:
         .otherwise(_mask("bigint", "double"))
     )
     return (
-        F.when(text.rlike(NUMBER), numeric)
+        F.when(starts_with_letter, F.when(text.rlike(BOOLEAN), _mask("boolean")).otherwise(_mask()))
+        .when(text.rlike(NUMBER), numeric)
         .when(cast_text(text, "date").isNotNull(), _mask("date", "timestamp"))
         .when(cast_text(text, "timestamp_ntz").isNotNull(), _mask("timestamp"))
-        .when(text.rlike(BOOLEAN), _mask("boolean"))
         .when(text != "", _mask())
     )
 

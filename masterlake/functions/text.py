@@ -24,6 +24,12 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])
 
 
+def differing_fields(old: str, new: str, names: Sequence[str]) -> Column:
+    """``names_where`` two struct columns differ, null being a value like any other; null if either struct is."""
+    differs = {name: F.expr(f"NOT {quoted(old, name)} <=> {quoted(new, name)}") for name in names}
+    return F.when(F.isnotnull(old) & F.isnotnull(new), names_where(differs))
+
+
 def record_hash(columns: Sequence[str], *, mark_nulls: bool = False) -> Column:
     """SHA-256, in hex, of the columns' values joined by ``||``.
 

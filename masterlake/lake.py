@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from masterlake.functions.names import quoted
 from masterlake.rules import DIMENSIONS, TableRules, parse_rules
-from masterlake.settings import Settings
+from masterlake.settings import LAYERS, Settings
 from masterlake.storage.paths import SharedPath
-from masterlake.storage.tables import DailyTable, Table
+from masterlake.storage.tables import DailyTable, Table, superseded_folders
 
 Kind = TypeVar("Kind", Table, DailyTable)
 
@@ -47,6 +47,15 @@ class Lake:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
 
+    def read_all(self, layer: str) -> dict[str, DataFrame]:
+        """The layer's table of each configured folder, by name."""
+        return {name: self.read(layer, name) for name in self.settings.tables}
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions of all tables and models. They are left for a retention job to remove."""
+        schemas = map(self._schema_folder, LAYERS)
+        return [old for schema in schemas for name in schema.children() for old in superseded_folders(schema / name)]
+
     def model_folder(self, name: str) -> SharedPath:
         """Where the versions of a trained model are kept."""
         return self._schema_folder("gold") / f"{name}.model"
@@ -62,6 +71,6 @@ class Lake:
         if not self.settings.warehouse_path:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
             return SharedPath(self.spark, self.spark.catalog.getDatabase(schema).locationUri)
-        folder = SharedPath(self.spark, self.settings.warehouse_path) / name
+        folder = SharedPath(self.spark, self.settings.warehouse_path).qualified() / name
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :folder", args={"folder": folder.uri})
         return folder

@@ -6,14 +6,18 @@ codes, the value itself. Two profiles are compared by their Bhattacharyya coeffi
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from masterlake.operators.skew import find_hot_keys, lookup
+from masterlake.concurrency import side_by_side
+from masterlake.operators.skew import lookup
 from masterlake.sources import csv_files
 from masterlake.storage.scratch import materialize
 
 _LONGEST_CODE = 4
+_FIELD = ["file_path", "position"]
+# Stands for the position of a known column, whose values are pooled over all accepted files.
+_POOLED = -1
 
 
 def propose_columns(files: DataFrame, expected: Mapping[str, Sequence[str]], least_score: float = 0.6) -> DataFrame:
@@ -23,53 +27,64 @@ def propose_columns(files: DataFrame, expected: Mapping[str, Sequence[str]], lea
     field of the file resembles it more. A field in a file that misses nothing is simply new, and has neither.
     """
     headers = csv_files.with_fit(csv_files.with_headers(files), expected)
-    accepted = headers.where(F.col("status") == csv_files.LOADED)
-    refused = materialize(headers.where("size(extra_columns) > 0"))
+    fields, profiles = side_by_side(files.sparkSession, [lambda: _unexpected(headers), lambda: _profiles(headers)])
 
-    known_cells = csv_files.cells(csv_files.records(accepted, "folder", "names"), "folder", "names")
-    known = _profiles(known_cells.selectExpr("folder", "get(names, position) AS candidate", "value").dropna(subset="candidate"))
-    layout = ["folder", "names", "extra_columns", "missing_columns"]
-    unknown_cells = csv_files.cells(csv_files.records(refused, *layout), "file_path", *layout)
-    unknown = _profiles(
-        unknown_cells.where("array_contains(extra_columns, get(names, position))").drop("names", "extra_columns")
-    )
-
-    field, trait = ["file_path", "position"], ["folder", "candidate", "trait"]
-    trials = unknown.select(*field, "folder", "trait", "share", F.explode("missing_columns").alias("candidate"))
+    is_known = F.col("position") == _POOLED
+    known = profiles.where(is_known).selectExpr("folder", "name AS candidate", "trait", "share AS known_share")
+    candidates = fields.select(*_FIELD, F.explode("missing_columns").alias("candidate"))
     scores = (
-        lookup(trials, known.withColumnRenamed("share", "known_share"), trait, find_hot_keys(trials, trait), "inner")
-        .groupBy(*field, "candidate")
-        .agg(F.round(F.sum(F.sqrt(F.col("share") * F.col("known_share"))), 6).alias("score"))
-    )
-    ranked = scores.select(
-        "*",
-        F.row_number().over(Window.partitionBy(*field).orderBy(F.desc("score"), "candidate")).alias("choice"),
-        F.row_number().over(Window.partitionBy("file_path", "candidate").orderBy(F.desc("score"), "position")).alias("claim"),
+        lookup(profiles.where(~is_known).join(candidates, _FIELD), known, ["folder", "candidate", "trait"], "inner")
+        .groupBy(*_FIELD, "candidate")
+        .agg(F.expr("round(sum(sqrt(share * known_share)), 6) AS score"))
     )
-    fields = csv_files.header_fields(refused, "raw_names", "extra_columns").where("array_contains(extra_columns, name)")
-    return fields.join(ranked.where("choice = 1"), field, "left").select(
+
+    def best_of(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), "position", "candidate")) == 1
+
+    ranked = scores.withColumns({"closest": best_of(*_FIELD), "unrivalled": best_of("file_path", "candidate")})
+    convincing = F.col("unrivalled") & (F.col("score") >= least_score)
+    return fields.join(ranked.where("closest"), _FIELD, "left").select(
         "file_path",
         "folder",
         F.expr("position + 1 AS column_number"),
-        F.expr("raw_names[position] AS raw_name"),
-        F.when((F.col("claim") == 1) & (F.col("score") >= least_score), F.col("candidate")).alias("proposed_column"),
+        "raw_name",
+        F.when(convincing, F.col("candidate")).alias("proposed_column"),
         F.expr("candidate AS closest_column"),
         "score",
     )
 
 
-def _profiles(cells: DataFrame) -> DataFrame:
-    """Each ``trait`` and its ``share`` in a column, which the cells' columns other than ``value`` identify."""
-    column = [name for name in cells.columns if name != "value"]
-    value = F.coalesce("value", F.lit(""))
-    shape = value
-    for run, mark in ((r"\p{Lu}+", "A"), (r"[\p{L}&&[^A]]+", "a"), (r"\d+", "9")):
-        shape = F.regexp_replace(shape, run, mark)
+def _unexpected(headers: DataFrame) -> DataFrame:
+    fields = csv_files.header_fields(headers, "raw_names", "extra_columns", "missing_columns")
+    unexpected = fields.where("array_contains(extra_columns, name)")
+    return materialize(unexpected.selectExpr(*_FIELD, "folder", "raw_names[position] AS raw_name", "missing_columns"))
+
+
+def _profiles(headers: DataFrame) -> DataFrame:
+    """Each ``trait`` and its ``share`` in every known column and in every unexpected field, from one pass."""
+    layout = ["folder", "accepted", "profiled"]
+    relevant = headers.withColumn("accepted", F.col("status") == csv_files.LOADED).withColumn(
+        "profiled", F.expr("transform(names, name -> if(accepted OR array_contains(extra_columns, name), name, NULL))")
+    )
+    lines = csv_files.records(relevant.where("accepted OR size(extra_columns) > 0"), *layout)
+    # Masking letters and digits leaves few distinct patterns, so the costlier traits are derived after counting.
+    patterns = csv_files.cells(lines, "file_path", *layout).selectExpr(
+        "folder",
+        "get(profiled, position) AS name",
+        "if(accepted, '', file_path) AS file_path",
+        f"if(accepted, {_POOLED}, position) AS position",
+        "mask(nvl(value, ''), 'A', 'a', '9') AS pattern",
+        f"if(length(value) <= {_LONGEST_CODE}, value, NULL) AS code",
+    )
+    shape = F.regexp_replace("pattern", r"([Aa9])\1++", "$1")
     traits = F.array(
         F.xxhash64(F.lit("shape"), shape),
-        F.xxhash64(F.lit("length"), F.floor(4 * F.log2(F.length(value) + 1))),
-        F.xxhash64(F.lit("code"), F.when(F.length(value) <= _LONGEST_CODE, value).otherwise(shape)),
+        F.xxhash64(F.lit("length"), F.floor(4 * F.log2(F.length("pattern") + 1))),
+        F.xxhash64(F.lit("code"), F.coalesce("code", shape)),
     )
-    counts = materialize(cells.select(*column, F.explode(traits).alias("trait")).groupBy(*column, "trait").count())
+    column = ["folder", "name", *_FIELD]
+    counted = patterns.where("name IS NOT NULL").groupBy(*patterns.columns).count()
+    seen = F.sum("count").alias("count")
+    counts = materialize(counted.withColumn("trait", F.explode(traits)).groupBy(*column, "trait").agg(seen))
     totals = counts.groupBy(*column).agg(F.sum("count").alias("total"))
-    return counts.join(totals, column).selectExpr(*column, "trait", "count / total AS share")
+    return lookup(counts, totals, column, "inner").selectExpr(*column, "trait", "count / total AS share")

@@ -1,56 +1,88 @@
-"""Estimating the fares that trips did not report, from their distance and duration.
+"""Estimating the fares that trips did not report, from their distance, duration and zones.
 
 A taximeter charges a base fare plus so much per mile and per minute, so the model is linear. Trips that lack a
-usable distance or duration get terms of their own. The Huber loss keeps flat and mistyped fares from bending it.
+usable distance or duration get terms of their own, and the Huber loss keeps flat and mistyped fares from bending
+the rates. What the meter leaves unexplained in a zone becomes that zone's surcharge.
+
+The model is stored as a tariff that anyone can read: the gold table ``fare_model``.
 """
 
 import math
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masterlake.functions.casts import is_finite
 from masterlake.lake import Lake
-from masterlake.models.store import load_model, publish_model
+from masterlake.models.store import report_test_results
 from masterlake.storage.scratch import materialize
 
-MODEL = "fare"
+TARIFF = "fare_model"
 # Distances and durations beyond these count as unknown; higher fares are learned as this one.
 _MOST_MILES, _MOST_MINUTES, _HIGHEST_FARE = 1000.0, 1440.0, 1e6
 # Training values are moved to the nearest point of a grid with steps of 5%.
 _GRID_STEP = math.log(1.05)
+# What the meter charges for, besides the base fare.
+_TERMS = {
+    "mile": "nvl2(_minutes, nvl(_miles, 0), 0)",
+    "minute": "nvl2(_miles, nvl(_minutes, 0), 0)",
+    "no_duration": "double(_miles IS NOT NULL AND _minutes IS NULL)",
+    "mile_without_duration": "nvl2(_minutes, 0, nvl(_miles, 0))",
+    "no_distance": "double(_miles IS NULL AND _minutes IS NOT NULL)",
+    "minute_without_distance": "nvl2(_miles, 0, nvl(_minutes, 0))",
+    "no_distance_or_duration": "double(_miles IS NULL AND _minutes IS NULL)",
+}
+_ZONES = ("pickup_zip", "dropoff_zip")
+# The size of the tariff: only the busiest zones get a surcharge.
+_MOST_SURCHARGES = 10_000
+# Every zone counts as having had this many more trips without a surcharge, which keeps chance out of rare zones.
+_NEUTRAL_TRIPS = 100
 
 
 def train_fare_model(lake: Lake, trips: DataFrame, test_from: date) -> DataFrame:
     """Learn from the trips before ``test_from``, and return all trips with their ``split`` and ``estimated_fare``.
 
-    Trips without a finite, positive fare are ``UNLABELLED``. The model is stored, and the gold table
-    ``fare_model_report`` gets its error on the ``TEST`` trips beside that of always guessing the median fare.
+    Trips without a finite, positive fare are ``UNLABELLED``. The gold table ``fare_model_report`` gets the error on
+    the ``TEST`` trips beside that of always guessing the median fare. With nothing to learn from, the estimates
+    are null and an earlier tariff stays in place.
     """
     fare = F.col("fare_amount")
     period = F.when(F.col("pickup_at").cast("date") >= F.expr(f"DATE '{test_from}'"), "TEST").otherwise("TRAIN")
     trips = trips.withColumn("split", F.when(is_finite(fare) & (fare > 0), period).otherwise("UNLABELLED"))
+    training = _with_evidence(trips.where("split = 'TRAIN'"))
 
-    cells = _training_cells(trips.where("split = 'TRAIN'"))
+    cells = _grid_cells(training)
     [median] = cells.agg(F.percentile("label", 0.5, F.col("count"))).first()
-    model = None if median is None else LinearRegression(loss="huber", weightCol="count", tol=1e-4).fit(cells)
-    estimated = _with_estimates(trips, model)
+    if median is None:
+        estimated = trips.withColumn("estimated_fare", F.lit(None).cast("double"))
+    else:
+        tariff = _tariff(training, _fit_rates(cells), median)
+        lake.table("gold", TARIFF, "The tariff learned from reported fares: rates and zone surcharges").replace(tariff)
+        estimated = estimate_fares(lake, trips)
 
     errors = estimated.where("split = 'TEST'").agg(
         F.count("*").alias("test_trips"),
         F.avg(F.abs(fare - F.col("estimated_fare"))).alias("mean_error"),
         F.avg(F.abs(fare - F.lit(median))).alias("baseline_mean_error"),
     )
-    publish_model(lake, MODEL, model, errors)
+    report_test_results(lake, "fare", errors)
     return estimated
 
 
 def estimate_fares(lake: Lake, trips: DataFrame) -> DataFrame:
-    """The trips with the ``estimated_fare`` of the stored model."""
-    return _with_estimates(trips, load_model(lake, MODEL, LinearRegressionModel))
+    """The trips with the ``estimated_fare`` of the stored tariff. No trip is shuffled."""
+    tariff = lake.read("gold", TARIFF)
+    estimate = _metered(dict(tariff.where("zone IS NULL").select("term", "amount").collect()))
+    priced = _with_evidence(trips)
+    for zone in _ZONES:
+        surcharges = tariff.where(F.col("term") == zone).selectExpr(f"zone AS {zone}", f"amount AS _for_{zone}")
+        priced = priced.join(F.broadcast(surcharges.limit(_MOST_SURCHARGES)), zone, "left")
+        estimate += F.coalesce(f"_for_{zone}", F.lit(0.0))
+    return priced.select(*trips.columns, F.round(F.greatest(estimate, F.lit(0.0)), 2).alias("estimated_fare"))
 
 
 def _with_evidence(trips: DataFrame) -> DataFrame:
@@ -63,31 +95,38 @@ def _with_evidence(trips: DataFrame) -> DataFrame:
     )
 
 
-def _terms() -> list[Column]:
-    terms = {
-        "_miles IS NOT NULL AND _minutes IS NOT NULL": ["_miles", "_minutes"],
-        "_miles IS NOT NULL AND _minutes IS NULL": ["1D", "_miles"],
-        "_miles IS NULL AND _minutes IS NOT NULL": ["1D", "_minutes"],
-        "_miles IS NULL AND _minutes IS NULL": ["1D"],
-    }
-    return [F.expr(f"if({known}, {term}, 0D)") for known, its_terms in terms.items() for term in its_terms]
+def _grid_cells(training: DataFrame) -> DataFrame:
+    """All trips, counted per cell of a finite grid, so that the optimiser's many passes do not grow with the data."""
+    values = {"_miles": "_miles", "_minutes": "_minutes", "label": F.least("fare_amount", F.lit(_HIGHEST_FARE))}
+    points = [F.expm1(F.rint(F.log1p(value) / _GRID_STEP) * _GRID_STEP).alias(name) for name, value in values.items()]
+    return materialize(training.groupBy(*points).count())
 
 
-def _training_cells(trips: DataFrame) -> DataFrame:
-    """All trips, counted per grid cell in one pass, so that the optimiser's many passes do not grow with the data.
+def _fit_rates(cells: DataFrame) -> dict[str, float]:
+    """The rates are rounded, so that the order in which sums were taken does not show."""
+    examples = cells.withColumn("features", array_to_vector(F.array(*map(F.expr, _TERMS.values()))))
+    meter = LinearRegression(loss="huber", weightCol="count", tol=1e-4).fit(examples)
+    rates = {"base": meter.intercept, **dict(zip(_TERMS, meter.coefficients.toArray(), strict=True))}
+    return {term: round(float(rate), 4) for term, rate in rates.items()}
 
-    The grid is finite. Its cells are kept in a fixed order, which makes the model the same on every run.
-    """
-    values = {"_miles": F.col("_miles"), "_minutes": F.col("_minutes"), "label": F.least("fare_amount", F.lit(_HIGHEST_FARE))}
-    points = [F.expm1(F.rint(F.log1p(value) / _GRID_STEP) * _GRID_STEP).alias(name) for name, value in values.items()]
-    cells = _with_evidence(trips).groupBy(*points).count().coalesce(1).sortWithinPartitions(*values)
-    return materialize(cells.select(array_to_vector(F.array(*_terms())).alias("features"), "label", "count"))
+
+def _metered(rates: Mapping[str, float]) -> Column:
+    return sum(rates[term] * F.expr(amount) for term, amount in _TERMS.items()) + rates["base"]
 
 
-def _with_estimates(trips: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
-    """The model as a plain expression, which needs no vector per trip."""
-    if model is None:
-        return trips.withColumn("estimated_fare", F.lit(None).cast("double"))
-    estimate = sum(float(weight) * term for weight, term in zip(model.coefficients.toArray(), _terms(), strict=True))
-    fare = F.round(F.greatest(estimate + model.intercept, F.lit(0.0)), 2)
-    return _with_evidence(trips).withColumn("estimated_fare", fare).drop("_miles", "_minutes")
+def _tariff(training: DataFrame, rates: Mapping[str, float], median: float) -> DataFrame:
+    """A ``term``, ``zone`` and ``amount`` for each rate and surcharge. No trip adds more than the median fare."""
+    unexplained = F.least(F.greatest(F.col("fare_amount") - _metered(rates), F.lit(-median)), F.lit(median))
+    zones = F.expr(f"inline(array({', '.join(f'({zone!r}, {zone} AS zone)' for zone in _ZONES)})) AS (term, zone)")
+    surcharges = (
+        training.select(F.rint(100 * unexplained).alias("cents"), zones)
+        .where("zone IS NOT NULL")
+        .groupBy("term", "zone")
+        .agg(F.count("*").alias("trips"), F.sum("cents").alias("cents"))
+        .orderBy(F.desc("trips"), "term", "zone")
+        .limit(_MOST_SURCHARGES)
+        .selectExpr("term", "zone", f"rint(cents / (trips + {_NEUTRAL_TRIPS})) / 100 AS amount")
+    )
+    listed = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))
+    meter = training.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("term", "amount"))
+    return surcharges.unionByName(meter, allowMissingColumns=True)

@@ -5,6 +5,7 @@ so it costs little at any scale and gives the same model however the rows are pa
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -13,10 +14,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from masterlake.concurrency import side_by_side
 from masterlake.functions.casts import cast_text
 from masterlake.functions.text import blank_to_null, filled, word_set
 from masterlake.lake import Lake
-from masterlake.models.store import load_model, publish_model
+from masterlake.models.store import load_model, report_test_results, save_model
 from masterlake.operators.cleaning import standardize
 from masterlake.operators.dedup import age_of
 from masterlake.operators.skew import key_hash
@@ -35,7 +37,7 @@ def train_type_model(lake: Lake, materials: DataFrame, test_from: date) -> DataF
 
     A material's ``known_type`` is its commonest one; without any it is ``UNLABELLED``. The model is stored, and
     the gold table ``material_type_model_report`` gets its accuracy on the ``TEST`` materials beside that of always
-    guessing the commonest type.
+    guessing the commonest type. With nothing to learn from, predictions are null and an earlier model stays.
     """
     split = f"""CASE WHEN known_type IS NULL THEN 'UNLABELLED'
                      WHEN first_load < DATE '{test_from}' THEN 'TRAIN' ELSE 'TEST' END"""
@@ -51,7 +53,8 @@ def train_type_model(lake: Lake, materials: DataFrame, test_from: date) -> DataF
         F.avg((F.col("known_type") == F.col("predicted_type")).cast("int")).alias("accuracy"),
         F.avg((F.col("known_type") == commonest).cast("int")).alias("baseline_accuracy"),
     )
-    publish_model(lake, MODEL, model, accuracy)
+    saving = [partial(save_model, lake, MODEL, model)] if model else []
+    side_by_side(lake.spark, [*saving, partial(report_test_results, lake, MODEL, accuracy)])
     return predicted.select("material_id", "split", "known_type", "predicted_type", "confidence")
 
 
@@ -68,7 +71,8 @@ def _examples(materials: DataFrame) -> DataFrame:
         "unit": blank_to_null("BASE_UNIT"),
         "price": cast_text(F.col("STANDARD_PRICE"), "double"),
     }
-    rows = standardize(materials).where(filled("MATERIAL_ID")).withColumns(evidence | {"age": age_of("_ingestion_time")})
+    keyed = standardize(materials).where(filled("MATERIAL_ID"))
+    rows = keyed.withColumns(evidence | {"age": age_of("_ingestion_time")})
     per_type = rows.groupBy(key_hash(["MATERIAL_ID"]).alias("hash"), "MATERIAL_ID", "MATERIAL_TYPE").agg(
         F.expr("count(*) AS votes"),
         F.expr("min(_load_date) AS first_load"),

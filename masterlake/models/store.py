@@ -1,42 +1,33 @@
 """Keeping trained models and their test results, so that later loads can be scored without training again."""
 
 import logging
-from typing import TypeVar
 
-from pyspark.ml.util import MLReadable, MLWritable
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from masterlake.concurrency import side_by_side
 from masterlake.lake import Lake
 from masterlake.storage.versions import commit, latest_version, new_draft
 
 logger = logging.getLogger(__name__)
 
-Model = TypeVar("Model", bound=MLReadable)
 
+def save_model(lake: Lake, name: str, model: PipelineModel) -> None:
+    """Store the model as the latest under its name."""
+    folder = lake.model_folder(name)
+    draft = new_draft(folder)
+    model.write().session(lake.spark).save(draft.path.uri)
+    commit(folder, draft, "model")
 
-def publish_model(lake: Lake, name: str, model: MLWritable | None, test_results: DataFrame) -> None:
-    """Store the model as the latest under its name, and its one row of results as the gold ``<name>_model_report``.
 
-    ``model`` is ``None`` if there was nothing to learn from; an earlier model then stays the latest.
-    """
-
-    def save() -> None:
-        folder = lake.model_folder(name)
-        draft = new_draft(folder)
-        model.write().session(lake.spark).save(draft.path.uri)
-        commit(folder, draft, "model")
-
-    def report() -> None:
-        table = lake.table("gold", f"{name}_model_report", f"How the {name} model did on held-out rows")
-        table.replace(test_results)
-        logger.info("the %s model on held-out rows: %s", name, table.read().first().asDict())
-
-    side_by_side(lake.spark, [report] if model is None else [report, save])
-
-
-def load_model(lake: Lake, name: str, kind: type[Model]) -> Model:
+def load_model(lake: Lake, name: str) -> PipelineModel:
     latest = latest_version(lake.model_folder(name))
     if latest is None:
         raise FileNotFoundError(f"no model called {name} has been trained in this lake")
-    return kind.load(latest.path.uri)
+    return PipelineModel.load(latest.path.uri)
+
+
+def report_test_results(lake: Lake, name: str, results: DataFrame) -> None:
+    """Log a model's one row of results, and store it as the gold table ``<name>_model_report``."""
+    table = lake.table("gold", f"{name}_model_report", f"How the {name} model did on held-out rows")
+    table.replace(results)
+    logger.info("the %s model on held-out rows: %s", name, table.read().first().asDict())

@@ -8,6 +8,7 @@ from masterlake.functions.casts import cast_value
 from masterlake.functions.names import quoted, standard_names
 from masterlake.functions.text import filled, names_where
 from masterlake.operators.dedup import first_per_key, flag_first
+from masterlake.operators.merge import split_by_batch
 from masterlake.rules import TableRules
 
 # The audit columns of every bronze table, with their types.
@@ -107,21 +108,25 @@ def unique_rows(bronze: DataFrame, rules: TableRules, *, up_to: str | None = Non
     return first_per_key(rows, key, earliest=loaded, **aggregates).drop(*loaded)
 
 
-def classify(bronze: DataFrame, rules: TableRules) -> DataFrame:
+def classify(bronze: DataFrame, rules: TableRules, known: DataFrame | None = None) -> DataFrame:
     """Every row's cleaned data columns, its ``_row_class`` and its ``_missing_required_cols``.
 
     A row that lacks a required value is a bad record and never displaces a valid one. Of the others, each key's
-    first row is unique and the rest are duplicates.
+    first row is unique and the rest are duplicates. ``known`` holds clean rows that were kept earlier. Their keys
+    take part in the ranking and always win it, which spares a join.
     """
     cleaned = clean(bronze, rules)
-    loaded = _load_order(cleaned)
-    checked = cleaned.drop(*[name for name in BRONZE_AUDIT if name not in loaded]).withColumn(
-        "_missing_required_cols", missing_required(cleaned, rules)
+    key, order = business_key(cleaned, rules), _load_order(cleaned)
+    checked = cleaned.drop(*[name for name in BRONZE_AUDIT if name not in order]).withColumns(
+        {"_missing_required_cols": missing_required(cleaned, rules), "_new": F.lit(True)}
     )
-    key = [*business_key(cleaned, rules), "_missing_required_cols"]
+    if known is not None and key:
+        keys = checked.limit(0).unionByName(known, allowMissingColumns=True).selectExpr(*map(quoted, key))
+        rivals, _ = split_by_batch(keys, cleaned, key)
+        checked = checked.unionByName(rivals.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+    flagged = flag_first(checked, [*key, "_missing_required_cols"], "_first", earliest=["_new", *order]).where("_new")
     row_class = F.when(F.isnotnull("_missing_required_cols"), BAD_RECORD).when(F.col("_first"), UNIQUE)
-    flagged = flag_first(checked, key, "_first", earliest=loaded)
-    return flagged.withColumn("_row_class", row_class.otherwise(DUPLICATE)).drop("_first", *loaded)
+    return flagged.withColumn("_row_class", row_class.otherwise(DUPLICATE)).drop("_first", "_new", *order)
 
 
 def kept(classified: DataFrame) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from masterlake.functions.names import quoted
-from masterlake.operators.skew import find_hot_keys, key_hash
+from masterlake.operators.skew import find_hot_keys, key_hash, shuffle_partitions
+
+# Slices are hashed to tasks, so several per task are needed for an even load.
+_SLICES_PER_TASK = 8
 
 
 def age_of(column: str) -> Column:
@@ -14,6 +17,11 @@ def age_of(column: str) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' - {quoted(column)}")
 
 
+def nulls_last(columns: Sequence[str]) -> Column:
+    """A struct with a field for each column, which sorts by these columns in turn, nulls last."""
+    return F.expr(f"struct({', '.join(f'{name} IS NULL, {name}' for name in map(quoted, columns))})")
+
+
 def first_per_key(
     rows: DataFrame,
     key: Sequence[str],
@@ -32,9 +40,8 @@ def first_per_key(
     """
     carried = [name for name in dict.fromkeys([*earliest, *rows.columns]) if name not in (*key, *aggregates)]
     ages = [F.struct(F.isnull(name), age_of(name)) for name in latest]
-    values = F.expr(f"struct({', '.join(f'{name} IS NULL, {name}' for name in map(quoted, carried))})")
     firsts = rows.groupBy(key_hash(key), *key).agg(
-        F.min(F.struct(*ages, values.alias("row"))).alias("_first"),
+        F.min(F.struct(*ages, nulls_last(carried).alias("row"))).alias("_first"),
         *[value.alias(name) for name, value in aggregates.items()],
     )
     names = dict.fromkeys([*rows.columns, *aggregates])
@@ -44,8 +51,9 @@ def first_per_key(
 def flag_first(rows: DataFrame, key: Sequence[str], flag: str, *, earliest: Sequence[str] = ()) -> DataFrame:
     """All rows, with the column ``flag`` true for just one row per key: the one that ``first_per_key`` picks.
 
-    Ordinary keys are ranked in one window. A hot key is cut into slices that are ranked apart, and only the
-    slices' winners meet in one task. Slices follow input partitions too, so even exact copies are spread.
+    Ordinary keys are ranked in one window. A hot key is cut into a fixed number of slices that are ranked apart,
+    and only the slices' winners meet in one task. Slices follow input partitions too, so even exact copies are
+    spread.
     """
     ordered_by = [name for name in dict.fromkeys([*earliest, *rows.columns]) if name not in key] or key
     order = [F.expr(quoted(name)).asc_nulls_last() for name in ordered_by]
@@ -56,7 +64,8 @@ def flag_first(rows: DataFrame, key: Sequence[str], flag: str, *, earliest: Sequ
     hot = find_hot_keys(rows, key)
     if hot is None:
         return rows.withColumn(flag, leads())
-    sliced = rows.where(hot).withColumn("_slice", F.xxhash64(F.spark_partition_id(), key_hash(ordered_by) % 64))
-    in_slice = sliced.withColumn(flag, leads(F.col("_slice")))
+    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    slice_of_row = F.pmod(F.xxhash64(F.spark_partition_id(), key_hash(ordered_by)), slices)
+    in_slice = rows.where(hot).withColumn("_slice", slice_of_row).withColumn(flag, leads(F.col("_slice")))
     overall = in_slice.withColumn(flag, F.col(flag) & leads(F.when(~F.col(flag), F.col("_slice"))))
     return rows.where(~hot).withColumn(flag, leads()).unionByName(overall.drop("_slice"))

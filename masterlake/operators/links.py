@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from masterlake.operators.skew import find_hot_keys, hot_key_rows, lookup
+from masterlake.operators.skew import lookup
 from masterlake.storage.scratch import LoopState
 
 
@@ -79,16 +79,11 @@ def subtree_totals(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     return state.select("node", *measures, *[f"own_{name}" for name in measures])
 
 
-def hot_in_state(state: DataFrame, column: str, row_count: int) -> Column | None:
-    """The hot values of a column in a loop's state. A state too small to have any is not searched."""
-    return find_hot_keys(state, [column]) if row_count >= hot_key_rows(state.sparkSession) else None
-
-
 def _with_next(state: DataFrame, hop: Column, columns: Sequence[str], row_count: int) -> DataFrame:
     """Add ``next``, the given columns of the node ``hop``. Rows without a hop join themselves, to stay spread."""
     hopping = state.withColumn("hop", F.coalesce(hop, "node"))
     nodes = state.select(F.col("node").alias("hop"), F.struct(*columns).alias("next"))
-    joined = lookup(hopping, nodes, ["hop"], hot_in_state(hopping, "hop", row_count))
+    joined = lookup(hopping, nodes, ["hop"], row_count=row_count)
     return joined.withColumn("next", F.when(hop.isNotNull(), F.col("next")))
 
 
@@ -130,4 +125,4 @@ def _loop_totals(state: DataFrame, measures: Sequence[str], nodes: int) -> DataF
     on_loops = state.where("reached").drop(*measures)
     arrivals = state.selectExpr("target AS node", *[f"own_{name} AS {name}" for name in measures])
     totals = arrivals.groupBy("node").agg(*sums).join(on_loops, "node").groupBy("label").agg(*sums)
-    return lookup(on_loops, totals, ["label"], hot_in_state(on_loops, "label", nodes))
+    return lookup(on_loops, totals, ["label"], row_count=nodes)

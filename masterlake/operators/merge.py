@@ -1,4 +1,8 @@
-"""Merging a batch into a stored table that has one row per key."""
+"""Bringing a batch together with a stored table that has one row per key.
+
+A small batch broadcasts its key hashes, eight bytes each, so the stored rows that it does not touch are never
+shuffled. A large batch touches much of the table anyway, and meets all of it in an ordinary shuffle.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -11,18 +15,18 @@ from masterlake.operators.skew import key_hash
 _SMALL_BATCH_ROWS = 2_000_000
 
 
+def split_by_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key may be in the batch, and those whose key surely is not."""
+    if batch.count() > min(_SMALL_BATCH_ROWS, stored.count() // 10):
+        return stored, stored.limit(0)
+    hashes = F.broadcast(batch.select(key_hash(key).alias("_batch_hash")).distinct())
+    in_batch = key_hash(key) == F.col("_batch_hash")
+    return stored.join(hashes, in_batch, "semi"), stored.join(hashes, in_batch, "anti")
+
+
 def merge_by_key(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """The table after the merge. ``combine`` reduces rows to one per key, and leaves a lone row as it is.
-
-    A small batch broadcasts its key hashes, eight bytes each, so the stored rows that it does not touch are passed
-    on without a shuffle. A large batch touches much of the table anyway and is combined with all of it.
-    """
-    most = min(_SMALL_BATCH_ROWS, stored.count() // 10)
-    if batch.count() > most:
-        return combine(stored.unionByName(batch))
-    touched = F.broadcast(batch.select(key_hash(key).alias("_touched")).distinct())
-    is_touched = key_hash(key) == F.col("_touched")
-    merged = combine(stored.join(touched, is_touched, "semi").unionByName(batch))
-    return stored.join(touched, is_touched, "anti").unionByName(merged)
+    """The table after the merge. ``combine`` reduces rows to one per key, and leaves a lone row as it is."""
+    touched, untouched = split_by_batch(stored, batch, key)
+    return untouched.unionByName(combine(touched.unionByName(batch)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from masterlake.operators.dedup import first_per_key
-from masterlake.operators.skew import key_hash, lookup
+from masterlake.operators.skew import key_hash, salted_join
 
 
 class Running(NamedTuple):
@@ -87,12 +87,13 @@ def as_of_join(rows: DataFrame, states: DataFrame, key: Sequence[str], time: str
     moment = [*key, time]
     values = [name for name in states.columns if name not in moment]
     asked = rows.select(*moment).dropna().distinct().withColumn("_asked", F.lit(True))
-    relevant = first_per_key(lookup(states, rows.select(*key).distinct(), key, hot, "semi"), moment)
+    relevant = first_per_key(salted_join(states, rows.select(*key).distinct(), key, hot, "semi"), moment)
     known = relevant.select(*moment, F.lit(False).alias("_asked"), F.struct(time, *values).alias("_state"))
     timeline = known.unionByName(asked, allowMissingColumns=True)
     day = F.col(time).cast("date")
-    answers = with_running(timeline, key, [time, "_asked"], day, hot, state=max_before(F.col("_state")))
-    return lookup(rows, answers.where("_asked").select(*moment, "state"), moment, hot).select(*rows.columns, "state")
+    swept = with_running(timeline, key, [time, "_asked"], day, hot, state=max_before(F.col("_state")))
+    answers = swept.where("_asked").select(*moment, "state")
+    return salted_join(rows, answers, moment, hot).select(*rows.columns, "state")
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from masterlake.operators.frames import with_costly_columns
+from masterlake.operators.skew import shuffle_partitions
 
 
 def repeatable_sample(rows: DataFrame, group: str, size: int, seed: int) -> DataFrame:
@@ -25,8 +26,7 @@ def repeatable_sample(rows: DataFrame, group: str, size: int, seed: int) -> Data
     tickets = draws.withColumn("ticket", F.sum(gap).over(Window.partitionBy("row").orderBy("drawn")))
 
     # Heats come before the final, so that no task ever ranks a whole group.
-    heats = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for heat in ([F.pmod("identity", heats)], []):
+    for heat in ([F.pmod("identity", shuffle_partitions(rows.sparkSession))], []):
         lowest_first = Window.partitionBy(F.col("row")[group], *heat).orderBy("ticket", "identity")
         tickets = tickets.withColumn("_sample_number", F.row_number().over(lowest_first))
         tickets = tickets.where(F.col("_sample_number") <= size)

@@ -1,7 +1,7 @@
 """Pairs of word sets with a high Jaccard similarity, found without comparing all pairs.
 
-Most sets are short, and a short set can lack just one word of a similar one. Those pairs are found exactly, by
-joining on the sets less one word; every match of that join is a wanted pair. Longer sets are matched by MinHash
+Most sets are short, and a short set can lack at most two words of a similar one. Those pairs are found exactly, by
+joining on the sets less those words; every match of that join is a wanted pair. Longer sets are matched by MinHash
 bands. All candidates are then checked on the words themselves, so no false pair is ever returned.
 """
 
@@ -11,10 +11,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from masterlake.concurrency import side_by_side
 from masterlake.operators.frames import with_costly_columns
-from masterlake.operators.skew import find_hot_keys, lookup
+from masterlake.operators.skew import find_hot_keys, lookup, salted_join
 from masterlake.storage.scratch import materialize
 
+# From this size on a set is long, as there are too many ways to leave two words out of it.
+_LONG_SET = 15
 _BAND_ROWS = 5
 # The chance that the bands miss a pair of long sets that is just similar enough.
 _MISS_RATE = 1e-4
@@ -30,14 +33,21 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     if not 0.5 <= threshold < 1:
         raise ValueError(f"the threshold is {threshold}, outside [0.5, 1)")
     least = Fraction(threshold).limit_denominator(10_000)
-    shortest_long = math.ceil(2 / (1 - least))
+    shortest_long = min(_LONG_SET, math.ceil(3 / (1 - least)))
     hashed = with_costly_columns(sets, hashes=F.expr("transform(words, word -> xxhash64(word))"))
-    short = _one_word_apart(hashed.where(F.size("words") < shortest_long), least)
-    long = _sharing_a_band(hashed.where(F.size("words") >= math.ceil(least * shortest_long)), least)
-    candidates = short.unionByName(long).selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    short, long = side_by_side(
+        sets.sparkSession,
+        [
+            lambda: _few_words_apart(hashed.where(F.size("words") < shortest_long), least),
+            lambda: _sharing_a_band(hashed.where(F.size("words") >= math.ceil(least * shortest_long)), least),
+        ],
+    )
+    pairs = materialize(short.unionByName(long).selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
-    both = candidates.join(sets.selectExpr("id AS a", "words AS words_a"), "a")
-    both = both.join(sets.selectExpr("id AS b", "words AS words_b"), "b")
+    both, pair_count = pairs, pairs.count()
+    for end in ("a", "b"):
+        words = sets.selectExpr(f"id AS {end}", f"words AS words_{end}")
+        both = salted_join(both, words, [end], find_hot_keys(pairs, [end], pair_count), "inner")
     counted = with_costly_columns(both, shared=F.size(F.array_intersect("words_a", "words_b")))
     shared, either = F.col("shared"), F.expr("size(words_a) + size(words_b) - shared")
     return counted.where(_at_least(least, shared, either)).select("a", "b", (shared / either).alias("similarity"))
@@ -47,17 +57,29 @@ def _at_least(least: Fraction, shared: Column, either: Column) -> Column:
     return shared.cast("long") * least.denominator >= either.cast("long") * least.numerator
 
 
-def _one_word_apart(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Pairs in which one set has a word more than the other or, where that is similar enough, another word."""
-    size = F.size("hashes")
-    whole = with_costly_columns(sets, signature=F.expr("aggregate(hashes, 0L, (all, one) -> all ^ one)"))
-    shortened = (
-        whole.where(_at_least(least, size - 1, size))
-        .select("id", "signature", _at_least(least, size - 1, size + 1).alias("may_swap"), F.explode("hashes"))
-        .selectExpr("id", "signature ^ col AS signature", "may_swap")
+def _few_words_apart(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Pairs that are equal once up to two words are left out of each, and similar enough for it.
+
+    A subset's signature is the XOR of its word hashes. The set that lost more words asks for partners that lost
+    a given number, so sets that merely share a subset, but differ too much, never meet.
+    """
+    size, lost = F.size("hashes"), F.col("lost")
+    two_words = "flatten(transform(hashes, (one, i) -> transform(slice(hashes, 1, i), other -> one ^ other)))"
+    subsets = (
+        with_costly_columns(sets, whole=F.expr("aggregate(hashes, 0L, (all, one) -> all ^ one)"))
+        .withColumn("lost", F.explode(F.lit([0, 1, 2])))
+        .where(_at_least(least, size - lost, size))
     )
-    partners = whole.select("id", "signature").unionByName(shortened.where("may_swap").drop("may_swap"))
-    matches = shortened.withColumnRenamed("id", "a").join(partners.withColumnRenamed("id", "b"), "signature")
+    left_out = F.expr(f"explode(CASE lost WHEN 0 THEN array(0L) WHEN 1 THEN hashes ELSE {two_words} END)")
+
+    def signatures(chosen: DataFrame, name: str, partner_lost: str) -> DataFrame:
+        signature = f"xxhash64(whole ^ left_out, {partner_lost}) AS signature"
+        return chosen.withColumn("left_out", left_out).selectExpr(f"id AS {name}", signature)
+
+    asking = subsets.where(lost > 0).withColumn("wanted", F.explode(F.sequence(F.lit(0), lost)))
+    asking = asking.where(_at_least(least, size - lost, size + F.col("wanted")))
+    answering = subsets.where(_at_least(least, size - lost, size + lost))
+    matches = lookup(signatures(asking, "a", "wanted"), signatures(answering, "b", "lost"), ["signature"], "inner")
     return matches.where("a != b").select("a", "b")
 
 
@@ -67,24 +89,37 @@ def _sharing_a_band(sets: DataFrame, least: Fraction) -> DataFrame:
     numbered = sets.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(band_count))))
     bands = materialize(numbered.selectExpr("id", f"xxhash64({', '.join(minima)}) AS band"))
 
+    def neighbours(members: DataFrame) -> DataFrame:
+        matches = members.withColumnRenamed("id", "a").join(members.withColumnRenamed("id", "b"), "band")
+        return matches.where("a < b").select("a", "b")
+
     crowded = bands.groupBy("band").count().where(F.col("count") > _CROWDED_BAND).select("band")
-    if not crowded.isEmpty():
-        hot = find_hot_keys(bands, ["band"])
-        split = lookup(bands, crowded, ["band"], hot, "semi").join(_rarest_words(sets, least), "id")
-        bands = lookup(bands, crowded, ["band"], hot, "anti").unionByName(
-            split.selectExpr("id", "xxhash64(band, word) AS band")
-        )
-    matches = bands.withColumnRenamed("id", "a").join(bands.withColumnRenamed("id", "b"), "band")
-    return matches.where("a < b").select("a", "b")
+    if crowded.isEmpty():
+        return neighbours(bands)
+    hot = find_hot_keys(bands, ["band"])
+    in_crowds = _sharing_a_rare_word(salted_join(bands, crowded, ["band"], hot, "semi"), sets, least)
+    return neighbours(salted_join(bands, crowded, ["band"], hot, "anti")).unionByName(in_crowds)
 
 
-def _rarest_words(sets: DataFrame, least: Fraction) -> DataFrame:
-    """So many of each set's rarest words that two similar sets must share one (prefix filtering).
+def _sharing_a_rare_word(bands: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """Pairs in a band that pass the prefix filter of Xiao, Wang, Lin and Yu (WWW 2008), which no similar pair fails.
 
-    This parts sets that meet in a band only because they share boilerplate, and loses no similar pair.
+    Two similar sets share a word that is among the rarest few of the larger and the very rarest of the smaller.
+    This parts sets that meet in a band only because they share boilerplate.
     """
+
+    def within_prefix(share: Fraction) -> Column:
+        return F.expr(f"rank <= size * {share.denominator - share.numerator}L DIV {share.denominator}")
+
     words = sets.select("id", F.explode("hashes").alias("word"))
-    counted = lookup(words, words.groupBy("word").count(), ["word"], find_hot_keys(words, ["word"]), "inner")
-    ordered = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("words"))
-    spare = f"size(words) * {least.denominator - least.numerator}L DIV {least.denominator}"
-    return ordered.selectExpr("id", f"explode(slice(words.word, 1, CAST({spare} AS INT) + 1)) AS word")
+    counted = lookup(words, words.groupBy("word").count(), ["word"], "inner")
+    rarest = (
+        counted.groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("words"))
+        .selectExpr("id", "size(words) AS size", "posexplode(words.word) AS (rank, word)")
+        .where(within_prefix(least))
+    )
+    keys = materialize(bands.join(rarest, "id").selectExpr("id", "size", "rank", "xxhash64(band, word) AS key"))
+    smaller = keys.where(within_prefix(2 * least / (1 + least))).selectExpr("key", "id AS b", "size AS size_b")
+    matches = lookup(keys.withColumnRenamed("id", "a"), smaller, ["key"], "inner")
+    return matches.where("size > size_b OR (size = size_b AND a > b)").select("a", "b")

@@ -20,6 +20,10 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def key_hash(key: Sequence[str]) -> Column:
     """A hash to put ahead of a key that Spark will sort by.
 
@@ -29,13 +33,16 @@ def key_hash(key: Sequence[str]) -> Column:
     return F.expr(_hash_sql(key))
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
+def find_hot_keys(rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> Column | None:
     """A test for the values of ``key`` that have too many rows for one task, or ``None`` if there are none.
 
-    It runs one job over a sample of the key columns, and fits any frame with these columns. Operators use it only
-    to choose a row's route, so their results never depend on the sample.
+    It runs one job over a sample of the key columns, unless a known ``row_count`` is too small for a hot key, and
+    fits any frame with these columns. Operators use it only to choose a row's route, so their results never
+    depend on the sample.
     """
     threshold = hot_key_rows(rows.sparkSession)
+    if row_count is not None and row_count < threshold:
+        return None
     fraction = min(1.0, _SAMPLE_HITS / threshold)
     heaviest = (
         rows.sample(fraction, seed=0)
@@ -50,19 +57,28 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return F.expr(f"{_hash_sql(key)} IN ({', '.join(f'{value}L' for value, _ in heaviest)})")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], hot: Column | None, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key. ``how`` is left, inner, semi or anti.
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], hot: Column | None, how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has few rows per key. ``how`` is left, inner, semi or anti.
 
     Rows with a ``hot`` key are spread by their input partition, and only those keys' rows of ``table`` are
     repeated to meet them. There is no broadcast hint: Spark broadcasts ``table`` where its size allows.
     """
     if hot is None:
         return rows.join(table, list(key), how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     spread = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
     return spread.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", *, row_count: int | None = None
+) -> DataFrame:
+    """``salted_join`` on the keys that turn out to be hot in ``rows``, which should be cheap to scan twice."""
+    return salted_join(rows, table, key, find_hot_keys(rows, key, row_count), how)
+
+
 def _hash_sql(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, key))})"

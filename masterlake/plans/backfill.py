@@ -19,5 +19,5 @@ def rebuild_days(lake: Lake, name: str, first: date = date.min, last: date = dat
     bronze = lake.read("bronze", name).where(f"_load_date BETWEEN DATE '{first}' AND DATE '{last}'")
     rows = valid_rows(bronze, lake.rules(name)).hint("rebalance", "_load_date")
     table = lake.table("silver", f"{name}_by_day", f"Valid rows of {name} by load date", kind=DailyTable)
-    table.replace_days(rows.withColumn("_silver_pipeline_run_id", F.lit(lake.settings.run_id)), "_load_date", first, last)
+    table.replace_days(rows.withColumn("_silver_pipeline_run_id", F.lit(lake.settings.run_id)), first, last)
     return table.read()

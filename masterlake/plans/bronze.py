@@ -11,27 +11,24 @@ from datetime import date
 from functools import cached_property, partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masterlake.concurrency import side_by_side
 from masterlake.functions.inference import as_inferred, narrowest_type
-from masterlake.functions.names import quoted, standard_name, table_name, table_name_of
+from masterlake.functions.names import quoted, standard_name, table_name
 from masterlake.lake import Lake
-from masterlake.operators.cleaning import BRONZE_AUDIT
-from masterlake.operators.frames import union_all, union_named
+from masterlake.plans.landing_log import LANDING_LOG, log_table, record_load, unseen_files
 from masterlake.sources import csv_files
 from masterlake.sources.csv_files import LOADED, REFUSED
 from masterlake.sources.landing import Landing, open_landing
-from masterlake.storage.scratch import materialize
-from masterlake.storage.tables import Table
+from masterlake.storage.scratch import Staging
 
 logger = logging.getLogger(__name__)
 
-LANDING_LOG = "landing_log"
 _REFUSALS_SHOWN = 10
 # More columns than this mean that files without a header have landed in a folder that takes any header.
-_MOST_COLUMNS = 2000
+MOST_COLUMNS = 2000
 
 
 class RefusedFilesError(ValueError):
@@ -40,139 +37,75 @@ class RefusedFilesError(ValueError):
 
 def load_bronze(lake: Lake) -> DataFrame:
     """Replace each folder's bronze table by all that lies in the folder. Returns the load's part of the log."""
-    load = Load(lake, open_landing(lake.spark, lake.settings), uuid4().hex, lake.run_time)
-    return load.run(append=False)
+    return _Load(lake, open_landing(lake.spark, lake.settings), uuid4().hex, lake.run_time).run(append=False)
 
 
-def append_new_files(lake: Lake, arrived_before: date | None = None) -> int:
-    """Append the files that are not yet in the bronze tables. Returns how many files were looked at.
+def append_new_files(lake: Lake, arrived_before: date | None = None) -> None:
+    """Append the files of the landing zone that are not yet in the bronze tables.
 
-    A file is known by its path. One that was refused or empty gets another look only after it has changed.
     ``arrived_before``, a date or datetime, leaves later files for the next run; they may still be being written.
     """
     landing = open_landing(lake.spark, lake.settings)
     if arrived_before:
-        landing = replace(landing, files=landing.files.where(f"modified_at < TIMESTAMP_NTZ '{arrived_before}'"))
-    new = landing.files.select("file_path", "modified_at")
-    if _log(lake).exists():
-        known = current_log(lake).selectExpr("file_path AS known_path", "modified_at AS known_at", "status")
-        same = f"file_path = known_path AND (status = '{LOADED}' OR modified_at = known_at)"
-        new = materialize(new.join(known, F.expr(same), "anti"))
-        landing = replace(landing, files=landing.files.join(new, "file_path", "semi"))
-    count, earliest = new.selectExpr("count(*)", "CAST(min(modified_at) AS STRING)").first()
-    if count or not all(lake.table("bronze", table).exists() for table in lake.settings.tables):
-        since = F.col("modified_at") >= F.lit(earliest).cast("timestamp_ntz")
-        Load(lake, landing, uuid4().hex, lake.run_time, since).run(append=True)
-    return count
-
-
-def current_log(lake: Lake) -> DataFrame:
-    """The log entries of the files behind the bronze tables as they are now.
-
-    A load is logged before its rows are written. Entries count only while the table has that load, which leaves
-    out both stopped loads and those that a full refresh has since replaced.
-    """
-    current = F.lit(False)
-    for folder in lake.settings.folders:
-        loads = ", ".join(f"'{label}'" for label in lake.table("bronze", table_name(folder)).labels())
-        current |= (F.col("folder") == folder) & F.expr(f"load_id IN ({loads or 'NULL'})")
-    return _log(lake).read().where(current)
-
-
-def account_for_files(lake: Lake) -> DataFrame:
-    """Per file behind the bronze tables: its status and delimiter, and its stored rows, values and characters."""
-
-    def measures(table: str) -> DataFrame:
-        rows = lake.read("bronze", table)
-        data = [quoted(name) for name in rows.columns if name not in BRONZE_AUDIT]
-        fields = " + ".join(["0", *(f"int({name} IS NOT NULL)" for name in data)])
-        chars = " + ".join(["0L", *(f"coalesce(length({name}), 0)" for name in data)])
-        return rows.selectExpr("_source_file AS file_path", f"{fields} AS fields", f"{chars} AS chars")
+        landing = landing.where(F.expr(f"modified_at < TIMESTAMP_NTZ '{arrived_before}'"))
+    append_files(lake, landing, uuid4().hex, lake.run_time)
 
-    stored = union_all(map(measures, lake.settings.tables)).groupBy("file_path")
-    totals = stored.agg(
-        F.count("*").alias("row_count"), F.sum("fields").alias("filled_fields"), F.sum("chars").alias("total_chars")
-    )
-    files = current_log(lake).select("file_path", table_name_of(F.col("folder")).alias("table_name"), "status", "delimiter")
-    return files.join(totals, "file_path", "left").fillna(0).withColumnRenamed("file_path", "source_file")
 
+def append_files(lake: Lake, landing: Landing, load_id: str, loaded_at: Column) -> None:
+    """Append those of the given files that the landing log does not know.
 
-def describe_columns(lake: Lake) -> DataFrame:
-    """Per data column of the bronze tables: its stored type, its values, and the least and greatest as text."""
-
-    def describe(table: str) -> DataFrame:
-        rows = lake.read("bronze", table)
-        summaries = [
-            f"""('{standard_name(name)}' AS column_name, '{kind}' AS data_type, count(*) AS row_count,
-                count({quoted(name)}) AS filled_values,
-                string(min({quoted(name)})) AS min_value, string(max({quoted(name)})) AS max_value)"""
-            for name, kind in rows.dtypes
-            if name not in BRONZE_AUDIT
-        ]
-        return rows.selectExpr(f"array({', '.join(summaries)}) AS summaries").selectExpr("inline(summaries)")
-
-    return union_named({table: describe(table) for table in lake.settings.tables}, "table_name")
+    Each table takes its files in one step. After a stop, the next call loads just the files that are missing.
+    """
+    if lake.settings.infer_types:
+        raise ValueError("types can only be inferred in a full load, as later files may need wider ones")
+    if not log_table(lake).exists():
+        _Load(lake, landing, load_id, loaded_at).run(append=True)
+        return
+    with Staging(lake.spark) as staging:
+        new = staging.store(unseen_files(lake, landing.files))
+        [earliest] = new.selectExpr("CAST(min(modified_at) AS STRING)").first()
+        if earliest or not all(lake.table("bronze", name).exists() for name in lake.settings.tables):
+            recent = landing.where(F.col("modified_at") >= F.lit(earliest).cast("timestamp_ntz"))
+            unseen = replace(recent, files=recent.files.join(new, "file_path", "semi"))
+            _Load(lake, unseen, load_id, loaded_at).run(append=True)
 
 
 @dataclass(frozen=True)
-class Load:
-    """One load of landed files into the bronze tables.
-
-    Attributes:
-        load_id: Labels the load's writes. Appending with the same id again completes it and repeats nothing.
-        among: A condition on path, folder and time that all files to load meet. It lets scans skip the others.
-    """
+class _Load:
+    """One load of landed files into the bronze tables. ``load_id`` labels all of its writes."""
 
     lake: Lake
     landing: Landing
     load_id: str
     loaded_at: Column
-    among: Column | None = None
 
     def run(self, *, append: bool) -> DataFrame:
         settings = self.lake.settings
         if LANDING_LOG in settings.tables:
             raise ValueError(f"no folder may feed a table called {LANDING_LOG}")
-        if append and settings.infer_types:
-            raise ValueError("types can only be inferred in a full load, as later files may need wider ones")
 
-        verdicts = self._log_files()
-        folders = {row.folder: row for row in _per_folder(verdicts).collect()}
-        self._report_refusals(verdicts, sum(row.refused for row in folders.values()))
+        verdicts = record_load(self.lake, self._headers, self.load_id, self.loaded_at)
+        totals = [F.count_if(F.col("status") == REFUSED).alias("refused"), F.bool_or("large").alias("any_large")]
+        found = {row.folder: row for row in verdicts.groupBy("folder").agg(*totals).collect()}
+        self._report_refusals(verdicts, sum(row.refused for row in found.values()))
         types = self._inferred_types(verdicts) if settings.infer_types else {}
 
         def write(folder: str) -> None:
-            rows = self._rows(folder, self._columns(folder, verdicts), types, folders.get(folder))
+            any_large = folder in found and found[folder].any_large
+            rows = self._rows(folder, self._columns(folder, verdicts), types, any_large)
             table = self.lake.table("bronze", table_name(folder), f"Raw records of the landing folder {folder}")
             if not append:
                 table.replace(rows, self.load_id)
-            elif folder in folders or not table.exists():
+            elif folder in found or not table.exists():
                 table.append(rows, self.load_id)
 
         side_by_side(self.lake.spark, [partial(write, folder) for folder in settings.folders])
         return verdicts
 
-    @cached_property
-    def _wanted(self) -> Column:
-        return F.lit(True) if self.among is None else self.among
-
     @cached_property
     def _headers(self) -> DataFrame:
         expected = {name: self.lake.rules(table_name(name)).standard_columns for name in self.lake.settings.folders}
-        return csv_files.with_fit(csv_files.with_headers(self.landing.files.where(self._wanted)), expected)
-
-    def _log_files(self) -> DataFrame:
-        entries = self._headers.select(
-            *("file_path", "folder", "modified_at", "status", "delimiter", "names"),
-            *("missing_columns", "extra_columns", "repeated_columns"),
-            (F.octet_length("content") > csv_files.LARGE_FILE_BYTES).alias("spread"),
-            F.lit(self.load_id).alias("load_id"),
-            F.lit(self.lake.settings.run_id).alias("run_id"),
-            self.loaded_at.alias("loaded_at"),
-        )
-        log = _log(self.lake)
-        log.append(entries, self.load_id)
-        return log.read_batch(self.load_id)
+        return csv_files.with_fit(csv_files.with_headers(self.landing.files), expected)
 
     def _report_refusals(self, verdicts: DataFrame, count: int) -> None:
         if not count:
@@ -192,26 +125,25 @@ class Load:
         if rules.columns:
             return rules.columns
         accepted = verdicts.where((F.col("folder") == folder) & (F.col("status") == LOADED))
-        found = accepted.select(F.explode("names")).distinct().take(_MOST_COLUMNS + 1)
-        if len(found) > _MOST_COLUMNS:
-            raise ValueError(f"the files of {folder} have over {_MOST_COLUMNS} different columns; declare its columns")
-        return sorted(name.lower() for name in {name for (name,) in found} or {*rules.key, *rules.required})
+        found = [name for (name,) in accepted.select(F.explode("names")).distinct().take(MOST_COLUMNS + 1)]
+        if len(found) > MOST_COLUMNS:
+            raise ValueError(f"the files of {folder} have over {MOST_COLUMNS} different columns; declare its columns")
+        return sorted(name.lower() for name in found or {*rules.key, *rules.required})
 
     def _inferred_types(self, verdicts: DataFrame) -> dict[tuple[str, str], str]:
         """The narrowest type that holds a column's values in all accepted files, by folder and standard name."""
         accepted = F.col("status") == LOADED
-        lines = self.landing.records(self._headers.where(accepted), self._wanted)
+        lines = self.landing.records(self._headers.where(accepted))
         per_file = csv_files.with_types(csv_files.header_fields(verdicts.where(accepted)), lines)
         widened = per_file.groupBy("folder", "name").agg(narrowest_type(F.bit_and("types")))
         return {(folder, name): type_name for folder, name, type_name in widened.collect()}
 
     def _rows(
-        self, folder: str, columns: Sequence[str], types: Mapping[tuple[str, str], str], found: Row | None
+        self, folder: str, columns: Sequence[str], types: Mapping[tuple[str, str], str], any_large: bool
     ) -> DataFrame:
         in_folder = F.col("folder") == folder
         files = csv_files.with_positions(self._headers.where(in_folder & (F.col("status") == LOADED)), columns)
-        any_large = bool(found and found.any_large)
-        lines = self.landing.records(files, in_folder & self._wanted, "positions", any_large=any_large)
+        lines = self.landing.where(in_folder).records(files, "positions", any_large=any_large)
         rows = csv_files.with_fields(lines).select(
             *csv_files.column_values(columns),
             self.loaded_at.alias("_ingestion_time"),
@@ -223,12 +155,3 @@ class Load:
         )
         inferred = {name: types.get((folder, standard_name(name))) for name in columns}
         return rows.withColumns({n: as_inferred(F.col(quoted(n)), kind) for n, kind in inferred.items() if kind})
-
-
-def _log(lake: Lake) -> Table:
-    return lake.table("bronze", LANDING_LOG, "What each load did with each landed CSV file")
-
-
-def _per_folder(verdicts: DataFrame) -> DataFrame:
-    refused = F.count_if(F.col("status") == REFUSED)
-    return verdicts.groupBy("folder").agg(refused.alias("refused"), F.bool_or("spread").alias("any_large"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from masterlake.concurrency import side_by_side
 from masterlake.functions.casts import cast_text
-from masterlake.functions.text import names_where
+from masterlake.functions.text import differing_fields
 from masterlake.lake import Lake
 from masterlake.operators.cleaning import bad_rows, data_columns, valid_rows
 from masterlake.operators.dedup import first_per_key
+from masterlake.operators.frames import with_costly_columns
 from masterlake.operators.merge import merge_by_key
 from masterlake.operators.skew import key_hash
 from masterlake.plans.silver import as_quarantined, quarantine_table
@@ -73,13 +74,12 @@ def changes_since(materials: DataFrame, day: date) -> DataFrame:
         live.alias("new"),
         F.lead(live).over(last_first).alias("old"),
     )
-    differing = names_where({name: F.expr(f"NOT old.{name} <=> new.{name}") for name in values if name != "CHANGED_AT"})
+    differing = differing_fields("old", "new", [name for name in values if name != "CHANGED_AT"])
     change_type = """CASE WHEN changed_columns != '' THEN 'UPDATED'
                           WHEN old IS NULL AND new IS NOT NULL THEN 'INSERTED'
                           WHEN new IS NULL AND old IS NOT NULL THEN 'DELETED' END"""
     return (
-        compared.where("superseded")
-        .withColumn("changed_columns", F.when(F.expr("old IS NOT NULL AND new IS NOT NULL"), differing))
+        with_costly_columns(compared.where("superseded"), changed_columns=differing)
         .selectExpr("material_id", f"{change_type} AS change_type", "changed_columns")
         .where("change_type IS NOT NULL")
     )

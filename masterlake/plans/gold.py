@@ -1,6 +1,5 @@
 """Material tables for reporting."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from masterlake.lake import Lake
 from masterlake.operators.cleaning import standardize, unique_rows, valid_rows
 from masterlake.operators.dedup import age_of
 from masterlake.operators.frames import with_lower_case_names
-from masterlake.operators.skew import find_hot_keys, key_hash, lookup
+from masterlake.operators.skew import find_hot_keys, key_hash, salted_join
 
 # The dimensions that a material points to: the code that both sides call the same, and what it brings along.
 _LOOKUPS = {
@@ -39,14 +38,14 @@ def publish_material_dimension(lake: Lake) -> DataFrame:
 
     A code that matches nothing keeps its material, with null names and ``fully_matched`` false.
     """
-    bronze: Mapping[str, DataFrame] = {name: lake.read("bronze", name) for name in ("z_material", *_LOOKUPS)}
+    bronze = {name: lake.read("bronze", name) for name in ("z_material", *_LOOKUPS)}
     delivered = valid_rows(bronze["z_material"], lake.rules("z_material"))
     hot_codes = side_by_side(lake.spark, [partial(find_hot_keys, delivered, [code]) for code, *_ in _LOOKUPS.values()])
 
     wide = unique_rows(bronze["z_material"], lake.rules("z_material"), up_to="DISTRIBUTION_CHANNEL_CD")
     for (name, columns), hot in zip(_LOOKUPS.items(), hot_codes, strict=True):
         dimension = unique_rows(bronze[name], lake.rules(name), up_to=columns[-1])
-        wide = lookup(wide, dimension.selectExpr(*columns, f"true AS in_{name}"), columns[:1], hot)
+        wide = salted_join(wide, dimension.selectExpr(*columns, f"true AS in_{name}"), columns[:1], hot)
 
     looked_up = [column for columns in _LOOKUPS.values() for column in columns]
     matched = " AND ".join(f"in_{name} IS NOT NULL" for name in _LOOKUPS)

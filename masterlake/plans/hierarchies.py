@@ -7,7 +7,7 @@ from masterlake.functions.text import blank_to_null, filled
 from masterlake.operators.cleaning import standardize, unique_rows
 from masterlake.operators.dedup import first_per_key
 from masterlake.operators.links import follow_links, subtree_totals
-from masterlake.operators.skew import find_hot_keys, lookup
+from masterlake.operators.skew import lookup
 from masterlake.rules import DIMENSIONS
 
 
@@ -18,7 +18,7 @@ def flatten_product_groups(groups: DataFrame) -> DataFrame:
     ``LOOPED`` on or below a loop.
     """
     clean = unique_rows(groups, DIMENSIONS["z_prodgrp"], up_to="PARENT_HIERARCHY")
-    links = clean.select(F.col("PRODUCT_GROUP_HIERARCHY").alias("node"), blank_to_null("PARENT_HIERARCHY").alias("target"))
+    links = clean.select("PRODUCT_GROUP_HIERARCHY", blank_to_null("PARENT_HIERARCHY")).toDF("node", "target")
     return follow_links(links, with_path=True).selectExpr(
         "node AS product_group_hierarchy",
         "CASE WHEN looped THEN 'LOOPED' WHEN dangling IS NULL THEN 'ROOTED' ELSE 'ORPHANED' END AS status",
@@ -50,11 +50,12 @@ def resolve_successors(materials: DataFrame) -> DataFrame:
     material, ``DANGLING`` if at an unknown id, and ``LOOPED`` if it never ends.
     """
     known = standardize(materials).where(filled("MATERIAL_ID"))
-    named = known.where(filled("SUCCESSOR_ID")).selectExpr("MATERIAL_ID AS node", "SUCCESSOR_ID AS target", "_ingestion_time")
+    replaced = known.where(filled("SUCCESSOR_ID"))
+    named = replaced.selectExpr("MATERIAL_ID AS node", "SUCCESSOR_ID AS target", "_ingestion_time")
     # Only replaced materials are nodes, so every chain that ends does so at a dangling target.
     chains = follow_links(first_per_key(named, ["node"], latest=["_ingestion_time"]))
     ids = known.selectExpr("MATERIAL_ID AS dangling", "true AS known").distinct()
-    return lookup(chains, ids, ["dangling"], find_hot_keys(chains, ["dangling"])).selectExpr(
+    return lookup(chains, ids, ["dangling"]).selectExpr(
         "node AS material_id",
         "target AS successor_id",
         "CASE WHEN looped THEN 'LOOPED' WHEN known THEN 'RESOLVED' ELSE 'DANGLING' END AS status",

@@ -14,7 +14,7 @@ from masterlake.operators.cleaning import valid_rows
 from masterlake.operators.dedup import first_per_key
 from masterlake.operators.frames import with_costly_columns, with_lower_case_names
 from masterlake.operators.ordered import following, previous, rows_before, with_running
-from masterlake.operators.skew import find_hot_keys, lookup
+from masterlake.operators.skew import find_hot_keys, salted_join
 from masterlake.storage.scratch import materialize
 
 HISTORY = "material_history"
@@ -40,8 +40,8 @@ def merge_history(lake: Lake, batch: DataFrame, batch_number: int) -> DataFrame:
     history = lake.table("silver", HISTORY, "Versions of each material's type, product group and profit center")
     if history.exists():
         touched = log.read_batch(label).select(*_KEY).distinct()
-        rebuilt = _versions(lookup(observations, touched, _KEY, hot, "semi"), hot)
-        history.replace(lookup(history.read(), touched, _KEY, hot, "anti").unionByName(rebuilt))
+        rebuilt = _versions(salted_join(observations, touched, _KEY, hot, "semi"), hot)
+        history.replace(salted_join(history.read(), touched, _KEY, hot, "anti").unionByName(rebuilt))
     else:
         history.replace(_versions(observations, hot))
     return history.read()

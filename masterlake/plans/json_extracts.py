@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from masterlake.concurrency import side_by_side
 from masterlake.functions.names import table_name
 from masterlake.lake import Lake
-from masterlake.sources.json_files import object_rows, with_objects
+from masterlake.plans.bronze import MOST_COLUMNS
+from masterlake.sources.json_files import member_types, object_rows, with_objects
 from masterlake.sources.landing import read_files
-from masterlake.storage.scratch import materialize
+from masterlake.storage.scratch import Staging
 
 logger = logging.getLogger(__name__)
 
@@ -26,21 +27,27 @@ MATERIAL_MEMBERS = {
 }
 
 
-def load_json_extracts(lake: Lake, folder: str, members: Mapping[str, str]) -> DataFrame:
+def load_json_extracts(lake: Lake, folder: str, members: Mapping[str, str] | None = None) -> DataFrame:
     """Replace the bronze table ``<folder>_json`` by the objects of the folder's JSON files, and return it.
 
-    A file that is cut off or otherwise no list of objects gives no rows, and is listed in
-    ``<folder>_json_unreadable``.
+    ``members`` gives each column's cast rule; without it, one more scan infers them. A file that is cut off or
+    otherwise no list of objects gives no rows, and is listed in ``<folder>_json_unreadable``.
     """
     name = f"{table_name(folder)}_json"
-    parsed = materialize(with_objects(read_files(lake.spark, lake.settings).where(F.col("folder") == folder), members))
+    files = read_files(lake.spark, lake.settings).where(F.col("folder") == folder)
+    members = members or dict(sorted(member_types(files).take(MOST_COLUMNS + 1)))
+    if len(members) > MOST_COLUMNS:
+        raise ValueError(f"the JSON files of {folder} have over {MOST_COLUMNS} different members; name those to load")
     table = lake.table("bronze", name, f"Objects of the JSON files in the landing folder {folder}")
     report = lake.table("bronze", f"{name}_unreadable", f"JSON files in {folder} that are no whole list of objects")
 
-    def report_unreadable() -> None:
+    def report_unreadable(parsed: DataFrame) -> None:
         report.replace(parsed.where("objects IS NULL").select("file_path", "folder", "modified_at"))
         if count := report.read().count():
             logger.warning("%d JSON file(s) cannot be read; %s lists them", count, report.name)
 
-    side_by_side(lake.spark, [partial(table.replace, object_rows(parsed, members)), report_unreadable])
+    with Staging(lake.spark) as staging:
+        parsed = staging.store(with_objects(files, members))
+        writes = [partial(table.replace, object_rows(parsed, members)), partial(report_unreadable, parsed)]
+        side_by_side(lake.spark, writes)
     return table.read()

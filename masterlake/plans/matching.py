@@ -8,7 +8,7 @@ from masterlake.operators.cleaning import standardize
 from masterlake.operators.components import connected_components
 from masterlake.operators.dedup import first_per_key
 from masterlake.operators.similarity import similar_pairs
-from masterlake.operators.skew import find_hot_keys, key_hash, lookup
+from masterlake.operators.skew import key_hash, lookup
 from masterlake.storage.scratch import materialize
 
 # Thirteen digits. All zeros is the placeholder for no barcode.
@@ -57,5 +57,5 @@ def _groups(members: DataFrame, by: str) -> DataFrame:
 
 
 def _ties_to_leaders(members: DataFrame, groups: DataFrame, by: str) -> DataFrame:
-    led = lookup(members, groups.where("shared"), [by], find_hot_keys(members, [by]), "inner")
+    led = lookup(members, groups.where("shared"), [by], "inner")
     return led.where("id != leader").select("leader", "id")

@@ -1,25 +1,38 @@
-"""The nightly job: landing zone to bronze, then bronze to silver and quarantine."""
+"""The nightly job: landing zone to bronze, then bronze to silver and quarantine.
+
+Silver starts only when every bronze table is stored. Each table changes in one step, so the job can be stopped at
+any point and run again. It returns, per table, the refused files and the row counts that must reconcile.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from masterlake.functions.names import table_name_of
 from masterlake.lake import Lake
-from masterlake.plans.bronze import load_bronze
-from masterlake.plans.silver import build_silver, reconcile
+from masterlake.plans.bronze import append_new_files, load_bronze
+from masterlake.plans.landing_log import file_states
+from masterlake.plans.silver import build_silver, extend_silver, reconcile
 from masterlake.sources.csv_files import REFUSED
 
 
 def full_refresh(lake: Lake) -> DataFrame:
-    """Rebuild both layers, and return per table its refused files and the row counts that must reconcile.
-
-    Silver starts only when every bronze table is stored. Each table changes in one step, so the job can be
-    stopped at any point and run again.
-    """
-    verdicts = load_bronze(lake)
+    """Rebuild both layers from everything in the landing zone."""
+    files = load_bronze(lake)
     build_silver(lake)
-    refused = verdicts.where(F.col("status") == REFUSED).groupBy(table_name_of(F.col("folder")).alias("table_name"))
+    return _summary(lake, files)
+
+
+def incremental_refresh(lake: Lake, arrived_before: date | None = None) -> DataFrame:
+    """Add the newly arrived files to both layers. Of the earlier data, only the silver tables' keys are read."""
+    append_new_files(lake, arrived_before)
+    extend_silver(lake)
+    return _summary(lake, file_states(lake))
+
+
+def _summary(lake: Lake, files: DataFrame) -> DataFrame:
+    refused = files.where(F.col("status") == REFUSED).groupBy("table_name").count()
     counts = reconcile(lake)
-    return counts.join(refused.count(), "table_name", "left").select(
+    return counts.join(refused, "table_name", "left").select(
         "table_name", F.coalesce("count", F.lit(0)).alias("refused_files"), *counts.columns[1:]
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from masterlake.concurrency import side_by_side
 from masterlake.lake import Lake
 from masterlake.operators.cleaning import BAD_RECORD, DUPLICATE, REASONS, classify, kept, rejected, unique_rows
 from masterlake.operators.frames import listing, no_rows, union_all, union_wide
-from masterlake.storage.scratch import materialize
-from masterlake.storage.tables import Table
+from masterlake.storage.scratch import Staging
+from masterlake.storage.tables import UNLABELLED, Table
 
 QUARANTINE = "quarantine"
 
@@ -22,13 +23,54 @@ def build_silver(lake: Lake) -> None:
     Each table is classified once and both sides are cut from that result, so every row lands on exactly one of
     them. Nothing is written unless all tables could be classified.
     """
-    if QUARANTINE in lake.settings.tables:
-        raise ValueError(f"no folder may feed a table called {QUARANTINE}")
     tables = lake.settings.tables
-    results = side_by_side(lake.spark, [lambda name=name: materialize(_classified(lake, name)) for name in tables])
-    classified = dict(zip(tables, results, strict=True))
-    writes = [partial(_write_silver, lake, name, kept(rows)) for name, rows in classified.items()]
-    side_by_side(lake.spark, [partial(_write_quarantine, lake, classified), *writes])
+    if QUARANTINE in tables:
+        raise ValueError(f"no folder may feed a table called {QUARANTINE}")
+    last_loads = {name: (lake.table("bronze", name).labels() or [UNLABELLED])[-1] for name in tables}
+    with Staging(lake.spark) as staging:
+
+        def classify_once(name: str) -> tuple[str, DataFrame]:
+            return name, staging.store(_classified(lake, name))
+
+        classified = dict(side_by_side(lake.spark, [partial(classify_once, name) for name in tables]))
+        writes = [partial(_write_silver, lake, name, kept(rows), last_loads[name]) for name, rows in classified.items()]
+        side_by_side(lake.spark, [partial(_write_quarantine, lake, classified, _origin(lake, last_loads)), *writes])
+
+
+def extend_silver(lake: Lake) -> None:
+    """Bring the silver tables and the quarantine up to date by cleaning only the loads appended since.
+
+    The earliest loaded row of a key wins, so the result equals a full build. That is done instead whenever the
+    stored layer does not stem from these bronze tables under these rules.
+    """
+    pending = _pending_loads(lake)
+    if pending is None:
+        build_silver(lake)
+        return
+    quarantine = quarantine_table(lake)
+
+    def catch_up(name: str) -> None:
+        for load in pending[name]:
+            append_to_silver(lake, name, lake.table("bronze", name).read_batch(load), load, quarantine, lake.run_time)
+
+    side_by_side(lake.spark, [partial(catch_up, name) for name in pending])
+
+
+def append_to_silver(lake: Lake, name: str, bronze: DataFrame, label: str, quarantine: Table, time: Column) -> None:
+    """Append the first valid row of each new key to the silver table, and all other rows to ``quarantine``.
+
+    After a stop, a call with the same rows and label completes the work and repeats nothing.
+    """
+    silver, run_id = silver_table(lake, name), lake.settings.run_id
+    if label in silver.labels():
+        return
+    with Staging(lake.spark) as staging:
+        classified = staging.store(classify(bronze, lake.rules(name), silver.read() if silver.exists() else None))
+        held = as_quarantined(rejected(classified), name, run_id, time)
+        stored_columns = [quarantine.read().limit(0)] if quarantine.exists() else []
+        # Silver comes last: until it has the batch, a second try sees the same known keys and routes all rows alike.
+        quarantine.append(union_wide([*stored_columns, held]), f"{name}-{label}")
+        silver.append(as_silver(kept(classified), name, run_id, time), label)
 
 
 def build_silver_table(lake: Lake, name: str) -> DataFrame:
@@ -45,14 +87,13 @@ def build_quarantine(lake: Lake) -> DataFrame:
 
 def reconcile(lake: Lake) -> DataFrame:
     """Per table, the rows stored in bronze, in silver and in the quarantine. The first is the sum of the others."""
-    tables = lake.settings.tables
     stored = [
-        lake.read(layer, name).select(F.lit(name).alias("table_name"), F.lit(layer).alias("place"))
-        for name in tables
+        rows.select(F.lit(name).alias("table_name"), F.lit(layer).alias("place"))
         for layer in ("bronze", "silver")
+        for name, rows in lake.read_all(layer).items()
     ]
-    held = lake.read("silver", QUARANTINE).selectExpr("_source_bronze_table AS table_name", "_quarantine_type AS place")
-    every_table = listing(lake.spark, "table_name", tables).withColumn("place", F.lit(""))
+    held = quarantine_table(lake).read().selectExpr("_source_bronze_table AS table_name", "_quarantine_type AS place")
+    every_table = listing(lake.spark, "table_name", lake.settings.tables).withColumn("place", F.lit(""))
     places = {"bronze_rows": "bronze", "silver_rows": "silver", "bad_rows": BAD_RECORD, "duplicate_rows": DUPLICATE}
     counts = [F.count_if(F.col("place") == place).alias(column) for column, place in places.items()]
     return union_all([every_table, held, *stored]).groupBy("table_name").agg(*counts)
@@ -97,16 +138,36 @@ def _classified(lake: Lake, name: str) -> DataFrame:
         raise ValueError(f"cannot clean {name}: {error}") from error
 
 
-def _write_silver(lake: Lake, name: str, rows: DataFrame) -> Table:
+def _write_silver(lake: Lake, name: str, rows: DataFrame, label: str = UNLABELLED) -> Table:
     table = silver_table(lake, name)
-    table.replace(as_silver(rows, name, lake.settings.run_id, lake.run_time))
+    table.replace(as_silver(rows, name, lake.settings.run_id, lake.run_time), label)
     return table
 
 
-def _write_quarantine(lake: Lake, classified: Mapping[str, DataFrame]) -> Table:
+def _write_quarantine(lake: Lake, classified: Mapping[str, DataFrame], label: str = UNLABELLED) -> Table:
     sources = {name: rejected(rows) for name, rows in classified.items()}
     sources = sources or {"": no_rows(lake.spark, "_missing_required_cols string")}
-    run_id = lake.settings.run_id
+    held = [as_quarantined(rows, name, lake.settings.run_id, lake.run_time) for name, rows in sources.items()]
     table = quarantine_table(lake)
-    table.replace(union_wide(as_quarantined(rows, name, run_id, lake.run_time) for name, rows in sources.items()))
+    table.replace(union_wide(held), label)
     return table
+
+
+def _origin(lake: Lake, last_loads: Mapping[str, str]) -> str:
+    """The quarantine's label: a digest of the tables, rules and bronze loads that a full build was made from."""
+    made_from = [(name, lake.rules(name), load) for name, load in sorted(last_loads.items())]
+    return sha256(repr(made_from).encode()).hexdigest()[:16]
+
+
+def _pending_loads(lake: Lake) -> dict[str, list[str]] | None:
+    """Each table's bronze loads that silver lacks, oldest first; ``None`` if appending them would not do.
+
+    Every write to a silver table bears the label of the last bronze load that it covers.
+    """
+    pending, built_from = {}, {}
+    for name in lake.settings.tables:
+        loads, cleaned = lake.table("bronze", name).labels(), silver_table(lake, name).labels()
+        if not cleaned or cleaned[-1] not in loads:
+            return None
+        pending[name], built_from[name] = loads[loads.index(cleaned[-1]) + 1 :], cleaned[0]
+    return pending if quarantine_table(lake).labels()[:1] == [_origin(lake, built_from)] else None

@@ -80,7 +80,8 @@ def repair_material_types(lake: Lake) -> DataFrame:
             "_donor_time": F.col("state")[time],
         }
     )
-    checked = materialize(repaired.withColumn("_missing_required_cols", missing_required(repaired, rules)).drop("state"))
+    still_missing = missing_required(repaired, rules)
+    checked = materialize(repaired.drop("state").withColumn("_missing_required_cols", still_missing))
     passes = F.isnull("_missing_required_cols")
     still_bad = as_quarantined(checked.where(~passes), "z_material", lake.settings.run_id, lake.run_time)
 
@@ -97,11 +98,13 @@ def draw_review_sample(lake: Lake, size: int = 100, seed: int = 0) -> DataFrame:
     Each also has its ``_business_key``, its ``_sample_number`` from 1, and its table's number of ``_bad_rows``.
     """
     source = "_source_bronze_table"
-    bad = {
-        name: bad_rows(lake.read("bronze", name), lake.rules(name)).withColumn("_business_key", key_text(lake.rules(name)))
-        for name in lake.settings.tables
-    }
-    all_bad = materialize(union_wide(rows.withColumn(source, F.lit(name)) for name, rows in bad.items()))
+
+    def candidates(name: str) -> DataFrame:
+        rules = lake.rules(name)
+        bad = bad_rows(lake.read("bronze", name), rules)
+        return bad.withColumns({"_business_key": key_text(rules), source: F.lit(name)})
+
+    all_bad = materialize(union_wide(map(candidates, lake.settings.tables)))
     drawn = repeatable_sample(all_bad, source, size, seed)
     one_per_table = all_bad.groupBy(source).agg(F.count("*").alias("_bad_rows"))
     table = lake.table("silver", SAMPLE, "A random sample of each table's bad rows", quality="quarantine")

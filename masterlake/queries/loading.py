@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masterlake.audits.bronze import account_for_files, describe_columns
 from masterlake.plans import bronze
 from masterlake.plans.json_extracts import MATERIAL_MEMBERS, load_json_extracts
-from masterlake.plans.nightly import full_refresh
+from masterlake.plans.nightly import full_refresh, incremental_refresh
 from masterlake.plans.silver import build_silver
 from masterlake.queries.trial import CUT_OFF, next_run, trial_lake
 
@@ -17,11 +18,18 @@ def nightly_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_refresh(trial_lake(spark, data_dir))
 
 
+def nightly_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same job over two nights, as of the cut-off and of now. The second only adds the files that are new."""
+    lake = trial_lake(spark, data_dir)
+    incremental_refresh(next_run(lake, "night_1"), arrived_before=CUT_OFF)
+    return incremental_refresh(next_run(lake, "night_2"))
+
+
 def bronze_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five dimension folders into bronze, and account for every CSV file in them."""
     lake = trial_lake(spark, data_dir)
     bronze.load_bronze(lake)
-    return bronze.account_for_files(lake)
+    return account_for_files(lake)
 
 
 def bronze_material_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +43,7 @@ def bronze_inferred_types_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five folders with types inferred per file and widened across files, and describe each column."""
     lake = trial_lake(spark, data_dir, infer_types=True)
     bronze.load_bronze(lake)
-    return bronze.describe_columns(lake)
+    return describe_columns(lake)
 
 
 def bronze_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from masterlake.audits import integrity, loads, profiling, validity
+from masterlake.audits import integrity, loads, profiling, rules, validity
 from masterlake.functions.casts import DAY_FIRST
 from masterlake.plans import stewardship
 from masterlake.queries.trial import trial_lake
@@ -25,6 +25,11 @@ def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.volume_verdicts(read_dimensions(spark, data_dir))
 
 
+def fill_rate_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each load filled each column, flagging columns that suddenly go blank."""
+    return loads.fill_rates(read_dimensions(spark, data_dir))
+
+
 def load_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's new, duplicate and bad rows."""
     return loads.quality_scorecard(read_dimensions(spark, data_dir))
@@ -55,6 +60,13 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.cast_failures({name: read_table(spark, data_dir, name) for name in casts}, casts)
 
 
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean materials that would go or change if a unit and a profit center were required too."""
+    present = DIMENSIONS["z_material"]
+    stricter = [*present.required, "BASE_UNIT", "PROFIT_CENTER_CD"]
+    return rules.effects_of_requiring(read_table(spark, data_dir, "z_material"), present, stricter)
+
+
 def candidate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each column and pair of columns identifies a profit center record."""
     return profiling.candidate_keys(read_table(spark, data_dir, "z_prfcent"))
@@ -62,8 +74,7 @@ def candidate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The material ids and codes that flood the extracts: surely those in 1% of the rows, and none below 0.5%."""
-    columns = ["material_id", "plant_cd", "product_group_hierarchy", "profit_center_cd"]
-    return profiling.frequent_codes(read_table(spark, data_dir, "z_material"), columns, share=0.0075)
+    return profiling.frequent_codes(read_table(spark, data_dir, "z_material"), profiling.MATERIAL_CODES, share=0.0075)
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +92,11 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_codes(read_dimensions(spark, data_dir))
 
 
+def unused_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product groups, profit centers and channels that nothing points to."""
+    return integrity.unused_keys(read_dimensions(spark, data_dir))
+
+
 def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean calendar's missing days, doubled days and contradicting fields."""
     return integrity.check_calendar(read_table(spark, data_dir, "z_date"))

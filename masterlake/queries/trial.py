@@ -25,7 +25,7 @@ def trial_lake(
     The folder's ``landing_files`` is its landing zone. The ``mounted`` tables are registered in its bronze schema
     where they lie, without a copy.
     """
-    root = scratch_folder(spark)
+    root = scratch_folder(spark).path
     defaults = Settings(
         catalog="spark_catalog",
         landing_path=table_path(data_dir, "landing_files"),
@@ -38,7 +38,7 @@ def trial_lake(
     )
     lake = Lake(spark, replace(defaults, **settings), rules)
     for name in mounted:
-        location = SharedPath(spark, table_path(data_dir, name)).qualified
+        location = SharedPath(spark, table_path(data_dir, name)).qualified().uri
         statement = f"CREATE TABLE {lake.table('bronze', name).name} ({SCHEMAS[name]}) USING parquet LOCATION :location"
         spark.sql(statement, args={"location": location})
     return lake

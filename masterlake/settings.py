@@ -10,6 +10,7 @@ from masterlake.functions.names import name_list, table_name
 CONF_PREFIX = "spark.masterlake."
 LAYERS = ("bronze", "silver", "gold")
 _LANDING_FORMATS = ("folders", "parquet")
+_MANDATORY = ("catalog", "landing_path", "checkpoint_path")
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ class Settings:
             if value not in ("true", "false"):
                 raise ValueError(f"{switch} is {value!r}, neither true nor false")
             object.__setattr__(self, switch, value == "true")
-        if unset := [name for name in ("catalog", "landing_path", "checkpoint_path") if not getattr(self, name).strip()]:
+        if unset := [name for name in _MANDATORY if not getattr(self, name).strip()]:
             raise ValueError(f"missing settings: {', '.join(unset)}")
         if self.landing_format not in _LANDING_FORMATS:
             raise ValueError(f"landing_format is {self.landing_format!r}, not one of {_LANDING_FORMATS}")

@@ -72,7 +72,8 @@ def records(headers: DataFrame, *carried: str, any_large: bool = True) -> DataFr
     if not any_large:
         return _lines(headers, carried)
     large = F.octet_length("content") > LARGE_FILE_BYTES
-    spread = _lines(headers.where(large), carried).repartition("file_path", F.expr(f"line_number DIV {_LINES_PER_DEAL}"))
+    deal = F.expr(f"line_number DIV {_LINES_PER_DEAL}")
+    spread = _lines(headers.where(large), carried).repartition("file_path", deal)
     return _lines(headers.where(~large), carried).unionByName(spread)
 
 

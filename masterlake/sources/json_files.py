@@ -21,12 +21,26 @@ def with_objects(files: DataFrame, members: Mapping[str, str]) -> DataFrame:
     type costs its own value and not the file.
     """
     text_members = ", ".join(f"{quoted(name)}: string" for name in members)
-    schema = f"objects array<struct<{text_members}>>, read_to_end boolean, broken string"
-    content = F.regexp_replace("content", r"\A\x{FEFF}", "")
-    envelope = F.concat(F.lit('{"objects":'), content, F.lit(',"read_to_end":true}'))
+    schema = f"lists array<array<struct<{text_members}>>>, read_to_end boolean, broken string"
+    envelope = F.concat(F.lit('{"lists":['), _text(), F.lit('],"read_to_end":true}'))
     parsed = with_costly_columns(files.where(has_extension("json")), parsed=F.from_json(envelope, schema, _STRICT_JSON))
-    whole = F.expr("parsed.read_to_end AND parsed.broken IS NULL AND forall(parsed.objects, o -> o IS NOT NULL)")
-    return parsed.withColumn("objects", F.when(whole, F.col("parsed.objects"))).drop("parsed", "content")
+    objects = F.get("parsed.lists", 0)
+    one_list = F.expr("parsed.read_to_end AND parsed.broken IS NULL AND size(parsed.lists) = 1")
+    checked = F.when(one_list & F.forall(objects, lambda element: element.isNotNull()), objects)
+    return parsed.withColumn("objects", checked).drop("parsed", "content")
+
+
+def member_types(files: DataFrame) -> DataFrame:
+    """The ``name`` of every member in the JSON files, and the cast ``rule`` that its JSON values call for.
+
+    A quoted value stays text, leading zeros and all. So does a member whose values are of mixed or nested types.
+    """
+    objects = F.try_variant_get(F.try_parse_json(_text()), "$", "array<map<string, variant>>")
+    members = files.where(has_extension("json")).select(F.explode(objects).alias("object")).select(F.explode("object"))
+    rule = """CASE WHEN type IN ('BIGINT', 'BOOLEAN') THEN lower(type)
+                   WHEN type = 'DOUBLE' OR type LIKE 'DECIMAL%' THEN 'double' ELSE 'string' END"""
+    typed = members.groupBy("key").agg(F.schema_of_variant_agg("value").alias("type"))
+    return typed.selectExpr("key AS name", f"{rule} AS rule")
 
 
 def object_rows(parsed: DataFrame, members: Mapping[str, str]) -> DataFrame:
@@ -35,6 +49,10 @@ def object_rows(parsed: DataFrame, members: Mapping[str, str]) -> DataFrame:
     return objects.select("source_file", *[_typed(F.col("object")[n], rule).alias(n) for n, rule in members.items()])
 
 
+def _text() -> Column:
+    return F.regexp_replace("content", r"\A\x{FEFF}", "")
+
+
 def _typed(text: Column, rule: str) -> Column:
     """JSON has one type for all numbers, so ``12.0`` and ``1.2e1`` are whole numbers too."""
     if rule not in ("int", "bigint"):

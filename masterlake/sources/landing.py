@@ -4,7 +4,7 @@ It is either a tree of real files on any file system that Spark can read, or a P
 In a tree, Spark lists neither files of zero bytes nor those whose name starts with ``_`` or ``.``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +21,7 @@ from masterlake.storage.scratch import materialize
 # The session setting for the size above which a batch load reads a real file in splits, never as one value.
 WHOLE_FILE_BYTES = "spark.masterlake.whole_file_bytes"
 _DEFAULT_WHOLE_FILE_BYTES = 64 * 2**20
+_MOST_LAYOUTS_BROADCAST = 500_000
 
 _FILES = SCHEMAS["landing_files"]
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -32,20 +33,28 @@ class Landing:
 
     Attributes:
         files: One row per file. Of a file too long to be one value, ``content`` holds only the header.
-        long_records: Given a condition on a file's path, folder and time, the ``file_path`` and ``line`` of every
-            record of the long files that meet it. ``None`` if there are no long files.
+        long_lines: The lines of those long files, read in splits; ``None`` if there are none.
     """
 
     files: DataFrame
-    long_records: Callable[[Column], DataFrame] | None = None
+    long_lines: DataFrame | None = None
 
-    def records(self, headers: DataFrame, among: Column, *carried: str, any_large: bool = True) -> DataFrame:
-        """The records of the files in ``headers``, all of which meet the condition ``among``."""
+    def where(self, condition: Column) -> "Landing":
+        """The files that meet a condition on their path, folder and time. The others are not even opened."""
+        long_lines = None if self.long_lines is None else self.long_lines.where(condition)
+        return Landing(self.files.where(condition), long_lines)
+
+    def records(self, headers: DataFrame, *carried: str, any_large: bool = True) -> DataFrame:
+        """Like ``csv_files.records`` for those of the files that are in ``headers``, but without line numbers."""
         lines = csv_files.records(headers, *carried, any_large=any_large).drop("line_number")
-        if self.long_records is None:
+        if self.long_lines is None:
             return lines
-        layouts = headers.select("file_path", "delimiter", *carried)
-        return lines.unionByName(self.long_records(among).join(layouts, "file_path"))
+        below_header = _numbered_first_split(self.long_lines).where("number > 1").drop("number")
+        long = below_header.unionByName(self.long_lines.where("split_start > 0"))
+        layouts = materialize(headers.where("is_long").select("file_path", "delimiter", *carried))
+        # Each row stands for a file of many megabytes, and a join without a shuffle keeps its splits apart.
+        layouts = F.broadcast(layouts) if layouts.count() <= _MOST_LAYOUTS_BROADCAST else layouts
+        return lines.unionByName(long.selectExpr("file_path", "value AS line").join(layouts, "file_path"))
 
 
 def read_files(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -84,13 +93,8 @@ def open_landing(spark: SparkSession, settings: Settings) -> Landing:
 
     lines = _scan("text", root, folders).where(wanted & is_long & has_text(F.col("value")))
     headers = _numbered_first_split(lines).where("number = 1").withColumnRenamed("value", "content")
-
-    def long_records(among: Column) -> DataFrame:
-        chosen = lines.where(among)
-        below_header = _numbered_first_split(chosen).where("number > 1").drop("number")
-        return below_header.unionByName(chosen.where("split_start > 0")).selectExpr("file_path", "value AS line")
-
-    return Landing(_with_text(files.where(~is_long)).unionByName(materialize(_with_text(headers))), long_records)
+    short = _with_text(files.where(~is_long)).withColumn("is_long", F.lit(False))
+    return Landing(short.unionByName(materialize(_with_text(headers)).withColumn("is_long", F.lit(True))), lines)
 
 
 def _scan(source: str, root: SharedPath, folders: Sequence[SharedPath]) -> DataFrame:

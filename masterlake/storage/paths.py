@@ -21,16 +21,15 @@ class SharedPath:
     def name(self) -> str:
         return self.uri.rstrip("/").rpartition("/")[2]
 
-    @property
-    def qualified(self) -> str:
-        """The full URI, also of a relative path."""
-        return self._file_system.makeQualified(self._path).toString()
-
     @property
     def absolute(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._file_system.makeQualified(self._path).toUri().getPath().rstrip("/")
 
+    def qualified(self) -> "SharedPath":
+        """The path with its full URI. A catalog would take a relative one as relative to its own folders."""
+        return SharedPath(self.spark, self._file_system.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

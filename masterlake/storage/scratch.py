@@ -1,62 +1,80 @@
-"""Intermediate results on shared storage, where they survive the loss of any executor."""
+"""Intermediate results, written as Parquet to shared storage, where they survive the loss of any executor.
+
+Compared with ``DataFrame.checkpoint``, a written table tells the optimiser its true size, lets readers skip
+columns, and is removed again: at the latest when the application ends.
+"""
 
 import tempfile
-from threading import Lock
+from functools import cache
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from masterlake.storage.paths import OwnFolder, SharedPath
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
-_setting_up = Lock()
 
 
 def shared_root(spark: SparkSession) -> SharedPath:
     """The folder that ``spark.checkpoint.dir`` names. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    with _setting_up:
-        root = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
-        if not root:
-            if context.master.partition("[")[0] != "local":
-                raise ValueError(f"set {_CHECKPOINT_DIR} to a folder that every executor can reach")
-            root = tempfile.mkdtemp(prefix="masterlake-")
-        if not context.getCheckpointDir():
-            context.setCheckpointDir(root)
-    return SharedPath(spark, root)
-
-
-def scratch_folder(spark: SparkSession) -> SharedPath:
-    """A new, empty folder under the shared root that lasts as long as the application."""
+    root = spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {_CHECKPOINT_DIR} to a folder that every executor can reach")
+    return SharedPath(spark, root or _single_machine_root())
+
+
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new, empty folder under the shared root that lasts no longer than the application."""
     folder = OwnFolder(shared_root(spark), "masterlake")
     folder.path.make_folder()
     folder.remove_on_exit()
-    return folder.path
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for a result that several later steps read."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    return Staging(rows.sparkSession).store(rows)
 
 
-class LoopState:
-    """The state of an iterative job, written as Parquet after every pass.
+class Staging:
+    """Room for intermediate results. Used in a ``with`` block, it is cleared as soon as the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_folder(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
 
-    Files give the optimiser true sizes, where estimates would multiply from pass to pass. Each pass removes the
-    one before it, so a loop never holds more than two copies of its state.
-    """
+    def store(self, rows: DataFrame) -> DataFrame:
+        return _written(rows, OwnFolder(self._folder.path, "rows"))
+
+
+class LoopState:
+    """The state of an iterative job. Each pass removes the one before it, so no more than two copies exist."""
 
     def __init__(self, spark: SparkSession):
-        self._root = scratch_folder(spark)
+        self._folder = scratch_folder(spark)
         self._latest: OwnFolder | None = None
 
     def advance(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
         """Store the next state. Returns it with the given aggregates, which are taken during the write."""
-        folder = OwnFolder(self._root, "pass")
+        folder = OwnFolder(self._folder.path, "pass")
         observation = Observation()
-        observed = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
-        observed.write.parquet(folder.path.uri)
+        state = _written(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]), folder)
         if self._latest:
             self._latest.remove()
         self._latest = folder
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path.uri), observation.get
+        return state, observation.get
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.parquet(folder.path.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path.uri)
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="masterlake-")

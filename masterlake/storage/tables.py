@@ -4,16 +4,18 @@
 merge cannot read the table that it replaces. Here each write makes a new folder, and the catalog is pointed at
 it once it is complete::
 
-    <table>/v000007-<label>/                  a version: all that one ``replace`` wrote
-    <table>/v000007-<label>/batch-<label>/    rows appended to that version
+    <table>/v000007-<label>/                    a version: all that one ``replace`` wrote
+    <table>/v000007-<label>/v000001-<label>/    a batch of rows appended to that version
 
 Labels tell a restarted job which of its writes went through.
 """
 
+import logging
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -22,7 +24,12 @@ from masterlake.functions.names import quoted
 from masterlake.storage.paths import OwnFolder, SharedPath
 from masterlake.storage.versions import Version, commit, latest_version, list_versions, new_draft
 
-_BATCH = "batch-"
+logger = logging.getLogger(__name__)
+
+# The label of a version that nobody needs to recognize later.
+UNLABELLED = "full"
+# The column that a daily table is partitioned by.
+DAY = "_load_date"
 # A run that replaces a table again and again keeps this many of its own versions, for readers still using them.
 _VERSIONS_KEPT = 3
 
@@ -38,24 +45,24 @@ class _ExternalTable:
     properties: Mapping[str, str]
 
     def _write_draft(self, rows: DataFrame, partition_by: str | None = None) -> OwnFolder:
+        logger.info("writing to %s", self.name)
         draft = new_draft(self.location)
         rows.write.parquet(draft.path.uri, partitionBy=partition_by)
         return draft
 
-    def _registered_location(self) -> str | None:
-        """Where the catalog has the table, if it knows it. Dropping a managed table would delete its files."""
+    def _catalog_entry(self) -> dict[str, str]:
+        """What the catalog says of the table, if it knows it. Dropping a managed table would delete its files."""
         if not self.spark.catalog.tableExists(self.name):
-            return None
+            return {}
         entry = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
         if entry.get("Type") != "EXTERNAL":
             raise ValueError(f"{self.name} is a managed table or a view; drop it yourself or use another schema")
-        return entry["Location"]
+        return entry
 
     def _create(self, schema: StructType, folder: SharedPath, layout: str) -> None:
-        properties = ", ".join(f"{_literal(name)} = {_literal(value)}" for name, value in self.properties.items())
         self.spark.sql(
             f"CREATE TABLE {self.name} ({_columns(schema)}) USING parquet {layout} LOCATION {_literal(folder.uri)}"
-            f" COMMENT {_literal(self.comment)} TBLPROPERTIES ({properties})"
+            f" COMMENT {_literal(self.comment)} TBLPROPERTIES ({_assignments(self.properties)})"
         )
 
 
@@ -65,6 +72,7 @@ class Table(_ExternalTable):
 
     _own_versions: list[OwnFolder] = field(default_factory=list, init=False)
     _published: Version | None = field(default=None, init=False)
+    _changing: RLock = field(default_factory=RLock, init=False)
 
     def exists(self) -> bool:
         """Whether anything was ever written to the table through this class."""
@@ -72,19 +80,21 @@ class Table(_ExternalTable):
 
     def read(self) -> DataFrame:
         """The table by its name. A catalog that missed the last write, as after a stop, is put right first."""
-        latest = latest_version(self.location)
-        if latest and latest != self._published:
-            if (self._registered_location() or "").endswith(f"/{self.location.name}/{latest.path.name}"):
-                self.spark.catalog.refreshTable(self.name)
-                self._published = latest
-            else:
-                files = self.spark.read.parquet(latest.path.uri, mergeSchema=True, recursiveFileLookup=True)
-                self._publish(latest, files.schema)
-        return self.spark.read.table(self.name)
+        with self._changing:
+            latest = latest_version(self.location)
+            if latest and latest != self._published:
+                if self._catalog_entry().get("Location", "").endswith(f"/{self.location.name}/{latest.path.name}"):
+                    self.spark.catalog.refreshTable(self.name)
+                    self._published = latest
+                else:
+                    files = self.spark.read.parquet(latest.path.uri, mergeSchema=True, recursiveFileLookup=True)
+                    self._publish(latest, files.schema)
+            return self.spark.read.table(self.name)
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows of one appended batch."""
-        return self.spark.read.schema(self.read().schema).parquet(self._batch_folder(label).uri)
+        [batch] = [batch for batch in list_versions(latest_version(self.location).path) if batch.label == label]
+        return self.spark.read.schema(self.read().schema).parquet(batch.path.uri)
 
     def stream(self, **options: object) -> DataFrame:
         """The rows of the current version, and all that are appended to it later, as a stream."""
@@ -92,13 +102,11 @@ class Table(_ExternalTable):
         return reader.parquet(latest_version(self.location).path.uri)
 
     def labels(self) -> list[str]:
-        """The labels of the writes that the table now consists of."""
+        """The labels of the writes that the table now consists of, oldest first."""
         latest = latest_version(self.location)
-        if not latest:
-            return []
-        return [latest.label, *(name.removeprefix(_BATCH) for name in latest.path.children(f"{_BATCH}*"))]
+        return [write.label for write in (latest, *list_versions(latest.path))] if latest else []
 
-    def replace(self, rows: DataFrame, label: str = "full") -> None:
+    def replace(self, rows: DataFrame, label: str = UNLABELLED) -> None:
         """Make ``rows``, which may be computed from this table, its whole content."""
         _check_label(label)
         draft = self._write_draft(rows)
@@ -108,23 +116,24 @@ class Table(_ExternalTable):
             self._own_versions.pop(0).remove()
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows`` unless a write with this label is already in. New columns widen the table."""
+        """Add ``rows`` unless a write with this label is already in. New columns widen the table.
+
+        Several threads may append through the same object.
+        """
         _check_label(label)
-        if not self.exists():
-            draft = new_draft(self.location)
-            rows.write.parquet((draft.path / f"{_BATCH}{label}").uri)
-            self._publish(commit(self.location, draft, "batches"), rows.schema)
-        elif not self._batch_folder(label).exists():
-            self._widen(rows.schema)
-            self._write_draft(rows).rename(self._batch_folder(label))
-            self.spark.catalog.refreshTable(self.name)
-
-    def superseded(self) -> list[str]:
-        """The folders of earlier versions, which a retention job may remove."""
-        return [version.path.uri for version in list_versions(self.location)[:-1]]
-
-    def _batch_folder(self, label: str) -> SharedPath:
-        return latest_version(self.location).path / f"{_BATCH}{label}"
+        if label in self.labels():
+            return
+        batch = self._write_draft(rows)
+        with self._changing:
+            if latest := latest_version(self.location):
+                self._widen(rows.schema)
+                commit(latest.path, batch, label)
+                self.spark.catalog.refreshTable(self.name)
+            else:
+                version = new_draft(self.location)
+                version.path.make_folder()
+                commit(version.path, batch, label)
+                self._publish(commit(self.location, version, "batches"), rows.schema)
 
     def _widen(self, schema: StructType) -> None:
         stored = dict(self.read().dtypes)
@@ -134,54 +143,74 @@ class Table(_ExternalTable):
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_columns(added)})")
 
     def _publish(self, version: Version, schema: StructType) -> None:
-        registered = self._registered_location() is not None
-        if registered and _columns(self.spark.read.table(self.name).schema) == _columns(schema):
+        entry = self._catalog_entry()
+        if entry and _columns(self.spark.read.table(self.name).schema) == _columns(schema):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(version.path.uri)}")
+            if self.comment and entry.get("Comment") != self.comment:
+                described = _assignments({"comment": self.comment, **self.properties})
+                self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({described})")
         else:
-            if registered:
+            if entry:
                 self.spark.sql(f"DROP TABLE {self.name}")
             self._create(schema, version.path, "OPTIONS (recursiveFileLookup 'true')")
         self._published = version
 
 
 class DailyTable(_ExternalTable):
-    """A table partitioned by a date column, in which a range of days is replaced at once.
+    """A table partitioned by load date, in which a range of days is replaced at once.
 
     Each version holds one range, named in its label. A day's partition points at the latest version whose range
     covers it, so the files of all other days are neither read nor touched.
     """
 
     def read(self) -> DataFrame:
+        """The table by its name. A catalog that does not know it, such as a new in-memory one, learns it first."""
+        if not self._catalog_entry() and (folders := _day_folders(self.location)):
+            newest = max(folders.values(), key=lambda folder: folder.uri)
+            self._register(self.spark.read.parquet(newest.uri).schema.add(DAY, "date"), date.min, date.max)
         return self.spark.read.table(self.name)
 
-    def replace_days(self, rows: DataFrame, column: str, first: date = date.min, last: date = date.max) -> None:
+    def replace_days(self, rows: DataFrame, first: date = date.min, last: date = date.max) -> None:
         """Replace the days from ``first`` to ``last`` by those of ``rows``. Days without rows disappear."""
         if first > last:
             raise ValueError(f"the range ends on {last}, before it starts on {first}")
-        in_range = rows.where(f"{quoted(column)} BETWEEN DATE '{first}' AND DATE '{last}'")
-        commit(self.location, self._write_draft(in_range, column), f"{first}_{last}")
-
-        if self._registered_location() is None:
-            self._create(rows.schema, self.location, f"PARTITIONED BY ({quoted(column)})")
+        in_range = rows.where(f"{DAY} BETWEEN DATE '{first}' AND DATE '{last}'")
+        commit(self.location, self._write_draft(in_range, DAY), f"{first}_{last}")
+        self._register(rows.schema, first, last)
+
+    def _register(self, schema: StructType, first: date, last: date) -> None:
+        """Point the days of the range, and any that the catalog lacks, at their folders."""
+        if not self._catalog_entry():
+            self._create(schema, self.location, f"PARTITIONED BY ({DAY})")
         listed = {_day(row.partition) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
         kept = {day for day in listed if not first <= day <= last}
-        if dropped := [f"PARTITION ({quoted(column)} = '{day}')" for day in listed - kept]:
+        if dropped := [f"PARTITION ({DAY} = '{day}')" for day in listed - kept]:
             self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(dropped)}")
         added = [
-            f"PARTITION ({quoted(column)} = '{day}') LOCATION {_literal(folder.uri)}"
-            for day, folder in self._day_folders().items()
+            f"PARTITION ({DAY} = '{day}') LOCATION {_literal(folder.uri)}"
+            for day, folder in _day_folders(self.location).items()
             if day not in kept
         ]
         if added:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
 
-    def _day_folders(self) -> dict[date, SharedPath]:
-        folders: dict[date, SharedPath] = {}
-        for version in list_versions(self.location):
-            first, last = map(date.fromisoformat, version.label.split("_"))
-            folders = {day: folder for day, folder in folders.items() if not first <= day <= last}
-            folders |= {_day(name): version.path / name for name in version.path.children("*=*")}
-        return folders
+
+def superseded_folders(location: SharedPath) -> list[str]:
+    """The folders under a table's location that later writes have replaced."""
+    versions = list_versions(location)
+    days = [(version.path / name).uri for version in versions for name in version.path.children(f"{DAY}=*")]
+    if not days:
+        return [version.path.uri for version in versions[:-1]]
+    return sorted(set(days) - {folder.uri for folder in _day_folders(location).values()})
+
+
+def _day_folders(location: SharedPath) -> dict[date, SharedPath]:
+    folders: dict[date, SharedPath] = {}
+    for version in list_versions(location):
+        first, last = map(date.fromisoformat, version.label.split("_"))
+        folders = {day: folder for day, folder in folders.items() if not first <= day <= last}
+        folders |= {_day(name): version.path / name for name in version.path.children(f"{DAY}=*")}
+    return folders
 
 
 def _check_label(label: str) -> None:
@@ -197,5 +226,9 @@ def _columns(columns: Iterable[StructField]) -> str:
     return ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in columns)
 
 
+def _assignments(properties: Mapping[str, str]) -> str:
+    return ", ".join(f"{_literal(name)} = {_literal(value)}" for name, value in properties.items())
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -20,7 +20,7 @@ class Version(NamedTuple):
 
 def list_versions(folder: SharedPath) -> list[Version]:
     """The complete versions, oldest first."""
-    matches = filter(None, map(_VERSION.fullmatch, folder.children()))
+    matches = filter(None, map(_VERSION.fullmatch, folder.children("v*")))
     return sorted(Version(int(match[1]), match[2], folder / match[0]) for match in matches)
 
 

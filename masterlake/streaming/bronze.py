@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from masterlake.lake import Lake
-from masterlake.plans.bronze import Load
+from masterlake.plans.bronze import append_files
 from masterlake.sources.csv_files import has_extension
 from masterlake.sources.datasets import bronze_schema
 from masterlake.sources.landing import Landing, stream_files
@@ -19,14 +19,14 @@ from masterlake.streaming.runner import run_stream
 def ingest_files(lake: Lake, *, every: str | None = None, **source_options: object) -> StreamingQuery:
     """Append each arriving CSV file of the configured folders to its bronze table, as a batch load would.
 
-    A file whose header does not fit is reported in the landing log, and the stream goes on. ``source_options``,
-    such as ``maxBytesPerTrigger``, go to Spark's file source.
+    A file whose header does not fit is reported in the landing log, and one that a batch load has already taken is
+    skipped. ``source_options``, such as ``maxBytesPerTrigger``, go to Spark's file source.
     """
     for table in lake.settings.tables:
         _record_schema(lake, table)
 
     def load(files: DataFrame, label: str) -> None:
-        Load(lake, Landing(files), label, lake.now()).run(append=True)
+        append_files(lake, Landing(files), label, lake.now())
 
     arriving = stream_files(lake.spark, lake.settings, **source_options)
     wanted = arriving.where(F.col("folder").isin(*lake.settings.folders) & has_extension("csv"))

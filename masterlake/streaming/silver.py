@@ -11,8 +11,7 @@ from masterlake.functions.names import quoted
 from masterlake.lake import Lake
 from masterlake.operators import cleaning
 from masterlake.operators.dedup import first_per_key
-from masterlake.plans.silver import as_quarantined, as_silver, quarantine_table, silver_table
-from masterlake.storage.scratch import materialize
+from masterlake.plans.silver import append_to_silver, as_quarantined, quarantine_table
 from masterlake.streaming.runner import merge_batch, run_stream
 
 
@@ -21,19 +20,10 @@ def keep_first_arrivals(lake: Lake, name: str, bronze: DataFrame, *, every: str
 
     The silver table itself tells which keys have been seen, so there is no state store to grow or to expire.
     """
-    rules, run_id = lake.rules(name), lake.settings.run_id
-    silver, quarantine = silver_table(lake, name), quarantine_table(lake, f"{name}_quarantine")
+    quarantine = quarantine_table(lake, f"{name}_quarantine")
 
     def route(batch: DataFrame, label: str) -> None:
-        classified = materialize(cleaning.classify(batch, rules))
-        new, held = cleaning.kept(classified), cleaning.rejected(classified)
-        if silver.exists():
-            new, repeated = _split_off_known(new, silver.read(), cleaning.business_key(new, rules))
-            held = held.unionByName(repeated, allowMissingColumns=True)
-        now = lake.now()
-        # Silver comes last: until it has the batch, a replay sees the same known keys and routes every row alike.
-        quarantine.append(as_quarantined(held, name, run_id, now), label)
-        silver.append(as_silver(new, name, run_id, now), label)
+        append_to_silver(lake, name, batch, label, quarantine, lake.now())
 
     return run_stream(lake, f"silver_{name}", bronze, route, every=every)
 
@@ -53,8 +43,8 @@ def keep_latest_loads(lake: Lake, name: str, bronze: DataFrame, *, every: str |
         columns = map(quoted, cleaning.data_columns(valid))
         deliveries = valid.selectExpr(*columns, "_ingestion_time AS last_loaded_at", "1L AS delivery_count")
         latest = partial(first_per_key, key=key, latest=["last_loaded_at"], delivery_count=F.sum("delivery_count"))
+        merge = partial(merge_batch, current, deliveries, label, key, latest)
         held = as_quarantined(cleaning.bad_rows(batch, rules), name, lake.settings.run_id, lake.now())
-        writes = [partial(merge_batch, current, deliveries, label, key, latest), partial(quarantine.append, held, label)]
-        side_by_side(lake.spark, writes)
+        side_by_side(lake.spark, [merge, partial(quarantine.append, held, label)])
 
     return run_stream(lake, f"current_{name}", bronze, upsert, every=every)

@@ -45,7 +45,7 @@ def total_hourly_fares(lake: Lake, trips: DataFrame, *, every: str | None = None
 
 
 def _keep_totals(
-    lake: Lake, name: str, comment: str, rows: DataFrame, key: list[str], totals: Mapping[str, Column], every: str | None
+    lake: Lake, name: str, comment: str, rows: DataFrame, key: list[str], totals: dict[str, Column], every: str | None
 ) -> StreamingQuery:
     """``totals`` must serve for rows and for earlier totals alike, as sums and maxima do."""
     table = lake.table("gold", name, comment)

@@ -5,7 +5,7 @@ Values are drawn from short lists, so that ties, exact copies, loops and clashes
 
 import json
 import random
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -75,6 +75,9 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
     sizes = {"z_date": 60, "z_distch": 25, "z_material": 500, "z_prfcent": 150, "z_prodgrp": 80}
     tables = {name: _dimension(draw, name, size) for name, size in sizes.items()}
+    for table in ("z_prfcent", "z_prodgrp"):
+        key = DIMENSIONS[table].columns[0]
+        tables[table] += [bronze_row(table, loaded, **{key: " named nowhere"}) for loaded in LOADS[:2]]
     return tables | {"landing_files": _landing_files(draw), "taxi_trips": _trips(draw)}
 
 
@@ -118,8 +121,8 @@ def _dimension(draw: random.Random, table: str, size: int) -> list[tuple]:
 
 
 def _trips(draw: random.Random) -> list[tuple]:
-    days = [date(2024, 2, 29), date(2024, 3, 1), date(2024, 3, 10), date(1969, 12, 31)]
-    times = [None, *(datetime(d.year, d.month, d.day, hour, minute) for d in days for hour, minute in ((0, 0), (2, 59)))]
+    days = [datetime(2024, 2, 29), datetime(2024, 3, 1), datetime(2024, 3, 10), datetime(1969, 12, 31)]
+    times = [None, *(day + timedelta(minutes=minutes) for day in days for minutes in (0, 179))]
     amounts = [None, 0.0, -5.0, 2.5, 7.25, 12.0, 48.0]
     zones = [None, 1, 2, 3]
     rows = [tuple(map(draw.choice, (times, times, amounts, amounts, zones, zones))) for _ in range(200)]
