@@ -3,12 +3,29 @@ from collections import Counter
 from contextlib import contextmanager
 
 import duckdb
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from masterlake.sources.datasets import SCHEMAS, table_path
 from masterlake.storage.paths import SharedPath
 
 
+def frame(spark, schema, rows):
+    """A frame of the given tuples. ``schema`` is DDL, or the name of a source table."""
+    columns = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def description(lake, layer, name):
+    """A table's properties and comment, as the catalog has them."""
+    qualified = lake.table(layer, name).name
+    properties = dict(lake.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect())
+    return properties | {"comment": lake.spark.catalog.getTable(qualified).description}
+
+
 def duckdb_over(data_dir):
     """A DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect(config={"threads": 2})
