@@ -114,8 +114,10 @@ def frequent_codes(bronze: DataFrame, columns: Sequence[str] = MATERIAL_CODES, s
         bronze.select(*names, (F.spark_partition_id() % _SKETCH_GROUPS).alias("_group"))
         .groupBy("_group")
         .agg(F.count("*").alias("_rows"), *map(F.expr, sketches))
+        # Spark cannot merge no sketches. Grouped by a constant, an empty table leaves it no group to try that on.
+        .groupBy(F.lit("all"))
         .agg(F.sum("_rows").alias("total_rows"), *map(F.expr, merged))
-        .unpivot("total_rows", None, "column_name", "top")
+        .unpivot("total_rows", names, "column_name", "top")
         .selectExpr("column_name", "inline(top) AS (code, estimated_rows)", "total_rows")
         .where((F.col("code") != "") & (F.col("estimated_rows") >= share * F.col("total_rows")))
     )

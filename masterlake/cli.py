@@ -7,12 +7,12 @@ from dataclasses import fields
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from masterlake.audits.rules import effects_of_requiring
 from masterlake.lake import Lake
 from masterlake.models.fares import train_fare_model
 from masterlake.models.material_types import train_type_model
+from masterlake.operators.cleaning import loaded_between
 from masterlake.plans import backfill, bronze, current, gold, history, nightly, silver, stewardship, trips
 from masterlake.plans.json_extracts import load_json_extracts
 from masterlake.queries.catalog import all_queries
@@ -73,7 +73,7 @@ def _backfill(lake: Lake, given: Arguments) -> None:
 
 def _merge(lake: Lake, given: Arguments) -> None:
     """merge a range of material loads into the current materials and their history"""
-    batch = lake.read("bronze", "z_material").where(F.col("_load_date").between(given.first, given.last))
+    batch = lake.read("bronze", "z_material").where(loaded_between(given.first, given.last))
     current.merge_materials(lake, batch, given.batch_number)
     history.merge_history(lake, batch, given.batch_number)
 

@@ -60,7 +60,7 @@ def train_type_model(lake: Lake, materials: DataFrame, test_from: date) -> DataF
 
 def suggest_types(lake: Lake, materials: DataFrame) -> DataFrame:
     """The stored model's ``predicted_type`` and ``confidence`` for each material in these bronze rows."""
-    predicted = _with_predictions(_examples(materials), load_model(lake, MODEL, PipelineModel))
+    predicted = _with_predictions(_examples(materials), load_model(lake, MODEL))
     return predicted.select("material_id", "known_type", "predicted_type", "confidence")
 
 

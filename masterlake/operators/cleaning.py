@@ -1,5 +1,7 @@
 """From raw rows to clean ones: standard names, trimming, casts, the required-column check and deduplication."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -33,6 +35,11 @@ def data_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if not name.startswith("_")]
 
 
+def loaded_between(first: date, last: date) -> Column:
+    """Whether a row's load date lies in the range, both days included. As SQL, which also takes ``date.min``."""
+    return F.expr(f"_load_date BETWEEN DATE '{first}' AND DATE '{last}'")
+
+
 def standardize(bronze: DataFrame) -> DataFrame:
     """Give the data columns their standard names and trim their text of spaces. Audit columns pass unchanged."""
     data = [field for field in bronze.schema if field.name not in BRONZE_AUDIT]
@@ -71,7 +78,10 @@ def missing_required(cleaned: DataFrame, rules: TableRules) -> Column:
 
 
 def valid_rows(bronze: DataFrame, rules: TableRules) -> DataFrame:
-    cleaned = clean(bronze, rules)
+    """The cleaned rows that have all required values. Nulls are ruled out before trimming, so a scan can skip them."""
+    names = standard_names(name for name in bronze.columns if name not in BRONZE_AUDIT)
+    not_null = [f"{quoted(raw)} IS NOT NULL" for raw, name in names.items() if name in rules.required]
+    cleaned = clean(bronze.where(" AND ".join(not_null) or "true"), rules)
     return cleaned.where(is_valid(cleaned, rules))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masterlake.lake import Lake
-from masterlake.operators.cleaning import valid_rows
+from masterlake.operators.cleaning import loaded_between, valid_rows
 from masterlake.storage.tables import DailyTable
 
 
@@ -16,7 +16,7 @@ def rebuild_days(lake: Lake, name: str, first: date = date.min, last: date = dat
     Only these dates of the bronze table are read. Rows are checked under the lake's present rules, and are not
     deduplicated. Rebalancing gives a day few files, and splits a day that is too large for one task.
     """
-    bronze = lake.read("bronze", name).where(f"_load_date BETWEEN DATE '{first}' AND DATE '{last}'")
+    bronze = lake.read("bronze", name).where(loaded_between(first, last))
     rows = valid_rows(bronze, lake.rules(name)).hint("rebalance", "_load_date")
     table = lake.table("silver", f"{name}_by_day", f"Valid rows of {name} by load date", kind=DailyTable)
     table.replace_days(rows.withColumn("_silver_pipeline_run_id", F.lit(lake.settings.run_id)), first, last)

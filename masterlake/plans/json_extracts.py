@@ -13,7 +13,6 @@ from masterlake.lake import Lake
 from masterlake.plans.bronze import MOST_COLUMNS
 from masterlake.sources.json_files import member_types, object_rows, with_objects
 from masterlake.sources.landing import read_files
-from masterlake.storage.scratch import Staging
 
 logger = logging.getLogger(__name__)
 
@@ -35,19 +34,24 @@ def load_json_extracts(lake: Lake, folder: str, members: Mapping[str, str] | Non
     """
     name = f"{table_name(folder)}_json"
     files = read_files(lake.spark, lake.settings).where(F.col("folder") == folder)
-    members = members or dict(sorted(member_types(files).take(MOST_COLUMNS + 1)))
-    if len(members) > MOST_COLUMNS:
-        raise ValueError(f"the JSON files of {folder} have over {MOST_COLUMNS} different members; name those to load")
+    members = members or _inferred_members(files, folder)
     table = lake.table("bronze", name, f"Objects of the JSON files in the landing folder {folder}")
     report = lake.table("bronze", f"{name}_unreadable", f"JSON files in {folder} that are no whole list of objects")
 
-    def report_unreadable(parsed: DataFrame) -> None:
-        report.replace(parsed.where("objects IS NULL").select("file_path", "folder", "modified_at"))
+    def report_unreadable() -> None:
+        checked = with_objects(files, members={})
+        report.replace(checked.where("objects IS NULL").select("file_path", "folder", "modified_at"))
         if count := report.read().count():
             logger.warning("%d JSON file(s) cannot be read; %s lists them", count, report.name)
 
-    with Staging(lake.spark) as staging:
-        parsed = staging.store(with_objects(files, members))
-        writes = [partial(table.replace, object_rows(parsed, members)), partial(report_unreadable, parsed)]
-        side_by_side(lake.spark, writes)
+    rows = object_rows(with_objects(files, members), members)
+    side_by_side(lake.spark, [partial(table.replace, rows), report_unreadable])
     return table.read()
+
+
+def _inferred_members(files: DataFrame, folder: str) -> dict[str, str]:
+    """In alphabetical order. Of names that differ only in case, the lower-case one comes first and so keeps its own."""
+    rules = dict(member_types(files).take(MOST_COLUMNS + 1))
+    if len(rules) > MOST_COLUMNS:
+        raise ValueError(f"the JSON files of {folder} have over {MOST_COLUMNS} different members; name those to load")
+    return {name: rules[name] for name in sorted(rules, key=lambda name: (name.lower(), name.swapcase()))}

@@ -1,6 +1,6 @@
 """Landed JSON files, each of which holds one list of objects."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +20,13 @@ def with_objects(files: DataFrame, members: Mapping[str, str]) -> DataFrame:
     inside an envelope that must be read to its end rules out both. Members are read as text, so one of a wrong
     type costs its own value and not the file.
     """
-    text_members = ", ".join(f"{quoted(name)}: string" for name in members)
-    schema = f"lists array<array<struct<{text_members}>>>, read_to_end boolean, broken string"
+    schema = f"lists array<{_text_objects(members)}>, read_to_end boolean, broken string"
     envelope = F.concat(F.lit('{"lists":['), _text(), F.lit('],"read_to_end":true}'))
     parsed = with_costly_columns(files.where(has_extension("json")), parsed=F.from_json(envelope, schema, _STRICT_JSON))
     objects = F.get("parsed.lists", 0)
     one_list = F.expr("parsed.read_to_end AND parsed.broken IS NULL AND size(parsed.lists) = 1")
     checked = F.when(one_list & F.forall(objects, lambda element: element.isNotNull()), objects)
-    return parsed.withColumn("objects", checked).drop("parsed", "content")
+    return parsed.withColumn("objects", checked.cast(_text_objects(_column_names(members)))).drop("parsed", "content")
 
 
 def member_types(files: DataFrame) -> DataFrame:
@@ -46,7 +45,22 @@ def member_types(files: DataFrame) -> DataFrame:
 def object_rows(parsed: DataFrame, members: Mapping[str, str]) -> DataFrame:
     """One row per object: its ``source_file`` and its ``members``, each cast by its rule."""
     objects = parsed.select(F.col("file_path").alias("source_file"), F.explode("objects").alias("object"))
-    return objects.select("source_file", *[_typed(F.col("object")[n], rule).alias(n) for n, rule in members.items()])
+    columns = zip(_column_names(members), members.values(), strict=True)
+    return objects.select("source_file", *[_typed(F.col("object")[name], rule).alias(name) for name, rule in columns])
+
+
+def _column_names(members: Iterable[str]) -> list[str]:
+    """JSON tells ``id`` from ``ID`` but a table does not, so a name that is taken gets trailing underscores."""
+    names = {"source_file": "source_file"}
+    for name in members:
+        while name.lower() in names:
+            name += "_"
+        names[name.lower()] = name
+    return list(names.values())[1:]
+
+
+def _text_objects(names: Iterable[str]) -> str:
+    return f"array<struct<{', '.join(f'{quoted(name)}: string' for name in names)}>>"
 
 
 def _text() -> Column:

@@ -149,6 +149,17 @@ def test_json_members_get_the_types_of_their_values(new_run, land):
     assert unreadable.file_path.endswith("cut off.json")
 
 
+def test_json_members_that_differ_only_in_case_get_a_column_each(new_run, land):
+    land("parts/a.json", '[{"ID": "upper", "id": "lower", "source_file": "theirs"}]')
+    rows = load_json_extracts(new_run(), "parts").drop("source_file")
+    assert rows.first().asDict() == {"id": "lower", "ID_": "upper", "source_file_": "theirs"}
+
+
+def test_a_folder_without_json_files_gives_an_empty_table(new_run, land):
+    land("parts/a.csv", "id")
+    assert load_json_extracts(new_run(), "parts").isEmpty()
+
+
 def test_the_inventory_of_real_folders(new_run, land):
     land("Z-Plant (old)/a.csv", "é")
     land("parts/archive/notes.txt", "notes")

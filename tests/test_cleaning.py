@@ -9,6 +9,7 @@ from masterlake.operators import cleaning
 from masterlake.operators.cleaning import BAD_RECORD, DUPLICATE, UNIQUE
 from masterlake.operators.frames import union_wide
 from masterlake.rules import DIMENSIONS
+from masterlake.storage.scratch import materialize
 from tests.helpers import assert_same_rows, frame
 from tests.odd_tables import LOADS, bronze_row, odd_rows
 
@@ -78,7 +79,7 @@ def test_typed_bronze_columns_are_cast_by_value(spark):
 def test_a_table_of_hundreds_of_columns_is_classified(spark):
     columns = [f"string(id % 3) AS `field {number}`" for number in range(250)]
     rules = TableRules(key="FIELD_0", required=[f"FIELD_{number}" for number in range(40)])
-    classified = cleaning.classify(spark.range(9).selectExpr(*columns), rules)
+    classified = cleaning.classify(materialize(spark.range(9).selectExpr(*columns)), rules)
     assert len(cleaning.kept(classified).collect()) == 3
 
 
