@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from masterlake.functions.names import quoted
 from masterlake.functions.text import filled, loose_key, names_where, without_white_space
-from masterlake.operators.cleaning import data_columns, unique_rows, valid_rows, valid_text
+from masterlake.operators.cleaning import data_columns, valid_rows, valid_text
 from masterlake.operators.frames import union_all, union_named, with_costly_columns
 from masterlake.operators.keys import key_text, keyed_rows
 from masterlake.operators.skew import key_hash
@@ -95,9 +95,8 @@ def unused_keys(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules]
     )
 
 
-def check_calendar(dates: DataFrame) -> DataFrame:
+def check_calendar(calendar: DataFrame) -> DataFrame:
     """Per clean calendar key: whether its fields agree with its date, and the doubled or missing days around it."""
-    calendar = unique_rows(dates, DIMENSIONS["z_date"], up_to="DAY")
     # The window sees one row per distinct date: 366 a year at most, however large the table is.
     gap = F.datediff("DATE", F.lag("DATE").over(Window.orderBy("DATE"))) - 1
     days = calendar.groupBy("DATE").agg(F.count("*").alias("keys_on_date")).withColumn("gap", gap)

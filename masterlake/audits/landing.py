@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from masterlake.functions import delimited
 from masterlake.functions.inference import narrowest_type
 from masterlake.functions.names import table_name_of
-from masterlake.operators.dedup import first_per_key
+from masterlake.operators.dedup import first_with_totals
 from masterlake.operators.frames import listing
 from masterlake.operators.skew import lookup
 from masterlake.sources import csv_files
@@ -91,7 +91,7 @@ def redeliveries(files: DataFrame) -> DataFrame:
             "sha2(content, 256) AS digest",
         )
     )
-    firsts = first_per_key(digests, same, earliest=["modified_at"], copies=F.count("*"))
+    firsts = first_with_totals(digests, same, earliest=["modified_at"], copies=F.count("*"))
     originals = firsts.where("copies > 1").selectExpr(*same, "file_path AS original_path")
     copies = lookup(digests, originals, same, "inner").where("file_path != original_path")
     return copies.select("file_path", "folder", "modified_at", "original_path", "size_bytes")

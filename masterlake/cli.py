@@ -57,8 +57,8 @@ def _silver(lake: Lake, given: Arguments) -> DataFrame:
 
 
 def _gold(lake: Lake, _: Arguments) -> DataFrame:
-    """publish the wide material dimension"""
-    return gold.publish_material_dimension(lake)
+    """publish the wide material dimension from the silver tables"""
+    return gold.publish_material_dimension(lake, {name: lake.read("silver", name) for name in gold.SOURCES})
 
 
 def _json(lake: Lake, given: Arguments) -> DataFrame:
@@ -80,7 +80,8 @@ def _merge(lake: Lake, given: Arguments) -> None:
 
 def _changes(lake: Lake, given: Arguments) -> DataFrame:
     """publish the materials inserted, updated or deleted from a load date on"""
-    return publish_report(lake, "material_changes", current.changes_since(lake.read("bronze", "z_material"), given.day))
+    changes = current.changes_since(lake.read("bronze", "z_material"), lake.rules("z_material"), given.day)
+    return publish_report(lake, "material_changes", changes)
 
 
 def _require(lake: Lake, given: Arguments) -> DataFrame:

@@ -11,9 +11,9 @@ from masterlake.functions.names import quoted
 from masterlake.rules import DIMENSIONS, TableRules, parse_rules
 from masterlake.settings import LAYERS, Settings
 from masterlake.storage.paths import SharedPath
-from masterlake.storage.tables import DailyTable, Table, superseded_folders
+from masterlake.storage.tables import PartitionedTable, Table, superseded_folders
 
-Kind = TypeVar("Kind", Table, DailyTable)
+Kind = TypeVar("Kind", Table, PartitionedTable)
 
 
 class Lake:
@@ -45,7 +45,9 @@ class Lake:
         return kind(self.spark, qualified, self._schema_folder(layer) / name, comment, properties)
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.table(layer, name).read()
+        """A table's rows, whichever kind of table it is."""
+        partitioned = self.table(layer, name, kind=PartitionedTable)
+        return partitioned.read() if partitioned.exists() else self.table(layer, name).read()
 
     def read_all(self, layer: str) -> dict[str, DataFrame]:
         """The layer's table of each configured folder, by name."""

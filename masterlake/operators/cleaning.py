@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from masterlake.functions.casts import cast_value
 from masterlake.functions.names import quoted, standard_names
 from masterlake.functions.text import filled, names_where
-from masterlake.operators.dedup import first_per_key, flag_first
+from masterlake.operators.dedup import first_per_key, first_with_totals, flag_first
 from masterlake.operators.merge import split_by_batch
 from masterlake.rules import TableRules
 
@@ -98,24 +98,23 @@ def bad_rows(bronze: DataFrame, rules: TableRules) -> DataFrame:
     return bad.withColumn("_missing_required_cols", missing_required(cleaned, rules))
 
 
-def unique_rows(bronze: DataFrame, rules: TableRules, *, up_to: str | None = None, **aggregates: Column) -> DataFrame:
+def unique_rows(bronze: DataFrame, rules: TableRules, *, up_to: str | None = None, **totals: Column) -> DataFrame:
     """The data columns of each key's first valid row: the earliest loaded, then the smallest by value.
 
     These are the rows that ``classify`` calls unique, found without carrying the others through the shuffle.
     ``up_to`` leaves out the columns after the named one, which cannot change the values of those before it.
-    ``aggregates`` are taken over all of a key's valid rows.
+    ``totals`` are aggregates over all of a key's valid rows.
     """
     valid = valid_rows(bronze, rules)
     columns, key = data_columns(valid), business_key(valid, rules)
     if not rules.key:
-        counted = valid.groupBy(*map(quoted, key))
-        totals = [value.alias(name) for name, value in aggregates.items()]
-        return counted.agg(*totals) if totals else valid.selectExpr(*map(quoted, key)).distinct()
+        named = [value.alias(name) for name, value in totals.items()]
+        return valid.groupBy(*key).agg(*named) if named else valid.select(*key).distinct()
     if up_to:
         columns = [name for name in columns if name in key or columns.index(name) <= columns.index(up_to)]
     loaded = _load_order(valid)
-    rows = valid.selectExpr(*map(quoted, columns), *loaded)
-    return first_per_key(rows, key, earliest=loaded, **aggregates).drop(*loaded)
+    choose = first_with_totals if totals else first_per_key
+    return choose(valid.selectExpr(*map(quoted, columns), *loaded), key, earliest=loaded, **totals).drop(*loaded)
 
 
 def classify(bronze: DataFrame, rules: TableRules, known: DataFrame | None = None) -> DataFrame:

@@ -1,76 +1,42 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node merges into the neighbour, or itself, that has the lowest hash. The hash changes from pass
-to pass, so a constant share of the nodes is expected to go, also along a long chain of ascending ids. The last
-passes would each run several jobs for a handful of edges, so a counted remainder is closed in one go.
+to pass, so a constant share of the nodes is expected to go, also along a long chain of ascending ids. A pass sees
+only the edges that are left, so a few long chains do not make all other nodes take part in every pass.
 """
 
-from itertools import count
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from masterlake.operators.skew import find_hot_keys, hot_key_rows, lookup, salted_join
-from masterlake.storage.scratch import LoopState
-
-# One task closes a remainder of at most this many times the rows of a hot key: 200,000 edges by default.
-_REMAINDER_FACTOR = 8
+from masterlake.operators.skew import find_hot_keys, lookup, salted_join
+from masterlake.storage.scratch import Staging, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each end of an edge (``node``, ``other``): ``node``, its ``component`` (the smallest member) and ``size``.
-
-    The state holds the remaining edges in both directions, and for each original node the ``other`` node that
-    now stands for it.
-    """
-    spark = edges.sparkSession
-    loop = LoopState(spark)
-    sizes = {"edges": F.count_if("is_edge"), "rows": F.count("*")}
-    both_ways = edges.selectExpr(
-        "stack(4, node, other, node != other, other, node, node != other, node, node, false, other, other, false)"
-        " AS (node, other, is_edge)"
-    )
-    state, counts = loop.advance(both_ways.distinct(), **sizes)
-    for seed in count():
-        if not counts["edges"]:
-            break
-        if seed and counts["edges"] // 2 <= _REMAINDER_FACTOR * hot_key_rows(spark):
-            state, counts = loop.advance(_close(state, counts["rows"]), **sizes)
-        else:
-            state, counts = loop.advance(_contract(state, seed, counts["rows"]), **sizes)
-
-    components = state.groupBy("other").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(state, components, ["other"], row_count=counts["rows"]).select("node", "component", "size")
-
-
-def _contract(state: DataFrame, seed: int, row_count: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("node", "other")]
-    merges = state.where("is_edge").groupBy("other").agg(F.min(F.least(*ends))["id"].alias("into"))
-    hot = find_hot_keys(state, ["other"], row_count)
-    renamed = _merged(salted_join(state, merges, ["other"], hot))
-    turned = renamed.where("is_edge").selectExpr("other AS node", "node AS other", "is_edge")
-    remaining = _merged(salted_join(turned, merges, ["other"], hot)).where("node != other")
-    return remaining.unionByName(renamed.where("NOT is_edge")).distinct()
-
-
-def _close(state: DataFrame, row_count: int) -> DataFrame:
-    """The state without edges, each node standing for its whole component."""
-
-    def find_roots(edges: pd.DataFrame) -> pd.DataFrame:
-        ends, names = pd.factorize(pd.concat([edges["node"], edges["other"]]))
-        ends, root = ends.reshape(2, -1), np.arange(len(names))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        return pd.DataFrame({"other": names, "into": names[root]})
-
-    remainder = state.where("is_edge AND node < other")
-    merges = remainder.groupBy("is_edge").applyInPandas(find_roots, state.selectExpr("other", "node AS into").schema)
-    return _merged(lookup(state.where("NOT is_edge"), merges, ["other"], row_count=row_count))
-
-
-def _merged(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("other", F.coalesce("into", "other")).drop("into")
+    """For each end of an edge (``node``, ``other``): ``node``, its ``component`` (the smallest member) and ``size``."""
+    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)").distinct()
+    with Staging(edges.sparkSession) as staging:
+        stored, edge_count = staging.store_and_count(both_ways)
+        members = materialize(_roots(stored, edge_count, staging, seed=0))
+    components = members.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(members, components, ["root"], row_count=edge_count).select("node", "component", "size")
+
+
+def _roots(edges: DataFrame, edge_count: int, staging: Staging, seed: int) -> DataFrame:
+    """Each ``node`` and the ``root`` that stands for its component. ``edges`` are listed in both directions."""
+    # The first pass ranks by id, which collapses at once any group whose members are tied to their smallest one.
+    rank = (lambda end: F.xxhash64(F.lit(seed), end)) if seed else F.col
+    ends = [F.struct(rank(end).alias("rank"), F.col(end).alias("id")) for end in ("node", "other")]
+    merges = edges.groupBy("node").agg(F.min(F.least(*ends))["id"].alias("root"))
+
+    hot = find_hot_keys(edges, ["node"], edge_count)
+    one_end_merged = salted_join(edges, merges, ["node"], hot, "inner").selectExpr("other AS node", "root AS other")
+    merged = salted_join(one_end_merged, merges, ["node"], hot, "inner").selectExpr("root AS node", "other")
+    remaining, remaining_count = staging.store_and_count(merged.where("node != other").distinct())
+    if not remaining_count:
+        return merges
+
+    # A node that many have merged into had many edges, so the same keys are hot here.
+    later = _roots(remaining, remaining_count, staging, seed + 1)
+    followed = salted_join(merges.selectExpr("node AS member", "root AS node"), later, ["node"], hot)
+    return followed.selectExpr("member AS node", "coalesce(root, node) AS root")

@@ -23,28 +23,35 @@ def nulls_last(columns: Sequence[str]) -> Column:
 
 
 def first_per_key(
-    rows: DataFrame,
-    key: Sequence[str],
-    *,
-    latest: Sequence[str] = (),
-    earliest: Sequence[str] = (),
-    **aggregates: Column,
+    rows: DataFrame, key: Sequence[str], *, latest: Sequence[str] = (), earliest: Sequence[str] = ()
 ) -> DataFrame:
-    """Each key's first row, whole, and any named ``aggregates`` over all of the key's rows.
+    """Each key's first row, whole.
 
-    Rows are ordered by the ``latest`` timestamps descending, then by the ``earliest`` columns ascending, then by
-    all other columns in frame order. Nulls come last throughout, and null is a key like any other. An aggregate
-    that is named like a column takes its place.
+    Rows are ordered by the ``latest`` columns descending, then by the ``earliest`` columns ascending, then by all
+    other columns in frame order. Nulls come last throughout, and null is a key like any other.
 
-    Being an aggregation, this leaves a key one row per input partition before the shuffle, however hot it is.
+    Spark applies a filter on rank 1 before the shuffle too (a partial ``WindowGroupLimit``), so however hot a key
+    is, it sends one row per input partition.
     """
-    carried = [name for name in dict.fromkeys([*earliest, *rows.columns]) if name not in (*key, *aggregates)]
+    order = [*[F.expr(quoted(name)).desc_nulls_last() for name in latest], *_ascending(rows, key, earliest)]
+    rank = F.row_number().over(Window.partitionBy(key_hash(key), *key).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def first_with_totals(
+    rows: DataFrame, key: Sequence[str], *, latest: Sequence[str] = (), earliest: Sequence[str] = (), **totals: Column
+) -> DataFrame:
+    """``first_per_key`` with named aggregates over all of the key's rows. ``latest`` must name timestamps.
+
+    A total that is named like a column takes its place. Rows and totals come out of one partial aggregation.
+    """
+    carried = [name for name in dict.fromkeys([*earliest, *rows.columns]) if name not in (*key, *totals)]
     ages = [F.struct(F.isnull(name), age_of(name)) for name in latest]
     firsts = rows.groupBy(key_hash(key), *key).agg(
         F.min(F.struct(*ages, nulls_last(carried).alias("row"))).alias("_first"),
-        *[value.alias(name) for name, value in aggregates.items()],
+        *[value.alias(name) for name, value in totals.items()],
     )
-    names = dict.fromkeys([*rows.columns, *aggregates])
+    names = dict.fromkeys([*rows.columns, *totals])
     return firsts.selectExpr(*[quoted("_first", "row", name) if name in carried else quoted(name) for name in names])
 
 
@@ -55,8 +62,7 @@ def flag_first(rows: DataFrame, key: Sequence[str], flag: str, *, earliest: Sequ
     and only the slices' winners meet in one task. Slices follow input partitions too, so even exact copies are
     spread.
     """
-    ordered_by = [name for name in dict.fromkeys([*earliest, *rows.columns]) if name not in key] or key
-    order = [F.expr(quoted(name)).asc_nulls_last() for name in ordered_by]
+    order = _ascending(rows, key, earliest)
 
     def leads(*slices: Column) -> Column:
         return F.row_number().over(Window.partitionBy(key_hash(key), *key, *slices).orderBy(*order)) == 1
@@ -65,7 +71,12 @@ def flag_first(rows: DataFrame, key: Sequence[str], flag: str, *, earliest: Sequ
     if hot is None:
         return rows.withColumn(flag, leads())
     slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    slice_of_row = F.pmod(F.xxhash64(F.spark_partition_id(), key_hash(ordered_by)), slices)
+    slice_of_row = F.pmod(F.xxhash64(F.spark_partition_id(), key_hash(rows.columns)), slices)
     in_slice = rows.where(hot).withColumn("_slice", slice_of_row).withColumn(flag, leads(F.col("_slice")))
     overall = in_slice.withColumn(flag, F.col(flag) & leads(F.when(~F.col(flag), F.col("_slice"))))
     return rows.where(~hot).withColumn(flag, leads()).unionByName(overall.drop("_slice"))
+
+
+def _ascending(rows: DataFrame, key: Sequence[str], earliest: Sequence[str]) -> list[Column]:
+    names = [name for name in dict.fromkeys([*earliest, *rows.columns]) if name not in key] or key
+    return [F.expr(quoted(name)).asc_nulls_last() for name in names]

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from masterlake.lake import Lake
 from masterlake.operators.cleaning import loaded_between, valid_rows
-from masterlake.storage.tables import DailyTable
+from masterlake.storage.tables import PartitionedTable
 
 
 def rebuild_days(lake: Lake, name: str, first: date = date.min, last: date = date.max) -> DataFrame:
     """Redo the load dates from ``first`` to ``last`` of the silver table ``<name>_by_day``, and return the table.
 
     Only these dates of the bronze table are read. Rows are checked under the lake's present rules, and are not
-    deduplicated. Rebalancing gives a day few files, and splits a day that is too large for one task.
+    deduplicated. A date that is left without rows loses those it had.
     """
-    bronze = lake.read("bronze", name).where(loaded_between(first, last))
-    rows = valid_rows(bronze, lake.rules(name)).hint("rebalance", "_load_date")
-    table = lake.table("silver", f"{name}_by_day", f"Valid rows of {name} by load date", kind=DailyTable)
-    table.replace_days(rows.withColumn("_silver_pipeline_run_id", F.lit(lake.settings.run_id)), first, last)
+    if first > last:
+        raise ValueError(f"the range ends on {last}, before it starts on {first}")
+    valid = valid_rows(lake.read("bronze", name).where(loaded_between(first, last)), lake.rules(name))
+    rows = valid.withColumn("_silver_pipeline_run_id", F.lit(lake.settings.run_id))
+    table = lake.table("silver", f"{name}_by_day", f"Valid rows of {name} by load date", kind=PartitionedTable)
+    stored_days = [day for day in table.partitions() if first <= date.fromisoformat(day) <= last]
+    table.replace_partitions(rows, "_load_date", cleared=stored_days)
     return table.read()

@@ -3,20 +3,20 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masterlake.concurrency import side_by_side
 from masterlake.functions.casts import cast_text
 from masterlake.functions.text import differing_fields
 from masterlake.lake import Lake
-from masterlake.operators.cleaning import bad_rows, data_columns, valid_rows
-from masterlake.operators.dedup import first_per_key
+from masterlake.operators.cleaning import bad_rows, data_columns, loaded_between, valid_rows
+from masterlake.operators.dedup import age_of, first_per_key, nulls_last
 from masterlake.operators.frames import with_costly_columns
 from masterlake.operators.merge import merge_by_key
 from masterlake.operators.skew import key_hash
 from masterlake.plans.silver import as_quarantined, quarantine_table
-from masterlake.rules import DIMENSIONS
+from masterlake.rules import TableRules
 
 LATEST = "material_latest"
 REJECTED = "material_latest_quarantine"
@@ -53,33 +53,29 @@ def current_materials(lake: Lake) -> DataFrame:
     return latest.where(~F.col("DELETION_FLAG").eqNullSafe(_DELETED)).drop("_changed_time", "_ingestion_time")
 
 
-def changes_since(materials: DataFrame, day: date) -> DataFrame:
+def changes_since(materials: DataFrame, rules: TableRules, day: date) -> DataFrame:
     """The materials inserted, updated or deleted by the loads from ``day`` on, with the columns that changed.
 
     A snapshot holds each material's last loaded valid row, unless that marks it as deleted. A new ``CHANGED_AT``
-    alone is no change.
+    alone is no change. Both snapshots come out of one aggregation, so they need no join.
     """
-    valid = valid_rows(materials, DIMENSIONS["z_material"])
+    valid = valid_rows(materials, rules).withColumn("_age", age_of("_ingestion_time"))
     values = [name for name in data_columns(valid) if name not in _KEY]
-    dated = valid.selectExpr(*_KEY, *values, "_ingestion_time", f"_load_date >= DATE '{day}' AS recent")
-    # One row from before the day and one from after it are all that is left of a material, however hot it is.
-    finalists = first_per_key(dated, [*_KEY, "recent"], latest=["_ingestion_time"])
-    last_first = Window.partitionBy(key_hash(_KEY), *_KEY).orderBy(
-        F.desc("_ingestion_time"), *map(F.asc_nulls_last, values), "recent"
-    )
-    live = F.expr(f"if(DELETION_FLAG <=> '{_DELETED}', NULL, struct({', '.join(values)}))")
-    compared = finalists.select(
-        F.col("MATERIAL_ID").alias("material_id"),
-        (F.col("recent") & (F.row_number().over(last_first) == 1)).alias("superseded"),
-        live.alias("new"),
-        F.lead(live).over(last_first).alias("old"),
+    row, recent = nulls_last(["_age", *values]), loaded_between(day, date.max)
+    superseded = (
+        valid.groupBy(key_hash(_KEY), *_KEY)
+        .agg(F.min(F.when(~recent, row)).alias("old"), F.min(F.when(recent, row)).alias("new"))
+        .where("old IS NULL OR new < old")
     )
+    was_live, is_live = _is_live(F.col("old")), _is_live(F.col("new"))
     differing = differing_fields("old", "new", [name for name in values if name != "CHANGED_AT"])
-    change_type = """CASE WHEN changed_columns != '' THEN 'UPDATED'
-                          WHEN old IS NULL AND new IS NOT NULL THEN 'INSERTED'
-                          WHEN new IS NULL AND old IS NOT NULL THEN 'DELETED' END"""
+    change_type = F.when(~was_live, "INSERTED").when(~is_live, "DELETED").otherwise("UPDATED")
     return (
-        with_costly_columns(compared.where("superseded"), changed_columns=differing)
-        .selectExpr("material_id", f"{change_type} AS change_type", "changed_columns")
-        .where("change_type IS NOT NULL")
+        with_costly_columns(superseded, changed_columns=F.when(was_live & is_live, differing))
+        .where((was_live != is_live) | (F.col("changed_columns") != ""))
+        .select(F.col("MATERIAL_ID").alias("material_id"), change_type.alias("change_type"), "changed_columns")
     )
+
+
+def _is_live(row: Column) -> Column:
+    return row.isNotNull() & ~row["DELETION_FLAG"].eqNullSafe(_DELETED)

@@ -1,5 +1,6 @@
 """Material tables for reporting."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,17 +9,18 @@ from pyspark.sql import functions as F
 from masterlake.concurrency import side_by_side
 from masterlake.functions.text import filled
 from masterlake.lake import Lake
-from masterlake.operators.cleaning import standardize, unique_rows, valid_rows
+from masterlake.operators.cleaning import standardize
 from masterlake.operators.dedup import age_of
 from masterlake.operators.frames import with_lower_case_names
 from masterlake.operators.skew import find_hot_keys, key_hash, salted_join
 
 # The dimensions that a material points to: the code that both sides call the same, and what it brings along.
-_LOOKUPS = {
+LOOKUPS = {
     "z_prodgrp": ("PRODUCT_GROUP_HIERARCHY", "PRODUCT_GROUP_DESC"),
     "z_prfcent": ("PROFIT_CENTER_CD", "PROFIT_CENTER_DESC", "COMPANY_CD"),
     "z_distch": ("DISTRIBUTION_CHANNEL_CD", "DISTRIBUTION_CHANNEL_DESC", "DISTRIBUTION_CHANNEL_TYPE"),
 }
+SOURCES = ("z_material", *LOOKUPS)
 
 GOLDEN_COLUMNS = (
     "material_type",
@@ -33,22 +35,19 @@ GOLDEN_COLUMNS = (
 )
 
 
-def publish_material_dimension(lake: Lake) -> DataFrame:
+def publish_material_dimension(lake: Lake, silver: Mapping[str, DataFrame]) -> DataFrame:
     """Replace and return the gold table ``material``: each clean material with its group, center and channel.
 
-    A code that matches nothing keeps its material, with null names and ``fully_matched`` false.
+    ``silver`` holds the clean dimensions by name. A code that matches nothing keeps its material, with null names
+    and ``fully_matched`` false.
     """
-    bronze = {name: lake.read("bronze", name) for name in ("z_material", *_LOOKUPS)}
-    delivered = valid_rows(bronze["z_material"], lake.rules("z_material"))
-    hot_codes = side_by_side(lake.spark, [partial(find_hot_keys, delivered, [code]) for code, *_ in _LOOKUPS.values()])
+    wide = silver["z_material"]
+    hot_codes = side_by_side(lake.spark, [partial(find_hot_keys, wide, [code]) for code, *_ in LOOKUPS.values()])
+    for (name, columns), hot in zip(LOOKUPS.items(), hot_codes, strict=True):
+        wide = salted_join(wide, silver[name].selectExpr(*columns, f"true AS in_{name}"), columns[:1], hot)
 
-    wide = unique_rows(bronze["z_material"], lake.rules("z_material"), up_to="DISTRIBUTION_CHANNEL_CD")
-    for (name, columns), hot in zip(_LOOKUPS.items(), hot_codes, strict=True):
-        dimension = unique_rows(bronze[name], lake.rules(name), up_to=columns[-1])
-        wide = salted_join(wide, dimension.selectExpr(*columns, f"true AS in_{name}"), columns[:1], hot)
-
-    looked_up = [column for columns in _LOOKUPS.values() for column in columns]
-    matched = " AND ".join(f"in_{name} IS NOT NULL" for name in _LOOKUPS)
+    looked_up = [column for columns in LOOKUPS.values() for column in columns]
+    matched = " AND ".join(f"in_{name} IS NOT NULL" for name in LOOKUPS)
     rows = wide.selectExpr("MATERIAL_ID", "MATERIAL_TYPE", "MATERIAL_DESC", *looked_up, f"{matched} AS fully_matched")
     table = lake.table("gold", "material", "Materials with their product group, profit center and channel")
     table.replace(with_lower_case_names(rows))

@@ -4,21 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masterlake.functions.text import blank_to_null, filled
-from masterlake.operators.cleaning import standardize, unique_rows
+from masterlake.operators.cleaning import standardize
 from masterlake.operators.dedup import first_per_key
 from masterlake.operators.links import follow_links, subtree_totals
 from masterlake.operators.skew import lookup
-from masterlake.rules import DIMENSIONS
 
 
 def flatten_product_groups(groups: DataFrame) -> DataFrame:
-    """Each product group's top group, depth and path, found by following parents and not from its code.
+    """Each clean product group's top group, depth and path, found by following parents and not from its code.
 
     The status is ``ROOTED`` below a group without a parent, ``ORPHANED`` below one whose parent is unknown, and
     ``LOOPED`` on or below a loop.
     """
-    clean = unique_rows(groups, DIMENSIONS["z_prodgrp"], up_to="PARENT_HIERARCHY")
-    links = clean.select("PRODUCT_GROUP_HIERARCHY", blank_to_null("PARENT_HIERARCHY")).toDF("node", "target")
+    links = groups.select("PRODUCT_GROUP_HIERARCHY", blank_to_null("PARENT_HIERARCHY")).toDF("node", "target")
     return follow_links(links, with_path=True).selectExpr(
         "node AS product_group_hierarchy",
         "CASE WHEN looped THEN 'LOOPED' WHEN dangling IS NULL THEN 'ROOTED' ELSE 'ORPHANED' END AS status",
@@ -29,10 +27,8 @@ def flatten_product_groups(groups: DataFrame) -> DataFrame:
 
 
 def roll_up_profit_centers(centers: DataFrame, materials: DataFrame) -> DataFrame:
-    """Per profit center: the centers in its subtree, its own clean materials, and those of the whole subtree."""
-    assigned = unique_rows(materials, DIMENSIONS["z_material"], up_to="PROFIT_CENTER_CD").groupBy("PROFIT_CENTER_CD")
-    clean = unique_rows(centers, DIMENSIONS["z_prfcent"], up_to="PARENT_CENTER_CD")
-    links = clean.join(assigned.count(), "PROFIT_CENTER_CD", "left").select(
+    """Per clean profit center: the centers in its subtree, its own clean materials, and those of the subtree."""
+    links = centers.join(materials.groupBy("PROFIT_CENTER_CD").count(), "PROFIT_CENTER_CD", "left").select(
         F.col("PROFIT_CENTER_CD").alias("node"),
         blank_to_null("PARENT_CENTER_CD").alias("target"),
         F.expr("1L AS centers"),

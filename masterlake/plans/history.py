@@ -13,7 +13,7 @@ from masterlake.lake import Lake
 from masterlake.operators.cleaning import valid_rows
 from masterlake.operators.dedup import first_per_key
 from masterlake.operators.frames import with_costly_columns, with_lower_case_names
-from masterlake.operators.ordered import following, previous, rows_before, with_running
+from masterlake.operators.ordered import Running, following, previous, rows_before, with_running
 from masterlake.operators.skew import find_hot_keys, salted_join
 from masterlake.storage.scratch import materialize
 
@@ -48,9 +48,16 @@ def merge_history(lake: Lake, batch: DataFrame, batch_number: int) -> DataFrame:
 
 
 def _versions(observations: DataFrame, hot: Column | None) -> DataFrame:
+    """Ordinary materials are shuffled once for all steps. Only hot ones pay for a shuffle per step."""
+    if hot is None:
+        return _scanned(observations.repartition(*_KEY), None)
+    return _versions(observations.where(~hot), None).unionByName(_scanned(observations.where(hot), hot))
+
+
+def _scanned(observations: DataFrame, hot: Column | None) -> DataFrame:
     """A hot material is scanned day by day; a day has at most 86,400 different times."""
 
-    def along_time(rows: DataFrame, **columns) -> DataFrame:
+    def along_time(rows: DataFrame, **columns: Running) -> DataFrame:
         rows = rows if hot is None else materialize(rows)
         return with_running(rows, _KEY, ["valid_from"], F.col("valid_from").cast("date"), hot, **columns)
 

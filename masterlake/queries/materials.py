@@ -12,9 +12,10 @@ from masterlake.plans import current, gold, hierarchies, matching
 from masterlake.plans.backfill import rebuild_days
 from masterlake.plans.history import merge_history
 from masterlake.plans.stewardship import repair_material_types
-from masterlake.queries.trial import CUT_OFF, next_run, trial_lake
+from masterlake.queries.trial import CUT_OFF, clean_rows, next_run, trial_lake
 from masterlake.rules import DIMENSIONS
 from masterlake.sources.datasets import read_table
+from masterlake.storage.scratch import materialize
 
 
 def material_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def material_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The materials that were inserted, updated or deleted from the cut-off on."""
-    return current.changes_since(_materials(spark, data_dir), CUT_OFF)
+    return current.changes_since(_materials(spark, data_dir), DIMENSIONS["z_material"], CUT_OFF)
 
 
 def load_date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,18 +72,21 @@ def golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_material_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide material dimension, with the names of each material's product group, profit center and channel."""
-    lake = trial_lake(spark, data_dir, "z_material", "z_prodgrp", "z_prfcent", "z_distch")
-    return gold.publish_material_dimension(lake)
+    silver = {name: clean_rows(spark, data_dir, name, up_to=columns[-1]) for name, columns in gold.LOOKUPS.items()}
+    silver["z_material"] = materialize(clean_rows(spark, data_dir, "z_material", up_to="DISTRIBUTION_CHANNEL_CD"))
+    return gold.publish_material_dimension(trial_lake(spark, data_dir), silver)
 
 
 def product_group_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product group's top group, depth and path."""
-    return hierarchies.flatten_product_groups(read_table(spark, data_dir, "z_prodgrp"))
+    return hierarchies.flatten_product_groups(clean_rows(spark, data_dir, "z_prodgrp", up_to="PARENT_HIERARCHY"))
 
 
 def profit_center_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Material counts rolled up the profit center hierarchy."""
-    return hierarchies.roll_up_profit_centers(read_table(spark, data_dir, "z_prfcent"), _materials(spark, data_dir))
+    centers = clean_rows(spark, data_dir, "z_prfcent", up_to="PARENT_CENTER_CD")
+    materials = clean_rows(spark, data_dir, "z_material", up_to="PROFIT_CENTER_CD")
+    return hierarchies.roll_up_profit_centers(centers, materials)
 
 
 def material_successor_chains(spark: SparkSession, data_dir: str) -> DataFrame:

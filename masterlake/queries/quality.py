@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from masterlake.audits import integrity, loads, profiling, rules, validity
 from masterlake.functions.casts import DAY_FIRST
 from masterlake.plans import stewardship
-from masterlake.queries.trial import trial_lake
+from masterlake.queries.trial import clean_rows, trial_lake
 from masterlake.rules import DIMENSIONS
 from masterlake.sources.datasets import read_dimensions, read_table
 
@@ -99,7 +99,7 @@ def unused_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean calendar's missing days, doubled days and contradicting fields."""
-    return integrity.check_calendar(read_table(spark, data_dir, "z_date"))
+    return integrity.check_calendar(clean_rows(spark, data_dir, "z_date", up_to="DAY"))
 
 
 def validity_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from masterlake.operators.cleaning import data_columns
 from masterlake.queries.trial import trial_lake
 from masterlake.rules import DIMENSIONS
 from masterlake.sources.datasets import stream_table
@@ -27,18 +28,23 @@ def stream_profit_center_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     """The current profit centers, kept from a stream in which each code's latest load wins."""
     lake = trial_lake(spark, data_dir)
     silver.keep_latest_loads(lake, "z_prfcent", stream_table(spark, data_dir, "z_prfcent"))
-    return lake.read("silver", "z_prfcent_current")
+    return _data(lake.read("silver", "z_prfcent_current"))
 
 
 def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of the five dimension streams' bad rows, by load date and failing columns."""
     lake = trial_lake(spark, data_dir)
     totals.count_rejections(lake, {name: stream_table(spark, data_dir, name) for name in DIMENSIONS})
-    return lake.read("gold", totals.REJECTION_COUNTS)
+    return _data(lake.read("gold", totals.REJECTION_COUNTS))
 
 
 def stream_zone_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly fare totals per pickup zone, kept from a stream of trips."""
     lake = trial_lake(spark, data_dir)
     totals.total_hourly_fares(lake, stream_table(spark, data_dir, "taxi_trips"))
-    return lake.read("gold", totals.HOURLY_FARES)
+    return _data(lake.read("gold", totals.HOURLY_FARES))
+
+
+def _data(table: DataFrame) -> DataFrame:
+    """The table without the column that it is partitioned by."""
+    return table.select(data_columns(table))

@@ -4,12 +4,13 @@ from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from masterlake.lake import Lake
+from masterlake.operators.cleaning import unique_rows
 from masterlake.rules import DIMENSIONS, TableRules
 from masterlake.settings import LAYERS, Settings
-from masterlake.sources.datasets import SCHEMAS, table_path
+from masterlake.sources.datasets import SCHEMAS, read_table, table_path
 from masterlake.storage.paths import SharedPath
 from masterlake.storage.scratch import scratch_folder
 
@@ -47,3 +48,8 @@ def trial_lake(
 def next_run(lake: Lake, run_id: str, rules: Mapping[str, TableRules] = DIMENSIONS) -> Lake:
     """The same deployment as a later run sees it."""
     return Lake(lake.spark, replace(lake.settings, run_id=run_id), rules)
+
+
+def clean_rows(spark: SparkSession, data_dir: str, name: str, *, up_to: str) -> DataFrame:
+    """What a deployment would read from the silver table ``name``, as far as the column ``up_to``."""
+    return unique_rows(read_table(spark, data_dir, name), DIMENSIONS[name], up_to=up_to)

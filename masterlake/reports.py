@@ -24,9 +24,9 @@ def _expected_columns(lake: Lake) -> dict[str, list[str]]:
     return {folder: lake.rules(table_name(folder)).standard_columns for folder in lake.settings.folders}
 
 
-def _on(report: Callable[..., DataFrame], *tables: str) -> Report:
-    """A report on the named bronze tables."""
-    return lambda lake: report(*[lake.read("bronze", name) for name in tables])
+def _on(report: Callable[..., DataFrame], *tables: str, layer: str = "bronze") -> Report:
+    """A report on the named tables of a layer."""
+    return lambda lake: report(*[lake.read(layer, name) for name in tables])
 
 
 def _on_all(report: Callable[..., DataFrame]) -> Report:
@@ -75,19 +75,19 @@ REPORTS: dict[str, Report] = {
     "key_spelling_collisions": _on_all(integrity.respelled_keys),
     "orphan_references": _on_all(integrity.orphan_codes),
     "unused_dimension_keys": _on_all(integrity.unused_keys),
-    "calendar_audit": _on(integrity.check_calendar, "z_date"),
+    "calendar_audit": _on(integrity.check_calendar, "z_date", layer="silver"),
     "validity_overlaps": _on(validity.check_periods, "z_prfcent"),
     "expired_center_assignments": _on(validity.assignments_out_of_period, "z_material", "z_prfcent"),
     "quarantine_aging": _on_all(stewardship.waiting_keys),
     "golden_record": _on(gold.golden_records, "z_material"),
-    "product_group_paths": _on(hierarchies.flatten_product_groups, "z_prodgrp"),
-    "profit_center_rollup": _on(hierarchies.roll_up_profit_centers, "z_prfcent", "z_material"),
+    "product_group_paths": _on(hierarchies.flatten_product_groups, "z_prodgrp", layer="silver"),
+    "profit_center_rollup": _on(hierarchies.roll_up_profit_centers, "z_prfcent", "z_material", layer="silver"),
     "material_successor_chains": _on(hierarchies.resolve_successors, "z_material"),
     "material_identity_clusters": _on(matching.identity_clusters, "z_material"),
     "near_duplicate_descriptions": _on(matching.similar_descriptions, "z_material"),
     "suggested_material_types": lambda lake: suggest_types(lake, lake.read("bronze", "z_material")),
     "zone_fares_by_fiscal_period": _fares_by_period,
-    "approx_zone_fare_quantiles": lambda lake: trips.fare_quantiles(lake.read("gold", trips.TRIPS)),
+    "approx_zone_fare_quantiles": _on(trips.fare_quantiles, trips.TRIPS, layer="gold"),
 }
 
 

@@ -29,6 +29,7 @@ class Settings:
         run_id: Written to the audit columns, to trace a row back to the scheduler's run.
         strict: Fail a load that meets a file with a wrong header, instead of reporting and skipping the file.
         infer_types: Give bronze columns inferred types. Off by default, as it drops the leading zeros of codes.
+        key_buckets: The partitions of a table that a stream updates by key. It is fixed when the table is made.
     """
 
     catalog: str = ""
@@ -45,6 +46,7 @@ class Settings:
     run_id: str = "unknown"
     strict: bool = False
     infer_types: bool = False
+    key_buckets: int = 16
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "folders", name_list(self.folders))
@@ -53,6 +55,9 @@ class Settings:
             if value not in ("true", "false"):
                 raise ValueError(f"{switch} is {value!r}, neither true nor false")
             object.__setattr__(self, switch, value == "true")
+        object.__setattr__(self, "key_buckets", int(self.key_buckets))
+        if self.key_buckets < 1:
+            raise ValueError(f"key_buckets is {self.key_buckets}, not at least 1")
         if unset := [name for name in _MANDATORY if not getattr(self, name).strip()]:
             raise ValueError(f"missing settings: {', '.join(unset)}")
         if self.landing_format not in _LANDING_FORMATS:

@@ -9,6 +9,7 @@ from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from masterlake.storage.paths import OwnFolder, SharedPath
 
@@ -51,6 +52,12 @@ class Staging:
     def store(self, rows: DataFrame) -> DataFrame:
         return _written(rows, OwnFolder(self._folder.path, "rows"))
 
+    def store_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The stored rows and their number, which is taken during the write."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, F.count("*").alias("rows")))
+        return stored, observation.get["rows"]
+
 
 class LoopState:
     """The state of an iterative job. Each pass removes the one before it, so no more than two copies exist."""

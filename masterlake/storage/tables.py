@@ -6,15 +6,14 @@ it once it is complete::
 
     <table>/v000007-<label>/                    a version: all that one ``replace`` wrote
     <table>/v000007-<label>/v000001-<label>/    a batch of rows appended to that version
+    <table>/v000007-<label>/<column>=<value>/   a partition, in a partitioned table
 
 Labels tell a restarted job which of its writes went through.
 """
 
 import logging
-import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
-from datetime import date
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +21,24 @@ from pyspark.sql.types import StructField, StructType
 
 from masterlake.functions.names import quoted
 from masterlake.storage.paths import OwnFolder, SharedPath
-from masterlake.storage.versions import Version, commit, latest_version, list_versions, new_draft
+from masterlake.storage.versions import (
+    Version,
+    checked_label,
+    commit,
+    find_version,
+    latest_version,
+    list_versions,
+    new_draft,
+)
 
 logger = logging.getLogger(__name__)
 
 # The label of a version that nobody needs to recognize later.
 UNLABELLED = "full"
-# The column that a daily table is partitioned by.
-DAY = "_load_date"
-# A run that replaces a table again and again keeps this many of its own versions, for readers still using them.
-_VERSIONS_KEPT = 3
+# A run that writes a table again and again keeps this many of its own replaced versions, for readers still at them.
+_REPLACED_KEPT = 2
+# The file in a partitioned table's version that lists its columns, as a write without rows leaves no Parquet file.
+_COLUMNS_FILE = "_columns"
 
 
 @dataclass(eq=False)
@@ -43,6 +50,8 @@ class _ExternalTable:
     location: SharedPath
     comment: str
     properties: Mapping[str, str]
+    _own_in_use: dict[OwnFolder, set[str]] = field(default_factory=dict, init=False)
+    _own_replaced: list[OwnFolder] = field(default_factory=list, init=False)
 
     def _write_draft(self, rows: DataFrame, partition_by: str | None = None) -> OwnFolder:
         logger.info("writing to %s", self.name)
@@ -50,6 +59,14 @@ class _ExternalTable:
         rows.write.parquet(draft.path.uri, partitionBy=partition_by)
         return draft
 
+    def _tidy_up_after(self, version: OwnFolder, parts: set[str]) -> None:
+        """Note which parts of the table a new version holds, and remove this run's long replaced versions."""
+        left = {earlier: held - parts for earlier, held in self._own_in_use.items()}
+        self._own_replaced += [earlier for earlier, held in left.items() if not held]
+        self._own_in_use = {earlier: held for earlier, held in left.items() if held} | {version: parts}
+        while len(self._own_replaced) > _REPLACED_KEPT:
+            self._own_replaced.pop(0).remove()
+
     def _catalog_entry(self) -> dict[str, str]:
         """What the catalog says of the table, if it knows it. Dropping a managed table would delete its files."""
         if not self.spark.catalog.tableExists(self.name):
@@ -59,18 +76,29 @@ class _ExternalTable:
             raise ValueError(f"{self.name} is a managed table or a view; drop it yourself or use another schema")
         return entry
 
-    def _create(self, schema: StructType, folder: SharedPath, layout: str) -> None:
+    def _declare(self, columns: str, folder: SharedPath, layout: str) -> bool:
+        """Have the catalog know the table with these columns and its comment. True if that took a new entry."""
+        entry = self._catalog_entry()
+        if entry and _columns(self.spark.read.table(self.name).schema) == columns:
+            if self.comment and entry.get("Comment") != self.comment:
+                self._alter(f"SET TBLPROPERTIES ({_assignments({'comment': self.comment, **self.properties})})")
+            return False
+        if entry:
+            self.spark.sql(f"DROP TABLE {self.name}")
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({_columns(schema)}) USING parquet {layout} LOCATION {_literal(folder.uri)}"
+            f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} LOCATION {_literal(folder.uri)}"
             f" COMMENT {_literal(self.comment)} TBLPROPERTIES ({_assignments(self.properties)})"
         )
+        return True
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
 
 @dataclass(eq=False)
 class Table(_ExternalTable):
     """A table that is replaced as a whole or grows by whole batches."""
 
-    _own_versions: list[OwnFolder] = field(default_factory=list, init=False)
     _published: Version | None = field(default=None, init=False)
     _changing: RLock = field(default_factory=RLock, init=False)
 
@@ -93,7 +121,7 @@ class Table(_ExternalTable):
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows of one appended batch."""
-        [batch] = [batch for batch in list_versions(latest_version(self.location).path) if batch.label == label]
+        batch = find_version(latest_version(self.location).path, label)
         return self.spark.read.schema(self.read().schema).parquet(batch.path.uri)
 
     def stream(self, **options: object) -> DataFrame:
@@ -106,22 +134,24 @@ class Table(_ExternalTable):
         latest = latest_version(self.location)
         return [write.label for write in (latest, *list_versions(latest.path))] if latest else []
 
+    def has(self, label: str) -> bool:
+        """Whether the label is among ``labels``, found without fetching those of a long-running stream."""
+        latest = latest_version(self.location)
+        return latest is not None and (latest.label == label or find_version(latest.path, label) is not None)
+
     def replace(self, rows: DataFrame, label: str = UNLABELLED) -> None:
         """Make ``rows``, which may be computed from this table, its whole content."""
-        _check_label(label)
+        label = checked_label(label)
         draft = self._write_draft(rows)
         self._publish(commit(self.location, draft, label), rows.schema)
-        self._own_versions.append(draft)
-        if len(self._own_versions) > _VERSIONS_KEPT:
-            self._own_versions.pop(0).remove()
+        self._tidy_up_after(draft, {"all"})
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` unless a write with this label is already in. New columns widen the table.
 
         Several threads may append through the same object.
         """
-        _check_label(label)
-        if label in self.labels():
+        if self.has(checked_label(label)):
             return
         batch = self._write_draft(rows)
         with self._changing:
@@ -140,86 +170,99 @@ class Table(_ExternalTable):
         if changed := [f.name for f in schema if f.name in stored and stored[f.name] != f.dataType.simpleString()]:
             raise ValueError(f"cannot append to {self.name}: columns {changed} have other types there")
         if added := [column for column in schema if column.name not in stored]:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_columns(added)})")
+            self._alter(f"ADD COLUMNS ({_columns(added)})")
 
     def _publish(self, version: Version, schema: StructType) -> None:
-        entry = self._catalog_entry()
-        if entry and _columns(self.spark.read.table(self.name).schema) == _columns(schema):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(version.path.uri)}")
-            if self.comment and entry.get("Comment") != self.comment:
-                described = _assignments({"comment": self.comment, **self.properties})
-                self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({described})")
-        else:
-            if entry:
-                self.spark.sql(f"DROP TABLE {self.name}")
-            self._create(schema, version.path, "OPTIONS (recursiveFileLookup 'true')")
+        if not self._declare(_columns(schema), version.path, "OPTIONS (recursiveFileLookup 'true')"):
+            self._alter(f"SET LOCATION {_literal(version.path.uri)}")
         self._published = version
 
 
-class DailyTable(_ExternalTable):
-    """A table partitioned by load date, in which a range of days is replaced at once.
+class PartitionedTable(_ExternalTable):
+    """A table of which a write replaces some partitions and leaves the files of all others alone.
 
-    Each version holds one range, named in its label. A day's partition points at the latest version whose range
-    covers it, so the files of all other days are neither read nor touched.
+    It is partitioned by one column of dates or whole numbers, never null. Each partition in the catalog points
+    into the latest version that has a folder for it.
     """
 
+    def exists(self) -> bool:
+        """Whether anything was ever written to the table through this class."""
+        latest = latest_version(self.location)
+        return latest is not None and (latest.path / _COLUMNS_FILE).exists()
+
+    def has(self, label: str) -> bool:
+        return find_version(self.location, label) is not None
+
+    def partitions(self) -> list[str]:
+        """The partitions' values, as text."""
+        return list(_partition_folders(list_versions(self.location)))
+
     def read(self) -> DataFrame:
-        """The table by its name. A catalog that does not know it, such as a new in-memory one, learns it first."""
-        if not self._catalog_entry() and (folders := _day_folders(self.location)):
-            newest = max(folders.values(), key=lambda folder: folder.uri)
-            self._register(self.spark.read.parquet(newest.uri).schema.add(DAY, "date"), date.min, date.max)
+        """The table by its name. A catalog that missed the last writes, as after a stop, is put right first."""
+        if self.exists():
+            self.publish()
         return self.spark.read.table(self.name)
 
-    def replace_days(self, rows: DataFrame, first: date = date.min, last: date = date.max) -> None:
-        """Replace the days from ``first`` to ``last`` by those of ``rows``. Days without rows disappear."""
-        if first > last:
-            raise ValueError(f"the range ends on {last}, before it starts on {first}")
-        in_range = rows.where(f"{DAY} BETWEEN DATE '{first}' AND DATE '{last}'")
-        commit(self.location, self._write_draft(in_range, DAY), f"{first}_{last}")
-        self._register(rows.schema, first, last)
-
-    def _register(self, schema: StructType, first: date, last: date) -> None:
-        """Point the days of the range, and any that the catalog lacks, at their folders."""
-        if not self._catalog_entry():
-            self._create(schema, self.location, f"PARTITIONED BY ({DAY})")
-        listed = {_day(row.partition) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        kept = {day for day in listed if not first <= day <= last}
-        if dropped := [f"PARTITION ({DAY} = '{day}')" for day in listed - kept]:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(dropped)}")
-        added = [
-            f"PARTITION ({DAY} = '{day}') LOCATION {_literal(folder.uri)}"
-            for day, folder in _day_folders(self.location).items()
-            if day not in kept
-        ]
+    def replace_partitions(
+        self, rows: DataFrame, column: str, label: str = UNLABELLED, *, cleared: Collection[str] = ()
+    ) -> None:
+        """Replace the partitions by ``column`` that ``rows`` has. Those in ``cleared`` lose their rows in any case.
+
+        Rebalancing gives a partition few files, and splits one that is too large for one task.
+        """
+        label = checked_label(label)
+        columns = _columns(sorted(rows.schema, key=lambda other: other.name == column))
+        latest = latest_version(self.location)
+        if latest and (latest.path / _COLUMNS_FILE).read_text() != columns and set(self.partitions()) - set(cleared):
+            raise ValueError(f"the columns of {self.name} can only change if all its partitions are replaced")
+        draft = self._write_draft(rows.hint("rebalance", column), column)
+        for value in cleared:
+            (draft.path / f"{column}={value}").make_folder()
+        (draft.path / _COLUMNS_FILE).create_text(columns)
+        version = commit(self.location, draft, label)
+        self.publish()
+        self._tidy_up_after(draft, set(_partition_folders([version])))
+
+    def publish(self) -> None:
+        """Point the catalog at the partitions of all versions after the last one that it has taken in full."""
+        versions = list_versions(self.location)
+        columns = (versions[-1].path / _COLUMNS_FILE).read_text()
+        column = quoted(StructType.fromDDL(columns).names[-1])
+        self._declare(columns, self.location, f"PARTITIONED BY ({column})")
+        taken = int(dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get("version", 0))
+        if taken == versions[-1].number:
+            self.spark.catalog.refreshTable(self.name)
+            return
+
+        listed = {_value(partition) for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        added = []
+        for value, folder in _partition_folders(version for version in versions if version.number > taken).items():
+            if value in listed:
+                self._alter(f"PARTITION ({column} = {_literal(value)}) SET LOCATION {_literal(folder.uri)}")
+            else:
+                added.append(f"PARTITION ({column} = {_literal(value)}) LOCATION {_literal(folder.uri)}")
         if added:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
+            self._alter(f"ADD {' '.join(added)}")
+        self._alter(f"SET TBLPROPERTIES ('version' = '{versions[-1].number}')")
 
 
 def superseded_folders(location: SharedPath) -> list[str]:
-    """The folders under a table's location that later writes have replaced."""
+    """The folders of data under a table's location that later writes have replaced."""
     versions = list_versions(location)
-    days = [(version.path / name).uri for version in versions for name in version.path.children(f"{DAY}=*")]
-    if not days:
+    partitions = [folder for version in versions for folder in _partition_folders([version]).values()]
+    if not partitions:
         return [version.path.uri for version in versions[:-1]]
-    return sorted(set(days) - {folder.uri for folder in _day_folders(location).values()})
-
-
-def _day_folders(location: SharedPath) -> dict[date, SharedPath]:
-    folders: dict[date, SharedPath] = {}
-    for version in list_versions(location):
-        first, last = map(date.fromisoformat, version.label.split("_"))
-        folders = {day: folder for day, folder in folders.items() if not first <= day <= last}
-        folders |= {_day(name): version.path / name for name in version.path.children(f"{DAY}=*")}
-    return folders
+    in_use = set(_partition_folders(versions).values())
+    return [folder.uri for folder in partitions if folder not in in_use and folder.children()]
 
 
-def _check_label(label: str) -> None:
-    if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
-        raise ValueError(f"the label {label!r} names a folder, so it needs letters, digits, '_' and '-' only")
+def _partition_folders(versions: Iterable[Version]) -> dict[str, SharedPath]:
+    """Each partition's folder in the last of the versions that has one, by the partition's value."""
+    return {_value(name): version.path / name for version in versions for name in version.path.children("*=*")}
 
 
-def _day(partition: str) -> date:
-    return date.fromisoformat(partition.rpartition("=")[2])
+def _value(partition: str) -> str:
+    return partition.rpartition("=")[2]
 
 
 def _columns(columns: Iterable[StructField]) -> str:

@@ -18,9 +18,15 @@ class Version(NamedTuple):
     path: SharedPath
 
 
-def list_versions(folder: SharedPath) -> list[Version]:
+def checked_label(label: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
+        raise ValueError(f"the label {label!r} names a folder, so it needs letters, digits, '_' and '-' only")
+    return label
+
+
+def list_versions(folder: SharedPath, pattern: str = "v*") -> list[Version]:
     """The complete versions, oldest first."""
-    matches = filter(None, map(_VERSION.fullmatch, folder.children("v*")))
+    matches = filter(None, map(_VERSION.fullmatch, folder.children(pattern)))
     return sorted(Version(int(match[1]), match[2], folder / match[0]) for match in matches)
 
 
@@ -28,6 +34,11 @@ def latest_version(folder: SharedPath) -> Version | None:
     return max(list_versions(folder), default=None)
 
 
+def find_version(folder: SharedPath, label: str) -> Version | None:
+    ending_alike = list_versions(folder, f"v*-{checked_label(label)}")
+    return next((version for version in ending_alike if version.label == label), None)
+
+
 def new_draft(folder: SharedPath) -> OwnFolder:
     return OwnFolder(folder, ".draft")
 

@@ -4,27 +4,22 @@ After a stop, Spark replays the last micro-batch under its old number. Every wri
 from that number, and a table takes no label twice, so a replay completes what is missing and repeats nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from masterlake.lake import Lake
 from masterlake.operators.frames import no_rows
-from masterlake.operators.merge import merge_by_key
 from masterlake.storage.paths import SharedPath
-from masterlake.storage.tables import Table
+from masterlake.storage.scratch import Staging
+from masterlake.storage.tables import PartitionedTable
 
 
 def run_stream(
-    lake: Lake,
-    name: str,
-    rows: DataFrame,
-    write_batch: Callable[[DataFrame, str], None],
-    *,
-    every: str | None = None,
-    output_mode: str = "append",
+    lake: Lake, name: str, rows: DataFrame, write_batch: Callable[[DataFrame, str], None], *, every: str | None = None
 ) -> StreamingQuery:
     """Pass each micro-batch and its label to ``write_batch``, resuming from the checkpoint called ``name``.
 
@@ -40,8 +35,7 @@ def run_stream(
     prefix = identity.read_text()
 
     query = (
-        rows.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: write_batch(batch, f"{prefix}-{number}"))
+        rows.writeStream.foreachBatch(lambda batch, number: write_batch(batch, f"{prefix}-{number}"))
         .option("checkpointLocation", (checkpoint / "progress").uri)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
@@ -54,13 +48,21 @@ def run_stream(
 
 
 def merge_batch(
-    table: Table, batch: DataFrame, label: str, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    table: PartitionedTable, partition: str, batch: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Merge a micro-batch into a table of one row per key, unless it is in already.
 
-    The table is the stream's only state, so no key is ever forgotten and no row is too late.
+    ``combine`` reduces rows to one per key. The whole-number column ``partition`` follows from the key, so only the
+    partitions that the batch falls into are read and written. The table is the stream's only state: no key is
+    ever forgotten and no row is too late.
     """
-    if not table.exists():
-        table.replace(combine(batch), label)
-    elif label not in table.labels():
-        table.replace(merge_by_key(table.read(), batch, key, combine), label)
+    if table.has(label):
+        table.publish()
+    elif not table.exists():
+        table.replace_partitions(combine(batch), partition, label)
+    else:
+        with Staging(table.spark) as staging:
+            changes = staging.store(combine(batch))
+            touched = [value for (value,) in changes.select(partition).distinct().collect()]
+            stored = table.read().where(F.col(partition).isin(touched))
+            table.replace_partitions(combine(changes.unionByName(stored)), partition, label)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from masterlake.concurrency import side_by_side
-from masterlake.functions.names import quoted
 from masterlake.lake import Lake
 from masterlake.operators import cleaning
-from masterlake.operators.dedup import first_per_key
+from masterlake.operators.dedup import first_with_totals
+from masterlake.operators.skew import key_hash
 from masterlake.plans.silver import append_to_silver, as_quarantined, quarantine_table
+from masterlake.storage.tables import PartitionedTable
 from masterlake.streaming.runner import merge_batch, run_stream
 
 
@@ -32,18 +33,27 @@ def keep_latest_loads(lake: Lake, name: str, bronze: DataFrame, *, every: str |
     """Keep each key's last loaded valid row in the silver table ``<name>_current``, in whatever order rows come.
 
     The row has its ``last_loaded_at`` and the key's ``delivery_count``. Bad rows go to ``<name>_current_quarantine``.
+    The table is partitioned into ``key_buckets`` by a hash of the key, and a batch rewrites only those it touches.
     """
-    rules = lake.rules(name)
-    current = lake.table("silver", f"{name}_current", f"The last loaded row of each key of {name}")
+    rules, buckets = lake.rules(name), lake.settings.key_buckets
+    comment = f"The last loaded row of each key of {name}"
+    current = lake.table("silver", f"{name}_current", comment, kind=PartitionedTable)
     quarantine = quarantine_table(lake, f"{name}_current_quarantine")
+    bucket = f"_bucket_of_{buckets}"
+    if current.exists() and bucket not in current.read().columns:
+        raise ValueError(f"{current.name} was not made with {buckets} key buckets, and their number cannot change")
 
     def upsert(batch: DataFrame, label: str) -> None:
         valid = cleaning.valid_rows(batch, rules)
         key = cleaning.business_key(valid, rules)
-        columns = map(quoted, cleaning.data_columns(valid))
-        deliveries = valid.selectExpr(*columns, "_ingestion_time AS last_loaded_at", "1L AS delivery_count")
-        latest = partial(first_per_key, key=key, latest=["last_loaded_at"], delivery_count=F.sum("delivery_count"))
-        merge = partial(merge_batch, current, deliveries, label, key, latest)
+        deliveries = valid.select(
+            *cleaning.data_columns(valid),
+            F.expr("_ingestion_time AS last_loaded_at"),
+            F.expr("1L AS delivery_count"),
+            F.pmod(key_hash(key), buckets).alias(bucket),
+        )
+        latest = partial(first_with_totals, key=key, latest=["last_loaded_at"], delivery_count=F.sum("delivery_count"))
+        merge = partial(merge_batch, current, bucket, deliveries, label, latest)
         held = as_quarantined(cleaning.bad_rows(batch, rules), name, lake.settings.run_id, lake.now())
         side_by_side(lake.spark, [merge, partial(quarantine.append, held, label)])
 

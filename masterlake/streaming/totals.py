@@ -1,25 +1,31 @@
-"""Running totals over streams. There is no watermark: a row counts for its own day or hour, however late it is."""
+"""Running totals over streams. There is no watermark: a row counts for its own day or hour, however late it is.
 
-from collections.abc import Mapping
+The totals are partitioned by ``_month``, so a batch rewrites the months that it has rows for and no others.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from masterlake.lake import Lake
 from masterlake.operators.cleaning import bad_rows
 from masterlake.operators.frames import union_named
+from masterlake.storage.tables import PartitionedTable
 from masterlake.streaming.runner import merge_batch, run_stream
 
 REJECTION_COUNTS = "rejection_counts"
 HOURLY_FARES = "hourly_zone_fares"
+_MONTH = "_month"
 
 
 def count_rejections(lake: Lake, streams: Mapping[str, DataFrame], *, every: str | None = None) -> StreamingQuery:
     """Keep the gold table ``rejection_counts``: bad rows per bronze table, load date and set of failing columns."""
-    key = ["table_name", "load_date", "missing_columns"]
     rejections = {
         name: bad_rows(bronze, lake.rules(name)).selectExpr(
+            _month_of("_load_date"),
             "_load_date AS load_date",
             "_missing_required_cols AS missing_columns",
             "1L AS bad_rows",
@@ -27,9 +33,14 @@ def count_rejections(lake: Lake, streams: Mapping[str, DataFrame], *, every: str
         )
         for name, bronze in streams.items()
     }
-    totals = {"bad_rows": F.sum("bad_rows"), "last_seen_at": F.max("last_seen_at")}
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(_MONTH, "table_name", "load_date", "missing_columns").agg(
+            F.sum("bad_rows").alias("bad_rows"), F.max("last_seen_at").alias("last_seen_at")
+        )
+
     comment = "Bad rows per table, load date and failing columns"
-    return _keep_totals(lake, REJECTION_COUNTS, comment, union_named(rejections, "table_name"), key, totals, every)
+    return _keep_totals(lake, REJECTION_COUNTS, comment, union_named(rejections, "table_name"), add_up, every)
 
 
 def total_hourly_fares(lake: Lake, trips: DataFrame, *, every: str | None = None) -> StreamingQuery:
@@ -37,20 +48,24 @@ def total_hourly_fares(lake: Lake, trips: DataFrame, *, every: str | None = None
     # Built from its fields, as truncating would pass through the session's time zone and its missing hours.
     hour = "make_timestamp_ntz(year(pickup_at), month(pickup_at), day(pickup_at), hour(pickup_at), 0, 0)"
     fares = trips.where("pickup_at IS NOT NULL").selectExpr(
-        f"{hour} AS hour_start", "pickup_zip", "1L AS trip_count", "fare_amount AS total_fare"
+        _month_of("pickup_at"), f"{hour} AS hour_start", "pickup_zip", "1L AS trip_count", "fare_amount AS total_fare"
     )
-    totals = {"trip_count": F.sum("trip_count"), "total_fare": F.sum("total_fare")}
-    comment = "Trips and total fare per hour and pickup zone"
-    return _keep_totals(lake, HOURLY_FARES, comment, fares, ["hour_start", "pickup_zip"], totals, every)
 
+    def add_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(_MONTH, "hour_start", "pickup_zip").agg(
+            F.sum("trip_count").alias("trip_count"), F.sum("total_fare").alias("total_fare")
+        )
 
-def _keep_totals(
-    lake: Lake, name: str, comment: str, rows: DataFrame, key: list[str], totals: dict[str, Column], every: str | None
-) -> StreamingQuery:
-    """``totals`` must serve for rows and for earlier totals alike, as sums and maxima do."""
-    table = lake.table("gold", name, comment)
+    return _keep_totals(lake, HOURLY_FARES, "Trips and total fare per hour and pickup zone", fares, add_up, every)
+
+
+def _month_of(time: str) -> str:
+    return f"year({time}) * 100 + month({time}) AS {_MONTH}"
 
-    def add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*key).agg(*[total.alias(column) for column, total in totals.items()])
 
-    return run_stream(lake, name, rows, lambda batch, label: merge_batch(table, batch, label, key, add_up), every=every)
+def _keep_totals(
+    lake: Lake, name: str, comment: str, rows: DataFrame, add_up: Callable[[DataFrame], DataFrame], every: str | None
+) -> StreamingQuery:
+    """``add_up`` must serve for rows and for earlier totals alike, as sums and maxima do."""
+    table = lake.table("gold", name, comment, kind=PartitionedTable)
+    return run_stream(lake, name, rows, partial(merge_batch, table, _MONTH, combine=add_up), every=every)

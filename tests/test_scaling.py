@@ -60,6 +60,11 @@ def test_classifying_spreads_rows_without_a_key(skewed):
     assert largest_share(cleaning.classify(rows, TableRules(key="KEY", required="KEY")), "_row_class") < 0.1
 
 
+def test_a_key_s_first_row_is_chosen_before_the_shuffle(skewed, plan):
+    tree = plan(cleaning.unique_rows(skewed, TableRules(key="KEY"))).partition("\n\n")[0]
+    assert "WindowGroupLimit" in tree.partition("Exchange")[2]
+
+
 def test_a_lookup_spreads_a_hot_key(skewed):
     names = skewed.selectExpr("string(id) AS key", "id AS name")
     assert largest_share(lookup(skewed, names, ["key"]), "name") < 0.1

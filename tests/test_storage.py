@@ -6,8 +6,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from masterlake.plans.backfill import rebuild_days
 from masterlake.storage.scratch import Staging, materialize, shared_root
-from masterlake.storage.tables import DailyTable
+from masterlake.storage.tables import PartitionedTable
 from tests.helpers import assert_same_rows, description, frame, stopped_before_commit
 
 
@@ -66,21 +67,57 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(spark, new_run):
     def days(run, *numbers):
         return frame(spark, "run string, _load_date date", [(run, date(2024, 1, number)) for number in numbers])
 
-    lake = new_run()
-    table = lake.table("silver", "daily", kind=DailyTable)
-    table.replace_days(days("old", 1, 2, 3, 4))
-    old_files = set(table.read().inputFiles())
-    with stopped_before_commit("daily"):
-        table.replace_days(days("lost", 2), date(2024, 1, 2), date(2024, 1, 3))
+    def rebuild(rows, *first_and_last):
+        new_run().table("bronze", "parts").replace(rows)
+        return rebuild_days(lake, "parts", *first_and_last)
+
+    lake, redone = new_run(), (date(2024, 1, 2), date(2024, 1, 3))
+    old_files = set(rebuild(days("old", 1, 2, 3, 4)).inputFiles())
+    with stopped_before_commit("parts_by_day"):
+        rebuild(days("lost", 2), *redone)
     for _ in range(2):
-        table.replace_days(days("new", 1, 2), date(2024, 1, 2), date(2024, 1, 3))
+        stored = rebuild(days("new", 1, 2), *redone)
 
     expected = days("old", 1, 4).union(days("new", 2))
-    assert_same_rows(table.read(), expected)
-    assert len(old_files & set(table.read().inputFiles())) == 2
-    assert [folder[-2:] for folder in lake.superseded_folders()] == ["02", "03", "02"]
-    spark.sql(f"DROP TABLE {table.name}")
-    assert_same_rows(table.read(), expected)
+    assert_same_rows(stored.select(expected.columns), expected)
+    assert len(old_files & set(stored.inputFiles())) == 2
+    assert [folder[-2:] for folder in lake.superseded_folders() if "parts_by_day" in folder] == ["02", "03", "02"]
+    spark.sql(f"DROP TABLE {lake.table('silver', 'parts_by_day').name}")
+    assert_same_rows(lake.read("silver", "parts_by_day").select(expected.columns), expected)
+
+
+def test_a_stop_between_two_partitions_is_put_right_by_the_next_reader(spark, new_run, monkeypatch):
+    table = new_run().table("gold", "numbers", kind=PartitionedTable)
+    table.replace_partitions(spark.range(3).selectExpr("'old' AS run", "id"), "id")
+    run_sql = spark.sql
+
+    def run_or_stop(statement):
+        if "= '1') SET LOCATION" in statement:
+            raise RuntimeError("the job was stopped")
+        return run_sql(statement)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(spark, "sql", run_or_stop)
+        table.replace_partitions(spark.range(2).selectExpr("'new' AS run", "id"), "id")
+    assert_same_rows(new_run().read("gold", "numbers"), [("new", 0), ("new", 1), ("old", 2)])
+
+
+def test_a_run_removes_its_own_versions_only_when_no_partition_needs_them(spark, new_run):
+    table = new_run().table("gold", "numbers", kind=PartitionedTable)
+    for run, partitions in enumerate([2, 1, 1, 1, 1, 1]):
+        table.replace_partitions(spark.range(partitions).selectExpr(f"{run} AS run", "id"), "id")
+    assert_same_rows(table.read(), [(5, 0), (0, 1)])
+    assert [int(name[1:7]) for name in table.location.children()] == [1, 4, 5, 6]
+
+
+def test_columns_change_only_together_with_all_partitions(spark, new_run):
+    table = new_run().table("gold", "numbers", kind=PartitionedTable)
+    table.replace_partitions(spark.range(2).selectExpr("id", "'1' AS size"), "id")
+    retyped = spark.range(1).selectExpr("id", "1 AS size")
+    with pytest.raises(ValueError, match="all its partitions"):
+        table.replace_partitions(retyped, "id")
+    table.replace_partitions(retyped, "id", cleared=table.partitions())
+    assert table.read().collect() == [(1, 0)]
 
 
 def test_intermediate_results_lie_in_the_shared_folder_until_their_block_ends(spark):

@@ -1,6 +1,8 @@
 """Each stream gets dirty rows in three deliveries and is stopped during the second. It must end like a batch job."""
 
 import json
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -14,7 +16,7 @@ from masterlake.streaming import totals
 from masterlake.streaming.bronze import ingest_files
 from masterlake.streaming.silver import keep_first_arrivals, keep_latest_loads
 from tests.helpers import assert_same_rows, duckdb_over, stopped_before_commit
-from tests.odd_tables import odd_rows, write_rows
+from tests.odd_tables import LOADS, bronze_row, odd_rows, write_rows
 
 
 @pytest.fixture
@@ -69,7 +71,8 @@ def test_the_latest_load_wins_in_any_order(spark, new_run, arrivals, run_with_a_
     name = "z_prfcent"
     quarantine = f"{name}_current_quarantine"
     run_with_a_stop(lambda: keep_latest_loads(new_run(), name, stream_table(spark, arrivals, name)), quarantine)
-    assert_same_rows(new_run().read("silver", f"{name}_current"), batch_result("stream_profit_center_upsert"))
+    current = new_run().read("silver", f"{name}_current").drop("_bucket_of_16")
+    assert_same_rows(current, batch_result("stream_profit_center_upsert"))
     bad = cleaning.bad_rows(read_table(spark, arrivals, name), DIMENSIONS[name])
     assert new_run().read("silver", quarantine).count() == bad.count() > 0
 
@@ -79,7 +82,8 @@ def test_rejections_are_counted_once(spark, new_run, arrivals, run_with_a_stop,
         totals.count_rejections(new_run(), {name: stream_table(spark, arrivals, name) for name in DIMENSIONS})
 
     run_with_a_stop(start, totals.REJECTION_COUNTS)
-    assert_same_rows(new_run().read("gold", totals.REJECTION_COUNTS), batch_result("stream_quarantine_counts"))
+    counts = new_run().read("gold", totals.REJECTION_COUNTS).drop("_month")
+    assert_same_rows(counts, batch_result("stream_quarantine_counts"))
 
 
 def test_late_trips_count_in_their_own_hour(spark, new_run, arrivals, run_with_a_stop, batch_result):
@@ -87,7 +91,33 @@ def test_late_trips_count_in_their_own_hour(spark, new_run, arrivals, run_with_a
         totals.total_hourly_fares(new_run(), stream_table(spark, arrivals, "taxi_trips"))
 
     run_with_a_stop(start, totals.HOURLY_FARES)
-    assert_same_rows(new_run().read("gold", totals.HOURLY_FARES), batch_result("stream_zone_fares"))
+    assert_same_rows(new_run().read("gold", totals.HOURLY_FARES).drop("_month"), batch_result("stream_zone_fares"))
+
+
+def test_a_batch_rewrites_only_the_months_it_has_trips_for(spark, new_run, arrivals):
+    def deliver(name, *months):
+        trips = [(datetime(2024, month, 1), None, 1.0, 10.0, 7, 7) for month in months]
+        write_rows(Path(arrivals) / "taxi_trips.parquet" / name, "taxi_trips", trips)
+        totals.total_hourly_fares(new_run(), stream_table(spark, arrivals, "taxi_trips"))
+        stored = new_run().read("gold", totals.HOURLY_FARES)
+        return set(stored.select("_month", "trip_count", "_metadata.file_path").collect())
+
+    before, after = deliver("first.parquet", 1, 2, 3), deliver("late.parquet", 2)
+    assert sorted(row[:2] for row in before & after) == [(202401, 1), (202403, 1)]
+    assert [row[:2] for row in after - before] == [(202402, 2)]
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, new_run, arrivals):
+    def deliver(name, codes, **settings):
+        rows = [bronze_row("z_prfcent", LOADS[0], profit_center_cd=str(code)) for code in codes]
+        write_rows(Path(arrivals) / "z_prfcent.parquet" / name, "z_prfcent", rows)
+        keep_latest_loads(new_run(**settings), "z_prfcent", stream_table(spark, arrivals, "z_prfcent"))
+        return set(new_run().read("silver", "z_prfcent_current").inputFiles())
+
+    before, after = deliver("all.parquet", range(200)), deliver("one.parquet", [7])
+    assert (len(before & after), len(after - before)) == (15, 1)
+    with pytest.raises(ValueError, match="cannot change"):
+        deliver("more.parquet", [8], key_buckets=4)
 
 
 def test_a_running_stream_takes_over_from_a_batch_load(new_run, land, tmp_path):
