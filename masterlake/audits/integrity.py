@@ -11,17 +11,9 @@ from masterlake.operators.cleaning import data_columns, valid_rows, valid_text
 from masterlake.operators.frames import union_all, union_named, with_costly_columns
 from masterlake.operators.keys import key_text, keyed_rows
 from masterlake.operators.skew import key_hash
-from masterlake.rules import DIMENSIONS, TableRules
+from masterlake.rules import DIMENSIONS, MATERIAL_REFERENCES, PARENT_COLUMNS, TableRules
 
-# The codes that a material holds, and the table that has each of them as its key.
-MATERIAL_REFERENCES = {
-    "product_group_hierarchy": "z_prodgrp",
-    "profit_center_cd": "z_prfcent",
-    "distribution_channel_cd": "z_distch",
-    "successor_id": "z_material",
-}
-# The hierarchies, each with the column that names a row's parent.
-_PARENTS = {"z_prodgrp": "parent_hierarchy", "z_prfcent": "parent_center_cd"}
+_LOOKUPS = {column: target for column, target in MATERIAL_REFERENCES.items() if target != "z_material"}
 
 
 def conflicting_keys(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules] = DIMENSIONS) -> DataFrame:
@@ -75,13 +67,12 @@ def unused_keys(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules]
     They have a valid row, but no valid row names them: neither a material's nor, as its parent, one of their own
     table. Keys and uses meet in one aggregation, so there is no join for a catch-all code to skew.
     """
-    lookups = {column: target for column, target in MATERIAL_REFERENCES.items() if target != "z_material"}
-    naming = {"z_material": lookups} | {table: {column: table} for table, column in _PARENTS.items()}
+    naming = {"z_material": _LOOKUPS} | {table: {column: table} for table, column in PARENT_COLUMNS.items()}
     uses = union_all(
         _with_codes(valid_rows(tables[name], rules[name]), references).selectExpr("table_name", "code AS business_key")
         for name, references in naming.items()
     )
-    keys = keyed_rows({name: tables[name] for name in lookups.values()}, rules).where("valid")
+    keys = keyed_rows({name: tables[name] for name in _LOOKUPS.values()}, rules).where("valid")
     return (
         keys.unionByName(uses.withColumn("used", F.lit(True)), allowMissingColumns=True)
         .groupBy("table_name", "business_key")
@@ -95,6 +86,27 @@ def unused_keys(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules]
     )
 
 
+def late_keys(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules] = DIMENSIONS) -> DataFrame:
+    """The product groups, profit centers and channels whose first valid row came after materials that name them.
+
+    They are no orphans now, but reports made in between lacked their names for ``waiting_rows`` material rows.
+    Uses are counted per code and day before the join, so a catch-all code is no heavier than any other.
+    """
+    code = ["table_name", "code"]
+    named = _with_codes(valid_rows(tables["z_material"], rules["z_material"]), _LOOKUPS)
+    keys = keyed_rows({name: tables[name] for name in _LOOKUPS.values()}, rules).where("valid")
+    deliveries = keys.withColumnRenamed("business_key", "code").groupBy(*code)
+    return (
+        named.groupBy(*code, "_load_date")
+        .count()
+        .join(deliveries.agg(F.min("load_date").alias("delivered_date")), code)
+        .where("_load_date < delivered_date")
+        .groupBy(*code, "delivered_date")
+        .agg(F.min("_load_date").alias("first_used_date"), F.sum("count").alias("waiting_rows"))
+        .withColumn("days_late", F.datediff("delivered_date", "first_used_date"))
+    )
+
+
 def check_calendar(calendar: DataFrame) -> DataFrame:
     """Per clean calendar key: whether its fields agree with its date, and the doubled or missing days around it."""
     # The window sees one row per distinct date: 366 a year at most, however large the table is.

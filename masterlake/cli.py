@@ -15,6 +15,7 @@ from masterlake.models.material_types import train_type_model
 from masterlake.operators.cleaning import loaded_between
 from masterlake.plans import backfill, bronze, current, gold, history, nightly, silver, stewardship, trips
 from masterlake.plans.json_extracts import load_json_extracts
+from masterlake.plans.surrogate_keys import assign_surrogate_keys
 from masterlake.queries.catalog import all_queries
 from masterlake.reports import REPORTS, publish_report
 from masterlake.session import build_session
@@ -78,6 +79,12 @@ def _merge(lake: Lake, given: Arguments) -> None:
     history.merge_history(lake, batch, given.batch_number)
 
 
+def _keys(lake: Lake, given: Arguments) -> None:
+    """give a lasting number to each business key that is new in a range of loads"""
+    batch = lake.read("bronze", given.table).where(loaded_between(given.first, given.last))
+    assign_surrogate_keys(lake, given.table, batch)
+
+
 def _changes(lake: Lake, given: Arguments) -> DataFrame:
     """publish the materials inserted, updated or deleted from a load date on"""
     changes = current.changes_since(lake.read("bronze", "z_material"), lake.rules("z_material"), given.day)
@@ -191,7 +198,8 @@ def _parser() -> argparse.ArgumentParser:
     job(_gold)
     job(_json).add_argument("folder")
 
-    ranged = {run: job(run) for run in (_backfill, _merge)}
+    ranged = {run: job(run) for run in (_backfill, _merge, _keys)}
+    ranged[_keys].add_argument("table")
     ranged[_backfill].add_argument("table")
     ranged[_merge].add_argument("batch_number", type=int, help="names the batch, so that it can be merged again")
     for options in ranged.values():

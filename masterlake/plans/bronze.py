@@ -85,14 +85,22 @@ class _Load:
             raise ValueError(f"no folder may feed a table called {LANDING_LOG}")
 
         verdicts = record_load(self.lake, self._headers, self.load_id, self.loaded_at)
-        totals = [F.count_if(F.col("status") == REFUSED).alias("refused"), F.bool_or("large").alias("any_large")]
-        found = {row.folder: row for row in verdicts.groupBy("folder").agg(*totals).collect()}
+        totals = verdicts.groupBy("folder").agg(
+            F.count_if(F.col("status") == REFUSED).alias("refused"),
+            F.sum("content_bytes").alias("total_bytes"),
+            F.max("content_bytes").alias("largest_bytes"),
+        )
+        found = {row.folder: row for row in totals.collect()}
         self._report_refusals(verdicts, sum(row.refused for row in found.values()))
-        types = self._inferred_types(verdicts) if settings.infer_types else {}
+
+        def spread_size(*folders: str) -> int | None:
+            largest = max((found[folder].largest_bytes for folder in folders if folder in found), default=0)
+            return csv_files.spread_size(self.lake.spark, sum(row.total_bytes for row in found.values()), largest)
+
+        types = self._inferred_types(verdicts, spread_size(*found)) if settings.infer_types else {}
 
         def write(folder: str) -> None:
-            any_large = folder in found and found[folder].any_large
-            rows = self._rows(folder, self._columns(folder, verdicts), types, any_large)
+            rows = self._rows(folder, self._columns(folder, verdicts), types, spread_size(folder))
             table = self.lake.table("bronze", table_name(folder), f"Raw records of the landing folder {folder}")
             if not append:
                 table.replace(rows, self.load_id)
@@ -130,20 +138,20 @@ class _Load:
             raise ValueError(f"the files of {folder} have over {MOST_COLUMNS} different columns; declare its columns")
         return sorted(name.lower() for name in found or {*rules.key, *rules.required})
 
-    def _inferred_types(self, verdicts: DataFrame) -> dict[tuple[str, str], str]:
+    def _inferred_types(self, verdicts: DataFrame, spread_above: int | None) -> dict[tuple[str, str], str]:
         """The narrowest type that holds a column's values in all accepted files, by folder and standard name."""
         accepted = F.col("status") == LOADED
-        lines = self.landing.records(self._headers.where(accepted))
+        lines = self.landing.records(self._headers.where(accepted), spread_above=spread_above)
         per_file = csv_files.with_types(csv_files.header_fields(verdicts.where(accepted)), lines)
         widened = per_file.groupBy("folder", "name").agg(narrowest_type(F.bit_and("types")))
         return {(folder, name): type_name for folder, name, type_name in widened.collect()}
 
     def _rows(
-        self, folder: str, columns: Sequence[str], types: Mapping[tuple[str, str], str], any_large: bool
+        self, folder: str, columns: Sequence[str], types: Mapping[tuple[str, str], str], spread_above: int | None
     ) -> DataFrame:
         in_folder = F.col("folder") == folder
         files = csv_files.with_positions(self._headers.where(in_folder & (F.col("status") == LOADED)), columns)
-        lines = self.landing.where(in_folder).records(files, "positions", any_large=any_large)
+        lines = self.landing.where(in_folder).records(files, "positions", spread_above=spread_above)
         rows = csv_files.with_fields(lines).select(
             *csv_files.column_values(columns),
             self.loaded_at.alias("_ingestion_time"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from masterlake.functions.names import table_name, table_name_of
 from masterlake.lake import Lake
-from masterlake.sources.csv_files import LARGE_FILE_BYTES, LOADED
+from masterlake.sources.csv_files import LOADED
 from masterlake.storage.tables import Table
 
 LANDING_LOG = "landing_log"
@@ -25,7 +25,7 @@ def record_load(lake: Lake, headers: DataFrame, load_id: str, loaded_at: Column)
         *("file_path", "folder", "modified_at", "status", "delimiter", "names"),
         *("missing_columns", "extra_columns", "repeated_columns"),
         table_name_of(F.col("folder")).alias("table_name"),
-        (F.octet_length("content") > LARGE_FILE_BYTES).alias("large"),
+        F.octet_length("content").alias("content_bytes"),
         F.lit(load_id).alias("load_id"),
         F.lit(lake.settings.run_id).alias("run_id"),
         loaded_at.alias("loaded_at"),
@@ -54,6 +54,6 @@ def file_states(lake: Lake) -> DataFrame:
 def _current_entries(lake: Lake) -> DataFrame:
     current = F.lit(False)
     for folder in lake.settings.folders:
-        loads = lake.table("bronze", table_name(folder)).labels()
-        current |= (F.col("folder") == folder) & F.col("load_id").isin(loads)
+        if loads := lake.table("bronze", table_name(folder)).labels():
+            current |= (F.col("folder") == folder) & F.expr(f"load_id IN ({', '.join(map(repr, loads))})")
     return log_table(lake).read().where(current)

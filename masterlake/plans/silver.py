@@ -62,7 +62,7 @@ def append_to_silver(lake: Lake, name: str, bronze: DataFrame, label: str, quara
     After a stop, a call with the same rows and label completes the work and repeats nothing.
     """
     silver, run_id = silver_table(lake, name), lake.settings.run_id
-    if label in silver.labels():
+    if silver.has(label):
         return
     with Staging(lake.spark) as staging:
         classified = staging.store(classify(bronze, lake.rules(name), silver.read() if silver.exists() else None))

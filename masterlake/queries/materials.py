@@ -12,6 +12,7 @@ from masterlake.plans import current, gold, hierarchies, matching
 from masterlake.plans.backfill import rebuild_days
 from masterlake.plans.history import merge_history
 from masterlake.plans.stewardship import repair_material_types
+from masterlake.plans.surrogate_keys import assign_surrogate_keys
 from masterlake.queries.trial import CUT_OFF, clean_rows, next_run, trial_lake
 from masterlake.rules import DIMENSIONS
 from masterlake.sources.datasets import read_table
@@ -77,6 +78,14 @@ def gold_material_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.publish_material_dimension(trial_lake(spark, data_dir), silver)
 
 
+def material_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lasting number for each material: first for those loaded before the cut-off, then for the new ones since."""
+    lake = trial_lake(spark, data_dir)
+    batches = _two_batches(spark, data_dir)
+    assign_surrogate_keys(lake, "z_material", batches[1])
+    return assign_surrogate_keys(lake, "z_material", batches[2])
+
+
 def product_group_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product group's top group, depth and path."""
     return hierarchies.flatten_product_groups(clean_rows(spark, data_dir, "z_prodgrp", up_to="PARENT_HIERARCHY"))

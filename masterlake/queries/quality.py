@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from masterlake.audits import integrity, loads, profiling, rules, validity
+from masterlake.audits import changes, integrity, loads, profiling, rules, validity
 from masterlake.functions.casts import DAY_FIRST
 from masterlake.plans import stewardship
 from masterlake.queries.trial import clean_rows, trial_lake
@@ -97,6 +97,21 @@ def unused_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.unused_keys(read_dimensions(spark, data_dir))
 
 
+def late_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product groups, profit centers and channels that were delivered only after materials had named them."""
+    return integrity.late_keys(read_dimensions(spark, data_dir))
+
+
+def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that made a material at least five times as dear or as cheap, and whether they were undone."""
+    return changes.price_jumps(read_table(spark, data_dir, "z_material"), factor=5)
+
+
+def hierarchy_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads that moved a product group or profit center under another parent."""
+    return changes.hierarchy_moves(read_dimensions(spark, data_dir))
+
+
 def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean calendar's missing days, doubled days and contradicting fields."""
     return integrity.check_calendar(clean_rows(spark, data_dir, "z_date", up_to="DAY"))

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from masterlake.audits import bronze, integrity, landing, loads, profiling, validity
+from masterlake.audits import bronze, changes, integrity, landing, loads, profiling, validity
 from masterlake.functions.names import table_name
 from masterlake.lake import Lake
 from masterlake.models.column_matching import propose_columns
@@ -75,6 +75,9 @@ REPORTS: dict[str, Report] = {
     "key_spelling_collisions": _on_all(integrity.respelled_keys),
     "orphan_references": _on_all(integrity.orphan_codes),
     "unused_dimension_keys": _on_all(integrity.unused_keys),
+    "late_dimension_keys": _on_all(integrity.late_keys),
+    "price_jumps": _on(changes.price_jumps, "z_material"),
+    "hierarchy_moves": _on_all(changes.hierarchy_moves),
     "calendar_audit": _on(integrity.check_calendar, "z_date", layer="silver"),
     "validity_overlaps": _on(validity.check_periods, "z_prfcent"),
     "expired_center_assignments": _on(validity.assignments_out_of_period, "z_material", "z_prfcent"),

@@ -91,3 +91,13 @@ DIMENSIONS = {
         required="PRODUCT_GROUP_HIERARCHY",
     ),
 }
+
+# The codes that a material holds, and the table that has each of them as its key.
+MATERIAL_REFERENCES = {
+    "product_group_hierarchy": "z_prodgrp",
+    "profit_center_cd": "z_prfcent",
+    "distribution_channel_cd": "z_distch",
+    "successor_id": "z_material",
+}
+# The hierarchies, each with the column that names a row's parent.
+PARENT_COLUMNS = {"z_prodgrp": "parent_hierarchy", "z_prfcent": "parent_center_cd"}

@@ -6,20 +6,21 @@ files is a column, so the plan is the same size for ten files and for ten millio
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masterlake.functions import delimited
 from masterlake.functions.inference import fitting_types
 from masterlake.functions.names import quoted, standard_name, standard_name_of
 from masterlake.operators.frames import with_costly_columns
+from masterlake.operators.skew import shuffle_partitions
 
 # What a load does with a CSV file.
 LOADED = "LOADED"
 EMPTY = "EMPTY"
 REFUSED = "REFUSED"
 
-# The lines of a larger file are dealt out to other tasks, this many at a time, before they are parsed.
+# The lines of a larger file may be dealt out to other tasks, this many at a time, before they are parsed.
 LARGE_FILE_BYTES = 4 * 2**20
 _LINES_PER_DEAL = 1000
 
@@ -63,17 +64,27 @@ def with_fit(headers: DataFrame, expected: Mapping[str, Sequence[str]]) -> DataF
     return compared.withColumn("status", F.when(F.col("header") == "", EMPTY).when(fits, LOADED).otherwise(REFUSED))
 
 
-def records(headers: DataFrame, *carried: str, any_large: bool = True) -> DataFrame:
+def spread_size(spark: SparkSession, total_bytes: int, largest_bytes: int) -> int | None:
+    """The size above which a file would hold up a load of so many bytes; ``None`` if not even its largest would.
+
+    Among enough other files, even a large one is no more than a task's fair share and is best parsed where it is.
+    """
+    size = max(LARGE_FILE_BYTES, total_bytes // shuffle_partitions(spark))
+    return size if largest_bytes > size else None
+
+
+def records(headers: DataFrame, *carried: str, spread_above: int | None = LARGE_FILE_BYTES) -> DataFrame:
     """One row per record: ``file_path``, ``delimiter``, the ``carried`` columns, ``line_number`` and ``line``.
 
-    Small files are split where they are read, with no shuffle. A large one would hold up its task, so its lines
-    are spread over the cluster first. A caller that knows of no such file can save that second scan.
+    Files are split where they are read, with no shuffle. Only the lines of those with more than ``spread_above``
+    bytes are dealt out over the cluster first. ``None`` saves the second scan that this takes.
     """
-    if not any_large:
+    if spread_above is None:
         return _lines(headers, carried)
-    large = F.octet_length("content") > LARGE_FILE_BYTES
-    deal = F.expr(f"line_number DIV {_LINES_PER_DEAL}")
-    spread = _lines(headers.where(large), carried).repartition("file_path", deal)
+    large = F.octet_length("content") > spread_above
+    # Lines pack so well that Spark would judge them little work and merge the tasks again, unless their number is set.
+    tasks, deal = shuffle_partitions(headers.sparkSession), F.expr(f"line_number DIV {_LINES_PER_DEAL}")
+    spread = _lines(headers.where(large), carried).repartition(tasks, "file_path", deal)
     return _lines(headers.where(~large), carried).unionByName(spread)
 
 

@@ -44,9 +44,9 @@ class Landing:
         long_lines = None if self.long_lines is None else self.long_lines.where(condition)
         return Landing(self.files.where(condition), long_lines)
 
-    def records(self, headers: DataFrame, *carried: str, any_large: bool = True) -> DataFrame:
+    def records(self, headers: DataFrame, *carried: str, spread_above: int | None) -> DataFrame:
         """Like ``csv_files.records`` for those of the files that are in ``headers``, but without line numbers."""
-        lines = csv_files.records(headers, *carried, any_large=any_large).drop("line_number")
+        lines = csv_files.records(headers, *carried, spread_above=spread_above).drop("line_number")
         if self.long_lines is None:
             return lines
         below_header = _numbered_first_split(self.long_lines).where("number > 1").drop("number")

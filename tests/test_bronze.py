@@ -83,13 +83,15 @@ def test_long_files_are_read_in_splits(spark, new_run, land):
     assert len(lake.read("bronze", "parts").inputFiles()) > 5
 
 
-def test_the_lines_of_a_large_file_keep_their_numbers_when_dealt_out(new_run, land, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
-    land("parts/large.csv", "a,b\n" + "1,2\n" * 2500 + "\n3\n")
+def test_the_lines_of_a_large_file_keep_their_numbers_when_dealt_out(new_run, land):
+    record = "1," + "2" * (csv_files.LARGE_FILE_BYTES // 2500)
+    land("parts/large.csv", "a,b\n" + f"{record}\n" * 2500 + "\n3\n")
     land("parts/small.csv", "a,b\n1,2,")
-    lake = new_run()
+    lake = new_run(folders="parts")
     ragged = ragged_records(read_files(lake.spark, lake.settings))
     assert_same_rows(ragged.select("line_number", "found_fields", "raw_line"), [(2503, 1, "3"), (2, 3, "1,2,")])
+    load_bronze(lake)
+    assert dict(lake.read("bronze", "parts").groupBy("a").count().collect()) == {"1": 2501, "3": 1}
 
 
 def test_appending_takes_each_file_once_also_after_a_stop(new_run, land):

@@ -84,6 +84,7 @@ def test_a_table_of_hundreds_of_columns_is_classified(spark):
 
 
 def test_a_column_with_two_types_is_shared_as_text(spark):
-    wide = union_wide([frame(spark, "_at int, a int", [(1, 2)]), frame(spark, "a date, b int", [(date(2024, 1, 5), 3)])])
+    dates = frame(spark, "a date, b int", [(date(2024, 1, 5), 3)])
+    wide = union_wide([frame(spark, "_at int, a int", [(1, 2)]), dates])
     assert wide.dtypes == [("a", "string"), ("b", "int"), ("_at", "int")]
     assert wide.collect() == [("2", None, 1), ("2024-01-05", 3, None)]

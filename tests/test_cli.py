@@ -47,6 +47,7 @@ def lake(spark, deployment, run, odd_dir):
         ("json z_material", "bronze", "z_material_json"),
         ("backfill z_prodgrp --first 2024-01-01", "silver", "z_prodgrp_by_day"),
         ("merge 1", "silver", "material_history"),
+        ("keys z_prfcent", "gold", "z_prfcent_keys"),
         ("changes 2024-03-01", "gold", "report_material_changes"),
         ("require z_material MATERIAL_ID,BARCODE", "gold", "report_rule_change_impact"),
         ("repair", "silver", "material_unrepaired"),

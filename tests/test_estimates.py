@@ -46,13 +46,15 @@ def test_hot_codes_are_found_and_rare_ones_are_not(spark, data_dir, select):
 
 
 def test_hot_codes_stand_out_from_more_values_than_a_sketch_holds(spark):
-    code = "CASE WHEN id < 3000 THEN 'early' WHEN id % 99 = 0 THEN 'even' WHEN id > 298600 THEN 'rare' ELSE string(id) END"
+    code = """CASE WHEN id < 3000 THEN 'early' WHEN id % 99 = 0 THEN 'even'
+                   WHEN id > 298600 THEN 'rare' ELSE string(id) END"""
     found = frequent_codes(spark.range(0, 300_000, numPartitions=6).selectExpr(f"{code} AS code"), ["code"]).collect()
     assert {row.code: row.estimated_rows for row in found} == pytest.approx({"early": 3000, "even": 3000}, abs=225)
 
 
 def test_fare_quantiles_are_fares_of_about_the_right_rank(spark, data_dir, select):
-    fares = dict(select("pickup_zip, list_sort(list(fare_amount)) FROM taxi_trips WHERE isfinite(fare_amount) GROUP BY 1"))
+    finite = "taxi_trips WHERE isfinite(fare_amount)"
+    fares = dict(select(f"pickup_zip, list_sort(list(fare_amount)) FROM {finite} GROUP BY 1"))
     found = trips.approx_zone_fare_quantiles(spark, data_dir).collect()
     assert_same_rows([row[:2] for row in found], [(zone, len(amounts)) for zone, amounts in fares.items()])
     for zone, count, *estimates in found:

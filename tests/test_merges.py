@@ -3,6 +3,7 @@
 from masterlake.plans import current
 from masterlake.plans.history import HISTORY, merge_history
 from masterlake.plans.stewardship import RELEASED, UNREPAIRED, repair_material_types
+from masterlake.plans.surrogate_keys import assign_surrogate_keys
 from tests.helpers import assert_same_rows, frame, stopped_before_commit
 from tests.odd_tables import LOADS, bronze_row
 
@@ -40,9 +41,23 @@ def test_a_late_change_splits_a_stored_version(spark, new_run):
     assert_same_rows(versions(merge_history(new_run(), first, 1)), [("m", 1, "A", 1, None), untouched])
     with stopped_before_commit(HISTORY):
         merge_history(new_run(), late, 2)
+    split = [("m", 1, "A", 1, 3), ("m", 2, "B", 3, 5), ("m", 3, "A", 5, None)]
     for _ in range(2):
-        history = merge_history(new_run(), late, 2)
-        assert_same_rows(versions(history), [("m", 1, "A", 1, 3), ("m", 2, "B", 3, 5), ("m", 3, "A", 5, None), untouched])
+        assert_same_rows(versions(merge_history(new_run(), late, 2)), [*split, untouched])
+
+
+def test_surrogate_keys_last_and_leave_no_gaps(spark, new_run):
+    def assign(*materials):
+        batch = frame(spark, "z_material", [change(material, "A", 1) for material in materials])
+        keys = assign_surrogate_keys(new_run(), "z_material", batch)
+        return dict(keys.select("business_key", "surrogate_key").collect())
+
+    first = assign("a", "b", " b", "")
+    with stopped_before_commit("z_material_keys"):
+        assign("b", "c", "d")
+    second = assign("b", "c", "d")
+    assert first.items() < second.items() and sorted(second.values()) == [1, 2, 3, 4]
+    assert assign("d", "a") == second
 
 
 def test_a_second_repair_releases_no_row_twice(spark, new_run):

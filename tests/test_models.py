@@ -84,7 +84,8 @@ def test_types_are_predicted_far_better_than_by_the_commonest(spark, new_run, us
 
 def test_dirty_materials_all_get_a_known_type(spark, odd_dir):
     rows = material_type_prediction(spark, odd_dir).collect()
-    delivered = read_table(spark, odd_dir, "z_material").selectExpr("trim(material_id)", "trim(material_type)").collect()
+    materials = read_table(spark, odd_dir, "z_material")
+    delivered = materials.selectExpr("trim(material_id)", "trim(material_type)").collect()
     assert sorted(row.material_id for row in rows) == sorted({material for material, _ in delivered if material})
     learned = {row.known_type for row in rows if row.split == "TRAIN"}
     for row in rows:
@@ -119,7 +120,6 @@ def test_renamed_headers_are_matched_by_their_values(strained):
         file("extended.csv", id="id", unit="unit", plant="plant", created="created", changed="created"),
     ]
     proposals = propose_columns(frame(strained, "landing_files", files), {"parts": ["ID", "UNIT", "PLANT", "CREATED"]})
-    assert_same_rows(
-        proposals.select("raw_name", "column_number", "proposed_column"),
-        [("since", 1, "CREATED"), ("site", 2, "PLANT"), ("number", 3, "ID"), ("comment", 4, None), ("changed", 5, None)],
-    )
+    renamed = [("since", 1, "CREATED"), ("site", 2, "PLANT"), ("number", 3, "ID")]
+    new = [("comment", 4, None), ("changed", 5, None)]
+    assert_same_rows(proposals.select("raw_name", "column_number", "proposed_column"), renamed + new)

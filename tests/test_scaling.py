@@ -100,5 +100,12 @@ def test_any_mix_of_files_is_parsed_by_one_scan_without_a_shuffle(new_run, land,
         land(f"parts/{number}.csv", delimiter.join("ab" if number % 3 else "ba") + "\n1")
     lake = new_run(folders="parts")
     landing = open_landing(lake.spark, lake.settings)
-    text = plan(csv_files.with_fields(landing.records(csv_files.with_headers(landing.files), any_large=False)))
+    text = plan(csv_files.with_fields(landing.records(csv_files.with_headers(landing.files), spread_above=None)))
     assert (steps(text, "Scan"), steps(text, "Exchange")) == (1, 0)
+
+
+def test_only_a_file_beyond_a_task_s_share_is_dealt_out(spark):
+    megabyte = 2**20
+    assert csv_files.spread_size(spark, total_bytes=150 * megabyte, largest_bytes=50 * megabyte) < 50 * megabyte
+    assert csv_files.spread_size(spark, total_bytes=5000 * megabyte, largest_bytes=50 * megabyte) is None
+    assert csv_files.spread_size(spark, total_bytes=megabyte, largest_bytes=megabyte) is None

@@ -50,7 +50,8 @@ def batch_result(odd_dir):
 
 
 def test_arriving_files_are_loaded_once(new_run, arrivals, run_with_a_stop, batch_result):
-    settings = {"folders": "z_prfcent", "landing_format": "parquet", "landing_path": f"{arrivals}/landing_files.parquet"}
+    landing_path = f"{arrivals}/landing_files.parquet"
+    settings = {"folders": "z_prfcent", "landing_format": "parquet", "landing_path": landing_path}
     run_with_a_stop(lambda: ingest_files(new_run(**settings)), "z_prfcent")
     loaded = new_run().read("bronze", "z_prfcent").drop("_ingestion_time", "_load_date", "_pipeline_run_id")
     assert_same_rows(loaded, batch_result("stream_bronze_ingest"))
