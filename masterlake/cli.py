@@ -21,7 +21,7 @@ from masterlake.reports import REPORTS, publish_report
 from masterlake.session import build_session
 from masterlake.settings import CONF_PREFIX, Settings
 from masterlake.streaming import totals
-from masterlake.streaming.bronze import ingest_files
+from masterlake.streaming.bronze import appended_rows, ingest_files
 from masterlake.streaming.silver import keep_first_arrivals, keep_latest_loads
 
 Arguments = argparse.Namespace
@@ -130,20 +130,16 @@ def _report(lake: Lake, given: Arguments) -> DataFrame:
 def _stream(lake: Lake, given: Arguments) -> None:
     """work off what has arrived since the last run, or keep doing so"""
     options = {"maxBytesPerTrigger": given.batch_bytes} if given.batch_bytes else {}
-
-    def appended_to(table: str) -> DataFrame:
-        return lake.table("bronze", table).stream(**options)
-
     match given.job, given.table:
         case "bronze", None:
             query = ingest_files(lake, every=given.every, **options)
         case "rejections", None:
-            streams = {name: appended_to(name) for name in lake.settings.tables}
+            streams = {name: appended_rows(lake, name, **options) for name in lake.settings.tables}
             query = totals.count_rejections(lake, streams, every=given.every)
         case "silver", str(table):
-            query = keep_first_arrivals(lake, table, appended_to(table), every=given.every)
+            query = keep_first_arrivals(lake, table, appended_rows(lake, table, **options), every=given.every)
         case "current", str(table):
-            query = keep_latest_loads(lake, table, appended_to(table), every=given.every)
+            query = keep_latest_loads(lake, table, appended_rows(lake, table, **options), every=given.every)
         case "fares", str(table):
             reported = lake.spark.readStream.options(**options).table(table)
             query = totals.total_hourly_fares(lake, reported, every=given.every)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from masterlake.operators.skew import find_hot_keys, lookup, salted_join
 from masterlake.storage.scratch import Staging, materialize
 
+# A pass gets a task per so many edges at most. The last passes, over a few edges, then need no shuffle.
+_EDGES_PER_TASK = 5_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each end of an edge (``node``, ``other``): ``node``, its ``component`` (the smallest member) and ``size``."""
@@ -24,6 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _roots(edges: DataFrame, edge_count: int, staging: Staging, seed: int) -> DataFrame:
     """Each ``node`` and the ``root`` that stands for its component. ``edges`` are listed in both directions."""
+    edges = edges.coalesce(1 + edge_count // _EDGES_PER_TASK)
     # The first pass ranks by id, which collapses at once any group whose members are tied to their smallest one.
     rank = (lambda end: F.xxhash64(F.lit(seed), end)) if seed else F.col
     ends = [F.struct(rank(end).alias("rank"), F.col(end).alias("id")) for end in ("node", "other")]

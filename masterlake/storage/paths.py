@@ -64,6 +64,12 @@ class SharedPath:
             stream.close()
         draft.rename(self)
 
+    def first_text(self, text: str) -> str:
+        """What the file holds, after creating it with ``text`` if it is new: a note that outlasts restarts."""
+        if not self.exists():
+            self.create_text(text)
+        return self.read_text()
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

@@ -124,11 +124,6 @@ class Table(_ExternalTable):
         batch = find_version(latest_version(self.location).path, label)
         return self.spark.read.schema(self.read().schema).parquet(batch.path.uri)
 
-    def stream(self, **options: object) -> DataFrame:
-        """The rows of the current version, and all that are appended to it later, as a stream."""
-        reader = self.spark.readStream.schema(self.read().schema).options(recursiveFileLookup=True, **options)
-        return reader.parquet(latest_version(self.location).path.uri)
-
     def labels(self) -> list[str]:
         """The labels of the writes that the table now consists of, oldest first."""
         latest = latest_version(self.location)

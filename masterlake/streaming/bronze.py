@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from masterlake.functions.names import quoted
 from masterlake.lake import Lake
 from masterlake.plans.bronze import append_files
 from masterlake.sources.csv_files import has_extension
 from masterlake.sources.datasets import bronze_schema
 from masterlake.sources.landing import Landing, stream_files
 from masterlake.storage.paths import SharedPath
+from masterlake.storage.versions import latest_version
 from masterlake.streaming.runner import run_stream
 
 
@@ -33,15 +35,27 @@ def ingest_files(lake: Lake, *, every: str | None = None, **source_options: obje
     return run_stream(lake, "bronze", wanted, load, every=every)
 
 
+def appended_rows(lake: Lake, name: str, **source_options: object) -> DataFrame:
+    """The rows of a bronze table, and all that are appended to it later, as a stream.
+
+    A full load writes every row anew, and a resumed stream would take them all a second time. That is refused.
+    """
+    table = lake.table("bronze", name)
+    schema, version = table.read().schema, latest_version(table.location).path
+    first_read = SharedPath(lake.spark, lake.settings.checkpoint_path) / "sources" / name
+    if first_read.first_text(version.name) != version.name:
+        raise ValueError(f"{table.name} has been replaced; the streams on it need new checkpoints and new tables")
+    reader = lake.spark.readStream.schema(schema).options(recursiveFileLookup=True, **source_options)
+    return reader.parquet(version.uri)
+
+
 def _record_schema(lake: Lake, table: str) -> None:
     """Keep a declared schema at the schema path, and refuse to resume with another: one table would mix both."""
     columns = lake.rules(table).columns
     if not columns:
         return
-    schema = StructType.fromDDL(bronze_schema(columns))
+    schema = StructType.fromDDL(bronze_schema(map(quoted, columns)))
     folder = lake.settings.schema_path or f"{lake.settings.checkpoint_path}/schemas"
     recorded = SharedPath(lake.spark, folder) / f"{table}.json"
-    if not recorded.exists():
-        recorded.create_text(schema.json())
-    elif StructType.fromJson(json.loads(recorded.read_text())) != schema:
+    if StructType.fromJson(json.loads(recorded.first_text(schema.json()))) != schema:
         raise ValueError(f"the columns of {table} differ from those recorded in {recorded.uri}")

@@ -30,9 +30,7 @@ def run_stream(
     # Batch numbers start again in a new checkpoint, so labels also name the checkpoint that they belong to.
     identity = checkpoint / "identity"
     is_new = not identity.exists()
-    if is_new:
-        identity.create_text(uuid4().hex[:12])
-    prefix = identity.read_text()
+    prefix = identity.first_text(uuid4().hex[:12])
 
     query = (
         rows.writeStream.foreachBatch(lambda batch, number: write_batch(batch, f"{prefix}-{number}"))

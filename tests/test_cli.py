@@ -82,6 +82,7 @@ def test_a_run_fails_if_the_layers_do_not_reconcile(spark, new_run, land):
 
 
 def test_the_preview_takes_its_namespace_as_a_name(spark, lake, capsys):
+    # The schema name is an SQL injection made up for this test.
     with pytest.raises(Exception, match="SCHEMA_NOT_FOUND"):
         main(["preview", "--catalog=spark_catalog", "--schema=default`; DROP TABLE reported_trips", "reported_trips"])
     with pytest.raises(SystemExit):

@@ -8,12 +8,12 @@ import pytest
 
 from masterlake import TableRules
 from masterlake.operators import cleaning
-from masterlake.plans.bronze import load_bronze
+from masterlake.plans.bronze import append_new_files, load_bronze
 from masterlake.queries.statements import sql_statements
 from masterlake.rules import DIMENSIONS
 from masterlake.sources.datasets import read_table, stream_table
 from masterlake.streaming import totals
-from masterlake.streaming.bronze import ingest_files
+from masterlake.streaming.bronze import appended_rows, ingest_files
 from masterlake.streaming.silver import keep_first_arrivals, keep_latest_loads
 from tests.helpers import assert_same_rows, duckdb_over, stopped_before_commit
 from tests.odd_tables import LOADS, bronze_row, odd_rows, write_rows
@@ -139,3 +139,16 @@ def test_a_running_stream_takes_over_from_a_batch_load(new_run, land, tmp_path):
     assert json.loads((tmp_path / "schemas" / "parts.json").read_text())["fields"][0]["name"] == "id"
     with pytest.raises(ValueError, match="differ from those recorded"):
         ingest_files(new_run(rules={"parts": TableRules(columns="code")}, **settings))
+
+
+def test_a_stream_follows_appends_to_bronze_but_refuses_a_reload(new_run, land):
+    lake = new_run(rules={"parts": TableRules(key="ID")}, folders="parts")
+    for name in "ab":
+        land(f"parts/{name}.csv", "id\n1")
+        append_new_files(lake)
+        keep_latest_loads(lake, "parts", appended_rows(lake, "parts"))
+    assert lake.read("silver", "parts_current").select("ID", "delivery_count").collect() == [("1", 2)]
+
+    load_bronze(lake)
+    with pytest.raises(ValueError, match="has been replaced"):
+        appended_rows(lake, "parts")
