@@ -1,6 +1,6 @@
 """The bronze layer: each configured landing folder becomes one raw table, record for record.
 
-Every load first judges each file by its header and writes the verdicts to the landing log. A file that does not
+Every load first checks each file's header and writes the verdicts to the landing log. A file that does not
 fit its table is refused whole, so a sender's mistake never shifts values into the wrong columns.
 """
 

@@ -29,6 +29,9 @@ def merge_materials(lake: Lake, batch: DataFrame, batch_number: int) -> None:
 
     The row last changed in the source wins, then the one loaded last. A deletion stays in the table as a marker,
     so that an older row which arrives late cannot revive the material. Merging a batch again changes nothing.
+
+    A night's batch has keys all over the table, so partitions would spare no file. The table is replaced as a whole,
+    which lets readers see either all of a merge or none of it.
     """
     rules = lake.rules("z_material")
     valid = valid_rows(batch, rules)

@@ -20,7 +20,7 @@ def log_table(lake: Lake) -> Table:
 
 
 def record_load(lake: Lake, headers: DataFrame, load_id: str, loaded_at: Column) -> DataFrame:
-    """Log the files of one load, as ``with_fit`` has judged them, and return the stored entries."""
+    """Log the files of one load, with the status from ``with_fit``, and return the stored entries."""
     entries = headers.select(
         *("file_path", "folder", "modified_at", "status", "delimiter", "names"),
         *("missing_columns", "extra_columns", "repeated_columns"),

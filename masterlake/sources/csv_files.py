@@ -82,7 +82,7 @@ def records(headers: DataFrame, *carried: str, spread_above: int | None = LARGE_
     if spread_above is None:
         return _lines(headers, carried)
     large = F.octet_length("content") > spread_above
-    # Lines pack so well that Spark would judge them little work and merge the tasks again, unless their number is set.
+    # Lines compress so well that Spark would merge these tasks again, unless their number is set.
     tasks, deal = shuffle_partitions(headers.sparkSession), F.expr(f"line_number DIV {_LINES_PER_DEAL}")
     spread = _lines(headers.where(large), carried).repartition(tasks, "file_path", deal)
     return _lines(headers.where(~large), carried).unionByName(spread)

@@ -78,7 +78,8 @@ class LoopState:
 
 
 def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.parquet(folder.path.uri)
+    # Building dictionaries takes half the time of a write, which files that are read once or twice do not repay.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path.uri)
 
 
