@@ -47,6 +47,9 @@ class Staging:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.clear()
+
+    def clear(self) -> None:
         self._folder.remove()
 
     def store(self, rows: DataFrame) -> DataFrame:
