@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
@@ -82,7 +83,10 @@ def remove_repeated_passages(
         f"{_ADDRESS}, suspected binary, fingerprints binary, twice binary",
     )
     verdicts = by("slice", suspects).applyInArrow(_group_exactly, f"{_ADDRESS}, suspected binary, repeated binary")
-    cut = texts.cogroup(by("block", verdicts)).applyInArrow(lambda block, answers: steps.cut(block, answers), result)
+    as_declared = to_arrow_schema(result)
+    cut = texts.cogroup(by("block", verdicts)).applyInArrow(
+        lambda block, answers: steps.cut(block, answers).cast(as_declared), result
+    )
     return cut.toDF(*carried, *result.names[len(carried) :])
 
 
