@@ -9,10 +9,8 @@ than an insult saves. So the toxic dictionary is trained on the wording that set
 one on the harmless wording that resembles it most, and a window is as short as a word.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -160,34 +158,43 @@ def _novel(texts: Iterable[str]) -> list[Words]:
 
 
 def _train(toxic: list[Words], ordinary: list[Words]) -> Dictionaries:
-    in_toxic, in_ordinary = (Counter(chain.from_iterable(map(dict.fromkeys, texts))) for texts in (toxic, ordinary))
-    toxic_dictionary = _dictionary(_telling_words(in_toxic, in_ordinary))
-    harmless = [word for word, _ in in_ordinary.most_common()]
+    texts = pa.array([list(dict.fromkeys(words)) for words in toxic + ordinary], pa.list_(pa.binary()))
+    uses, text = texts.flatten().dictionary_encode(), pc.list_parent_indices(texts).to_numpy()
+    words, word = uses.dictionary.to_numpy(zero_copy_only=False), uses.indices.to_numpy()
+    in_toxic, in_ordinary = _text_counts(word, text, len(toxic), len(words))
+    toxic_dictionary = _dictionary(words[_telling(uses, text, len(toxic)) & (in_toxic > 0)])
+
+    harmless = words[np.argsort(-in_ordinary, kind="stable")[: np.count_nonzero(in_ordinary)]]
     length = _lengths(harmless, toxic_dictionary)
     saved = _lengths(harmless, _dictionary([])) - length
-    resembling = np.argsort(length - saved, kind="stable")[:_ORDINARY_WORDS]
-    return Dictionaries(toxic_dictionary, _dictionary([harmless[at] for at in resembling]))
+    resembling = harmless[np.argsort(length - saved, kind="stable")[:_ORDINARY_WORDS]]
+    return Dictionaries(toxic_dictionary, _dictionary(resembling))
 
 
-def _telling_words(in_toxic: Counter, in_ordinary: Counter) -> Words:
-    """The words that are, or start like words that are, far more common in toxic texts and not by chance (G-test)."""
-    words = pa.array([*in_toxic, *in_ordinary], pa.binary())
-    counts = np.array([*in_toxic.values(), *in_ordinary.values()])
-    is_toxic = np.arange(len(words)) < len(in_toxic)
-    share = (in_toxic.total() + 1) / (counts.sum() + 2)
+def _telling(uses: pa.DictionaryArray, text: np.ndarray, toxic_texts: int) -> np.ndarray:
+    """Whether each word, or some start of it, is in far more toxic texts than chance would have it (by a G-test)."""
+    words, word = uses.dictionary, uses.indices.to_numpy()
+    share = (np.count_nonzero(text < toxic_texts) + 1) / (len(text) + 2)
     telling = np.zeros(len(words), bool)
     for stems in (words, *(pc.binary_slice(words, 0, size) for size in _STEM_BYTES)):
         stem = stems.dictionary_encode().indices.to_numpy()
-        toxic, ordinary = np.bincount(stem, counts * is_toxic), np.bincount(stem, counts * ~is_toxic)
+        toxic, ordinary = (count[stem] for count in _text_counts(stem[word], text, toxic_texts, len(words)))
         surprise = sum(
             seen * np.log(np.maximum(seen, 1) / (toxic + ordinary) / expected)
             for seen, expected in ((toxic, share), (ordinary, 1 - share))
         )
-        telling |= ((surprise > _LEAST_SURPRISE) & (toxic / share > _LEAST_ODDS * ordinary / (1 - share)))[stem]
-    return list(compress(in_toxic, telling))
+        telling |= (surprise > _LEAST_SURPRISE) & (toxic / share > _LEAST_ODDS * ordinary / (1 - share))
+    return telling
+
+
+def _text_counts(item: np.ndarray, text: np.ndarray, toxic_texts: int, items: int) -> list[np.ndarray]:
+    """In how many toxic texts, which are numbered first, and in how many ordinary ones each item is used."""
+    distinct, _ = np.unique(text << 32 | item, return_counts=True)
+    by_label = np.split(distinct & 0xFFFFFFFF, [distinct.searchsorted(toxic_texts << 32)])
+    return [np.bincount(used, minlength=items) for used in by_label]
 
 
-def _dictionary(words: Words) -> bytes:
+def _dictionary(words: Iterable[bytes]) -> bytes:
     samples = [_OPEN + word + _CLOSE for word in words]
     try:
         return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=1024, d=8, split_point=1.0).as_bytes()
