@@ -10,20 +10,22 @@ The model is stored as a tariff that anyone can read: the gold table ``fare_mode
 import math
 from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from masterlake.concurrency import side_by_side
 from masterlake.functions.casts import is_finite
 from masterlake.lake import Lake
 from masterlake.models.store import report_test_results
-from masterlake.storage.scratch import materialize
+from masterlake.operators.ordered import sum_before, with_running
+from masterlake.operators.skew import lookup_counted
+from masterlake.storage.scratch import Staging, materialize
 
 TARIFF = "fare_model"
-# Distances and durations beyond these count as unknown; higher fares are learned as this one.
-_MOST_MILES, _MOST_MINUTES, _HIGHEST_FARE = 1000.0, 1440.0, 1e6
 # Training values are moved to the nearest point of a grid with steps of 5%.
 _GRID_STEP = math.log(1.05)
 # What the meter charges for, besides the base fare.
@@ -37,13 +39,22 @@ _TERMS = {
     "no_distance_or_duration": "double(_miles IS NULL AND _minutes IS NULL)",
 }
 _ZONES = ("pickup_zip", "dropoff_zip")
-# The size of the tariff: only the busiest zones get a surcharge.
-_MOST_SURCHARGES = 10_000
 # Every zone counts as having had this many more trips without a surcharge, which keeps chance out of rare zones.
 _NEUTRAL_TRIPS = 100
 
 
-def train_fare_model(lake: Lake, trips: DataFrame, test_from: date) -> DataFrame:
+class Plausible(NamedTuple):
+    """A longer distance or duration counts as unknown, and the meter learns a higher fare as ``highest_fare``.
+
+    No trip is left out for it. The limits are stored with the tariff, so that later trips are priced alike.
+    """
+
+    most_miles: float = 1000.0
+    most_minutes: float = 1440.0
+    highest_fare: float = 1e6
+
+
+def train_fare_model(lake: Lake, trips: DataFrame, test_from: date, limits: Plausible | None = None) -> DataFrame:
     """Learn from the trips before ``test_from``, and return all trips with their ``split`` and ``estimated_fare``.
 
     Trips without a finite, positive fare are ``UNLABELLED``. The gold table ``fare_model_report`` gets the error on
@@ -53,14 +64,14 @@ def train_fare_model(lake: Lake, trips: DataFrame, test_from: date) -> DataFrame
     fare = F.col("fare_amount")
     period = F.when(F.col("pickup_at").cast("date") >= F.expr(f"DATE '{test_from}'"), "TEST").otherwise("TRAIN")
     trips = trips.withColumn("split", F.when(is_finite(fare) & (fare > 0), period).otherwise("UNLABELLED"))
-    training = _with_evidence(trips.where("split = 'TRAIN'"))
+    limits = limits or Plausible()
+    training = _with_evidence(trips.where("split = 'TRAIN'"), limits)
 
-    cells = _grid_cells(training)
-    [median] = cells.agg(F.percentile("label", 0.5, F.col("count"))).first()
+    cells, median = side_by_side(lake.spark, [lambda: _grid_cells(training, limits), lambda: _median_fare(training)])
     if median is None:
         estimated = trips.withColumn("estimated_fare", F.lit(None).cast("double"))
     else:
-        tariff = _tariff(training, _fit_rates(cells), median)
+        tariff = _tariff(training, _fit_rates(cells) | limits._asdict(), median)
         lake.table("gold", TARIFF, "The tariff learned from reported fares: rates and zone surcharges").replace(tariff)
         estimated = estimate_fares(lake, trips)
 
@@ -74,34 +85,50 @@ def train_fare_model(lake: Lake, trips: DataFrame, test_from: date) -> DataFrame
 
 
 def estimate_fares(lake: Lake, trips: DataFrame) -> DataFrame:
-    """The trips with the ``estimated_fare`` of the stored tariff. No trip is shuffled."""
+    """The trips with the ``estimated_fare`` of the stored tariff."""
     tariff = lake.read("gold", TARIFF)
-    estimate = _metered(dict(tariff.where("zone IS NULL").select("term", "amount").collect()))
-    priced = _with_evidence(trips)
+    rates, size = dict(tariff.where("zone IS NULL").select("term", "amount").collect()), tariff.count()
+    estimate = _metered(rates)
+    priced = _with_evidence(trips, Plausible(*[rates[limit] for limit in Plausible._fields]))
     for zone in _ZONES:
         surcharges = tariff.where(F.col("term") == zone).selectExpr(f"zone AS {zone}", f"amount AS _for_{zone}")
-        priced = priced.join(F.broadcast(surcharges.limit(_MOST_SURCHARGES)), zone, "left")
+        priced = lookup_counted(priced, surcharges, [zone], size)
         estimate += F.coalesce(f"_for_{zone}", F.lit(0.0))
     return priced.select(*trips.columns, F.round(F.greatest(estimate, F.lit(0.0)), 2).alias("estimated_fare"))
 
 
-def _with_evidence(trips: DataFrame) -> DataFrame:
+def _with_evidence(trips: DataFrame, limits: Plausible) -> DataFrame:
     miles, minutes = F.col("trip_distance"), F.expr("timestampdiff(SECOND, pickup_at, dropoff_at) / 60D")
     return trips.withColumns(
         {
-            "_miles": F.when((miles > 0) & (miles <= _MOST_MILES), miles),
-            "_minutes": F.when((minutes > 0) & (minutes <= _MOST_MINUTES), minutes),
+            "_miles": F.when((miles > 0) & (miles <= limits.most_miles), miles),
+            "_minutes": F.when((minutes > 0) & (minutes <= limits.most_minutes), minutes),
         }
     )
 
 
-def _grid_cells(training: DataFrame) -> DataFrame:
+def _grid_cells(training: DataFrame, limits: Plausible) -> DataFrame:
     """All trips, counted per cell of a finite grid, so that the optimiser's many passes do not grow with the data."""
-    values = {"_miles": "_miles", "_minutes": "_minutes", "label": F.least("fare_amount", F.lit(_HIGHEST_FARE))}
-    points = [F.expm1(F.rint(F.log1p(value) / _GRID_STEP) * _GRID_STEP).alias(name) for name, value in values.items()]
+    values = {"_miles": "_miles", "_minutes": "_minutes", "label": F.least("fare_amount", F.lit(limits.highest_fare))}
+    points = [F.expm1(_grid_index(value) * _GRID_STEP).alias(name) for name, value in values.items()]
     return materialize(training.groupBy(*points).count())
 
 
+def _grid_index(value: Column | str) -> Column:
+    return F.rint(F.log1p(value) / _GRID_STEP)
+
+
+def _median_fare(training: DataFrame) -> float | None:
+    """The exact median, from a running count along the distinct fares that many tasks share."""
+    with Staging(training.sparkSession) as staging:
+        fares = staging.store(training.groupBy("split", "fare_amount").count())
+        last = (fares.agg(F.sum("count")).first()[0] or 0) - 1
+        block, cheaper = _grid_index("fare_amount"), sum_before(F.col("count"))
+        ranked = with_running(fares, ["split"], ["fare_amount"], block, F.lit(True), cheaper=cheaper)
+        middle = ranked.where(f"cheaper <= {(last + 1) // 2} AND cheaper + count > {last // 2}")
+        return middle.selectExpr("min(fare_amount) / 2 + max(fare_amount) / 2").first()[0]
+
+
 def _fit_rates(cells: DataFrame) -> dict[str, float]:
     """The rates are rounded, so that the order in which sums were taken does not show."""
     examples = cells.withColumn("features", array_to_vector(F.array(*map(F.expr, _TERMS.values()))))
@@ -123,10 +150,8 @@ def _tariff(training: DataFrame, rates: Mapping[str, float], median: float) -> D
         .where("zone IS NOT NULL")
         .groupBy("term", "zone")
         .agg(F.count("*").alias("trips"), F.sum("cents").alias("cents"))
-        .orderBy(F.desc("trips"), "term", "zone")
-        .limit(_MOST_SURCHARGES)
         .selectExpr("term", "zone", f"rint(cents / (trips + {_NEUTRAL_TRIPS})) / 100 AS amount")
     )
-    listed = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))
+    listed = F.map_from_arrays(F.lit(list(rates)), F.lit(list(map(float, rates.values()))))
     meter = training.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("term", "amount"))
     return surcharges.unionByName(meter, allowMissingColumns=True)

@@ -1,35 +1,29 @@
 """Suggesting a type for materials that lack one, from their description, unit and price.
 
-The model is naive Bayes over a material's words, its unit and its price band. Training is one pass of counting,
-so it costs little at any scale and gives the same model however the rows are partitioned.
+The model is naive Bayes over a material's words, its unit and its price band. Training is one pass of counting, and
+the counts stay a table, the gold table ``material_type_model``, which is joined to the materials to score them. So
+it knows every type and every telling token, however many there are.
 """
 
 from datetime import date
-from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from masterlake.concurrency import side_by_side
 from masterlake.functions.casts import cast_text
 from masterlake.functions.text import blank_to_null, filled, word_set
 from masterlake.lake import Lake
-from masterlake.models.store import load_model, report_test_results, save_model
+from masterlake.models.store import report_test_results
 from masterlake.operators.cleaning import standardize
 from masterlake.operators.dedup import age_of
-from masterlake.operators.skew import key_hash
-from masterlake.storage.scratch import materialize
+from masterlake.operators.skew import key_hash, lookup_counted
+from masterlake.storage.scratch import Staging, materialize
 
-MODEL = "material_type"
-# The size of the model: it knows the commonest types and the tokens that say most about them.
-_MOST_TYPES = 100
-_MOST_TOKENS = 20_000
+MODEL = "material_type_model"
 # A token counts if its materials' types differ from all materials' by this many standard deviations.
 _LEAST_SURPRISE = 4.0
+# Every material has this token. It stands for the commonest type, which is suggested even without any evidence.
+_ANY = ""
 
 
 def train_type_model(lake: Lake, materials: DataFrame, test_from: date) -> DataFrame:
@@ -40,28 +34,35 @@ def train_type_model(lake: Lake, materials: DataFrame, test_from: date) -> DataF
     guessing the commonest type. With nothing to learn from, predictions are null and an earlier model stays.
     """
     split = f"""CASE WHEN known_type IS NULL THEN 'UNLABELLED'
-                     WHEN first_load < DATE '{test_from}' THEN 'TRAIN' ELSE 'TEST' END"""
-    examples = materialize(_examples(materials).withColumn("split", F.expr(split)))
-    training = examples.where("split = 'TRAIN'")
-    types = dict(training.groupBy("known_type").count().orderBy(F.desc("count"), "known_type").take(_MOST_TYPES))
-    model = _fit(training, types) if types else None
-
-    predicted = _with_predictions(examples, model)
-    commonest = F.lit(next(iter(types), None))
+                     WHEN first_load < DATE '{test_from}' THEN 'TRAIN' ELSE 'TEST' END AS split"""
+    examples = materialize(_examples(materials).selectExpr("material_id", split, "known_type", "tokens"))
+    training = examples.where("split = 'TRAIN'").selectExpr("known_type AS type", "tokens")
+    with Staging(lake.spark) as staging:
+        types = staging.store(training.groupBy("type").agg(F.count("*").alias("materials")))
+        summary = types.selectExpr("count(*)", "sum(materials)", "min((-materials, type)).type")
+        type_count, material_count, commonest = summary.first()
+        if type_count:
+            priors = types.select("type", (F.col("materials") / material_count).alias("prior"))
+            counts = staging.store(_telling_counts(training, priors, type_count))
+            model = lake.table("gold", MODEL, "For each token, how much it speaks for the types that it was seen with")
+            model.replace(_weights(counts, priors, type_count, commonest))
+            predicted = materialize(_predictions(examples, model.read()))
+        else:
+            unknown = ("string(NULL) AS predicted_type", "double(NULL) AS confidence")
+            predicted = examples.selectExpr("* EXCEPT (tokens)", *unknown)
+
     accuracy = predicted.where("split = 'TEST'").agg(
         F.count("*").alias("test_materials"),
         F.avg((F.col("known_type") == F.col("predicted_type")).cast("int")).alias("accuracy"),
-        F.avg((F.col("known_type") == commonest).cast("int")).alias("baseline_accuracy"),
+        F.avg((F.col("known_type") == F.lit(commonest)).cast("int")).alias("baseline_accuracy"),
     )
-    saving = [partial(save_model, lake, MODEL, model)] if model else []
-    side_by_side(lake.spark, [*saving, partial(report_test_results, lake, MODEL, accuracy)])
-    return predicted.select("material_id", "split", "known_type", "predicted_type", "confidence")
+    report_test_results(lake, "material_type", accuracy)
+    return predicted
 
 
 def suggest_types(lake: Lake, materials: DataFrame) -> DataFrame:
     """The stored model's ``predicted_type`` and ``confidence`` for each material in these bronze rows."""
-    predicted = _with_predictions(_examples(materials), load_model(lake, MODEL))
-    return predicted.select("material_id", "known_type", "predicted_type", "confidence")
+    return _predictions(_examples(materials).drop("first_load"), lake.read("gold", MODEL))
 
 
 def _examples(materials: DataFrame) -> DataFrame:
@@ -89,33 +90,57 @@ def _examples(materials: DataFrame) -> DataFrame:
     return per_material.select(F.expr("MATERIAL_ID AS material_id"), "known_type", "first_load", tokens.alias("tokens"))
 
 
-def _fit(training: DataFrame, types: dict[str, int]) -> PipelineModel:
-    """``types`` holds the number of training materials of each type."""
-    label = F.array_position(F.lit(list(types)), F.col("known_type")) - 1
-    labelled = training.withColumn("label", label.cast("int")).where("label >= 0")
-    vocabulary = _telling_tokens(labelled, list(types.values())) or [""]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
-    classifier = NaiveBayes().fit(vectorizer.transform(labelled))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(types))
-    return PipelineModel([vectorizer, classifier, naming])
-
-
-def _telling_tokens(labelled: DataFrame, type_counts: list[int]) -> list[str]:
-    """The tokens whose spread over the types is unlikely to be chance, by a G-test. Brands and sizes are noise."""
-    shares = F.lit([count / sum(type_counts) for count in type_counts])
-    counts = labelled.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count()
+def _telling_counts(training: DataFrame, priors: DataFrame, type_count: int) -> DataFrame:
+    """Each token whose spread over the types is unlikely to be chance, by a G-test, and with which it was ``seen``."""
+    counts = training.select("type", F.explode("tokens").alias("token")).groupBy("token", "type").count()
     seen = F.col("count")
-    statistic = 2 * (F.sum(seen * F.log(seen / shares[F.col("label")])) - F.sum(seen) * F.log(F.sum(seen)))
-    freedom = len(type_counts) - 1
-    telling = (
-        counts.groupBy("token")
-        .agg(F.round(statistic, 6).alias("statistic"))
+    statistic = 2 * (F.sum(seen * F.log(seen / F.col("prior"))) - F.sum(seen) * F.log(F.sum(seen)))
+    freedom = type_count - 1
+    return (
+        lookup_counted(counts, priors, ["type"], type_count)
+        .groupBy("token")
+        .agg(F.round(statistic, 6).alias("statistic"), F.collect_list(F.struct("type", "count")).alias("seen"))
         .where(F.col("statistic") > freedom + _LEAST_SURPRISE * (2 * freedom) ** 0.5)
+        .drop("statistic")
     )
-    return [row.token for row in telling.orderBy(F.desc("statistic"), "token").take(_MOST_TOKENS)]
 
 
-def _with_predictions(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
-    if model is None:
-        return examples.selectExpr("*", "string(NULL) AS predicted_type", "double(NULL) AS confidence")
-    return model.transform(examples).withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
+def _weights(counts: DataFrame, priors: DataFrame, type_count: int, commonest: str) -> DataFrame:
+    """Per token, the ``types`` that it speaks for, with add-one smoothing.
+
+    A type's log likelihood is its ``prior``, plus each token's ``evidence``, less its ``cost`` per known token.
+    """
+    fallback = priors.where(F.col("type") == commonest).select(F.lit(_ANY), "type", F.lit(0))
+    pairs = counts.selectExpr("token", "inline(seen)").union(fallback)
+    cost = F.log(F.sum("count") + max(counts.count(), 1))
+    per_type = pairs.groupBy("type").agg(cost.alias("cost")).join(priors, "type")
+    terms = {"evidence": F.log1p("count"), "prior": F.log("prior"), "cost": F.col("cost")}
+    entry = F.struct("type", *[_in_millionths(value).alias(name) for name, value in terms.items()])
+    weighted = lookup_counted(pairs, per_type, ["type"], type_count)
+    return weighted.groupBy("token").agg(F.sort_array(F.collect_list(entry)).alias("types"))
+
+
+def _in_millionths(value: Column) -> Column:
+    """Whole numbers add up alike in any order."""
+    return F.rint(value * 1e6).cast("long")
+
+
+def _predictions(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """The likeliest of the types that any of a material's tokens speaks for, and its share of their likelihood."""
+    material = examples.drop("tokens").columns
+    tokens = examples.select(*material, F.explode(F.array_append("tokens", _ANY)).alias("token"))
+    known = lookup_counted(tokens, model, ["token"], model.agg(F.sum(F.size("types"))).first()[0], "inner")
+    return (
+        known.groupBy(*material)
+        .agg(F.expr("count(*) - 1 AS known_tokens"), F.expr("flatten(collect_list(types)) AS entries"))
+        .selectExpr(*material, "known_tokens", "inline(entries)")
+        .groupBy(*material, "type")
+        .agg(F.expr("-max(prior - known_tokens * cost) - sum(evidence) AS doubt"))
+        .groupBy(*material)
+        .agg(F.expr("sort_array(collect_list((doubt, type))) AS ranked"))
+        .selectExpr(
+            *material,
+            "ranked[0].type AS predicted_type",
+            "1 / aggregate(ranked, 0D, (sum, other) -> sum + exp((ranked[0].doubt - other.doubt) / 1e6)) AS confidence",
+        )
+    )

@@ -1,31 +1,14 @@
-"""Keeping trained models and their test results, so that later loads can be scored without training again."""
+"""Keeping a model's results on held-out rows beside the model."""
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from masterlake.lake import Lake
-from masterlake.storage.versions import commit, latest_version, new_draft
 
 logger = logging.getLogger(__name__)
 
 
-def save_model(lake: Lake, name: str, model: PipelineModel) -> None:
-    """Store the model as the latest under its name."""
-    folder = lake.model_folder(name)
-    draft = new_draft(folder)
-    model.write().session(lake.spark).save(draft.path.uri)
-    commit(folder, draft, "model")
-
-
-def load_model(lake: Lake, name: str) -> PipelineModel:
-    latest = latest_version(lake.model_folder(name))
-    if latest is None:
-        raise FileNotFoundError(f"no model called {name} has been trained in this lake")
-    return PipelineModel.load(latest.path.uri)
-
-
 def report_test_results(lake: Lake, name: str, results: DataFrame) -> None:
     """Log a model's one row of results, and store it as the gold table ``<name>_model_report``."""
     table = lake.table("gold", f"{name}_model_report", f"How the {name} model did on held-out rows")

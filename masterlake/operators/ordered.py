@@ -40,8 +40,13 @@ def max_before(value: Column) -> Running:
 
 def rows_before() -> Running:
     """The number of preceding rows."""
+    return sum_before(F.lit(1))
+
+
+def sum_before(value: Column) -> Running:
+    """The sum over all preceding rows; 0 for the first."""
     return Running(
-        F.lit(1),
+        value,
         lambda column, window: F.coalesce(F.sum(column).over(_before(window)), F.lit(0)),
         lambda column, _: F.sum(column),
         lambda own, carried: own + F.coalesce(carried, F.lit(0)),

@@ -10,6 +10,9 @@ from masterlake.functions.names import quoted
 # The session setting for how many rows make a key hot.
 HOT_KEY_ROWS = "spark.masterlake.hot_key_rows"
 _DEFAULT_HOT_KEY_ROWS = 25_000
+# The session setting for how many narrow rows may be broadcast.
+BROADCAST_ROWS = "spark.masterlake.broadcast_rows"
+_DEFAULT_BROADCAST_ROWS = 1_000_000
 # Any key outside the heaviest 10,000 holds at most a ten-thousandth of the rows: one core's share of a big cluster.
 _MOST_HOT_KEYS = 10_000
 # How often a key that is just hot is expected in the sample.
@@ -80,5 +83,14 @@ def lookup(
     return salted_join(rows, table, key, find_hot_keys(rows, key, row_count), how)
 
 
+def lookup_counted(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], entry_count: int, how: str = "left"
+) -> DataFrame:
+    """``lookup`` in a table of so many narrow entries. Few enough are broadcast, and no row is then shuffled."""
+    if entry_count <= int(rows.sparkSession.conf.get(BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS))):
+        return rows.join(F.broadcast(table), list(key), how)
+    return lookup(rows, table, key, how)
+
+
 def _hash_sql(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, key))})"

@@ -5,7 +5,7 @@ from uuid import uuid4
 import pytest
 
 from masterlake import Lake, Settings
-from masterlake.operators.skew import HOT_KEY_ROWS
+from masterlake.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
 from masterlake.rules import DIMENSIONS
 from masterlake.session import build_session
 from masterlake.settings import LAYERS
@@ -37,6 +37,7 @@ def strained(spark):
     """
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS, "6")
+    session.conf.set(BROADCAST_ROWS, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session
@@ -49,6 +50,8 @@ def either_session(request):
 
 @pytest.fixture(scope="session")
 def usual_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
