@@ -1,28 +1,23 @@
-"""Pairs of word sets with a high Jaccard similarity, found without comparing all pairs.
+"""Pairs of word sets with a high Jaccard similarity, found exactly and without comparing all pairs.
 
-Most sets are short, and a short set can lack at most two words of a similar one. Those pairs are found exactly, by
-joining on the sets less those words; every match of that join is a wanted pair. Longer sets are matched by MinHash
-bands. All candidates are then checked on the words themselves, so no false pair is ever returned.
+The method is prefix filtering with keys of several words (Wang et al., SIGMOD 2016). With all words in order of
+rarity, a set can skip only a few of its own before it has met the first ``k`` that it shares with a similar set. So
+each way of taking ``k`` words with so few skips is a key, and similar sets have a key in common. Sets that share
+boilerplate and a rare word or two do not. The words of a long set, which may skip many, are first dealt into classes,
+and a key stays within one class; that keeps the keys in proportion to the words.
 """
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from masterlake.concurrency import side_by_side
 from masterlake.operators.frames import with_costly_columns
 from masterlake.operators.skew import find_hot_keys, lookup, salted_join
-from masterlake.storage.scratch import materialize
+from masterlake.storage.scratch import Staging, materialize
 
-# From this size on a set is long, as there are too many ways to leave two words out of it.
-_LONG_SET = 15
-_BAND_ROWS = 5
-# The chance that the bands miss a pair of long sets that is just similar enough.
-_MISS_RATE = 1e-4
-# A band shared by more sets than this is split further by their rarest words.
-_CROWDED_BAND = 32
+# A key is taken from about this many words, of which at most the second number may be skipped.
+_KEY_CHOICE, _MOST_SKIPS = 8, 4
 
 
 def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
@@ -30,96 +25,80 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
 
     The sets must be distinct and not empty, and are read several times.
     """
-    if not 0.5 <= threshold < 1:
-        raise ValueError(f"the threshold is {threshold}, outside [0.5, 1)")
-    least = Fraction(threshold).limit_denominator(10_000)
-    shortest_long = min(_LONG_SET, math.ceil(3 / (1 - least)))
-    hashed = with_costly_columns(sets, hashes=F.expr("transform(words, word -> xxhash64(word))"))
-    short, long = side_by_side(
-        sets.sparkSession,
-        [
-            lambda: _few_words_apart(hashed.where(F.size("words") < shortest_long), least),
-            lambda: _sharing_a_band(hashed.where(F.size("words") >= math.ceil(least * shortest_long)), least),
-        ],
-    )
-    pairs = materialize(short.unionByName(long).selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-    both, pair_count = pairs, pairs.count()
+    pairs, pair_count = Staging(sets.sparkSession).store_and_count(candidate_pairs(sets, threshold).distinct())
+    both, least = pairs, _exact(threshold)
     for end in ("a", "b"):
         words = sets.selectExpr(f"id AS {end}", f"words AS words_{end}")
         both = salted_join(both, words, [end], find_hot_keys(pairs, [end], pair_count), "inner")
-    counted = with_costly_columns(both, shared=F.size(F.array_intersect("words_a", "words_b")))
+    counted = with_costly_columns(both, shared=F.size(F.array_intersect("words_a", "words_b")).cast("long"))
     shared, either = F.col("shared"), F.expr("size(words_a) + size(words_b) - shared")
-    return counted.where(_at_least(least, shared, either)).select("a", "b", (shared / either).alias("similarity"))
-
-
-def _at_least(least: Fraction, shared: Column, either: Column) -> Column:
-    return shared.cast("long") * least.denominator >= either.cast("long") * least.numerator
-
-
-def _few_words_apart(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Pairs that are equal once up to two words are left out of each, and similar enough for it.
-
-    A subset's signature is the XOR of its word hashes. The set that lost more words asks for partners that lost
-    a given number, so sets that merely share a subset, but differ too much, never meet.
-    """
-    size, lost = F.size("hashes"), F.col("lost")
-    two_words = "flatten(transform(hashes, (one, i) -> transform(slice(hashes, 1, i), other -> one ^ other)))"
-    subsets = (
-        with_costly_columns(sets, whole=F.expr("aggregate(hashes, 0L, (all, one) -> all ^ one)"))
-        .withColumn("lost", F.explode(F.lit([0, 1, 2])))
-        .where(_at_least(least, size - lost, size))
+    similar = counted.where(shared * least.denominator >= either * least.numerator)
+    return similar.select("a", "b", (shared / either).alias("similarity"))
+
+
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Ids ``a`` < ``b``, once for each key that they share at sizes and skips that still allow the similarity."""
+    least, size, larger = _exact(threshold), F.col("size"), F.col("larger")
+    ordered = _rarest_first(sets)
+
+    # A pair's keys are cut to suit its larger set. The smaller one has keys for each cut among its partners' sizes.
+    as_larger = ordered.withColumns({"larger": size, "skips": size - _ceiling(least, size)}).where("skips > 0")
+    partner_sizes = F.sequence(size, F.floor(size * least.denominator / least.numerator))
+    new_cuts = F.filter(partner_sizes, lambda other: (other == size) | (_cut(other, least) != _cut(other - 1, least)))
+    as_smaller = (
+        ordered.withColumn("larger", F.explode(new_cuts))
+        .withColumn("skips", size - _ceiling(least / (1 + least), size + larger))
+        .where(F.floor(size * least.denominator / least.numerator) > size)
     )
-    left_out = F.expr(f"explode(CASE lost WHEN 0 THEN array(0L) WHEN 1 THEN hashes ELSE {two_words} END)")
-
-    def signatures(chosen: DataFrame, name: str, partner_lost: str) -> DataFrame:
-        signature = f"xxhash64(whole ^ left_out, {partner_lost}) AS signature"
-        return chosen.withColumn("left_out", left_out).selectExpr(f"id AS {name}", signature)
-
-    asking = subsets.where(lost > 0).withColumn("wanted", F.explode(F.sequence(F.lit(0), lost)))
-    asking = asking.where(_at_least(least, size - lost, size + F.col("wanted")))
-    answering = subsets.where(_at_least(least, size - lost, size + lost))
-    matches = lookup(signatures(asking, "a", "wanted"), signatures(answering, "b", "lost"), ["signature"], "inner")
-    return matches.where("a != b").select("a", "b")
-
 
-def _sharing_a_band(sets: DataFrame, least: Fraction) -> DataFrame:
-    band_count = math.ceil(math.log(_MISS_RATE) / math.log(1 - least**_BAND_ROWS))
-    minima = [f"array_min(transform(hashes, word -> xxhash64(word, number, {row})))" for row in range(_BAND_ROWS)]
-    numbered = sets.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(band_count))))
-    bands = materialize(numbered.selectExpr("id", f"xxhash64({', '.join(minima)}) AS band"))
+    keys = _keys(as_larger, least).toDF("key", "a", "size_a", "unskipped_a")
+    met = lookup(keys, _keys(as_smaller, least).toDF("key", "b", "size_b", "unskipped_b"), ["key"], "inner")
+    needed = _ceiling(least / (1 + least), F.col("size_a") + F.col("size_b"))
+    possible = met.where("(size_a, a) > (size_b, b)").where(F.least("unskipped_a", "unskipped_b") >= needed)
+    return possible.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
 
-    def neighbours(members: DataFrame) -> DataFrame:
-        matches = members.withColumnRenamed("id", "a").join(members.withColumnRenamed("id", "b"), "band")
-        return matches.where("a < b").select("a", "b")
-
-    crowded = bands.groupBy("band").count().where(F.col("count") > _CROWDED_BAND).select("band")
-    if crowded.isEmpty():
-        return neighbours(bands)
-    hot = find_hot_keys(bands, ["band"])
-    in_crowds = _sharing_a_rare_word(salted_join(bands, crowded, ["band"], hot, "semi"), sets, least)
-    return neighbours(salted_join(bands, crowded, ["band"], hot, "anti")).unionByName(in_crowds)
 
+def _exact(threshold: float) -> Fraction:
+    if not 0.5 <= threshold < 1:
+        raise ValueError(f"the threshold is {threshold}, outside [0.5, 1)")
+    return Fraction(threshold).limit_denominator(10_000)
 
-def _sharing_a_rare_word(bands: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """Pairs in a band that pass the prefix filter of Xiao, Wang, Lin and Yu (WWW 2008), which no similar pair fails.
 
-    Two similar sets share a word that is among the rarest few of the larger and the very rarest of the smaller.
-    This parts sets that meet in a band only because they share boilerplate.
-    """
+def _ceiling(share: Fraction, count: Column) -> Column:
+    return F.ceil(count * share.numerator / share.denominator)
 
-    def within_prefix(share: Fraction) -> Column:
-        return F.expr(f"rank <= size * {share.denominator - share.numerator}L DIV {share.denominator}")
 
-    words = sets.select("id", F.explode("hashes").alias("word"))
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each set's ``size`` and the hashes of its ``words``, in one order for all sets."""
+    words = sets.selectExpr("id", "explode(words) AS word").withColumn("word", F.xxhash64("word"))
     counted = lookup(words, words.groupBy("word").count(), ["word"], "inner")
-    rarest = (
-        counted.groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("words"))
-        .selectExpr("id", "size(words) AS size", "posexplode(words.word) AS (rank, word)")
-        .where(within_prefix(least))
+    in_order = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
+    return materialize(counted.groupBy("id").agg(F.count("*").alias("size"), in_order.alias("words")))
+
+
+def _cut(larger: Column, least: Fraction) -> Column:
+    """The number of word ``classes`` and the key ``length``. Some class must get that many of the shared words."""
+    shared = _ceiling(least, larger)
+    skips = larger - shared
+    classes = F.pow(2, F.ceil(F.log2(F.greatest(skips / _MOST_SKIPS, F.lit(1))))).cast("long")
+    length = F.least(_KEY_CHOICE - F.least(skips, F.lit(_MOST_SKIPS)), F.ceil(shared / classes))
+    return F.struct(classes.alias("classes"), length.alias("length"))
+
+
+def _keys(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Each key with its set's id and size, and how many of the set's words were not skipped on the way to it."""
+    prefix = "slice(words, 1, int(skips + (cut.length - 1) * cut.classes + 1))"
+    choices = """aggregate(members, array((xxhash64(cut) AS key, 0 AS taken, 0 AS skipped)), (open, word) -> concat(
+        transform(open, k -> if(k.taken = cut.length, k,
+            (xxhash64(k.key, word) AS key, k.taken + 1 AS taken, k.skipped AS skipped))),
+        transform(filter(open, k -> k.taken < cut.length AND k.skipped < size(members) - cut.length),
+            k -> (k.key AS key, k.taken AS taken, k.skipped + 1 AS skipped))))"""
+    return (
+        with_costly_columns(sets, cut=_cut(F.col("larger"), least))
+        .selectExpr("id", "size", "cut", f"{prefix} AS prefix")
+        .withColumn("class", F.expr("explode(sequence(0L, cut.classes - 1))"))
+        .selectExpr("id", "size", "cut", "filter(prefix, word -> pmod(word, cut.classes) = class) AS members")
+        .selectExpr("id", "size", "cut", f"inline({choices})")
+        .where("taken = cut.length")
+        .selectExpr("key", "id", "size", "size - skipped")
     )
-    keys = materialize(bands.join(rarest, "id").selectExpr("id", "size", "rank", "xxhash64(band, word) AS key"))
-    smaller = keys.where(within_prefix(2 * least / (1 + least))).selectExpr("key", "id AS b", "size AS size_b")
-    matches = lookup(keys.withColumnRenamed("id", "a"), smaller, ["key"], "inner")
-    return matches.where("size > size_b OR (size = size_b AND a > b)").select("a", "b")

@@ -13,7 +13,7 @@ from masterlake.operators.components import connected_components
 from masterlake.operators.links import follow_links, subtree_totals
 from masterlake.operators.merge import merge_by_key
 from masterlake.operators.sampling import repeatable_sample
-from masterlake.operators.similarity import similar_pairs
+from masterlake.operators.similarity import candidate_pairs, similar_pairs
 from masterlake.operators.skew import find_hot_keys, lookup
 from tests.helpers import assert_same_rows, bag, frame
 
@@ -144,6 +144,9 @@ def test_similar_pairs_of_short_long_and_boilerplate_sets(request, session, perc
     for size in (1, 2, 4, 5, 8, 9, 11, 12, 13, 14, 15, 16, 20, 40):
         words = [f"{size}.{number}" for number in range(size + 3)]
         sets |= {frozenset(draw.sample(words, size + draw.randrange(3))) for _ in range(10)}
+    for size in (24, 45, 85, 170):
+        words = [f"long{size}.{number}" for number in range(size * (205 - percent) // 100)]
+        sets |= {frozenset(draw.sample(words, draw.randint(size, len(words)))) for _ in range(15)}
     boilerplate = [f"common{number}" for number in range(20)]
     sets |= {frozenset(boilerplate + [f"own{n}" for n in draw.sample(range(150), 3)]) for _ in range(120)}
     expected = [
@@ -156,6 +159,13 @@ def test_similar_pairs_of_short_long_and_boilerplate_sets(request, session, perc
     assert_same_rows(similar_pairs(rows, percent / 100), expected)
 
 
+def test_templated_descriptions_give_few_candidates(spark):
+    draw, template = random.Random(1), [f"common{number}" for number in range(14)]
+    sets = {frozenset(template + [f"own{n}" for n in draw.sample(range(200), 6)]) for _ in range(8_000)}
+    rows = frame(spark, "id int, words array<string>", enumerate(map(sorted, sets)))
+    assert candidate_pairs(rows, 0.8).count() < 2 * similar_pairs(rows, 0.8).count() < len(sets)
+
+
 def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark):
     rows = [("large", number % 150) for number in range(300)] + [("small", None)] * 3
 
