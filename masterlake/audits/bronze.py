@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from masterlake.functions.delimited import record_count
 from masterlake.functions.names import quoted, standard_name
 from masterlake.lake import Lake
 from masterlake.operators.cleaning import BRONZE_AUDIT
-from masterlake.operators.frames import union_all, union_named
+from masterlake.operators.frames import no_rows, union_all, union_named
 from masterlake.plans.landing_log import file_states
+from masterlake.sources import csv_files
+from masterlake.sources.landing import open_zone
 
 
 def account_for_files(lake: Lake) -> DataFrame:
@@ -27,6 +30,24 @@ def account_for_files(lake: Lake) -> DataFrame:
     return files.join(totals, "source_file", "left").fillna(0)
 
 
+def reconcile_landing(lake: Lake) -> DataFrame:
+    """Every file that lies directly in a configured folder, with its records beside the rows that bronze has from it.
+
+    Neither side comes from the landing log, so this also finds what a load never saw. The ``status`` is ``IGNORED``
+    for what is no CSV file, ``EMPTY`` or ``REFUSED`` as a load would say, and else ``MATCHED`` or ``MISSING``.
+    """
+    zone = open_zone(lake.spark, lake.settings, list(lake.settings.folders))
+    pieces = csv_files.with_fit(csv_files.with_headers(zone.pieces()), lake.expected_columns())
+    read = pieces.groupBy("file_path", "status").agg(F.sum(record_count(F.col("content"))).alias("file_records"))
+    tables = [lake.table("bronze", name) for name in lake.settings.tables]
+    sources = [table.read().selectExpr("_source_file AS file_path") for table in tables if table.exists()]
+    stored = union_all([no_rows(lake.spark, "file_path string"), *sources]).groupBy("file_path").count()
+    compared = zone.listing().join(read, "file_path", "left").join(stored, "file_path", "left").fillna(0)
+    status = f"""CASE WHEN status IS NULL THEN 'IGNORED' WHEN status != '{csv_files.LOADED}' THEN status
+                      WHEN file_records = count THEN 'MATCHED' ELSE 'MISSING' END AS status"""
+    return compared.selectExpr("file_path", "folder", "size_bytes", "file_records", "count AS bronze_rows", status)
+
+
 def describe_columns(lake: Lake) -> DataFrame:
     """Per data column of the bronze tables: its stored type, its values, and the least and greatest as text."""
 

@@ -1,4 +1,4 @@
-"""What has landed, and what is wrong with it. Each report takes the landing zone as a frame of whole files."""
+"""What has landed, and what is wrong with it. No report reads more of a file than it needs."""
 
 from collections.abc import Mapping, Sequence
 
@@ -12,29 +12,31 @@ from masterlake.operators.dedup import first_with_totals
 from masterlake.operators.frames import listing
 from masterlake.operators.skew import lookup
 from masterlake.sources import csv_files
+from masterlake.sources.landing import Landing
 from masterlake.storage.scratch import materialize
 
 
-def inventory(files: DataFrame, configured: Sequence[str]) -> DataFrame:
+def inventory(zone: Landing, configured: Sequence[str]) -> DataFrame:
     """Per folder that has files or is configured: the table it would feed, and its CSV and other files."""
-    is_csv = csv_files.has_extension("csv")
+    is_csv, files = csv_files.has_extension("csv"), zone.listing()
     folders = files.unionByName(listing(files.sparkSession, "folder", configured), allowMissingColumns=True)
     return folders.groupBy("folder").agg(
         table_name_of(F.col("folder")).alias("table_name"),
         F.col("folder").isin(*configured).alias("configured"),
         F.count_if(is_csv).alias("csv_files"),
         F.count_if(~is_csv).alias("other_files"),
-        F.sum(F.when(is_csv, F.octet_length("content")).otherwise(0)).alias("csv_bytes"),
+        F.sum(F.when(is_csv, F.col("size_bytes")).otherwise(0)).alias("csv_bytes"),
         F.max(F.when(is_csv, F.col("modified_at"))).alias("newest_csv_at"),
     )
 
 
-def delimiter_guesses(files: DataFrame) -> DataFrame:
+def delimiter_guesses(zone: Landing) -> DataFrame:
     """Per CSV file, the delimiter that its first 4096 bytes suggest beside the one that its header alone does.
 
     Loads go by the header, as decimal commas or text in the records can outnumber the true delimiter.
     """
-    counted = csv_files.with_delimiter(files).withColumns(delimited.delimiter_counts(F.col("content")))
+    heads = zone.heads(delimited.SAMPLE_BYTES)
+    counted = csv_files.with_delimiter(heads).withColumns(delimited.delimiter_counts(F.col("content")))
     guess = delimited.commonest_delimiter({name: F.col(name) for name in delimited.DELIMITERS})
     return counted.withColumn("sample_delimiter", guess).selectExpr(
         "file_path",
@@ -45,51 +47,51 @@ def delimiter_guesses(files: DataFrame) -> DataFrame:
     )
 
 
-def header_spellings(files: DataFrame) -> DataFrame:
+def header_spellings(zone: Landing) -> DataFrame:
     """Per folder and header spelling: its standard name, its files, and those where another field has that name."""
     spellings = """inline(array_distinct(zip_with(raw_names, names, (raw, name) -> struct(
         raw AS raw_name, name AS standard_name, size(array_remove(names, name)) < size(names) - 1 AS collides))))"""
     return (
-        csv_files.with_headers(files)
+        csv_files.with_headers(zone.heads())
         .selectExpr("folder", spellings)
         .groupBy("folder", "raw_name", "standard_name")
         .agg(F.count("*").alias("file_count"), F.count_if("collides").alias("collision_files"))
     )
 
 
-def drifted_files(files: DataFrame, expected: Mapping[str, Sequence[str]]) -> DataFrame:
+def drifted_files(zone: Landing, expected: Mapping[str, Sequence[str]]) -> DataFrame:
     """The files that a load would refuse, given each folder's standard column names, and the records held back."""
-    refused = csv_files.with_fit(csv_files.with_headers(files), expected).where(F.col("status") == csv_files.REFUSED)
-    return refused.select(
-        *("file_path", "folder", "missing_columns", "extra_columns", "repeated_columns"),
-        delimited.record_count(F.col("content")).cast("long").alias("record_count"),
+    pieces = csv_files.with_fit(csv_files.with_headers(zone.where(F.col("folder").isin(*expected)).pieces()), expected)
+    return (
+        pieces.where(F.col("status") == csv_files.REFUSED)
+        .groupBy("file_path", "folder", "missing_columns", "extra_columns", "repeated_columns")
+        .agg(F.sum(delimited.record_count(F.col("content"))).alias("record_count"))
     )
 
 
-def ragged_records(files: DataFrame) -> DataFrame:
+def ragged_records(zone: Landing) -> DataFrame:
     """The records with more or fewer fields than their file's header, which a load cuts or pads in silence."""
-    headers = csv_files.with_headers(files).withColumn("expected_fields", F.size("names"))
+    headers = csv_files.with_headers(zone.pieces(numbered=True)).withColumn("expected_fields", F.size("names"))
+    lines = csv_files.records(headers, "expected_fields", "line_offset", spread_above=zone.spread_above)
     return (
-        csv_files.with_fields(csv_files.records(headers, "expected_fields"))
+        csv_files.with_fields(lines.withColumn("line_number", F.expr("line_number + line_offset")))
         .selectExpr("file_path", "line_number", "expected_fields", "size(fields) AS found_fields", "line AS raw_line")
         .where("found_fields != expected_fields")
     )
 
 
-def redeliveries(files: DataFrame) -> DataFrame:
+def redeliveries(zone: Landing) -> DataFrame:
     """The CSV files whose content had already arrived in their folder under another path, with that original.
 
-    Files are compared by size and SHA-256 digest, so no content is shuffled.
+    Files are compared by their size and the SHA-256 digests of their pieces, so no content is shuffled.
     """
     same = ["folder", "size_bytes", "digest"]
     digests = materialize(
-        files.where(csv_files.has_extension("csv") & (F.col("content") != "")).selectExpr(
-            "file_path",
-            "folder",
-            "modified_at",
-            "CAST(octet_length(content) AS BIGINT) AS size_bytes",
-            "sha2(content, 256) AS digest",
-        )
+        zone.pieces()
+        .where("size_bytes > 0")
+        .selectExpr("* EXCEPT (content)", "sha2(content, 256) AS digest")
+        .groupBy("file_path", "folder", "modified_at", "size_bytes")
+        .agg(F.expr("sha2(array_join(sort_array(collect_list((start, digest))).digest, ''), 256) AS digest"))
     )
     firsts = first_with_totals(digests, same, earliest=["modified_at"], copies=F.count("*"))
     originals = firsts.where("copies > 1").selectExpr(*same, "file_path AS original_path")
@@ -97,10 +99,9 @@ def redeliveries(files: DataFrame) -> DataFrame:
     return copies.select("file_path", "folder", "modified_at", "original_path", "size_bytes")
 
 
-def inferred_types(files: DataFrame) -> DataFrame:
+def inferred_types(zone: Landing) -> DataFrame:
     """Per header field of each CSV file, the narrowest type of its values in that file and in the whole folder."""
-    headers = csv_files.with_headers(files)
-    per_file = materialize(csv_files.with_types(csv_files.header_fields(headers), csv_files.records(headers)))
+    per_file = materialize(csv_files.column_types(csv_files.with_headers(zone.pieces()), zone.spread_above))
     column = ["folder", "name"]
     per_folder = per_file.groupBy(*column).agg(narrowest_type(F.bit_and("types")).alias("folder_type"))
     return lookup(per_file, per_folder, column).select(

@@ -10,22 +10,31 @@ from pyspark.sql import functions as F
 from masterlake.functions.casts import BOOLEAN, NUMBER, cast_text
 
 # Inferred types, narrowest first. Text that fits none of them is a string.
-TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
+_LONG_WHOLE, _LONG_FRACTION = "decimal(38,0)", "decimal(38,10)"
+TYPES = ("int", "bigint", "double", _LONG_WHOLE, _LONG_FRACTION, "date", "timestamp", "boolean")
+# The numbers that each type holds with every digit. A double has 15 significant ones, and a limited exponent.
+_FITS_LONG_WHOLE = r"\A[+-]?+0*+\d{0,38}+\z"
+_FITS_LONG_FRACTION = r"\A[+-]?+0*+\d{0,28}+(?:\.\d{0,10}+0*+)?+\z"
+_DIGITS_FIT_DOUBLE = r"\A[+-]?+0{0,100}+\d{0,15}+0{0,100}+(?:[eE][+-]?+0*+[01]?\d?\d?)?\z"
 
 
 def _mask(*types: str) -> int:
     return sum(1 << TYPES.index(name) for name in types)
 
 
-def fitting_types(text: Column) -> Column:
-    """The mask of the types that can hold the trimmed text; null for a blank, which says nothing."""
+def fitting_types(text: Column, *, lossless: bool = False) -> Column:
+    """The mask of the types that can hold the trimmed text; null for a blank, which says nothing.
+
+    Any number fits a double, unless ``lossless`` asks that no digit is lost, so that long ids stay distinct. Such a
+    number then takes a decimal, or stays text.
+    """
     starts_with_letter = text >= "A"
     whole = cast_text(text, "bigint")
     numeric = (
-        F.when(whole.isNull(), _mask("double"))
-        .when(whole.between(-(2**31), 2**31 - 1), _mask("int", "bigint", "double"))
-        .otherwise(_mask("bigint", "double"))
-    )
+        F.when(whole.isNull(), _mask())
+        .when(whole.between(-(2**31), 2**31 - 1), _mask("int", "bigint"))
+        .otherwise(_mask("bigint"))
+    ) + (_lossless_types(text) if lossless else _mask("double"))
     return (
         F.when(starts_with_letter, F.when(text.rlike(BOOLEAN), _mask("boolean")).otherwise(_mask()))
         .when(text.rlike(NUMBER), numeric)
@@ -35,6 +44,15 @@ def fitting_types(text: Column) -> Column:
     )
 
 
+def _lossless_types(number: Column) -> Column:
+    fits = {
+        "double": F.replace(number, F.lit(".")).rlike(_DIGITS_FIT_DOUBLE),
+        _LONG_WHOLE: number.rlike(_FITS_LONG_WHOLE),
+        _LONG_FRACTION: number.rlike(_FITS_LONG_FRACTION),
+    }
+    return sum(F.when(condition, _mask(name)).otherwise(0) for name, condition in fits.items())
+
+
 def narrowest_type(mask: Column) -> Column:
     """The name of the first type in the mask; ``string`` for an empty or null mask."""
     return F.coalesce(*[F.when(mask.bitwiseAND(_mask(name)) != 0, name) for name in TYPES], F.lit("string"))

@@ -7,10 +7,11 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from masterlake.functions.names import quoted
+from masterlake.functions.names import quoted, table_name
 from masterlake.rules import DIMENSIONS, TableRules, parse_rules
 from masterlake.settings import LAYERS, Settings
 from masterlake.storage.paths import SharedPath
+from masterlake.storage.scratch import offer_shared_root
 from masterlake.storage.tables import PartitionedTable, Table, superseded_folders
 
 Kind = TypeVar("Kind", Table, PartitionedTable)
@@ -23,6 +24,7 @@ class Lake:
         self.spark = spark
         self.settings = settings
         self.run_time = self.now()
+        offer_shared_root(spark, f"{settings.checkpoint_path}/scratch")
         self._rules = dict(rules)
         if settings.rules_path:
             self._rules |= parse_rules(SharedPath(spark, settings.rules_path).read_text())
@@ -33,6 +35,10 @@ class Lake:
         """The table's rules. A table without any is loaded as it comes and loses only its repeated rows."""
         return self._rules.get(table, TableRules())
 
+    def expected_columns(self) -> dict[str, list[str]]:
+        """The standard names that a header must have in each configured folder; none where any header will do."""
+        return {folder: self.rules(table_name(folder)).standard_columns for folder in self.settings.folders}
+
     def now(self) -> Column:
         """The session's wall clock at this moment, as a constant without a time zone."""
         [(text,)] = self.spark.sql("VALUES (CAST(localtimestamp() AS STRING))").collect()
@@ -54,14 +60,10 @@ class Lake:
         return {name: self.read(layer, name) for name in self.settings.tables}
 
     def superseded_folders(self) -> list[str]:
-        """The folders of earlier versions of all tables and models. They are left for a retention job to remove."""
+        """The folders of earlier versions of all tables. They are left for a retention job to remove."""
         schemas = map(self._schema_folder, LAYERS)
         return [old for schema in schemas for name in schema.children() for old in superseded_folders(schema / name)]
 
-    def model_folder(self, name: str) -> SharedPath:
-        """Where the versions of a trained model are kept."""
-        return self._schema_folder("gold") / f"{name}.model"
-
     def _schema_folder(self, layer: str) -> SharedPath:
         with self._creating_schema:
             if layer not in self._schema_folders:

@@ -9,9 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from masterlake.concurrency import side_by_side
 from masterlake.operators.skew import lookup
 from masterlake.sources import csv_files
+from masterlake.sources.landing import Landing
 from masterlake.storage.scratch import materialize
 
 _LONGEST_CODE = 4
@@ -20,14 +20,17 @@ _FIELD = ["file_path", "position"]
 _POOLED = -1
 
 
-def propose_columns(files: DataFrame, expected: Mapping[str, Sequence[str]], least_score: float = 0.6) -> DataFrame:
+def propose_columns(zone: Landing, expected: Mapping[str, Sequence[str]], least_score: float = 0.6) -> DataFrame:
     """One row per unexpected header field of each refused file, with the missing column that it most resembles.
 
     That ``closest_column`` becomes the ``proposed_column`` if its ``score`` reaches ``least_score`` and no other
     field of the file resembles it more. A field in a file that misses nothing is simply new, and has neither.
     """
-    headers = csv_files.with_fit(csv_files.with_headers(files), expected)
-    fields, profiles = side_by_side(files.sparkSession, [lambda: _unexpected(headers), lambda: _profiles(headers)])
+    zone = zone.where(F.col("folder").isin(*expected))
+    verdicts = materialize(csv_files.with_fit(csv_files.with_headers(zone.heads()), expected).drop("content", "header"))
+    total, largest = verdicts.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
+    pieces = csv_files.with_fit(csv_files.with_headers(zone.pieces()), expected)
+    fields, profiles = _unexpected(verdicts), _profiles(pieces, zone.spread_size(total or 0, largest or 0))
 
     is_known = F.col("position") == _POOLED
     known = profiles.where(is_known).selectExpr("folder", "name AS candidate", "trait", "share AS known_share")
@@ -57,16 +60,16 @@ def propose_columns(files: DataFrame, expected: Mapping[str, Sequence[str]], lea
 def _unexpected(headers: DataFrame) -> DataFrame:
     fields = csv_files.header_fields(headers, "raw_names", "extra_columns", "missing_columns")
     unexpected = fields.where("array_contains(extra_columns, name)")
-    return materialize(unexpected.selectExpr(*_FIELD, "folder", "raw_names[position] AS raw_name", "missing_columns"))
+    return unexpected.selectExpr(*_FIELD, "folder", "raw_names[position] AS raw_name", "missing_columns")
 
 
-def _profiles(headers: DataFrame) -> DataFrame:
+def _profiles(headers: DataFrame, spread_above: int | None) -> DataFrame:
     """Each ``trait`` and its ``share`` in every known column and in every unexpected field, from one pass."""
     layout = ["folder", "accepted", "profiled"]
     relevant = headers.withColumn("accepted", F.col("status") == csv_files.LOADED).withColumn(
         "profiled", F.expr("transform(names, name -> if(accepted OR array_contains(extra_columns, name), name, NULL))")
     )
-    lines = csv_files.records(relevant.where("accepted OR size(extra_columns) > 0"), *layout)
+    lines = csv_files.records(relevant.where("accepted OR size(extra_columns) > 0"), *layout, spread_above=spread_above)
     # Masking letters and digits leaves few distinct patterns, so the costlier traits are derived after counting.
     patterns = csv_files.cells(lines, "file_path", *layout).selectExpr(
         "folder",

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property, partial
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from masterlake.concurrency import side_by_side
 from masterlake.functions.inference import as_inferred, narrowest_type
 from masterlake.functions.names import quoted, standard_name, table_name
 from masterlake.lake import Lake
-from masterlake.plans.landing_log import LANDING_LOG, log_table, record_load, unseen_files
+from masterlake.plans.landing_log import LANDING_LOG, current_entries, record_load, unseen_files
 from masterlake.sources import csv_files
 from masterlake.sources.csv_files import LOADED, REFUSED
 from masterlake.sources.landing import Landing, open_landing
@@ -27,8 +27,6 @@ from masterlake.storage.scratch import Staging
 logger = logging.getLogger(__name__)
 
 _REFUSALS_SHOWN = 10
-# More columns than this mean that files without a header have landed in a folder that takes any header.
-MOST_COLUMNS = 2000
 
 
 class RefusedFilesError(ValueError):
@@ -48,21 +46,21 @@ def append_new_files(lake: Lake, arrived_before: date | None = None) -> None:
     landing = open_landing(lake.spark, lake.settings)
     if arrived_before:
         landing = landing.where(F.expr(f"modified_at < TIMESTAMP_NTZ '{arrived_before}'"))
-    append_files(lake, landing, uuid4().hex, lake.run_time)
+    append_files(lake, landing, uuid4().hex, lake.run_time, current_entries(lake))
 
 
-def append_files(lake: Lake, landing: Landing, load_id: str, loaded_at: Column) -> None:
-    """Append those of the given files that the landing log does not know.
+def append_files(lake: Lake, landing: Landing, load_id: str, loaded_at: Column, known: DataFrame | None) -> None:
+    """Append those of the given files that the ``known`` entries of the landing log, if any, do not cover.
 
     Each table takes its files in one step. After a stop, the next call loads just the files that are missing.
     """
     if lake.settings.infer_types:
         raise ValueError("types can only be inferred in a full load, as later files may need wider ones")
-    if not log_table(lake).exists():
+    if known is None:
         _Load(lake, landing, load_id, loaded_at).run(append=True)
         return
     with Staging(lake.spark) as staging:
-        new = staging.store(unseen_files(lake, landing.files))
+        new = staging.store(unseen_files(landing.files, known))
         [earliest] = new.selectExpr("CAST(min(modified_at) AS STRING)").first()
         if earliest or not all(lake.table("bronze", name).exists() for name in lake.settings.tables):
             recent = landing.where(F.col("modified_at") >= F.lit(earliest).cast("timestamp_ntz"))
@@ -84,20 +82,20 @@ class _Load:
         if LANDING_LOG in settings.tables:
             raise ValueError(f"no folder may feed a table called {LANDING_LOG}")
 
-        verdicts = record_load(self.lake, self._headers, self.load_id, self.loaded_at)
+        verdicts = record_load(self.lake, self._judged(self.landing.heads()), self.load_id, self.loaded_at)
         totals = verdicts.groupBy("folder").agg(
             F.count_if(F.col("status") == REFUSED).alias("refused"),
-            F.sum("content_bytes").alias("total_bytes"),
-            F.max("content_bytes").alias("largest_bytes"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.max("size_bytes").alias("largest_bytes"),
         )
         found = {row.folder: row for row in totals.collect()}
         self._report_refusals(verdicts, sum(row.refused for row in found.values()))
 
         def spread_size(*folders: str) -> int | None:
             largest = max((found[folder].largest_bytes for folder in folders if folder in found), default=0)
-            return csv_files.spread_size(self.lake.spark, sum(row.total_bytes for row in found.values()), largest)
+            return self.landing.spread_size(sum(row.total_bytes for row in found.values()), largest)
 
-        types = self._inferred_types(verdicts, spread_size(*found)) if settings.infer_types else {}
+        types = self._inferred_types(spread_size(*found)) if settings.infer_types else {}
 
         def write(folder: str) -> None:
             rows = self._rows(folder, self._columns(folder, verdicts), types, spread_size(folder))
@@ -110,10 +108,11 @@ class _Load:
         side_by_side(self.lake.spark, [partial(write, folder) for folder in settings.folders])
         return verdicts
 
-    @cached_property
-    def _headers(self) -> DataFrame:
-        expected = {name: self.lake.rules(table_name(name)).standard_columns for name in self.lake.settings.folders}
-        return csv_files.with_fit(csv_files.with_headers(self.landing.files), expected)
+    def _judged(self, files: DataFrame) -> DataFrame:
+        return csv_files.with_fit(csv_files.with_headers(files), self.lake.expected_columns())
+
+    def _accepted(self, landing: Landing) -> DataFrame:
+        return self._judged(landing.pieces()).where(F.col("status") == LOADED)
 
     def _report_refusals(self, verdicts: DataFrame, count: int) -> None:
         if not count:
@@ -133,25 +132,23 @@ class _Load:
         if rules.columns:
             return rules.columns
         accepted = verdicts.where((F.col("folder") == folder) & (F.col("status") == LOADED))
-        found = [name for (name,) in accepted.select(F.explode("names")).distinct().take(MOST_COLUMNS + 1)]
-        if len(found) > MOST_COLUMNS:
-            raise ValueError(f"the files of {folder} have over {MOST_COLUMNS} different columns; declare its columns")
+        most = self.lake.settings.most_columns
+        found = [name for (name,) in accepted.select(F.explode("names")).distinct().take(most + 1)]
+        if len(found) > most:
+            raise ValueError(f"the files of {folder} have over {most} columns; declare them, or raise most_columns")
         return sorted(name.lower() for name in found or {*rules.key, *rules.required})
 
-    def _inferred_types(self, verdicts: DataFrame, spread_above: int | None) -> dict[tuple[str, str], str]:
-        """The narrowest type that holds a column's values in all accepted files, by folder and standard name."""
-        accepted = F.col("status") == LOADED
-        lines = self.landing.records(self._headers.where(accepted), spread_above=spread_above)
-        per_file = csv_files.with_types(csv_files.header_fields(verdicts.where(accepted)), lines)
+    def _inferred_types(self, spread_above: int | None) -> dict[tuple[str, str], str]:
+        """The narrowest type that holds every digit of a column in all accepted files, by folder and standard name."""
+        per_file = csv_files.column_types(self._accepted(self.landing), spread_above, lossless=True)
         widened = per_file.groupBy("folder", "name").agg(narrowest_type(F.bit_and("types")))
         return {(folder, name): type_name for folder, name, type_name in widened.collect()}
 
     def _rows(
         self, folder: str, columns: Sequence[str], types: Mapping[tuple[str, str], str], spread_above: int | None
     ) -> DataFrame:
-        in_folder = F.col("folder") == folder
-        files = csv_files.with_positions(self._headers.where(in_folder & (F.col("status") == LOADED)), columns)
-        lines = self.landing.where(in_folder).records(files, "positions", spread_above=spread_above)
+        files = csv_files.with_positions(self._accepted(self.landing.where(F.col("folder") == folder)), columns)
+        lines = csv_files.records(files, "positions", spread_above=spread_above)
         rows = csv_files.with_fields(lines).select(
             *csv_files.column_values(columns),
             self.loaded_at.alias("_ingestion_time"),

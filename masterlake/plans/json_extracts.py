@@ -5,14 +5,13 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from masterlake.concurrency import side_by_side
 from masterlake.functions.names import table_name
 from masterlake.lake import Lake
-from masterlake.plans.bronze import MOST_COLUMNS
+from masterlake.sources.csv_files import has_extension
 from masterlake.sources.json_files import member_types, object_rows, with_objects
-from masterlake.sources.landing import read_files
+from masterlake.sources.landing import open_zone
 
 logger = logging.getLogger(__name__)
 
@@ -33,8 +32,8 @@ def load_json_extracts(lake: Lake, folder: str, members: Mapping[str, str] | Non
     otherwise no list of objects gives no rows, and is listed in ``<folder>_json_unreadable``.
     """
     name = f"{table_name(folder)}_json"
-    files = read_files(lake.spark, lake.settings).where(F.col("folder") == folder)
-    members = members or _inferred_members(files, folder)
+    files = open_zone(lake.spark, lake.settings, [folder]).where(has_extension("json")).whole()
+    members = members or _inferred_members(files, folder, lake.settings.most_columns)
     table = lake.table("bronze", name, f"Objects of the JSON files in the landing folder {folder}")
     report = lake.table("bronze", f"{name}_unreadable", f"JSON files in {folder} that are no whole list of objects")
 
@@ -49,9 +48,9 @@ def load_json_extracts(lake: Lake, folder: str, members: Mapping[str, str] | Non
     return table.read()
 
 
-def _inferred_members(files: DataFrame, folder: str) -> dict[str, str]:
+def _inferred_members(files: DataFrame, folder: str, most: int) -> dict[str, str]:
     """In alphabetical order. Of names that differ only in case, the lower-case one comes first and so keeps its own."""
-    rules = dict(member_types(files).take(MOST_COLUMNS + 1))
-    if len(rules) > MOST_COLUMNS:
-        raise ValueError(f"the JSON files of {folder} have over {MOST_COLUMNS} different members; name those to load")
+    rules = dict(member_types(files).take(most + 1))
+    if len(rules) > most:
+        raise ValueError(f"the JSON files of {folder} have over {most} different members; name those to load")
     return {name: rules[name] for name in sorted(rules, key=lambda name: (name.lower(), name.swapcase()))}

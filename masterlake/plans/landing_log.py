@@ -4,6 +4,9 @@ A load is logged before its rows are written. Its entries count only while a bro
 leaves out both stopped loads and those that a full refresh has since replaced.
 """
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from masterlake.sources.csv_files import LOADED
 from masterlake.storage.tables import Table
 
 LANDING_LOG = "landing_log"
+WITHDRAWN = "WITHDRAWN"
 
 
 def log_table(lake: Lake) -> Table:
@@ -25,7 +29,7 @@ def record_load(lake: Lake, headers: DataFrame, load_id: str, loaded_at: Column)
         *("file_path", "folder", "modified_at", "status", "delimiter", "names"),
         *("missing_columns", "extra_columns", "repeated_columns"),
         table_name_of(F.col("folder")).alias("table_name"),
-        F.octet_length("content").alias("content_bytes"),
+        "size_bytes",
         F.lit(load_id).alias("load_id"),
         F.lit(lake.settings.run_id).alias("run_id"),
         loaded_at.alias("loaded_at"),
@@ -35,25 +39,37 @@ def record_load(lake: Lake, headers: DataFrame, load_id: str, loaded_at: Column)
     return log.read_batch(load_id)
 
 
-def unseen_files(lake: Lake, files: DataFrame) -> DataFrame:
+def record_withdrawal(lake: Lake, tables: Sequence[str], run_id: str, load_id: str) -> None:
+    """Log the files of these tables again for the load that will replace them, those of the run as withdrawn."""
+    if (entries := current_entries(lake)) is not None:
+        withdrawn = (F.col("run_id") == run_id) & (F.col("status") == LOADED)
+        changes = {"status": F.when(withdrawn, WITHDRAWN).otherwise(F.col("status")), "load_id": F.lit(load_id)}
+        log_table(lake).append(entries.where(F.col("table_name").isin(*tables)).withColumns(changes), load_id)
+
+
+def unseen_files(files: DataFrame, known: DataFrame) -> DataFrame:
     """The ``file_path`` and ``modified_at`` of the files that a load still has to look at.
 
-    A file is known by its path. One that was refused or empty gets another look only after it has changed.
+    A file is known by its path. One that was refused, empty or withdrawn gets another look only after it has changed.
     """
-    known = _current_entries(lake).selectExpr("file_path AS known_path", "modified_at AS known_at", "status")
+    entries = known.selectExpr("file_path AS known_path", "modified_at AS known_at", "status")
     same = f"file_path = known_path AND (status = '{LOADED}' OR modified_at = known_at)"
-    return files.select("file_path", "modified_at").join(known, F.expr(same), "anti")
+    return files.select("file_path", "modified_at").join(entries, F.expr(same), "anti")
 
 
 def file_states(lake: Lake) -> DataFrame:
     """The latest entry of each file behind the bronze tables as they are now."""
+    if (entries := current_entries(lake)) is None:
+        raise FileNotFoundError("nothing has been loaded into this lake")
     latest_first = Window.partitionBy("file_path").orderBy(F.desc("loaded_at"))
-    return _current_entries(lake).withColumn("look", F.row_number().over(latest_first)).where("look = 1").drop("look")
+    return entries.withColumn("look", F.row_number().over(latest_first)).where("look = 1").drop("look")
 
 
-def _current_entries(lake: Lake) -> DataFrame:
-    current = F.lit(False)
-    for folder in lake.settings.folders:
-        if loads := lake.table("bronze", table_name(folder)).labels():
-            current |= (F.col("folder") == folder) & F.expr(f"load_id IN ({', '.join(map(repr, loads))})")
-    return log_table(lake).read().where(current)
+def current_entries(lake: Lake) -> DataFrame | None:
+    """The entries of the loads that the bronze tables now consist of; ``None`` before the first load."""
+    log = log_table(lake)
+    if not log.exists():
+        return None
+    loads = [f"{name} {load}" for name in lake.settings.tables for load in lake.table("bronze", name).labels()]
+    current = lake.spark.createDataFrame(pa.table({"load": pa.array(loads, pa.string())}))
+    return log.read().join(current, F.expr("load = table_name || ' ' || load_id"), "semi")

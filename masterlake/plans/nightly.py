@@ -17,7 +17,11 @@ from masterlake.sources.csv_files import REFUSED
 
 
 def full_refresh(lake: Lake) -> DataFrame:
-    """Rebuild both layers from everything in the landing zone."""
+    """Rebuild both layers from everything in the landing zone.
+
+    All rows then count as loaded at once, so silver keeps each key's smallest row. Night by night it keeps the one
+    that was loaded first. Both routes end in the same keys and counts, but not always in the same row per key.
+    """
     files = load_bronze(lake)
     build_silver(lake)
     return _summary(lake, files)

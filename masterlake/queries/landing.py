@@ -6,6 +6,7 @@ from masterlake.audits import landing
 from masterlake.models.column_matching import propose_columns
 from masterlake.rules import DIMENSIONS
 from masterlake.sources.datasets import read_table
+from masterlake.sources.landing import Landing
 
 _EXPECTED = {folder: rules.standard_columns for folder, rules in DIMENSIONS.items()}
 
@@ -50,5 +51,5 @@ def drifted_column_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_columns(_files(spark, data_dir), _EXPECTED)
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landing_files")
+def _files(spark: SparkSession, data_dir: str) -> Landing:
+    return Landing(read_table(spark, data_dir, "landing_files"))

@@ -20,7 +20,8 @@ class Settings:
     Attributes:
         catalog: The catalog that holds the three schemas.
         landing_path: The landing zone: a folder with one subfolder per extract, or see ``landing_format``.
-        checkpoint_path: Where streams keep their progress.
+        checkpoint_path: Where streams keep their progress, and where intermediate results go if the session
+            names no ``spark.checkpoint.dir``.
         folders: The landing folders to load, as a sequence or comma-separated text.
         landing_format: ``folders``, or ``parquet`` for a table of (file_path, folder, modified_at, content).
         warehouse_path: Where table files go. By default, the location of each schema in the catalog.
@@ -29,7 +30,9 @@ class Settings:
         run_id: Written to the audit columns, to trace a row back to the scheduler's run.
         strict: Fail a load that meets a file with a wrong header, instead of reporting and skipping the file.
         infer_types: Give bronze columns inferred types. Off by default, as it drops the leading zeros of codes.
-        key_buckets: The partitions of a table that a stream updates by key. It is fixed when the table is made.
+        most_columns: A load fails if a folder without declared columns brings more than this many. That is the
+            sign of files without a header, whose first records would each become a set of columns.
+        compact_after: A table that merges or streams append to is written anew after this many batches.
     """
 
     catalog: str = ""
@@ -46,7 +49,8 @@ class Settings:
     run_id: str = "unknown"
     strict: bool = False
     infer_types: bool = False
-    key_buckets: int = 16
+    most_columns: int = 2000
+    compact_after: int = 200
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "folders", name_list(self.folders))
@@ -55,9 +59,10 @@ class Settings:
             if value not in ("true", "false"):
                 raise ValueError(f"{switch} is {value!r}, neither true nor false")
             object.__setattr__(self, switch, value == "true")
-        object.__setattr__(self, "key_buckets", int(self.key_buckets))
-        if self.key_buckets < 1:
-            raise ValueError(f"key_buckets is {self.key_buckets}, not at least 1")
+        for count in ("most_columns", "compact_after"):
+            object.__setattr__(self, count, int(getattr(self, count)))
+            if getattr(self, count) < 1:
+                raise ValueError(f"{count} is {getattr(self, count)}, not at least 1")
         if unset := [name for name in _MANDATORY if not getattr(self, name).strip()]:
             raise ValueError(f"missing settings: {', '.join(unset)}")
         if self.landing_format not in _LANDING_FORMATS:

@@ -1,7 +1,7 @@
 """Headers and records of landed CSV files, each read with its own delimiter and column order.
 
-The input is a frame of files with ``file_path``, ``folder`` and ``content``. Everything that differs between
-files is a column, so the plan is the same size for ten files and for ten million.
+The input is a frame of files, or of their pieces, with ``file_path``, ``folder`` and ``content``. Everything
+that differs between files is a column, so the plan is the same size for ten files and for ten million.
 """
 
 from collections.abc import Mapping, Sequence
@@ -73,19 +73,20 @@ def spread_size(spark: SparkSession, total_bytes: int, largest_bytes: int) -> in
     return size if largest_bytes > size else None
 
 
-def records(headers: DataFrame, *carried: str, spread_above: int | None = LARGE_FILE_BYTES) -> DataFrame:
+def records(headers: DataFrame, *carried: str, spread_above: int | None, with_header: bool = False) -> DataFrame:
     """One row per record: ``file_path``, ``delimiter``, the ``carried`` columns, ``line_number`` and ``line``.
 
     Files are split where they are read, with no shuffle. Only the lines of those with more than ``spread_above``
-    bytes are dealt out over the cluster first. ``None`` saves the second scan that this takes.
+    bytes are dealt out over the cluster first. ``None`` saves the second scan that this takes. ``with_header`` also
+    gives the header a row, which ``is_header`` marks.
     """
     if spread_above is None:
-        return _lines(headers, carried)
+        return _lines(headers, carried, with_header)
     large = F.octet_length("content") > spread_above
     # Lines compress so well that Spark would merge these tasks again, unless their number is set.
     tasks, deal = shuffle_partitions(headers.sparkSession), F.expr(f"line_number DIV {_LINES_PER_DEAL}")
-    spread = _lines(headers.where(large), carried).repartition(tasks, "file_path", deal)
-    return _lines(headers.where(~large), carried).unionByName(spread)
+    spread = _lines(headers.where(large), carried, with_header).repartition(tasks, "file_path", deal)
+    return _lines(headers.where(~large), carried, with_header).unionByName(spread)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -119,19 +120,32 @@ def header_fields(headers: DataFrame, *carried: str) -> DataFrame:
     return headers.select("file_path", "folder", *carried, F.posexplode("names").alias("position", "name"))
 
 
-def with_types(fields: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``types`` to header fields: the mask of the types that hold all of the column's values in that file."""
-    masks = cells(lines, "file_path").groupBy("file_path", "position")
-    inferred = masks.agg(F.bit_and(fitting_types(F.col("value"))).alias("types"))
-    return fields.join(inferred, ["file_path", "position"], "left")
+def column_types(headers: DataFrame, spread_above: int | None, *, lossless: bool = False) -> DataFrame:
+    """The ``header_fields`` of each file with ``types``: the mask of the types that hold all of the column's values.
+
+    It takes one pass. Each header counts as a record of blanks, so a column without values gets a row too.
+    """
+    lines = records(headers, "folder", "names", spread_above=spread_above, with_header=True)
+    raw = F.when(F.col("is_header"), F.array_repeat(F.lit(""), F.size("names"))).otherwise(F.col("fields"))
+    column, name = ["file_path", "folder", "position"], F.expr("if(is_header, names[position], NULL) AS name")
+    return (
+        with_fields(lines)
+        .select("*", F.posexplode(raw).alias("position", "raw"))
+        .select(*column, name, F.expr(f"trim({delimited.field_value('raw')}) AS value"))
+        .groupBy(*column, "name")
+        .agg(F.bit_and(fitting_types(F.col("value"), lossless=lossless)).alias("types"))
+        .groupBy(*column)
+        .agg(F.max("name").alias("name"), F.bit_and("types").alias("types"))
+        .where("name IS NOT NULL")
+    )
 
 
-def _lines(headers: DataFrame, carried: Sequence[str]) -> DataFrame:
+def _lines(headers: DataFrame, carried: Sequence[str], with_header: bool) -> DataFrame:
     content = F.col("content")
     columns = ["file_path", "delimiter", *carried]
     return (
         headers.withColumn("header_index", delimited.lines_before_header(content))
         .select(*columns, "header_index", F.posexplode(delimited.split_lines(content)).alias("index", "line"))
-        .where(F.expr("index > header_index") & delimited.has_text(F.col("line")))
-        .selectExpr(*columns, "index + 1L AS line_number", "line")
+        .where(F.expr(f"index >= header_index + {0 if with_header else 1}") & delimited.has_text(F.col("line")))
+        .selectExpr(*columns, "index + 1L AS line_number", "line", "index = header_index AS is_header")
     )

@@ -18,7 +18,9 @@ def bronze_schema(columns: Iterable[str]) -> str:
 
 SCHEMAS = {
     **{name: bronze_schema(rules.columns) for name, rules in DIMENSIONS.items()},
-    "landing_files": "file_path string, folder string, modified_at timestamp_ntz, content string",
+    **dict.fromkeys(
+        ["landing_files", "ledger_files"], "file_path string, folder string, modified_at timestamp_ntz, content string"
+    ),
     "taxi_trips": """pickup_at timestamp_ntz, dropoff_at timestamp_ntz, trip_distance double, fare_amount double,
         pickup_zip bigint, dropoff_zip bigint""",
 }

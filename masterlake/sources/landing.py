@@ -1,27 +1,26 @@
-"""The landing zone as a frame of files: ``file_path``, ``folder``, ``modified_at`` and ``content``.
+"""The landing zone: a tree of real files, or a Parquet table of ``file_path``, ``folder``, ``modified_at``, ``content``."""
 
-It is either a tree of real files on any file system that Spark can read, or a Parquet table of these columns.
-In a tree, Spark lists neither files of zero bytes nor those whose name starts with ``_`` or ``.``.
-"""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from masterlake.functions.delimited import has_text
-from masterlake.operators.frames import no_rows
+from masterlake.functions.delimited import split_lines
 from masterlake.settings import Settings
 from masterlake.sources import csv_files
 from masterlake.sources.datasets import SCHEMAS, stream_parquet, without_globs
+from masterlake.sources.folders import list_files, read_ranges
 from masterlake.storage.paths import SharedPath
-from masterlake.storage.scratch import materialize
 
-# The session setting for the size above which a batch load reads a real file in splits, never as one value.
-WHOLE_FILE_BYTES = "spark.masterlake.whole_file_bytes"
-_DEFAULT_WHOLE_FILE_BYTES = 64 * 2**20
-_MOST_LAYOUTS_BROADCAST = 500_000
+# The session setting for the size of the pieces in which a long real file is read.
+PIECE_BYTES = "spark.masterlake.piece_bytes"
+_DEFAULT_PIECE_BYTES = 4 * 2**20
+# A reading task gets about this many bytes, and opening a file counts as the second number of them.
+_TASK_BYTES, _OPENING_BYTES = 128 * 2**20, 16 * 2**10
+_SMALLEST_TASK_BYTES = 2**20
 
 _FILES = SCHEMAS["landing_files"]
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -29,98 +28,130 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 @dataclass(frozen=True)
 class Landing:
-    """The files that a load sees.
-
-    Attributes:
-        files: One row per file. Of a file too long to be one value, ``content`` holds only the header.
-        long_lines: The lines of those long files, read in splits; ``None`` if there are none.
-    """
+    """Files that are the rows of a table. Each view has ``file_path``, ``folder``, ``modified_at``, ``size_bytes``."""
 
     files: DataFrame
-    long_lines: DataFrame | None = None
 
-    def where(self, condition: Column) -> "Landing":
+    def where(self, condition: Column) -> Self:
         """The files that meet a condition on their path, folder and time. The others are not even opened."""
-        long_lines = None if self.long_lines is None else self.long_lines.where(condition)
-        return Landing(self.files.where(condition), long_lines)
-
-    def records(self, headers: DataFrame, *carried: str, spread_above: int | None) -> DataFrame:
-        """Like ``csv_files.records`` for those of the files that are in ``headers``, but without line numbers."""
-        lines = csv_files.records(headers, *carried, spread_above=spread_above).drop("line_number")
-        if self.long_lines is None:
-            return lines
-        below_header = _numbered_first_split(self.long_lines).where("number > 1").drop("number")
-        long = below_header.unionByName(self.long_lines.where("split_start > 0"))
-        layouts = materialize(headers.where("is_long").select("file_path", "delimiter", *carried))
-        # Each row stands for a file of many megabytes, and a join without a shuffle keeps its splits apart.
-        layouts = F.broadcast(layouts) if layouts.count() <= _MOST_LAYOUTS_BROADCAST else layouts
-        return lines.unionByName(long.selectExpr("file_path", "value AS line").join(layouts, "file_path"))
-
-
-def read_files(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Every file of the landing zone, whole, in configured folders or not."""
-    if settings.landing_format == "parquet":
-        return spark.read.schema(_FILES).parquet(settings.landing_path)
-    root = SharedPath(spark, settings.landing_path)
-    return _with_text(_scan("binaryFile", root, [root]))
+        return replace(self, files=self.files.where(condition))
 
+    def listing(self) -> DataFrame:
+        """One row per file, without its content."""
+        return self.whole().drop("content")
 
-def stream_files(spark: SparkSession, settings: Settings, **options: object) -> DataFrame:
-    """``read_files`` as a stream of arriving files."""
-    if settings.landing_format == "parquet":
-        return stream_parquet(spark, settings.landing_path, _FILES, **options)
-    root = SharedPath(spark, settings.landing_path)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(recursiveFileLookup=True, **options)
-    return _with_text(_described(reader.load(without_globs(root.uri)), root))
+    def whole(self) -> DataFrame:
+        """One row per file with all its ``content``, for formats that cannot be cut."""
+        return self.files.withColumn("size_bytes", F.octet_length("content").cast("long"))
 
+    def heads(self, least_bytes: int = 1) -> DataFrame:
+        """One row per CSV file, whose ``content`` reaches at least through the header and ``least_bytes``."""
+        return self.whole().where(csv_files.has_extension("csv"))
 
-def open_landing(spark: SparkSession, settings: Settings) -> Landing:
-    """The CSV files that lie directly in the configured folders. A folder that does not exist has none."""
-    wanted = F.col("folder").isin(*settings.folders) & csv_files.has_extension("csv")
-    if settings.landing_format == "parquet":
-        return Landing(read_files(spark, settings).where(wanted))
+    def pieces(self, *, numbered: bool = False) -> DataFrame:
+        """The CSV files in pieces that each have the header, ordered by ``start``, which is 0 for the first.
+
+        ``numbered`` adds the ``line_offset`` that turns a piece's line numbers into the file's.
+        """
+        return self.heads().withColumns({"start": F.lit(0), "line_offset": F.lit(0)})
+
+    @cached_property
+    def spread_above(self) -> int | None:
+        """The size above which a piece would hold up a job, and ``csv_files.records`` should deal out its lines."""
+        total, largest = self.heads().agg(F.sum("size_bytes"), F.max("size_bytes")).first()
+        return self.spread_size(total or 0, largest or 0)
+
+    def spread_size(self, total_bytes: int, largest_bytes: int) -> int | None:
+        """``spread_above`` from sizes that are already known."""
+        return csv_files.spread_size(self.files.sparkSession, total_bytes, largest_bytes)
+
+
+@dataclass(frozen=True)
+class FolderLanding(Landing):
+    """Real files of any name and size under ``root``. ``files`` is their listing."""
+
+    root: SharedPath
+
+    def listing(self) -> DataFrame:
+        return self.files
+
+    def whole(self) -> DataFrame:
+        return self._read(self.files.withColumns({"start": F.lit(0), "stop": F.col("size_bytes")})).drop("start")
 
+    def heads(self, least_bytes: int = 1) -> DataFrame:
+        return self._read(self._csv.withColumns({"start": F.lit(0), "stop": F.lit(least_bytes)})).drop("start")
+
+    def pieces(self, *, numbered: bool = False) -> DataFrame:
+        size = int(self.files.sparkSession.conf.get(PIECE_BYTES, str(_DEFAULT_PIECE_BYTES)))
+        starts = F.expr(f"explode(sequence(0L, greatest(size_bytes - 1, 0), {size}L))")
+        ranges = self._csv.withColumn("start", starts).withColumn("stop", F.col("start") + size)
+        if numbered:
+            # Only files of several pieces are read twice: first to count each piece's lines, less a repeated header.
+            lines = F.size(split_lines(F.col("content"))) - F.expr("if(start = 0, 1, 2)")
+            counted = self._read(ranges.where(f"size_bytes > {size}")).select("file_path", "start", lines.alias("lines"))
+            before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("start")) - F.col("lines")
+            offsets = counted.select("file_path", "start", (before - 1).alias("line_offset")).where("start > 0")
+            ranges = ranges.join(offsets, ["file_path", "start"], "left").fillna({"line_offset": 0})
+        return self._read(ranges)
+
+    @property
+    def spread_above(self) -> None:
+        return None
+
+    def spread_size(self, total_bytes: int, largest_bytes: int) -> None:
+        return None
+
+    @property
+    def _csv(self) -> DataFrame:
+        return self.files.where(csv_files.has_extension("csv"))
+
+    @cached_property
+    def _tasks(self) -> int:
+        [work] = self.files.agg(F.sum(F.col("size_bytes") + _OPENING_BYTES)).first()
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
+        return max(math.ceil((work or 1) / _TASK_BYTES), min(cores, (work or 0) // _SMALLEST_TASK_BYTES))
+
+    def _read(self, ranges: DataFrame) -> DataFrame:
+        """Only the listing is shuffled, to give each task an even share of the ranges."""
+        return read_ranges(self.root, ranges.repartition(self._tasks, "file_path", "start")).drop("stop")
+
+
+def open_zone(spark: SparkSession, settings: Settings, folders: list[str] | None = None) -> Landing:
+    """Every file of the landing zone, or those that lie directly in ``folders``. A missing folder has none."""
+    if settings.landing_format == "parquet":
+        zone = Landing(spark.read.schema(_FILES).parquet(settings.landing_path))
+        return zone if folders is None else zone.where(F.col("folder").isin(folders))
     root = SharedPath(spark, settings.landing_path)
     if not root.exists():
         raise FileNotFoundError(f"there is no landing zone at {root.uri}")
-    folders = [root / name for name in settings.folders if (root / name).exists()]
-    if not folders:
-        return Landing(no_rows(spark, _FILES))
-    is_long = F.col("file_size") > int(spark.conf.get(WHOLE_FILE_BYTES, str(_DEFAULT_WHOLE_FILE_BYTES)))
-    files = _scan("binaryFile", root, folders).where(wanted)
-    if files.where(is_long).isEmpty():
-        return Landing(_with_text(files))
-
-    lines = _scan("text", root, folders).where(wanted & is_long & has_text(F.col("value")))
-    headers = _numbered_first_split(lines).where("number = 1").withColumnRenamed("value", "content")
-    short = _with_text(files.where(~is_long)).withColumn("is_long", F.lit(False))
-    return Landing(short.unionByName(materialize(_with_text(headers)).withColumn("is_long", F.lit(True))), lines)
-
-
-def _scan(source: str, root: SharedPath, folders: Sequence[SharedPath]) -> DataFrame:
-    paths = [without_globs(folder.uri) for folder in folders]
-    return _described(root.spark.read.format(source).load(paths, recursiveFileLookup=True), root)
-
-
-def _described(scan: DataFrame, root: SharedPath) -> DataFrame:
-    """Add what the listing says about each row's file. A filter on these columns skips files without opening them."""
-    file_path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-    below_root = rf"(?s)\A[^/]*(?://[^/]*)?+.{{{len(root.absolute)}}}/(?:(.*)/)?"
-    return scan.select(
-        "*",
-        file_path.alias("file_path"),
-        F.regexp_extract(file_path, below_root, 1).alias("folder"),
-        F.expr("CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS modified_at"),
-        F.expr("_metadata.file_size"),
-        F.expr("_metadata.file_block_start AS split_start"),
+    return FolderLanding(list_files(root, folders), root)
+
+
+def open_landing(spark: SparkSession, settings: Settings) -> Landing:
+    """The CSV files that lie directly in the configured folders."""
+    return open_zone(spark, settings, list(settings.folders)).where(csv_files.has_extension("csv"))
+
+
+def stream_files(spark: SparkSession, settings: Settings, **options: object) -> DataFrame:
+    """The arriving files as a stream, of which ``arrived`` opens a batch. Real files are only listed here."""
+    if settings.landing_format == "parquet":
+        return stream_parquet(spark, settings.landing_path, _FILES, **options)
+    root = SharedPath(spark, settings.landing_path).qualified().uri.rstrip("/")
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(recursiveFileLookup=True, **options)
+    return reader.load(without_globs(root)).select(
+        F.col("path").alias("file_path"),
+        F.regexp_extract("path", rf"(?s)\A.{{{len(root)}}}/(?:(.*)/)?", 1).alias("folder"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
     )
 
 
-def _with_text(files: DataFrame) -> DataFrame:
-    return files.selectExpr("file_path", "folder", "modified_at", "CAST(content AS STRING) AS content")
+def arrived(files: DataFrame, settings: Settings) -> Landing:
+    if settings.landing_format == "parquet":
+        return Landing(files)
+    return FolderLanding(files, SharedPath(files.sparkSession, settings.landing_path))
 
 
-def _numbered_first_split(lines: DataFrame) -> DataFrame:
-    """The lines of each file's first split, numbered from 1. One task reads a split, from its start to its end."""
-    in_order = lines.where("split_start = 0").withColumn("number", F.monotonically_increasing_id())
-    return in_order.withColumn("number", F.row_number().over(Window.partitionBy("file_path").orderBy("number")))
+def hidden_from_streams() -> Column:
+    """Whether Spark's file source leaves a real file out."""
+    return F.col("file_path").rlike(r"/[_.][^/]*\z") | (F.col("size_bytes") == 0)

@@ -4,8 +4,8 @@ Compared with ``DataFrame.checkpoint``, a written table tells the optimiser its
 columns, and is removed again: at the latest when the application ends.
 """
 
+import re
 import tempfile
-from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,14 +14,22 @@ from pyspark.sql import functions as F
 from masterlake.storage.paths import OwnFolder, SharedPath
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_OFFERED_DIR = "spark.masterlake.scratch_path"
+
+
+def offer_shared_root(spark: SparkSession, path: str) -> None:
+    """Name a folder that all executors reach, for a session that leaves ``spark.checkpoint.dir`` unset."""
+    if not spark.conf.get(_OFFERED_DIR, None):
+        spark.conf.set(_OFFERED_DIR, path)
 
 
 def shared_root(spark: SparkSession) -> SharedPath:
-    """The folder that ``spark.checkpoint.dir`` names. Only a single-machine session may leave it unset."""
-    root = spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not root and not spark.sparkContext.master.startswith("local"):
+    """The folder that ``spark.checkpoint.dir`` names, or else the one offered. Only a single machine needs neither."""
+    named = spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    root = named or spark.conf.get(_OFFERED_DIR, None)
+    if not root and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError(f"set {_CHECKPOINT_DIR} to a folder that every executor can reach")
-    return SharedPath(spark, root or _single_machine_root())
+    return SharedPath(spark, root or tempfile.gettempdir())
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
@@ -52,8 +60,9 @@ class Staging:
     def clear(self) -> None:
         self._folder.remove()
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        return _written(rows, OwnFolder(self._folder.path, "rows"))
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """The stored rows. A reader that filters on the column ``partition_by`` opens only its own share."""
+        return _written(rows, OwnFolder(self._folder.path, "rows"), partition_by)
 
     def store_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """The stored rows and their number, which is taken during the write."""
@@ -80,12 +89,7 @@ class LoopState:
         return state, observation.get
 
 
-def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+def _written(rows: DataFrame, folder: OwnFolder, partition_by: str | None = None) -> DataFrame:
     # Building dictionaries takes half the time of a write, which files that are read once or twice do not repay.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path.uri)
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder.path.uri, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path.uri)
-
-
-@cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="masterlake-")

@@ -1,6 +1,7 @@
 """Loading landed files into bronze as they arrive."""
 
 import json
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,29 +11,42 @@ from pyspark.sql.types import StructType
 from masterlake.functions.names import quoted
 from masterlake.lake import Lake
 from masterlake.plans.bronze import append_files
+from masterlake.plans.landing_log import current_entries
 from masterlake.sources.csv_files import has_extension
 from masterlake.sources.datasets import bronze_schema
-from masterlake.sources.landing import Landing, stream_files
+from masterlake.sources.landing import arrived, hidden_from_streams, open_landing, stream_files
 from masterlake.storage.paths import SharedPath
+from masterlake.storage.scratch import materialize
 from masterlake.storage.versions import latest_version
-from masterlake.streaming.runner import run_stream
+from masterlake.streaming.runner import label_prefix, run_stream
+
+_STREAM = "bronze"
 
 
 def ingest_files(lake: Lake, *, every: str | None = None, **source_options: object) -> StreamingQuery:
     """Append each arriving CSV file of the configured folders to its bronze table, as a batch load would.
 
     A file whose header does not fit is reported in the landing log, and one that a batch load has already taken is
-    skipped. ``source_options``, such as ``maxBytesPerTrigger``, go to Spark's file source.
+    skipped. The checkpoint tells which files the stream itself has taken, so a micro-batch never reads what earlier
+    ones have logged. Real files that Spark's file source hides are loaded each time the stream starts.
+    ``source_options``, such as ``maxBytesPerTrigger``, go to that source.
     """
-    for table in lake.settings.tables:
+    settings = lake.settings
+    for table in settings.tables:
         _record_schema(lake, table)
+    if settings.landing_format == "folders":
+        hidden = open_landing(lake.spark, settings).where(hidden_from_streams())
+        if not hidden.files.isEmpty():
+            append_files(lake, hidden, uuid4().hex, lake.now(), current_entries(lake))
+    if (known := current_entries(lake)) is not None:
+        known = materialize(known.where(~F.col("load_id").startswith(label_prefix(lake, _STREAM))))
 
     def load(files: DataFrame, label: str) -> None:
-        append_files(lake, Landing(files), label, lake.now())
+        append_files(lake, arrived(files, settings), label, lake.now(), known)
 
-    arriving = stream_files(lake.spark, lake.settings, **source_options)
-    wanted = arriving.where(F.col("folder").isin(*lake.settings.folders) & has_extension("csv"))
-    return run_stream(lake, "bronze", wanted, load, every=every)
+    arriving = stream_files(lake.spark, settings, **source_options)
+    wanted = arriving.where(F.col("folder").isin(*settings.folders) & has_extension("csv"))
+    return run_stream(lake, _STREAM, wanted, load, every=every)
 
 
 def appended_rows(lake: Lake, name: str, **source_options: object) -> DataFrame:

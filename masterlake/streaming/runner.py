@@ -26,14 +26,11 @@ def run_stream(
     By default this works off what has arrived and returns when it is done. With ``every``, such as
     ``"1 minute"``, it returns at once and the stream keeps running.
     """
-    checkpoint = SharedPath(lake.spark, lake.settings.checkpoint_path) / name
-    # Batch numbers start again in a new checkpoint, so labels also name the checkpoint that they belong to.
-    identity = checkpoint / "identity"
-    is_new = not identity.exists()
-    prefix = identity.first_text(uuid4().hex[:12])
-
+    checkpoint, prefix = checkpoint_folder(lake, name), label_prefix(lake, name)
+    is_new = not (checkpoint / "progress").exists()
     query = (
         rows.writeStream.foreachBatch(lambda batch, number: write_batch(batch, f"{prefix}-{number}"))
+        .outputMode("update")
         .option("checkpointLocation", (checkpoint / "progress").uri)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
@@ -45,6 +42,15 @@ def run_stream(
     return query
 
 
+def checkpoint_folder(lake: Lake, name: str) -> SharedPath:
+    return SharedPath(lake.spark, lake.settings.checkpoint_path) / name
+
+
+def label_prefix(lake: Lake, name: str) -> str:
+    """Batch numbers start again in a new checkpoint, so labels also name the checkpoint that they belong to."""
+    return (checkpoint_folder(lake, name) / "identity").first_text(uuid4().hex[:12])
+
+
 def merge_batch(
     table: PartitionedTable, partition: str, batch: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]
 ) -> None:

@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -10,11 +11,12 @@ from masterlake.audits.bronze import account_for_files
 from masterlake.audits.landing import inventory, ragged_records
 from masterlake.plans.bronze import RefusedFilesError, append_new_files, load_bronze
 from masterlake.plans.json_extracts import load_json_extracts
+from masterlake.plans.nightly import full_refresh
 from masterlake.queries.loading import bronze_inferred_types_load
 from masterlake.queries.statements import sql_statements
 from masterlake.sources import csv_files
-from masterlake.sources.landing import WHOLE_FILE_BYTES, read_files
-from tests.helpers import assert_same_rows, description, duckdb_over, stopped_before_commit
+from masterlake.sources.landing import PIECE_BYTES, Landing, open_zone
+from tests.helpers import assert_same_rows, description, duckdb_over, frame, stopped_before_commit
 from tests.odd_tables import BYTE_ORDER_MARK
 
 RULES = dict.fromkeys(["parts", "tools"], TableRules(columns="part_id, name", key="PART_ID"))
@@ -71,25 +73,25 @@ def test_a_missing_landing_zone_does_not_empty_the_tables(new_run, tmp_path):
 
 def test_long_files_are_read_in_splits(spark, new_run, land):
     session = spark.newSession()
-    session.conf.set(WHOLE_FILE_BYTES, "1000")
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    records = [(str(number), f"é|{number}") for number in range(2000)] + [("part_id", "name")]
+    session.conf.set(PIECE_BYTES, "100000")
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")
+    records = [(str(number), f"é|{number}" * 600) for number in range(2000)] + [("part_id", "name")]
     lines = "".join(f'"{name}"|{part}\r\n' for part, name in records)
     land("parts/long.csv", f'{BYTE_ORDER_MARK} \r\n\r\n"name"|part_id\r\n{lines}')
     land("parts/short.csv", "part_id,name\n1,short")
     lake = new_run(session, RULES, folders="parts")
     load_bronze(lake)
     assert_same_rows(stored(lake, "part_id", "name"), [*records, ("1", "short")])
-    assert len(lake.read("bronze", "parts").inputFiles()) > 5
+    assert len(lake.read("bronze", "parts").inputFiles()) >= min(6, spark.sparkContext.defaultParallelism)
 
 
-def test_the_lines_of_a_large_file_keep_their_numbers_when_dealt_out(new_run, land):
+def test_the_lines_of_a_large_file_keep_their_numbers_when_dealt_out(spark, new_run, land):
     record = "1," + "2" * (csv_files.LARGE_FILE_BYTES // 2500)
-    land("parts/large.csv", "a,b\n" + f"{record}\n" * 2500 + "\n3\n")
-    land("parts/small.csv", "a,b\n1,2,")
+    files = {"parts/large.csv": "a,b\n" + f"{record}\n" * 2500 + "\n3\n", "parts/small.csv": "a,b\n1,2,"}
+    as_table = frame(spark, "landing_files", [(str(land(*file)), "parts", None, file[1]) for file in files.items()])
     lake = new_run(folders="parts")
-    ragged = ragged_records(read_files(lake.spark, lake.settings))
-    assert_same_rows(ragged.select("line_number", "found_fields", "raw_line"), [(2503, 1, "3"), (2, 3, "1,2,")])
+    for ragged in map(ragged_records, (open_zone(spark, lake.settings), Landing(as_table))):
+        assert_same_rows(ragged.select("line_number", "found_fields", "raw_line"), [(2503, 1, "3"), (2, 3, "1,2,")])
     load_bronze(lake)
     assert dict(lake.read("bronze", "parts").groupBy("a").count().collect()) == {"1": 2501, "3": 1}
 
@@ -131,6 +133,27 @@ def test_inferred_types_are_widened_across_files(new_run, land):
         append_new_files(lake)
 
 
+@pytest.mark.parametrize(
+    ("values", "kind", "parse"),
+    [
+        (["12345678901234567890", "12345678901234567891", "7"], "decimal(38,0)", Decimal),
+        (["123456789012345678", "123456789012345679", "1.5"], "decimal(38,10)", Decimal),
+        (["123456789012345678", "123456789012345679", "1e3"], "string", str),
+        (["1" * 40, "1" * 39 + "2", "7"], "string", str),
+        (["0.12345678901234567891", "0.12345678901234567892", "1e999"], "string", str),
+        (["123456789012345", "-0.00025", "1.50E+3"], "double", float),
+    ],
+)
+def test_long_ids_stay_distinct_through_a_typed_load(new_run, land, values, kind, parse):
+    land("parts/a.csv", "\n".join(["id", *values[:2]]))
+    land("parts/b.csv", f"id\n{values[2]}")
+    lake = new_run(rules={"parts": TableRules(key="ID")}, folders="parts", infer_types=True)
+    full_refresh(lake)
+    clean = lake.read("silver", "parts").select("ID")
+    assert clean.dtypes == [("ID", kind)]
+    assert_same_rows(clean, [(parse(value),) for value in values])
+
+
 def test_a_typed_load_keeps_every_record_of_dirty_files(spark, odd_dir):
     columns = bronze_inferred_types_load(spark, odd_dir).collect()
     with duckdb_over(odd_dir) as connection:
@@ -167,7 +190,7 @@ def test_the_inventory_of_real_folders(new_run, land):
     land("parts/archive/notes.txt", "notes")
     lake = new_run()
     assert_same_rows(
-        inventory(read_files(lake.spark, lake.settings), ["parts"]).drop("newest_csv_at"),
+        inventory(open_zone(lake.spark, lake.settings), ["parts"]).drop("newest_csv_at"),
         [
             ("Z-Plant (old)", "z_plant_old_", False, 1, 0, 2),
             ("parts/archive", "parts_archive", False, 0, 1, 0),

@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 from statistics import mean, median
 
 import pytest
 from pyspark.sql import functions as F
 
+from masterlake.functions.names import standard_name
 from masterlake.models.column_matching import propose_columns
 from masterlake.models.fares import estimate_fares, train_fare_model
 from masterlake.models.material_types import suggest_types, train_type_model
@@ -17,7 +19,9 @@ from masterlake.queries.materials import material_type_prediction
 from masterlake.queries.trial import CUT_OFF
 from masterlake.queries.trips import fare_estimation
 from masterlake.sources.datasets import read_table
+from masterlake.sources.landing import Landing
 from tests.helpers import assert_same_rows, frame
+from tests.odd_tables import bronze_row
 
 
 def test_fares_are_estimated_far_better_than_by_the_median(spark, new_run, usual_dir):
@@ -29,7 +33,7 @@ def test_fares_are_estimated_far_better_than_by_the_median(spark, new_run, usual
     baseline = mean(abs(row.fare_amount - usual) for row in held_out)
     assert error <= baseline / 2
     report = lake.read("gold", "fare_model_report").first()
-    assert report == (len(held_out), pytest.approx(error), pytest.approx(baseline, rel=0.02))
+    assert report == (len(held_out), pytest.approx(error), pytest.approx(baseline))
 
     estimates = [(row.pickup_at, row.estimated_fare) for row in rows]
     assert_same_rows(estimate_fares(new_run(), trips).select("pickup_at", "estimated_fare"), estimates)
@@ -49,6 +53,16 @@ def test_the_rates_and_a_zone_s_surcharge_are_learned(spark, new_run):
     assert tariff["pickup_zip", 7] - tariff["pickup_zip", 1] == pytest.approx(5, abs=0.7)
 
 
+def test_every_one_of_many_zones_gets_its_surcharge(either_session, new_run):
+    start, zones = datetime(2024, 1, 1), 6_000
+    trips = [(start, start + timedelta(minutes=9), 2.0, 10.0 + 5 * (n % 3 == 2), n, -n) for n in range(zones)]
+    lake = new_run(either_session)
+    rows = train_fare_model(lake, frame(either_session, "taxi_trips", trips), CUT_OFF).collect()
+    assert lake.read("gold", "fare_model").where("zone IS NOT NULL").count() == 2 * zones
+    cheap, dear = ([row.estimated_fare for row in rows if row.fare_amount == fare] for fare in (10, 15))
+    assert max(cheap) < min(dear)
+
+
 def test_dirty_trips_all_get_a_finite_estimate(spark, odd_dir):
     rows = fare_estimation(spark, odd_dir).collect()
     assert_same_rows([row[:6] for row in rows], read_table(spark, odd_dir, "taxi_trips"))
@@ -82,6 +96,15 @@ def test_types_are_predicted_far_better_than_by_the_commonest(spark, new_run, us
     assert_same_rows(train_type_model(lake, retyped, CUT_OFF).select(*columns), predictions)
 
 
+def test_every_one_of_many_types_and_tokens_is_learned(spark, new_run):
+    lake, types, tokens = new_run(), 120, 21_000
+    numbered = frame(spark, "z_material", [bronze_row("z_material")]).crossJoin(spark.range(20 * tokens))
+    columns = {"material_id": "id", "material_type": f"id % {types}", "material_desc": f"id % {tokens}"}
+    materials = numbered.withColumns({name: F.expr(f"string({value})") for name, value in columns.items()}).drop("id")
+    assert train_type_model(lake, materials, CUT_OFF).where("known_type = predicted_type").count() == 20 * tokens
+    assert lake.read("gold", "material_type_model").count() == tokens + 1
+
+
 def test_dirty_materials_all_get_a_known_type(spark, odd_dir):
     rows = material_type_prediction(spark, odd_dir).collect()
     materials = read_table(spark, odd_dir, "z_material")
@@ -119,7 +142,14 @@ def test_renamed_headers_are_matched_by_their_values(strained):
         file("replaced.csv", id="id", unit="unit", plant="plant", comment="note"),
         file("extended.csv", id="id", unit="unit", plant="plant", created="created", changed="created"),
     ]
-    proposals = propose_columns(frame(strained, "landing_files", files), {"parts": ["ID", "UNIT", "PLANT", "CREATED"]})
+    zone = Landing(frame(strained, "landing_files", files))
+    proposals = propose_columns(zone, {"parts": ["ID", "UNIT", "PLANT", "CREATED"]})
     renamed = [("since", 1, "CREATED"), ("site", 2, "PLANT"), ("number", 3, "ID")]
     new = [("comment", 4, None), ("changed", 5, None)]
     assert_same_rows(proposals.select("raw_name", "column_number", "proposed_column"), renamed + new)
+
+
+def test_the_renamed_headers_of_the_sample_landing_zone(spark, usual_dir):
+    proposals = drifted_column_matching(spark, str(Path(usual_dir).with_name("sf0.1")))
+    found = {(standard_name(row.raw_name), row.proposed_column) for row in proposals.collect()}
+    assert found == {(standard_name("catégorie"), "MATERIAL_TYPE"), ("RELEASED", None), ("", None)}

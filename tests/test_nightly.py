@@ -39,7 +39,16 @@ def test_a_rerun_after_a_stop_loses_and_doubles_nothing(new_run, land):
         assert found["comment"] and found["source"] and found["project"]
 
 
-def test_night_by_night_ends_like_one_full_refresh(new_run, land):
+def test_night_by_night_keeps_the_earliest_row_and_a_full_refresh_the_smallest(new_run, land):
+    for night, size in enumerate((5, 3)):
+        land(f"parts/{night}.csv", f"id,size\n1,{size}")
+        counts = incremental_refresh(new_run(rules=RULES, folders="parts")).collect()
+    assert new_run().read("silver", "parts").first().SIZE == 5
+    assert full_refresh(new_run(rules=RULES, folders="parts")).collect() == counts
+    assert new_run().read("silver", "parts").first().SIZE == 3
+
+
+def test_rising_values_end_alike_night_by_night_and_in_one_full_refresh(new_run, land):
     def run(run_id):
         return new_run(rules=RULES, folders="parts, plants", run_id=run_id)
 

@@ -10,6 +10,7 @@ from masterlake.audits import loads
 from masterlake.operators import cleaning, ordered
 from masterlake.operators.merge import split_by_batch
 from masterlake.operators.skew import find_hot_keys, lookup
+from masterlake.queries.landing import ragged_record_report
 from masterlake.rules import DIMENSIONS
 from masterlake.sources import csv_files
 from masterlake.sources.datasets import read_table
@@ -95,12 +96,23 @@ def test_checks_reach_the_scan_and_unused_columns_are_not_read(spark, usual_dir,
     assert "ReadSchema: struct<_load_date:date>" in plan(loads.volume_verdicts({"z_material": materials}))
 
 
-def test_any_mix_of_files_is_parsed_by_one_scan_without_a_shuffle(new_run, land, plan):
+def test_a_hot_key_costs_one_more_scan_and_only_its_own_rows_a_second_shuffle(skewed, plan):
+    text = plan(cleaning.classify(skewed, TableRules(key="KEY")))
+    assert (steps(text, "Range"), steps(text, "Exchange")) == (2, 3)
+
+
+def test_any_mix_of_files_is_parsed_by_one_scan_that_shuffles_only_the_listing(new_run, land, plan):
     for number, delimiter in enumerate(",;|\t" * 5):
         land(f"parts/{number}.csv", delimiter.join("ab" if number % 3 else "ba") + "\n1")
     lake = new_run(folders="parts")
-    landing = open_landing(lake.spark, lake.settings)
-    text = plan(csv_files.with_fields(landing.records(csv_files.with_headers(landing.files), spread_above=None)))
+    headers = csv_files.with_headers(open_landing(lake.spark, lake.settings).pieces())
+    text = plan(csv_files.with_fields(csv_files.records(headers, spread_above=None)))
+    assert (steps(text, "Scan"), steps(text, "MapInArrow")) == (1, 1)
+    assert "Exchange" not in text.partition("MapInArrow")[0]
+
+
+def test_evenly_sized_files_are_checked_for_ragged_records_without_a_shuffle(spark, odd_dir, plan):
+    text = plan(ragged_record_report(spark, odd_dir))
     assert (steps(text, "Scan"), steps(text, "Exchange")) == (1, 0)
 
 
