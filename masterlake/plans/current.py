@@ -13,10 +13,10 @@ from masterlake.lake import Lake
 from masterlake.operators.cleaning import bad_rows, data_columns, loaded_between, valid_rows
 from masterlake.operators.dedup import age_of, first_per_key, nulls_last
 from masterlake.operators.frames import with_costly_columns
-from masterlake.operators.merge import merge_by_key
 from masterlake.operators.skew import key_hash
 from masterlake.plans.silver import as_quarantined, quarantine_table
 from masterlake.rules import TableRules
+from masterlake.storage.merges import MergedTable, NumberedBatch
 
 LATEST = "material_latest"
 REJECTED = "material_latest_quarantine"
@@ -28,32 +28,28 @@ def merge_materials(lake: Lake, batch: DataFrame, batch_number: int) -> None:
     """Merge bronze material rows into the silver table ``material_latest``, and quarantine the bad ones.
 
     The row last changed in the source wins, then the one loaded last. A deletion stays in the table as a marker,
-    so that an older row which arrives late cannot revive the material. Merging a batch again changes nothing.
-
-    A night's batch has keys all over the table, so partitions would spare no file. The table is replaced as a whole,
-    which lets readers see either all of a merge or none of it.
+    so that an older row which arrives late cannot revive the material. A merge appends just its batch's newest rows,
+    in one step, and ``current_materials`` resolves them. Merging a batch again writes nothing; other rows under a
+    number that is taken raise ``BatchConflictError``.
     """
+    latest = _latest(lake)
+    numbered = NumberedBatch(latest.table, batch_number, batch)
+    if numbered.is_finished():
+        return
     rules = lake.rules("z_material")
     valid = valid_rows(batch, rules)
     changes = valid.selectExpr(*data_columns(valid), f"{batch_number:d} AS source_batch", "_ingestion_time")
     changes = changes.withColumn("_changed_time", cast_text(F.col("CHANGED_AT"), "timestamp_ntz"))
-    newest = partial(first_per_key, key=_KEY, latest=["_changed_time", "_ingestion_time"])
-
-    def merge() -> None:
-        table = lake.table("silver", LATEST, "The newest row of each material, deletions included")
-        table.replace(merge_by_key(table.read(), changes, _KEY, newest) if table.exists() else newest(changes))
-
-    def quarantine() -> None:
-        held = as_quarantined(bad_rows(batch, rules), "z_material", lake.settings.run_id, lake.run_time)
-        quarantine_table(lake, REJECTED).append(held, str(batch_number))
-
-    side_by_side(lake.spark, [merge, quarantine])
+    held = as_quarantined(bad_rows(batch, rules), "z_material", lake.settings.run_id, lake.run_time)
+    merge = partial(latest.merge, latest.resolve(changes), numbered.label)
+    side_by_side(lake.spark, [merge, partial(quarantine_table(lake, REJECTED).append, held, numbered.label)])
+    numbered.finish()
 
 
 def current_materials(lake: Lake) -> DataFrame:
     """The merged materials that are not deleted, each with the batch that its row came in."""
-    latest = lake.read("silver", LATEST)
-    return latest.where(~F.col("DELETION_FLAG").eqNullSafe(_DELETED)).drop("_changed_time", "_ingestion_time")
+    live = _latest(lake).read().where(~F.col("DELETION_FLAG").eqNullSafe(_DELETED))
+    return live.drop("_changed_time", "_ingestion_time")
 
 
 def changes_since(materials: DataFrame, rules: TableRules, day: date) -> DataFrame:
@@ -80,5 +76,11 @@ def changes_since(materials: DataFrame, rules: TableRules, day: date) -> DataFra
     )
 
 
+def _latest(lake: Lake) -> MergedTable:
+    table = lake.table("silver", LATEST, "Each merged batch's newest row of each material, deletions included")
+    newest = partial(first_per_key, key=_KEY, latest=["_changed_time", "_ingestion_time"])
+    return MergedTable(table, _KEY, newest, lake.settings.compact_after)
+
+
 def _is_live(row: Column) -> Column:
     return row.isNotNull() & ~row["DELETION_FLAG"].eqNullSafe(_DELETED)

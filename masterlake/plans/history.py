@@ -14,7 +14,9 @@ from masterlake.operators.cleaning import valid_rows
 from masterlake.operators.dedup import first_per_key
 from masterlake.operators.frames import with_costly_columns, with_lower_case_names
 from masterlake.operators.ordered import Running, following, previous, rows_before, with_running
-from masterlake.operators.skew import find_hot_keys, salted_join
+from masterlake.operators.skew import find_hot_keys, lookup, salted_join
+from masterlake.rules import TableRules
+from masterlake.storage.merges import MergedTable, NumberedBatch
 from masterlake.storage.scratch import materialize
 
 HISTORY = "material_history"
@@ -23,28 +25,50 @@ TRACKED = ("material_type", "product_group_hierarchy", "profit_center_cd")
 _KEY = ["material_id"]
 
 
-def merge_history(lake: Lake, batch: DataFrame, batch_number: int) -> DataFrame:
-    """Merge bronze material rows into the silver table ``material_history``, and return it.
+def merge_history(lake: Lake, batch: DataFrame, batch_number: int) -> None:
+    """Merge bronze material rows into the silver table ``material_history``, which ``read_history`` resolves.
 
-    The result equals one build over all batches so far, in whatever order they came. Merging a batch again, as
-    after a stop, changes nothing.
+    The result equals one build over all batches so far, in whatever order they came. Only the versions of the
+    batch's materials are written. Merging a batch again, as after a stop, changes nothing; other rows under a number
+    that is taken raise ``BatchConflictError``.
     """
-    valid = with_lower_case_names(valid_rows(batch, lake.rules("z_material")))
-    timed = with_costly_columns(valid, valid_from=cast_text(F.col("changed_at"), "timestamp_ntz"))
+    history = _history(lake)
+    numbered = NumberedBatch(history.table, batch_number, batch)
+    if numbered.is_finished():
+        return
     log = lake.table("silver", OBSERVATIONS, "Every reported state of a material's tracked columns")
-    label = str(batch_number)
-    log.append(timed.where("valid_from IS NOT NULL").select(*_KEY, "valid_from", *TRACKED, "_ingestion_time"), label)
+    observed = observed_states(batch, lake.rules("z_material"))
+    log.append(observed, numbered.label)
+    log.compact(numbered.label, lake.settings.compact_after)
 
-    observations = log.read()
+    observations, merges = log.read(), 0
     hot = find_hot_keys(observations, _KEY)
-    history = lake.table("silver", HISTORY, "Versions of each material's type, product group and profit center")
-    if history.exists():
-        touched = log.read_batch(label).select(*_KEY).distinct()
-        rebuilt = _versions(salted_join(observations, touched, _KEY, hot, "semi"), hot)
-        history.replace(salted_join(history.read(), touched, _KEY, hot, "anti").unionByName(rebuilt))
-    else:
-        history.replace(_versions(observations, hot))
-    return history.read()
+    if history.table.exists():
+        observations = salted_join(observations, observed.select(*_KEY).distinct(), _KEY, hot, "semi")
+        merges = history.table.read().agg(F.max("_merge")).first()[0] or 0
+    history.merge(_versions(observations, hot).withColumn("_merge", F.lit(merges + 1)), numbered.label)
+    numbered.finish()
+
+
+def read_history(lake: Lake) -> DataFrame:
+    """Each material's versions, as the last merge that had the material derived them."""
+    return _history(lake).read().drop("_merge")
+
+
+def observed_states(materials: DataFrame, rules: TableRules) -> DataFrame:
+    """The tracked columns of the valid bronze rows that say from when they hold."""
+    valid = with_lower_case_names(valid_rows(materials, rules))
+    timed = with_costly_columns(valid, valid_from=cast_text(F.col("changed_at"), "timestamp_ntz"))
+    return timed.where("valid_from IS NOT NULL").select(*_KEY, "valid_from", *TRACKED, "_ingestion_time")
+
+
+def _history(lake: Lake) -> MergedTable:
+    def last_derived(versions: DataFrame) -> DataFrame:
+        last = versions.groupBy(*_KEY).agg(F.max("_merge").alias("_merge"))
+        return lookup(versions, last, [*_KEY, "_merge"], "semi")
+
+    table = lake.table("silver", HISTORY, "Versions of each material's type, product group and profit center, by merge")
+    return MergedTable(table, _KEY, last_derived, lake.settings.compact_after)
 
 
 def _versions(observations: DataFrame, hot: Column | None) -> DataFrame:

@@ -30,7 +30,7 @@ def build_silver(lake: Lake) -> None:
     with Staging(lake.spark) as staging:
 
         def classify_once(name: str) -> tuple[str, DataFrame]:
-            return name, staging.store(_classified(lake, name))
+            return name, staging.store(_classified(lake, name), partition_by="_row_class")
 
         classified = dict(side_by_side(lake.spark, [partial(classify_once, name) for name in tables]))
         writes = [partial(_write_silver, lake, name, kept(rows), last_loads[name]) for name, rows in classified.items()]
@@ -56,16 +56,21 @@ def extend_silver(lake: Lake) -> None:
     side_by_side(lake.spark, [partial(catch_up, name) for name in pending])
 
 
-def append_to_silver(lake: Lake, name: str, bronze: DataFrame, label: str, quarantine: Table, time: Column) -> None:
+def append_to_silver(
+    lake: Lake, name: str, bronze: DataFrame, label: str, quarantine: Table, time: Column, known: DataFrame | None = None
+) -> None:
     """Append the first valid row of each new key to the silver table, and all other rows to ``quarantine``.
 
-    After a stop, a call with the same rows and label completes the work and repeats nothing.
+    A caller that has the ``known`` keys among these rows at hand spares the scan of silver's keys. After a stop, a
+    call with the same rows and label completes the work and repeats nothing.
     """
     silver, run_id = silver_table(lake, name), lake.settings.run_id
     if silver.has(label):
         return
+    if known is None and silver.exists():
+        known = silver.read()
     with Staging(lake.spark) as staging:
-        classified = staging.store(classify(bronze, lake.rules(name), silver.read() if silver.exists() else None))
+        classified = staging.store(classify(bronze, lake.rules(name), known))
         held = as_quarantined(rejected(classified), name, run_id, time)
         stored_columns = [quarantine.read().limit(0)] if quarantine.exists() else []
         # Silver comes last: until it has the batch, a second try sees the same known keys and routes all rows alike.
@@ -99,6 +104,11 @@ def reconcile(lake: Lake) -> DataFrame:
     return union_all([every_table, held, *stored]).groupBy("table_name").agg(*counts)
 
 
+def present_origin(lake: Lake) -> str:
+    """The label of a quarantine that is in step with the silver tables as they are now."""
+    return _origin(lake, {name: silver_table(lake, name).labels()[0] for name in lake.settings.tables})
+
+
 def silver_table(lake: Lake, name: str) -> Table:
     return lake.table("silver", name, f"Clean rows of the bronze table {name}, one per business key")
 

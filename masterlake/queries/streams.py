@@ -28,7 +28,7 @@ def stream_profit_center_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     """The current profit centers, kept from a stream in which each code's latest load wins."""
     lake = trial_lake(spark, data_dir)
     silver.keep_latest_loads(lake, "z_prfcent", stream_table(spark, data_dir, "z_prfcent"))
-    return _data(lake.read("silver", "z_prfcent_current"))
+    return silver.latest_loads(lake, "z_prfcent")
 
 
 def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,23 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from masterlake.audits import bronze, changes, integrity, landing, loads, profiling, validity
-from masterlake.functions.names import table_name
 from masterlake.lake import Lake
 from masterlake.models.column_matching import propose_columns
 from masterlake.models.material_types import suggest_types
 from masterlake.operators.frames import union_named
-from masterlake.plans import gold, hierarchies, matching, silver, stewardship, trips
-from masterlake.sources.landing import read_files
+from masterlake.plans import current, gold, hierarchies, history, matching, silver, stewardship, trips
+from masterlake.sources.landing import Landing, open_zone
 
 Report = Callable[[Lake], DataFrame]
 
 
-def _files(lake: Lake) -> DataFrame:
-    return read_files(lake.spark, lake.settings)
-
-
-def _expected_columns(lake: Lake) -> dict[str, list[str]]:
-    return {folder: lake.rules(table_name(folder)).standard_columns for folder in lake.settings.folders}
+def _files(lake: Lake) -> Landing:
+    return open_zone(lake.spark, lake.settings)
 
 
 def _on(report: Callable[..., DataFrame], *tables: str, layer: str = "bronze") -> Report:
@@ -52,12 +47,13 @@ REPORTS: dict[str, Report] = {
     "landing_inventory": lambda lake: landing.inventory(_files(lake), lake.settings.folders),
     "delimiter_audit": lambda lake: landing.delimiter_guesses(_files(lake)),
     "header_name_mapping": lambda lake: landing.header_spellings(_files(lake)),
-    "schema_drift": lambda lake: landing.drifted_files(_files(lake), _expected_columns(lake)),
-    "drifted_column_matching": lambda lake: propose_columns(_files(lake), _expected_columns(lake)),
+    "schema_drift": lambda lake: landing.drifted_files(_files(lake), lake.expected_columns()),
+    "drifted_column_matching": lambda lake: propose_columns(_files(lake), lake.expected_columns()),
     "ragged_records": lambda lake: landing.ragged_records(_files(lake)),
     "redelivered_files": lambda lake: landing.redeliveries(_files(lake)),
     "csv_type_inference": lambda lake: landing.inferred_types(_files(lake)),
     "loaded_files": bronze.account_for_files,
+    "landing_reconciliation": bronze.reconcile_landing,
     "bronze_columns": bronze.describe_columns,
     "reconciliation": silver.reconcile,
     "table_row_counts": lambda lake: loads.row_counts(lake.read_all("bronze")),
@@ -82,6 +78,8 @@ REPORTS: dict[str, Report] = {
     "validity_overlaps": _on(validity.check_periods, "z_prfcent"),
     "expired_center_assignments": _on(validity.assignments_out_of_period, "z_material", "z_prfcent"),
     "quarantine_aging": _on_all(stewardship.waiting_keys),
+    "current_materials": current.current_materials,
+    "material_history": history.read_history,
     "golden_record": _on(gold.golden_records, "z_material"),
     "product_group_paths": _on(hierarchies.flatten_product_groups, "z_prodgrp", layer="silver"),
     "profit_center_rollup": _on(hierarchies.roll_up_profit_centers, "z_prfcent", "z_material", layer="silver"),

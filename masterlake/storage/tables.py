@@ -12,7 +12,7 @@ Labels tell a restarted job which of its writes went through.
 """
 
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from threading import RLock
 
@@ -124,6 +124,12 @@ class Table(_ExternalTable):
         batch = find_version(latest_version(self.location).path, label)
         return self.spark.read.schema(self.read().schema).parquet(batch.path.uri)
 
+    def read_parts(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the last ``replace``, and those appended since, if any."""
+        reader, version = self.spark.read.schema(self.read().schema), latest_version(self.location).path
+        batches = [batch.path.uri for batch in list_versions(version)]
+        return reader.parquet(f"{version.uri}/part-*"), reader.parquet(*batches) if batches else None
+
     def labels(self) -> list[str]:
         """The labels of the writes that the table now consists of, oldest first."""
         latest = latest_version(self.location)
@@ -160,6 +166,11 @@ class Table(_ExternalTable):
                 commit(version.path, batch, label)
                 self._publish(commit(self.location, version, "batches"), rows.schema)
 
+    def compact(self, label: str, after: int, rows: Callable[[], DataFrame] | None = None) -> None:
+        """Write the table's ``rows`` anew once it has so many batches. Of their labels, only the given one is kept."""
+        if len(self.labels()) > after:
+            self.replace((rows or self.read)(), label)
+
     def _widen(self, schema: StructType) -> None:
         stored = dict(self.read().dtypes)
         if changed := [f.name for f in schema if f.name in stored and stored[f.name] != f.dataType.simpleString()]:

@@ -10,51 +10,74 @@ from masterlake.concurrency import side_by_side
 from masterlake.lake import Lake
 from masterlake.operators import cleaning
 from masterlake.operators.dedup import first_with_totals
-from masterlake.operators.skew import key_hash
-from masterlake.plans.silver import append_to_silver, as_quarantined, quarantine_table
-from masterlake.storage.tables import PartitionedTable
-from masterlake.streaming.runner import merge_batch, run_stream
+from masterlake.plans.silver import append_to_silver, as_quarantined, quarantine_table, silver_table
+from masterlake.storage.merges import MergedTable
+from masterlake.storage.scratch import Staging
+from masterlake.streaming.runner import checkpoint_folder, run_stream
+
+_TOTALS = ("_ingestion_time AS last_loaded_at", "1L AS delivery_count")
 
 
 def keep_first_arrivals(lake: Lake, name: str, bronze: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Append each key's first valid row to the silver table ``name``, and all others to ``<name>_quarantine``.
 
-    The silver table itself tells which keys have been seen, so there is no state store to grow or to expire.
+    Spark's state store tells which of a batch's keys have been seen, so a batch reads nothing of the stored table.
+    Only a stream that starts on an existing table, whose keys its state lacks, has to look them up there.
     """
-    quarantine = quarantine_table(lake, f"{name}_quarantine")
+    stream, rules = f"silver_{name}", lake.rules(name)
+    silver, quarantine = silver_table(lake, name), quarantine_table(lake, f"{name}_quarantine")
+
+    def route(rows: DataFrame, label: str, known: DataFrame | None = None) -> None:
+        append_to_silver(lake, name, rows, label, quarantine, lake.now(), known)
+        for table in (silver, quarantine):
+            table.compact(label, lake.settings.compact_after)
 
-    def route(batch: DataFrame, label: str) -> None:
-        append_to_silver(lake, name, batch, label, quarantine, lake.now())
+    def route_by_state(batch: DataFrame, label: str) -> None:
+        with Staging(lake.spark) as staging:
+            stored = staging.store(batch)
+            route(stored.where("row IS NOT NULL").select("row.*"), label, stored.where("row IS NULL").select("known.*"))
 
-    return run_stream(lake, f"silver_{name}", bronze, route, every=every)
+    keys_are_in = (checkpoint_folder(lake, stream) / "keys").first_text("table" if silver.exists() else "state")
+    if keys_are_in == "table":
+        return run_stream(lake, stream, bronze, route, every=every)
+
+    # The time is fixed for a micro-batch, also in a replay. Unlike dropDuplicates, this shrinks a hot key in each task.
+    valid = cleaning.valid_rows(bronze, rules).withColumn("_time", F.current_timestamp())
+    keys = valid.groupBy(F.struct(*cleaning.business_key(valid, rules)).alias("known"))
+    known = keys.agg(F.expr("min(_time) != max(_time) AS seen_before")).where("seen_before").select("known")
+    both = bronze.select(F.struct("*").alias("row")).unionByName(known, allowMissingColumns=True)
+    return run_stream(lake, stream, both, route_by_state, every=every)
 
 
 def keep_latest_loads(lake: Lake, name: str, bronze: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Keep each key's last loaded valid row in the silver table ``<name>_current``, in whatever order rows come.
 
-    The row has its ``last_loaded_at`` and the key's ``delivery_count``. Bad rows go to ``<name>_current_quarantine``.
-    The table is partitioned into ``key_buckets`` by a hash of the key, and a batch rewrites only those it touches.
+    A batch appends one row for each of its keys, and ``latest_loads`` resolves them. Bad rows go to
+    ``<name>_current_quarantine``.
     """
-    rules, buckets = lake.rules(name), lake.settings.key_buckets
-    comment = f"The last loaded row of each key of {name}"
-    current = lake.table("silver", f"{name}_current", comment, kind=PartitionedTable)
+    rules = lake.rules(name)
+    current = _current(lake, name, cleaning.clean(bronze, rules))
     quarantine = quarantine_table(lake, f"{name}_current_quarantine")
-    bucket = f"_bucket_of_{buckets}"
-    if current.exists() and bucket not in current.read().columns:
-        raise ValueError(f"{current.name} was not made with {buckets} key buckets, and their number cannot change")
 
     def upsert(batch: DataFrame, label: str) -> None:
         valid = cleaning.valid_rows(batch, rules)
-        key = cleaning.business_key(valid, rules)
-        deliveries = valid.select(
-            *cleaning.data_columns(valid),
-            F.expr("_ingestion_time AS last_loaded_at"),
-            F.expr("1L AS delivery_count"),
-            F.pmod(key_hash(key), buckets).alias(bucket),
-        )
-        latest = partial(first_with_totals, key=key, latest=["last_loaded_at"], delivery_count=F.sum("delivery_count"))
-        merge = partial(merge_batch, current, bucket, deliveries, label, latest)
+        deliveries = valid.selectExpr(*cleaning.data_columns(valid), *_TOTALS)
         held = as_quarantined(cleaning.bad_rows(batch, rules), name, lake.settings.run_id, lake.now())
+        merge = partial(current.merge, current.resolve(deliveries), label)
         side_by_side(lake.spark, [merge, partial(quarantine.append, held, label)])
+        quarantine.compact(label, lake.settings.compact_after)
 
     return run_stream(lake, f"current_{name}", bronze, upsert, every=every)
+
+
+def latest_loads(lake: Lake, name: str) -> DataFrame:
+    """One row per key that ``keep_latest_loads`` has seen, with its ``last_loaded_at`` and ``delivery_count``."""
+    stored = lake.read("silver", f"{name}_current")
+    return _current(lake, name, stored.select(stored.columns[: -len(_TOTALS)])).read()
+
+
+def _current(lake: Lake, name: str, cleaned: DataFrame) -> MergedTable:
+    key = cleaning.business_key(cleaned, lake.rules(name))
+    latest = partial(first_with_totals, key=key, latest=["last_loaded_at"], delivery_count=F.sum("delivery_count"))
+    table = lake.table("silver", f"{name}_current", f"Each batch's last loaded row of each key of {name}")
+    return MergedTable(table, key, latest, lake.settings.compact_after)

@@ -1,6 +1,8 @@
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -34,6 +36,11 @@ def duckdb_over(data_dir):
     return connection
 
 
+def stored_files(table):
+    """The size of each Parquet file under a table's folder, in use or not."""
+    return {file: file.stat().st_size for file in Path(table.location.absolute).rglob("*.parquet")}
+
+
 def bag(rows):
     """Rows as a multiset, with floats rounded so that the order of a sum does not matter."""
 
@@ -53,11 +60,11 @@ def assert_same_rows(actual, expected):
 
 @contextmanager
 def stopped_before_commit(table):
-    """Expects the block to fail because the job stops just before a write to the table would have counted."""
+    """Expects the block to fail because the job stops just before a table, or one version of it, is written."""
     rename = SharedPath.rename
 
     def rename_or_stop(source, target):
-        if f"/{table}/" in target.uri:
+        if re.search(f"/{table}(/v|-)", target.uri):
             raise RuntimeError("the job was stopped")
         rename(source, target)
 

@@ -1,12 +1,21 @@
 """Jobs that change stored material tables give the same result however their batches come."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from masterlake.plans import current
-from masterlake.plans.history import HISTORY, merge_history
+from masterlake.plans.history import HISTORY, merge_history, read_history
 from masterlake.plans.stewardship import RELEASED, UNREPAIRED, repair_material_types
 from masterlake.plans.surrogate_keys import assign_surrogate_keys
-from tests.helpers import assert_same_rows, frame, stopped_before_commit
+from masterlake.storage.merges import BatchConflictError
+from tests.helpers import assert_same_rows, frame, stopped_before_commit, stored_files
 from tests.odd_tables import LOADS, bronze_row
 
+EACH_MERGE = pytest.mark.parametrize(
+    ("merge", "read", "name"),
+    [(current.merge_materials, current.current_materials, current.LATEST), (merge_history, read_history, HISTORY)],
+)
+
 
 def change(material, kind, day, loaded=LOADS[0], **values):
     changed = f"2024-01-{day:02d} 00:00:00"
@@ -32,18 +41,59 @@ def test_a_late_row_neither_overwrites_nor_revives_a_material(spark, new_run):
 
 
 def test_a_late_change_splits_a_stored_version(spark, new_run):
-    def versions(history):
+    def merged(batch, number):
+        merge_history(new_run(), batch, number)
+        history = read_history(new_run())
         return history.selectExpr("material_id", "version_number", "material_type", "day(valid_from)", "day(valid_to)")
 
     first = frame(spark, "z_material", [change("m", "A", 1), change("m", "A", 5), change("other", "C", 2)])
     late = frame(spark, "z_material", [change("m", "B", 3, LOADS[1])])
     untouched = ("other", 1, "C", 2, None)
-    assert_same_rows(versions(merge_history(new_run(), first, 1)), [("m", 1, "A", 1, None), untouched])
+    assert_same_rows(merged(first, 1), [("m", 1, "A", 1, None), untouched])
     with stopped_before_commit(HISTORY):
         merge_history(new_run(), late, 2)
     split = [("m", 1, "A", 1, 3), ("m", 2, "B", 3, 5), ("m", 3, "A", 5, None)]
     for _ in range(2):
-        assert_same_rows(versions(merge_history(new_run(), late, 2)), [*split, untouched])
+        assert_same_rows(merged(late, 2), [*split, untouched])
+
+
+@EACH_MERGE
+def test_a_replay_writes_nothing_and_other_rows_under_its_number_are_refused(spark, new_run, tmp_path, merge, read, name):
+    rows = [change("m", "A", 1), change("bad", None, 1)]
+    merge(new_run(), frame(spark, "z_material", rows), 1)
+    files = set((tmp_path / "tables").rglob("*"))
+    merge(new_run(), frame(spark, "z_material", rows[::-1]), 1)
+    for other in ([*rows, change("new", "B", 2)], [*rows, rows[1]], [rows[0], change(None, "bad", 1)]):
+        with pytest.raises(BatchConflictError, match=f"batch 1 of .*{name}"):
+            merge(new_run(), frame(spark, "z_material", other), 1)
+    assert set((tmp_path / "tables").rglob("*")) == files
+    assert read(new_run()).select("material_id").collect() == [("m",)]
+
+
+@EACH_MERGE
+def test_a_small_batch_writes_a_small_share_of_the_table(spark, new_run, merge, read, name):
+    lake, one = new_run(), frame(spark, "z_material", [change("7", "A", 1)])
+    merge(lake, one.withColumn("material_id", F.explode(F.expr("transform(sequence(1, 50000), n -> md5(string(n)))"))), 1)
+    before = stored_files(lake.table("silver", name))
+    merge(lake, one, 2)
+    after = stored_files(lake.table("silver", name))
+    assert before.items() < after.items() and sum(after.values()) < 1.02 * sum(before.values())
+    assert read(lake).count() == 50_001
+
+
+@EACH_MERGE
+def test_many_merges_are_compacted_also_across_a_stop(spark, new_run, merge, read, name):
+    lake = new_run(compact_after=2)
+    batches = {n: frame(spark, "z_material", [change("m", f"T{n}", n), change(str(n), "A", 1)]) for n in range(1, 6)}
+    for number, batch in batches.items():
+        if number == 3:
+            with stopped_before_commit(f"{name}/v000002"):
+                merge(lake, batch, number)
+        merge(lake, batch, number)
+        assert len(lake.table("silver", name).labels()) <= 2
+    merge(lake, batches[2], 2)
+    types = [("m", f"T{n}") for n in (batches if name == HISTORY else [5])] + [(str(n), "A") for n in batches]
+    assert_same_rows(read(lake).select("material_id", "material_type"), types)
 
 
 def test_surrogate_keys_last_and_leave_no_gaps(spark, new_run):

@@ -10,12 +10,13 @@ from masterlake import TableRules
 from masterlake.operators import cleaning
 from masterlake.plans.bronze import append_new_files, load_bronze
 from masterlake.queries.statements import sql_statements
+from masterlake.queries.streams import stream_silver_material
 from masterlake.rules import DIMENSIONS
 from masterlake.sources.datasets import read_table, stream_table
 from masterlake.streaming import totals
 from masterlake.streaming.bronze import appended_rows, ingest_files
-from masterlake.streaming.silver import keep_first_arrivals, keep_latest_loads
-from tests.helpers import assert_same_rows, duckdb_over, stopped_before_commit
+from masterlake.streaming.silver import keep_first_arrivals, keep_latest_loads, latest_loads
+from tests.helpers import assert_same_rows, bag, duckdb_over, stopped_before_commit, stored_files
 from tests.odd_tables import LOADS, bronze_row, odd_rows, write_rows
 
 
@@ -57,9 +58,11 @@ def test_arriving_files_are_loaded_once(new_run, arrivals, run_with_a_stop, batc
     assert_same_rows(loaded, batch_result("stream_bronze_ingest"))
 
 
-def test_every_row_reaches_silver_or_the_quarantine_once(spark, new_run, arrivals, run_with_a_stop):
-    name = "z_material"
-    run_with_a_stop(lambda: keep_first_arrivals(new_run(), name, stream_table(spark, arrivals, name)), name)
+@pytest.mark.parametrize("compact_after", [200, 1])
+def test_every_row_reaches_silver_or_the_quarantine_once(spark, new_run, arrivals, run_with_a_stop, compact_after):
+    name, lake = "z_material", new_run(compact_after=compact_after)
+    run_with_a_stop(lambda: keep_first_arrivals(lake, name, stream_table(spark, arrivals, name)), name)
+    assert len(lake.table("silver", name).labels()) <= compact_after
 
     expected = cleaning.classify(read_table(spark, arrivals, name), DIMENSIONS[name])
     silver, quarantine = new_run().read("silver", name), new_run().read("silver", f"{name}_quarantine")
@@ -68,11 +71,38 @@ def test_every_row_reaches_silver_or_the_quarantine_once(spark, new_run, arrival
     assert_same_rows(found.select(expected.columns[:-1]), expected.drop("_row_class"))
 
 
-def test_the_latest_load_wins_in_any_order(spark, new_run, arrivals, run_with_a_stop, batch_result):
-    name = "z_prfcent"
+def test_the_registered_stream_keeps_one_whole_valid_row_of_each_material(spark, odd_dir):
+    kept = stream_silver_material(spark, odd_dir)
+    valid = cleaning.valid_rows(read_table(spark, odd_dir, "z_material"), DIMENSIONS["z_material"])
+    assert_same_rows(kept.select("MATERIAL_ID"), valid.select("MATERIAL_ID").distinct())
+    assert set() < set(bag(kept)) < set(bag(valid.selectExpr(*cleaning.data_columns(valid), "'z_material'")))
+
+
+@pytest.mark.parametrize("table_existed", [False, True])
+def test_a_batch_reads_stored_keys_only_if_the_stream_started_on_them(spark, new_run, arrivals, table_existed):
+    def deliver(name, *codes):
+        rows = [bronze_row("z_prfcent", profit_center_cd=code) for code in codes]
+        write_rows(Path(arrivals) / "z_prfcent.parquet" / name, "z_prfcent", rows)
+        keep_first_arrivals(new_run(checkpoint_path=checkpoints), "z_prfcent", stream_table(spark, arrivals, "z_prfcent"))
+
+    checkpoints = f"{arrivals}-checkpoints"
+    deliver("first.parquet", "a", "b")
+    if table_existed:
+        arrivals, checkpoints = f"{arrivals}-2", f"{checkpoints}-2"
+    else:
+        for file in stored_files(new_run().table("silver", "z_prfcent")):
+            file.write_text("Deliberately corrupted for the test: reading this fails.")
+    deliver("second.parquet", "b", "c")
+    assert new_run().read("silver", "z_prfcent_quarantine").select("PROFIT_CENTER_CD").collect() == [("b",)]
+
+
+@pytest.mark.parametrize("compact_after", [200, 1])
+def test_the_latest_load_wins_in_any_order(spark, new_run, arrivals, run_with_a_stop, batch_result, compact_after):
+    name, lake = "z_prfcent", new_run(compact_after=compact_after)
     quarantine = f"{name}_current_quarantine"
-    run_with_a_stop(lambda: keep_latest_loads(new_run(), name, stream_table(spark, arrivals, name)), quarantine)
-    current = new_run().read("silver", f"{name}_current").drop("_bucket_of_16")
+    run_with_a_stop(lambda: keep_latest_loads(lake, name, stream_table(spark, arrivals, name)), quarantine)
+    assert len(lake.table("silver", f"{name}_current").labels()) <= compact_after
+    current = latest_loads(new_run(), name)
     assert_same_rows(current, batch_result("stream_profit_center_upsert"))
     bad = cleaning.bad_rows(read_table(spark, arrivals, name), DIMENSIONS[name])
     assert new_run().read("silver", quarantine).count() == bad.count() > 0
@@ -108,17 +138,16 @@ def test_a_batch_rewrites_only_the_months_it_has_trips_for(spark, new_run, arriv
     assert [row[:2] for row in after - before] == [(202402, 2)]
 
 
-def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, new_run, arrivals):
-    def deliver(name, codes, **settings):
-        rows = [bronze_row("z_prfcent", LOADS[0], profit_center_cd=str(code)) for code in codes]
+def test_a_small_batch_of_scattered_keys_writes_a_small_share_of_the_table(spark, new_run, arrivals):
+    def deliver(name, codes):
+        rows = [bronze_row("z_prfcent", LOADS[0], profit_center_cd=str(code**3)) for code in codes]
         write_rows(Path(arrivals) / "z_prfcent.parquet" / name, "z_prfcent", rows)
-        keep_latest_loads(new_run(**settings), "z_prfcent", stream_table(spark, arrivals, "z_prfcent"))
-        return set(new_run().read("silver", "z_prfcent_current").inputFiles())
+        keep_latest_loads(new_run(), "z_prfcent", stream_table(spark, arrivals, "z_prfcent"))
+        return stored_files(new_run().table("silver", "z_prfcent_current"))
 
-    before, after = deliver("all.parquet", range(200)), deliver("one.parquet", [7])
-    assert (len(before & after), len(after - before)) == (15, 1)
-    with pytest.raises(ValueError, match="cannot change"):
-        deliver("more.parquet", [8], key_buckets=4)
+    before, after = deliver("all.parquet", range(50_000)), deliver("some.parquet", range(0, 50_000, 500))
+    assert before.items() < after.items() and sum(after.values()) < 1.02 * sum(before.values())
+    assert dict(latest_loads(new_run(), "z_prfcent").groupBy("delivery_count").count().collect()) == {1: 49_900, 2: 100}
 
 
 def test_a_running_stream_takes_over_from_a_batch_load(new_run, land, tmp_path):
@@ -147,7 +176,7 @@ def test_a_stream_follows_appends_to_bronze_but_refuses_a_reload(new_run, land):
         land(f"parts/{name}.csv", "id\n1")
         append_new_files(lake)
         keep_latest_loads(lake, "parts", appended_rows(lake, "parts"))
-    assert lake.read("silver", "parts_current").select("ID", "delivery_count").collect() == [("1", 2)]
+    assert latest_loads(lake, "parts").select("ID", "delivery_count").collect() == [("1", 2)]
 
     load_bronze(lake)
     with pytest.raises(ValueError, match="has been replaced"):
