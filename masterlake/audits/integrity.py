@@ -10,8 +10,9 @@ from masterlake.functions.text import filled, loose_key, names_where, without_wh
 from masterlake.operators.cleaning import data_columns, valid_rows, valid_text
 from masterlake.operators.frames import union_all, union_named, with_costly_columns
 from masterlake.operators.keys import key_text, keyed_rows
-from masterlake.operators.skew import key_hash
+from masterlake.operators.skew import key_hash, lookup
 from masterlake.rules import DIMENSIONS, MATERIAL_REFERENCES, PARENT_COLUMNS, TableRules
+from masterlake.storage.scratch import materialize
 
 _LOOKUPS = {column: target for column, target in MATERIAL_REFERENCES.items() if target != "z_material"}
 
@@ -25,7 +26,7 @@ def respelled_keys(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRul
     """The keys that differ from another only in leading zeros, case or white space, with the commonest spelling."""
     spellings = keyed_rows(tables, rules).groupBy("table_name", F.col("business_key").alias("spelling"))
     counted = spellings.agg(F.count("*").alias("row_count"))
-    loose = with_costly_columns(counted, loose_key=loose_key(without_white_space(F.col("spelling"))))
+    loose = materialize(counted.withColumn("loose_key", loose_key(without_white_space(F.col("spelling")))))
     family = ["table_name", "loose_key"]
     usual = (
         loose.where(filled("loose_key"))
@@ -33,7 +34,8 @@ def respelled_keys(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRul
         .agg(F.count("*").alias("spellings"), F.expr("min((-row_count, spelling)).spelling AS usual_spelling"))
         .where("spellings > 1")
     )
-    return loose.join(usual, family).select("table_name", "spelling", "loose_key", "row_count", "usual_spelling")
+    respelled = lookup(loose, usual, family, "inner")
+    return respelled.select("table_name", "spelling", "loose_key", "row_count", "usual_spelling")
 
 
 def orphan_codes(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules] = DIMENSIONS) -> DataFrame:

@@ -18,8 +18,10 @@ ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 DAY_FIRST_DATE = r"\A\d\d\.\d\d\.(?!0000)\d{4}\z"
 TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
-# Rule names: Spark's scalar type names, and one for dates written as dd.MM.yyyy.
+# Rule names: Spark's scalar type names, one for dates written as dd.MM.yyyy, and one for a double that is judged by
+# its spelling alone and may overflow to infinity.
 DAY_FIRST = "date_ddmmyyyy"
+ANY_NUMBER = "number"
 _INTEGERS = ("tinyint", "byte", "smallint", "short", "int", "integer", "bigint", "long")
 _FLOATS = ("float", "real", "double")
 _TIMESTAMPS = ("timestamp", "timestamp_ntz", "timestamp_ltz")
@@ -27,7 +29,7 @@ _DECIMAL = re.compile(r"(?:decimal|numeric)\( *(\d+) *, *(\d+) *\)")
 _ANY_TEXT = re.compile(r"string|binary|(?:var)?char\(\d+\)")
 _SPELLINGS = {
     **dict.fromkeys(_INTEGERS, WHOLE_NUMBER),
-    **dict.fromkeys(_FLOATS, NUMBER),
+    **dict.fromkeys([*_FLOATS, ANY_NUMBER], NUMBER),
     **dict.fromkeys(_TIMESTAMPS, TIMESTAMP),
     "date": ISO_DATE,
     DAY_FIRST: DAY_FIRST_DATE,
@@ -62,7 +64,7 @@ def cast_text(text: Column, rule: str) -> Column:
     if rule == DAY_FIRST:
         value = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2)).try_cast("date")
     else:
-        value = text.try_cast(rule)
+        value = text.try_cast("double" if rule == ANY_NUMBER else rule)
     accepted = text.rlike(_SPELLINGS[rule])
     return F.when(accepted & is_finite(value) if rule in _FLOATS else accepted, value)
 

@@ -30,18 +30,18 @@ def waiting_keys(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules
     The status is ``RESOLVED`` if one has, ``OPEN`` if the key only has earlier valid rows, else ``NEVER_VALID``.
     The age runs from the first bad row to that valid one, or to the table's latest load.
     """
-    rows = keyed_rows(tables, rules)
     key = ["table_name", "business_key"]
+    rows = materialize(keyed_rows(tables, rules).groupBy(*key, "load_date", "valid").count())
     bad = (
         rows.where(~F.col("valid") & filled("business_key"))
         .groupBy(*key)
         .agg(
-            F.count("*").alias("bad_rows"),
+            F.sum("count").alias("bad_rows"),
             F.min("load_date").alias("first_bad_date"),
             F.max("load_date").alias("last_bad_date"),
         )
     )
-    valid_days = rows.where("valid").select(*key, "load_date").distinct()
+    valid_days = rows.where("valid").select(*key, "load_date")
     outcomes = (
         bad.join(valid_days, key, "left")
         .groupBy(*bad.columns)

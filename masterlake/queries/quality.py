@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from masterlake.audits import changes, integrity, loads, profiling, rules, validity
-from masterlake.functions.casts import DAY_FIRST
+from masterlake.functions.casts import ANY_NUMBER, DAY_FIRST
 from masterlake.plans import stewardship
 from masterlake.queries.trial import clean_rows, trial_lake
 from masterlake.rules import DIMENSIONS
@@ -54,7 +54,7 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the calendar's casts, and those proposed for materials and profit centers, would turn into null."""
     casts = {
         "z_date": DIMENSIONS["z_date"].casts,
-        "z_material": {"STANDARD_PRICE": "decimal(13,2)", "NET_WEIGHT": "double", "CREATED_ON": DAY_FIRST},
+        "z_material": {"STANDARD_PRICE": "decimal(13,2)", "NET_WEIGHT": ANY_NUMBER, "CREATED_ON": DAY_FIRST},
         "z_prfcent": {"VALID_FROM": DAY_FIRST, "VALID_TO": DAY_FIRST},
     }
     return profiling.cast_failures({name: read_table(spark, data_dir, name) for name in casts}, casts)

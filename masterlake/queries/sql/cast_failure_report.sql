@@ -20,7 +20,7 @@ judged AS (
             regexp_full_match(v, '\d{4}-\d\d-\d\d') AND v > '0001' AND try_cast(v AS DATE) IS NOT NULL
         WHEN column_name IN ('year_', 'month_', 'day_') THEN
             regexp_full_match(v, '[+-]?\d+') AND try_cast(v AS INTEGER) IS NOT NULL
-        WHEN column_name = 'net_weight' THEN isfinite(try_cast(number AS DOUBLE))
+        WHEN column_name = 'net_weight' THEN number <> ''
         WHEN column_name = 'standard_price' THEN try_cast(number AS DECIMAL(13, 2)) IS NOT NULL
         ELSE regexp_full_match(v, '\d\d\.\d\d\.\d{4}') AND year(try_strptime(v, '%d.%m.%Y')) > 0
     END IS NOT TRUE AS fails
