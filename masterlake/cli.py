@@ -13,8 +13,9 @@ from masterlake.lake import Lake
 from masterlake.models.fares import train_fare_model
 from masterlake.models.material_types import train_type_model
 from masterlake.operators.cleaning import loaded_between
-from masterlake.plans import backfill, bronze, current, gold, history, nightly, silver, stewardship, trips
+from masterlake.plans import backfill, bronze, current, gold, history, nightly, rollback, silver, stewardship, trips
 from masterlake.plans.json_extracts import load_json_extracts
+from masterlake.plans.postings import publish_posting_facts
 from masterlake.plans.surrogate_keys import assign_surrogate_keys
 from masterlake.queries.catalog import all_queries
 from masterlake.reports import REPORTS, publish_report
@@ -62,6 +63,17 @@ def _gold(lake: Lake, _: Arguments) -> DataFrame:
     return gold.publish_material_dimension(lake, {name: lake.read("silver", name) for name in gold.SOURCES})
 
 
+def _postings(lake: Lake, given: Arguments) -> DataFrame:
+    """publish a bronze table of postings with the material attributes that held at their time"""
+    return publish_posting_facts(lake, lake.read("bronze", given.table), lake.read("bronze", "z_material"))
+
+
+def _rollback(lake: Lake, given: Arguments) -> DataFrame:
+    """withdraw a faulty run from bronze, silver and the quarantine, and publish what became of its keys"""
+    rollback.withdraw_run(lake, given.faulty_run_id)
+    return publish_report(lake, "load_rollback", rollback.effects_of_withdrawal(lake, given.faulty_run_id))
+
+
 def _json(lake: Lake, given: Arguments) -> DataFrame:
     """load a landing folder's JSON lists into a typed bronze table"""
     return load_json_extracts(lake, given.folder)
@@ -192,6 +204,8 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--incremental", action="store_true", help="add what is new instead of rebuilding")
     loads[_bronze].add_argument("--arrived-before", type=datetime.fromisoformat, help="append only earlier files")
     job(_gold)
+    job(_postings).add_argument("table", nargs="?", default="z_posting")
+    job(_rollback).add_argument("faulty_run_id")
     job(_json).add_argument("folder")
 
     ranged = {run: job(run) for run in (_backfill, _merge, _keys)}

@@ -40,18 +40,22 @@ def loaded_between(first: date, last: date) -> Column:
     return F.expr(f"_load_date BETWEEN DATE '{first}' AND DATE '{last}'")
 
 
-def standardize(bronze: DataFrame) -> DataFrame:
-    """Give the data columns their standard names and trim their text of spaces. Audit columns pass unchanged."""
+def standardize(bronze: DataFrame, *, keep_raw: bool = False) -> DataFrame:
+    """Give the data columns their standard names and trim their text of spaces. Audit columns pass unchanged.
+
+    ``keep_raw`` adds the row as it came, as the struct ``_raw``.
+    """
     data = [field for field in bronze.schema if field.name not in BRONZE_AUDIT]
     names = standard_names(field.name for field in data)
     values = {f.name: f"trim({quoted(f.name)})" if isinstance(f.dataType, StringType) else quoted(f.name) for f in data}
     audit = [name for name in bronze.columns if name in BRONZE_AUDIT]
-    return bronze.selectExpr(*[f"{values[raw]} AS {quoted(name)}" for raw, name in names.items()], *audit)
+    original = ["struct(*) AS _raw"] if keep_raw else []
+    return bronze.selectExpr(*[f"{values[raw]} AS {quoted(name)}" for raw, name in names.items()], *audit, *original)
 
 
-def clean(bronze: DataFrame, rules: TableRules) -> DataFrame:
+def clean(bronze: DataFrame, rules: TableRules, *, keep_raw: bool = False) -> DataFrame:
     """Standardize the rows and apply the rules' casts. No row is dropped."""
-    return apply_casts(standardize(bronze), rules)
+    return apply_casts(standardize(bronze, keep_raw=keep_raw), rules)
 
 
 def apply_casts(rows: DataFrame, rules: TableRules) -> DataFrame:

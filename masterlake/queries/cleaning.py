@@ -1,17 +1,19 @@
 """The silver layer and its steps."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masterlake.concurrency import side_by_side
 from masterlake.functions import text
 from masterlake.functions.casts import DAY_FIRST
-from masterlake.operators.cleaning import classify, clean, unique_rows
-from masterlake.plans import silver
+from masterlake.operators.cleaning import DUPLICATE, classify, clean, data_columns, unique_rows
+from masterlake.plans import rollback, silver
 from masterlake.queries.trial import trial_lake
 from masterlake.rules import DIMENSIONS, TableRules
-from masterlake.sources.datasets import read_table
+from masterlake.sources.datasets import read_dimensions, read_table
 
 
 def silver_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +68,26 @@ def cast_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select("MATERIAL_ID", *[name for name in typed.columns if name in casts])
 
 
+def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers, withdraw the rows that were loaded without a run id, and tell what became of their keys."""
+    lake = trial_lake(spark, data_dir, run_id="rollback")
+    tables = read_dimensions(spark, data_dir)
+    side_by_side(spark, [partial(lake.table("bronze", name).replace, rows) for name, rows in tables.items()])
+    silver.build_silver(lake)
+    rollback.withdraw_run(lake, "unknown")
+    return rollback.effects_of_withdrawal(lake, "unknown")
+
+
 def dedup_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One material row per plant, with the number of surplus rows that went to the quarantine."""
     per_plant = replace(DIMENSIONS["z_material"], key="MATERIAL_ID, PLANT_CD")
     lake = trial_lake(spark, data_dir, "z_material", rules={"z_material": per_plant}, folders="z_material")
-    silver.build_quarantine(lake)
-    return unique_rows(lake.read("bronze", "z_material"), per_plant, duplicate_rows=F.count("*") - 1)
+    silver.build_silver(lake)
+    key = F.struct(*per_plant.key).alias("_key")
+    surplus = lake.read("silver", silver.QUARANTINE).where(F.col("_quarantine_type") == DUPLICATE).groupBy(key).count()
+    firsts = lake.read("silver", "z_material")
+    counted = firsts.select("*", key).join(surplus, "_key", "left")
+    return counted.select(*data_columns(firsts), F.expr("coalesce(count, 0) AS duplicate_rows"))
 
 
 def dedup_whole_row(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,14 @@ from masterlake.functions.text import filled
 from masterlake.models.material_types import train_type_model
 from masterlake.plans import current, gold, hierarchies, matching
 from masterlake.plans.backfill import rebuild_days
-from masterlake.plans.history import merge_history
+from masterlake.plans.bronze import load_bronze
+from masterlake.plans.history import merge_history, read_history
+from masterlake.plans.postings import publish_posting_facts
 from masterlake.plans.stewardship import repair_material_types
 from masterlake.plans.surrogate_keys import assign_surrogate_keys
 from masterlake.queries.trial import CUT_OFF, clean_rows, next_run, trial_lake
 from masterlake.rules import DIMENSIONS
-from masterlake.sources.datasets import read_table
+from masterlake.sources.datasets import read_table, table_path
 from masterlake.storage.scratch import materialize
 
 
@@ -32,8 +34,9 @@ def material_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version history after building it from the loads before the cut-off and merging in the rest."""
     lake = trial_lake(spark, data_dir)
     batches = _two_batches(spark, data_dir)
-    merge_history(lake, batches[1], 1)
-    return merge_history(lake, batches[2], 2)
+    for number in (1, 2):
+        merge_history(lake, batches[number], number)
+    return read_history(lake)
 
 
 def snapshot_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +81,13 @@ def gold_material_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.publish_material_dimension(trial_lake(spark, data_dir), silver)
 
 
+def gold_posting_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's postings, loaded into bronze and published with the material attributes of their time."""
+    lake = trial_lake(spark, data_dir, landing_path=table_path(data_dir, "ledger_files"), folders="z_posting")
+    load_bronze(lake)
+    return publish_posting_facts(lake, lake.read("bronze", "z_posting"), _materials(spark, data_dir))
+
+
 def material_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lasting number for each material: first for those loaded before the cut-off, then for the new ones since."""
     lake = trial_lake(spark, data_dir)

@@ -2,14 +2,21 @@
 
 from importlib.resources import files
 
-_SHARED = "shared_views"
+_FOLDER = files(__package__) / "sql"
+_SHARED = "shared_views.sql"
+# The statements that read the files of another landing zone than ``landing_files``.
+_OTHER_ZONES = {"gold_posting_facts": "ledger_files"}
 
 
 def sql_statements() -> dict[str, str]:
     """One self-contained statement per query that has one, over views named like the tables."""
-    folder = files(__package__) / "sql"
-    texts = {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in folder.iterdir()}
-    shared = texts.pop(_SHARED)
+    texts = {f.name.removesuffix(".sql"): f.read_text(encoding="utf-8") for f in _FOLDER.iterdir() if f.name != _SHARED}
     # Loading night by night must end in the same counts as loading everything at once.
     texts["nightly_incremental_refresh"] = texts["nightly_full_refresh"]
-    return {name: f"{shared}\nSELECT * FROM (\n{text}\n)" for name, text in sorted(texts.items())}
+    return {name: with_shared_views(texts[name], _OTHER_ZONES.get(name, "landing_files")) for name in sorted(texts)}
+
+
+def with_shared_views(statement: str, zone: str) -> str:
+    """The statement after the views that all share, which parse the files of the table ``zone``."""
+    shared = (_FOLDER / _SHARED).read_text(encoding="utf-8").replace("FROM landing_files", f"FROM {zone}")
+    return f"{shared}\nSELECT * FROM (\n{statement}\n)"

@@ -63,6 +63,8 @@ VALUES = {
     "valid_from": DAY_FIRST,
     "valid_to": DAY_FIRST,
     "changed_at": TIMES,
+    "posted_at": TIMES + DAYS,
+    "amount": [*NUMBERS, "-0.5", "+12.34", "9" * 13 + ".99", "9" * 14],
     "deletion_flag": [None, None, None, "X", "x"],
     "plant cd": ["0010", "10", "2147483648"],
     "Floor area m²": ["1", "1.5"],
@@ -78,7 +80,7 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
     for table in ("z_prfcent", "z_prodgrp"):
         key = DIMENSIONS[table].columns[0]
         tables[table] += [bronze_row(table, loaded, **{key: " named nowhere"}) for loaded in LOADS[:2]]
-    return tables | {"landing_files": _landing_files(draw), "taxi_trips": _trips(draw)}
+    return tables | {"landing_files": _landing_files(draw), "taxi_trips": _trips(draw), "ledger_files": _ledger(draw)}
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -117,7 +119,7 @@ def _dimension(draw: random.Random, table: str, size: int) -> list[tuple]:
             again = draw.choice([loaded, draw.choice(LOADS)])
             rows.append(bronze_row(table, again, **values | {changed: _value(draw, changed)}))
     draw.shuffle(rows)
-    return rows
+    return [row if number % 3 else (*row[:-4], "unknown", *row[-3:]) for number, row in enumerate(rows)]
 
 
 def _trips(draw: random.Random) -> list[tuple]:
@@ -149,6 +151,15 @@ def _csv_file(draw: random.Random, columns: list[str]) -> str:
     return draw.choice(["", BYTE_ORDER_MARK]) + line_end.join(lines) + draw.choice(["", line_end])
 
 
+def _ledger(draw: random.Random) -> list[tuple]:
+    columns = ["document_no", "line_no", "material_id", "posted_at", "amount"]
+    headers = [columns] * 60 + [columns[1:], columns[:3], [*columns, "amount"], [*columns, "#"], [*columns, "note"]] * 3
+    return [
+        (f"ledger/z_posting/{'_.f'[number % 3]}{number}.csv", "z_posting", draw.choice(LOADS), _csv_file(draw, header))
+        for number, header in enumerate(headers)
+    ]
+
+
 def _landing_files(draw: random.Random) -> list[tuple]:
     files = []
     for folder in ("z_date", "z_material", "z_prfcent", "z_prodgrp", "z_material/archive", "Z_MATERIAL"):

@@ -1,5 +1,6 @@
 """From raw rows to unique, duplicate and bad ones."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -8,6 +9,7 @@ from masterlake import TableRules
 from masterlake.operators import cleaning
 from masterlake.operators.cleaning import BAD_RECORD, DUPLICATE, UNIQUE
 from masterlake.operators.frames import union_wide
+from masterlake.queries import cleaning as queries
 from masterlake.rules import DIMENSIONS
 from masterlake.storage.scratch import materialize
 from tests.helpers import assert_same_rows, frame
@@ -88,3 +90,20 @@ def test_a_column_with_two_types_is_shared_as_text(spark):
     wide = union_wide([frame(spark, "_at int, a int", [(1, 2)]), dates])
     assert wide.dtypes == [("a", "string"), ("b", "int"), ("_at", "int")]
     assert wide.collect() == [("2", None, 1), ("2024-01-05", 3, None)]
+
+
+def test_the_surplus_rows_of_a_composite_key_are_in_the_quarantine(spark, odd_dir, monkeypatch):
+    lakes, trial_lake = [], queries.trial_lake
+
+    def remembered(*arguments, **settings):
+        lakes.append(trial_lake(*arguments, **settings))
+        return lakes[-1]
+
+    monkeypatch.setattr(queries, "trial_lake", remembered)
+    firsts = queries.dedup_composite_key(spark, odd_dir)
+    columns = firsts.columns[:-1]
+    surplus = lakes[0].read("silver", "quarantine").where(f"_quarantine_type = '{DUPLICATE}'").select(columns)
+    valid = cleaning.valid_rows(lakes[0].read("bronze", "z_material"), DIMENSIONS["z_material"])
+    assert_same_rows(firsts.select(columns).union(surplus), valid.select(columns))
+    counted = {(row.MATERIAL_ID, row.PLANT_CD): row.duplicate_rows for row in firsts.collect() if row.duplicate_rows}
+    assert counted and counted == Counter((row.MATERIAL_ID, row.PLANT_CD) for row in surplus.collect())

@@ -1,5 +1,6 @@
 """Every query that SQL can state gives DuckDB's result: on usual data, on very dirty data and on empty tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -13,8 +14,9 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 
 
 @pytest.fixture(scope="module")
-def cases(spark, strained, usual_dir, odd_dir, empty_dir):
-    return {"usual": (spark, usual_dir), "odd": (strained, odd_dir), "empty": (spark, empty_dir)}
+def cases(request, spark, strained, odd_dir, empty_dir):
+    usual = {"usual": (spark, request.getfixturevalue("usual_dir"))} if "TEST_DATA_DIR" in os.environ else {}
+    return usual | {"odd": (strained, odd_dir), "empty": (spark, empty_dir)}
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +28,7 @@ def results(request, cases):
         return result.dtypes, result.collect()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [test for test in selected if test["case"] in cases]
     with ThreadPoolExecutor(5) as pool:
         yield {(test["case"], test["name"]): pool.submit(run, **test) for test in selected}
         pool.shutdown(cancel_futures=True)
@@ -33,9 +36,10 @@ def results(request, cases):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("case", ["usual", "odd", "empty"])
-def test_query_matches_sql(results, cases, case, name):
+def test_query_matches_sql(request, results, case, name):
+    data_dir = request.getfixturevalue(f"{case}_dir")
     columns, rows = results[case, name].result()
-    with duckdb_over(cases[case][1]) as connection:
+    with duckdb_over(data_dir) as connection:
         expected = connection.sql(STATEMENTS[name])
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert columns == list(zip(expected.columns, types, strict=True))
