@@ -51,8 +51,8 @@ def read_turns(formatted: Column) -> Column:
 
 def text_under_mask(formatted: Column, spans: Column) -> Column:
     """The original texts under the loss spans, one after the other."""
-    texts = F.transform(spans, lambda span: _unescaped(formatted.substr(span["start"] + 1, span["end"] - span["start"])))
-    return F.array_join(texts, "")
+    texts = F.transform(spans, lambda span: formatted.substr(span["start"] + 1, span["end"] - span["start"]))
+    return F.array_join(F.transform(texts, _unescaped), "")
 
 
 def _merged(turns: Column) -> Column:

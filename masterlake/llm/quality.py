@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masterlake.llm.columns import WORD, indexes, let, matches, unused_name, with_fields
-from masterlake.operators.skew import lookup
+from masterlake.operators.skew import lookup_counted
 from masterlake.storage.scratch import Staging
 
 
@@ -33,8 +33,6 @@ RULES = {
     "duplicate_lines": Rule("n_dup_lines", "n_lines", 0.1),
     "repeated_words": Rule("n_repeat_words", "n_words", 0.1),
 }
-# Up to this many groups, their fences are broadcast.
-_BROADCAST_GROUPS = 100_000
 _SKETCH_ACCURACY = 2_000
 _LOW_BITS = 2**31 - 1
 
@@ -87,18 +85,15 @@ def judge_quality(
     staging = Staging(docs.sparkSession)
     counts, row_count = staging.store_and_count(with_fields(docs, text_counts(text_column)).drop(text_column))
     group, fences = unused_name(counts, "group"), unused_name(counts, "fences")
-    table, group_count = staging.store_and_count(fit_fences(counts, groups, rules, reach, min_group).toDF(group, fences))
-
-    keyed = counts.withColumn(group, F.struct(*groups))
-    if group_count <= _BROADCAST_GROUPS:
-        joined = keyed.join(F.broadcast(table), group)
-    else:
-        joined = lookup(keyed, table, [group], row_count=row_count)
+    fitted = fit_fences(counts, groups, rules, reach, min_group).toDF(group, fences)
+    table, group_count = staging.store_and_count(fitted)
+    joined = lookup_counted(counts.withColumn(group, F.struct(*groups)), table, [group], group_count * len(rules))
 
     def failure(name: str) -> Column:
         return F.when(~_ratio(rules[name]).between(F.col(fences)[name]["low"], F.col(fences)[name]["high"]), name)
 
-    base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    n_words = F.col("n_words")
+    base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     failed = F.array_compact(F.array(*map(failure, rules)))
     verdict = {"base_failed": base_failed, "failed_rules": failed, "kept": ~base_failed & (F.size(failed) == 0)}
     return joined.withColumns(verdict).drop(group, fences)

@@ -57,7 +57,9 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float], shuffle_b
     return numbered.drop(shard, order, block, offset)
 
 
-def write_shards(rows: DataFrame, path: str, key: str, weights: Sequence[float], shuffle_by: Sequence[str] = ()) -> None:
+def write_shards(
+    rows: DataFrame, path: str, key: str, weights: Sequence[float], shuffle_by: Sequence[str] = ()
+) -> None:
     """Write the rows to a new folder with one subfolder ``shard=N`` each. Every file is in slot order."""
     sharded = assign_shards(rows, key, weights, shuffle_by)
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

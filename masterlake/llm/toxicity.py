@@ -219,8 +219,8 @@ def _calibrate(toxic_cells: np.ndarray, ordinary_cells: np.ndarray) -> np.ndarra
     The cells within each pair of thresholds get the log ratio of how often either label falls there; so do the rest.
     """
     total, prior = len(toxic_cells) + len(ordinary_cells), 3
-    tables = np.stack([np.bincount(cells, minlength=_LEVELS**2) / len(cells) for cells in (toxic_cells, ordinary_cells)])
-    tables = total * tables.reshape(2, _LEVELS, _LEVELS)
+    shares = [np.bincount(cells, minlength=_LEVELS**2) / len(cells) for cells in (toxic_cells, ordinary_cells)]
+    tables = total * np.reshape(shares, (2, _LEVELS, _LEVELS))
     length, gain = np.indices((_LEVELS, _LEVELS))
     evidence, open_cells = np.zeros(length.shape), np.ones(length.shape, bool)
     while True:

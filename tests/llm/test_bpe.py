@@ -16,8 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, prose, table_rows, texts_frame
 
 
 def tiktoken_of(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return encoding.encode_ordinary
+    definition = {"pat_str": vocabulary.pattern, "mergeable_ranks": vocabulary.ranks, "special_tokens": {}}
+    return tiktoken.Encoding("test", **definition).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,7 @@ def test_the_queue_returns_buckets_by_ascending_rank(size):
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab '\n\t0s."), min_size=1, max_size=5))
+@given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab '\n\t0s."), min_size=1))
 def test_any_text_is_encoded_like_tiktoken_and_decoded_again(codec, expected_ids, texts):
     ids = codec.encode(texts)
     assert ids.to_pylist() == list(map(expected_ids, texts))

@@ -37,7 +37,8 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     def tricky():
         return "".join(generator.choices(bits, k=generator.randint(0, 7)))
 
-    chats = [[(generator.choice(["user", "assistant", tricky()]), tricky()) for _ in range(1 + n % 9)] for n in range(300)]
+    roles = ["user", "assistant"] * 20 + [tricky() for _ in range(20)]
+    chats = [[(generator.choice(roles), tricky()) for _ in range(1 + n % 9)] for n in range(300)]
     rows = [(n, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)]
     generator.shuffle(rows)
     for row, chat in zip(read_back(format_conversations(frame(spark, TURNS, rows))), chats, strict=True):
@@ -46,7 +47,7 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "a"), (None, 0, None, None)]
+    rows = [(None, None, "user", "last"), *[(None, 1, "user", text) for text in "baa"], (None, 0, None, None)]
     turns = frame(spark, TURNS, rows).withColumns({"part": F.lit("x"), "messages": F.lit(1), "formatted": F.lit(2)})
     parts = read_back(format_conversations(turns))
     assert [row.turns for row in parts] == [[("", ""), ("user", "a"), ("user", "a"), ("user", "b")], [("user", "last")]]
@@ -54,7 +55,8 @@ def test_nulls_ties_and_repeated_rows(spark):
 
 
 def test_a_long_conversation_is_formatted_in_bounded_parts(spark):
-    chat = [(("user", "assistant")[turn // 3 % 2], f"turn {turn}") for turn in range(5_000)] + [("user", "x" * 2_000_000)]
+    chat = [(("user", "assistant")[turn // 3 % 2], f"turn {turn}") for turn in range(5_000)]
+    chat.append(("user", "x" * 2_000_000))
     parts = read_back(format_conversations(frame(spark, TURNS, [(1, turn, *said) for turn, said in enumerate(chat)])))
     assert max(len(row.turns) for row in parts) == 1024
     assert [turn for row in parts for turn in row.turns] == chat

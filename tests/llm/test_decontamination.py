@@ -41,9 +41,11 @@ def brute_force(texts, items):
 def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
     item = [f"w{n}" for n in range(13)]
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    texts = ["before " + " ".join("other" if at in changed else word for at, word in enumerate(item)) for changed in changes]
+    texts = [" ".join("other" if at in changed else word for at, word in enumerate(item)) for changed in changes]
+    texts = [f"before {text}" for text in texts]
     flagged = flag_contamination(texts_frame(spark, texts), benchmark_frame(spark, [" ".join(item)]))
-    assert [row.contaminated for row in flagged.orderBy("doc_id").collect()] == [len(changed) == 2 for changed in changes]
+    verdicts = [row.contaminated for row in flagged.orderBy("doc_id").collect()]
+    assert verdicts == [len(changed) == 2 for changed in changes]
 
 
 @pytest.mark.parametrize("broadcast_rows", [200_000, 10])

@@ -13,7 +13,8 @@ LABELLED = [(prose(n, 80, language), language) for n in range(20) for language i
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_languages(frame(spark, "text string, lang string", [*LABELLED, ("abc", None), (None, "fr"), ("1", "es")]))
+    useless = [("abc", None), (None, "fr"), ("1", "es")]
+    return train_languages(frame(spark, "text string, lang string", LABELLED + useless))
 
 
 def plain_profile(text, dimensions):

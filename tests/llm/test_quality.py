@@ -49,7 +49,8 @@ def test_a_flood_of_copies_does_not_condemn_the_other_documents(spark):
 
 def test_base_rules_decide_at_their_limits(spark):
     distinct = [f"w{n}" for n in range(60)]
-    texts = {"49": distinct[:49], "50": distinct[:50], "half": distinct[:45] + distinct[:15], "more": distinct[:44] + distinct[:16]}
+    texts = {"49": distinct[:49], "50": distinct[:50]}
+    texts |= {"half": distinct[:45] + distinct[:15], "more": distinct[:44] + distinct[:16]}
     rows = [(name, " ".join(words), "en", "web") for name, words in texts.items()] + [("null", None, "xx", "web")]
     judged = judge_quality(frame(spark, GROUPED, rows)).collect()
     assert {row.doc_id for row in judged if row.base_failed} == {"49", "more", "null"}

@@ -41,7 +41,7 @@ def shaped_spans(text):
 
 def test_well_known_shapes_equal_their_plain_patterns(spark, vocabulary):
     generator = random.Random(0)
-    bits = ["Token", "api_key", "PASSWD", "ſecret", "=", ":", " ", "'", "AKIA", "ABCD1234", "0a1b2c3d4e5f", "x", "😀", "\n"]
+    bits = ["Token", "api_key", "PASSWD", "ſecret", *"=: '", "AKIA", "ABCD1234", "0a1b2c3d4e5f", *"x😀\n"]
     texts = [*ODD_TEXTS, "token=token = abcdef", *("".join(generator.choices(bits, k=40)) for _ in range(500))]
     texts.append(f"{prose(1, 100_000)} password: hunter22")
     found = find_secrets(texts_frame(spark, texts), vocabulary).orderBy("doc_id").collect()

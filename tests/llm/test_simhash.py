@@ -78,11 +78,13 @@ def test_a_long_list_yields_a_forest_and_not_its_pairs():
 
 
 def test_odd_texts_have_defined_fingerprints(either_session):
-    texts = [*ODD_TEXTS, "a B", "one two THREE", "É é é", *[prose(1, 40_000)] * 2, *[f"{prose(2, 900)} {n}" for n in range(40)]]
+    texts = [*ODD_TEXTS, "a B", "one two THREE", "É é é", *[prose(1, 40_000)] * 2]
+    texts += [f"{prose(2, 900)} {n}" for n in range(40)]
     prints = dict(enumerate(map(plain_fingerprint, texts)))
     leaders = smallest_reachable(prints, all_links(prints))
     rows = near_duplicate_groups(texts_frame(either_session, texts)).collect()
-    assert_same_rows([(n, value % 2**64, leader) for n, value, leader in rows], [(n, prints[n], leaders[n]) for n in prints])
+    unsigned = [(n, value % 2**64, leader) for n, value, leader in rows]
+    assert_same_rows(unsigned, [(n, prints[n], leaders[n]) for n in prints])
 
 
 def test_exactly_one_row_of_each_group_stays(either_session):
