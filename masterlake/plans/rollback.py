@@ -37,13 +37,14 @@ def withdraw_run(lake: Lake, run_id: str) -> None:
     silver.extend_silver(lake)
     label, quarantine = uuid4().hex, silver.quarantine_table(lake)
     with Staging(lake.spark) as staging:
-        started = side_by_side(lake.spark, [partial(_Withdrawal, lake, n, run_id, staging) for n in lake.settings.tables])
-        affected = {withdrawal.name: withdrawal for withdrawal in started if withdrawal.key_count}
+        starts = [partial(_Withdrawal, lake, name, run_id, staging) for name in lake.settings.tables]
+        affected = {part.name: part for part in side_by_side(lake.spark, starts) if part.key_count}
         if not affected:
             return
         record_withdrawal(lake, list(affected), run_id, label)
         held, source = quarantine.read(), F.col("_source_bronze_table")
-        mended = side_by_side(lake.spark, [partial(w.run, held.where(source == n), label) for n, w in affected.items()])
+        runs = [partial(part.run, held.where(source == name), label) for name, part in affected.items()]
+        mended = side_by_side(lake.spark, runs)
         quarantine.replace(union_wide([held.where(~source.isin(*affected)), *mended]), silver.present_origin(lake))
 
 
@@ -124,8 +125,8 @@ def _effects(lake: Lake, name: str, run_id: str, staging: Staging) -> DataFrame:
         F.min(candidate).alias("old"),
         F.min(F.when(~gone, candidate)).alias("new"),
     )
-    compared = with_costly_columns(per_key.where(filled("business_key")), changed=differing_fields("old", "new", values))
-    return compared.where("withdrawn_rows > 0").selectExpr(
+    compared = with_costly_columns(per_key, changed=differing_fields("old", "new", values))
+    return compared.where(filled("business_key") & (F.col("withdrawn_rows") > 0)).selectExpr(
         "business_key",
         "withdrawn_rows",
         "remaining_rows - int(new IS NOT NULL) AS quarantine_rows",
@@ -140,4 +141,4 @@ def _of_run(run_id: str) -> Column:
 
 
 def _archive(lake: Lake, name: str) -> Table:
-    return lake.table("bronze", f"{name}_withdrawn", f"Rows of faulty runs, withdrawn from {name}", quality="quarantine")
+    return lake.table("bronze", f"{name}_withdrawn", f"Rows withdrawn from {name}", quality="quarantine")

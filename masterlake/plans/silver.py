@@ -57,7 +57,13 @@ def extend_silver(lake: Lake) -> None:
 
 
 def append_to_silver(
-    lake: Lake, name: str, bronze: DataFrame, label: str, quarantine: Table, time: Column, known: DataFrame | None = None
+    lake: Lake,
+    name: str,
+    bronze: DataFrame,
+    label: str,
+    quarantine: Table,
+    time: Column,
+    known: DataFrame | None = None,
 ) -> None:
     """Append the first valid row of each new key to the silver table, and all other rows to ``quarantine``.
 

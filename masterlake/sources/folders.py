@@ -7,6 +7,7 @@ Azure and HDFS), and cut a long file into pieces that are each a CSV file of the
 
 import re
 import sys
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import quote
 
@@ -28,7 +29,6 @@ _ENTRIES = pa.schema(
     {"folder": pa.string(), "name": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "millis": pa.int64()}
 )
 _LINE_END = re.compile(rb"\r\n?|\n")
-_BYTE_ORDER_MARK = "﻿".encode()
 _LOOK_AHEAD = 4096
 _BATCH_BYTES = 8 * 2**20
 
@@ -44,7 +44,10 @@ def list_files(root: SharedPath, folders: Sequence[str] | None = None) -> DataFr
         file_system, base = _connect(uri)
         for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
             found = file_system.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True))
-            rows = [(folder, e.base_name, e.type == FileType.Directory, e.size, (e.mtime_ns or 0) // 10**6) for e in found]
+            rows = [
+                (folder, entry.base_name, entry.type == FileType.Directory, entry.size, (entry.mtime_ns or 0) // 10**6)
+                for entry in found
+            ]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ENTRIES)))
 
     levels, pending = [], listing(spark, "folder", [""] if folders is None else folders)
@@ -110,7 +113,7 @@ class _Lines:
         while start < self._size:
             end = self._line_start(start + 1)
             line = self._read(start, end).rstrip(b"\r\n")
-            if (line if start else line.removeprefix(_BYTE_ORDER_MARK)).strip(b" \t"):
+            if (line if start else line.removeprefix(BOM_UTF8)).strip(b" \t"):
                 return line, end
             start = end
         return b"", self._size

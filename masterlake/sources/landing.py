@@ -1,4 +1,4 @@
-"""The landing zone: a tree of real files, or a Parquet table of ``file_path``, ``folder``, ``modified_at``, ``content``."""
+"""The landing zone: a tree of real files, or a Parquet table with each file's path, folder, time and content."""
 
 import math
 from dataclasses import dataclass, replace
@@ -88,7 +88,7 @@ class FolderLanding(Landing):
         if numbered:
             # Only files of several pieces are read twice: first to count each piece's lines, less a repeated header.
             lines = F.size(split_lines(F.col("content"))) - F.expr("if(start = 0, 1, 2)")
-            counted = self._read(ranges.where(f"size_bytes > {size}")).select("file_path", "start", lines.alias("lines"))
+            counted = self._read(ranges.where(f"size_bytes > {size}")).withColumn("lines", lines)
             before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("start")) - F.col("lines")
             offsets = counted.select("file_path", "start", (before - 1).alias("line_offset")).where("start > 0")
             ranges = ranges.join(offsets, ["file_path", "start"], "left").fillna({"line_offset": 0})

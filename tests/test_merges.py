@@ -58,7 +58,7 @@ def test_a_late_change_splits_a_stored_version(spark, new_run):
 
 
 @EACH_MERGE
-def test_a_replay_writes_nothing_and_other_rows_under_its_number_are_refused(spark, new_run, tmp_path, merge, read, name):
+def test_a_replay_writes_nothing_and_a_reused_number_is_refused(spark, new_run, tmp_path, merge, read, name):
     rows = [change("m", "A", 1), change("bad", None, 1)]
     merge(new_run(), frame(spark, "z_material", rows), 1)
     files = set((tmp_path / "tables").rglob("*"))
@@ -73,7 +73,8 @@ def test_a_replay_writes_nothing_and_other_rows_under_its_number_are_refused(spa
 @EACH_MERGE
 def test_a_small_batch_writes_a_small_share_of_the_table(spark, new_run, merge, read, name):
     lake, one = new_run(), frame(spark, "z_material", [change("7", "A", 1)])
-    merge(lake, one.withColumn("material_id", F.explode(F.expr("transform(sequence(1, 50000), n -> md5(string(n)))"))), 1)
+    many_ids = F.expr("explode(transform(sequence(1, 50000), n -> md5(string(n))))")
+    merge(lake, one.withColumn("material_id", many_ids), 1)
     before = stored_files(lake.table("silver", name))
     merge(lake, one, 2)
     after = stored_files(lake.table("silver", name))

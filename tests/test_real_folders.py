@@ -19,7 +19,8 @@ from tests.odd_tables import odd_rows
 
 RULES = {"parts": TableRules(columns="id")}
 # The files' contents are made up for the tests.
-FILES = {"a.csv": "id\n1", "_b.csv": "id\n2", ".c.csv": "id\n3", "empty.csv": "", "long é%.csv": "id\r\n" + "4\r\n" * 1335}
+FILES = {"a.csv": "id\n1", "_b.csv": "id\n2", ".c.csv": "id\n3", "empty.csv": ""}
+FILES["long é%.csv"] = "id\r\n" + "4\r\n" * 1335
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,8 @@ def test_a_report_does_not_depend_on_how_files_are_kept(cutting, new_run, land,
     for path, _, arrived, content in odd_rows(seed=1)["landing_files"]:
         seconds = (arrived - arrived.replace(1970, 1, 1, 0, 0, 0, 0)).total_seconds()
         os.utime(land(path.removeprefix("landing/"), content), (seconds, seconds))
-    table = new_run(folders=list(DIMENSIONS), landing_format="parquet", landing_path=table_path(odd_dir, "landing_files"))
+    as_rows = {"landing_format": "parquet", "landing_path": table_path(odd_dir, "landing_files")}
+    table = new_run(folders=list(DIMENSIONS), **as_rows)
     real = REPORTS[report](new_run(cutting, folders=list(DIMENSIONS)))
     paths = {name: F.regexp_replace(name, ".*/(?=landing/)", "") for name in real.columns if name.endswith("_path")}
     assert_same_rows(real.withColumns(paths), REPORTS[report](table))

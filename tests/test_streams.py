@@ -83,7 +83,8 @@ def test_a_batch_reads_stored_keys_only_if_the_stream_started_on_them(spark, new
     def deliver(name, *codes):
         rows = [bronze_row("z_prfcent", profit_center_cd=code) for code in codes]
         write_rows(Path(arrivals) / "z_prfcent.parquet" / name, "z_prfcent", rows)
-        keep_first_arrivals(new_run(checkpoint_path=checkpoints), "z_prfcent", stream_table(spark, arrivals, "z_prfcent"))
+        lake = new_run(checkpoint_path=checkpoints)
+        keep_first_arrivals(lake, "z_prfcent", stream_table(spark, arrivals, "z_prfcent"))
 
     checkpoints = f"{arrivals}-checkpoints"
     deliver("first.parquet", "a", "b")
