@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from masterlake.functions.names import table_name, table_name_of
 from masterlake.lake import Lake
 from masterlake.sources.csv_files import LOADED
-from masterlake.storage.tables import Table
+from masterlake.storage.tables import UNLABELLED, Table
 
 LANDING_LOG = "landing_log"
 WITHDRAWN = "WITHDRAWN"
@@ -35,7 +35,9 @@ def record_load(lake: Lake, headers: DataFrame, load_id: str, loaded_at: Column)
         loaded_at.alias("loaded_at"),
     )
     log = log_table(lake)
-    log.append(entries, load_id)
+    if not log.has(load_id):
+        log.compact(UNLABELLED, lake.settings.compact_after)
+        log.append(entries, load_id)
     return log.read_batch(load_id)
 
 

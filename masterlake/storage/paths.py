@@ -37,8 +37,17 @@ class SharedPath:
         """The sorted names in this folder that match a glob; none if the folder does not exist."""
         if not self.exists():
             return []
-        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path, matching))
+        matching = self._java("org.apache.hadoop.fs.GlobFilter")(pattern)
+        # One call fetches all names, however many batches a long-running stream has left here.
+        statuses = self._file_system.listStatus(self._path, matching)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def file_size(self) -> int | None:
+        """The bytes of this file; ``None`` for a folder."""
+        status = self._file_system.getFileStatus(self._path)
+        return status.getLen() if status.isFile() else None
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
@@ -70,9 +79,12 @@ class SharedPath:
             self.create_text(text)
         return self.read_text()
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _file_system(self):

@@ -109,20 +109,14 @@ class Table(_ExternalTable):
     def read(self) -> DataFrame:
         """The table by its name. A catalog that missed the last write, as after a stop, is put right first."""
         with self._changing:
-            latest = latest_version(self.location)
-            if latest and latest != self._published:
-                if self._catalog_entry().get("Location", "").endswith(f"/{self.location.name}/{latest.path.name}"):
-                    self.spark.catalog.refreshTable(self.name)
-                    self._published = latest
-                else:
-                    files = self.spark.read.parquet(latest.path.uri, mergeSchema=True, recursiveFileLookup=True)
-                    self._publish(latest, files.schema)
+            self._catch_up()
             return self.spark.read.table(self.name)
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows of one appended batch."""
         batch = find_version(latest_version(self.location).path, label)
-        return self.spark.read.schema(self.read().schema).parquet(batch.path.uri)
+        columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in self._stored_types().items())
+        return self.spark.read.schema(columns).parquet(batch.path.uri)
 
     def read_parts(self) -> tuple[DataFrame, DataFrame | None]:
         """The rows of the last ``replace``, and those appended since, if any."""
@@ -171,8 +165,23 @@ class Table(_ExternalTable):
         if len(self.labels()) > after:
             self.replace((rows or self.read)(), label)
 
+    def _catch_up(self) -> None:
+        latest = latest_version(self.location)
+        if latest and latest != self._published:
+            if self._catalog_entry().get("Location", "").endswith(f"/{self.location.name}/{latest.path.name}"):
+                self.spark.catalog.refreshTable(self.name)
+                self._published = latest
+            else:
+                files = self.spark.read.parquet(latest.path.uri, mergeSchema=True, recursiveFileLookup=True)
+                self._publish(latest, files.schema)
+
+    def _stored_types(self) -> dict[str, str]:
+        with self._changing:
+            self._catch_up()
+            return {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE {self.name}").collect()}
+
     def _widen(self, schema: StructType) -> None:
-        stored = dict(self.read().dtypes)
+        stored = self._stored_types()
         if changed := [f.name for f in schema if f.name in stored and stored[f.name] != f.dataType.simpleString()]:
             raise ValueError(f"cannot append to {self.name}: columns {changed} have other types there")
         if added := [column for column in schema if column.name not in stored]:

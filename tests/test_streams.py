@@ -50,10 +50,12 @@ def batch_result(odd_dir):
         yield lambda name: connection.sql(sql_statements()[name]).fetchall()
 
 
-def test_arriving_files_are_loaded_once(new_run, arrivals, run_with_a_stop, batch_result):
+@pytest.mark.parametrize("compact_after", [200, 1])
+def test_arriving_files_are_loaded_once(new_run, arrivals, run_with_a_stop, batch_result, compact_after):
     landing_path = f"{arrivals}/landing_files.parquet"
     settings = {"folders": "z_prfcent", "landing_format": "parquet", "landing_path": landing_path}
-    run_with_a_stop(lambda: ingest_files(new_run(**settings)), "z_prfcent")
+    run_with_a_stop(lambda: ingest_files(new_run(**settings, compact_after=compact_after)), "z_prfcent")
+    assert len(new_run().table("bronze", "landing_log").labels()) <= compact_after + 1
     loaded = new_run().read("bronze", "z_prfcent").drop("_ingestion_time", "_load_date", "_pipeline_run_id")
     assert_same_rows(loaded, batch_result("stream_bronze_ingest"))
 
