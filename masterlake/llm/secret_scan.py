@@ -78,7 +78,7 @@ class Scanner:
     def _spans(self, text: str) -> Iterator[Span]:
         for match in _ASSIGNMENT.finditer(text):
             if len(match[2]) >= _SHORTEST_VALUE:
-                yield Span("assign", *match.span())
+                yield Span("assign", *match.span(2))
         for kind, shape in _SHAPES.items():
             yield from (Span(kind, *match.span()) for match in shape.finditer(text))
         for match in self._candidates.finditer(text):
@@ -94,7 +94,7 @@ def find_secrets(docs: DataFrame, vocabulary: Vocabulary, *, text_column: str =
     """Every row with ``secrets``: an array of ``kind``, ``start`` and ``end`` (code points, the end exclusive).
 
     Spans are ordered by start and then as in ``KINDS``. Those of one kind never overlap. An ``assign`` span covers
-    name and value. ``limits`` go to the ``Scanner``. A null text has no spans, an input column called ``secrets`` is
+    just the value. ``limits`` go to the ``Scanner``. A null text has no spans, an input column called ``secrets`` is
     replaced, and no rows give none. Nothing is shuffled.
     """
 

@@ -42,7 +42,7 @@ def test_the_tokens_spell_the_clean_corpus(spark, tmp_path, vocabulary):
     write_tables(spark, tmp_path, [*CLEAN.items(), *PLANTED.items(), (3, CLEAN[3])])
     result = corpus_pipeline.run(spark, str(tmp_path))
     spelled = decode_ids("token_ids", vocabulary).cast("string")
-    expected = CLEAN | {25: f"{prose('key', 100)} [REDACTED]"}
+    expected = CLEAN | {25: f"{prose('key', 100)} password = [REDACTED]"}
     assert_same_rows(
         result.select("doc_id", spelled, "n_chars", "decodes_to_text", "key"),
         [(n, text, len(text), True, "extra") for n, text in expected.items()],

@@ -31,7 +31,7 @@ def random_key(seed, length=32, alphabet=string.ascii_letters + string.digits):
 
 def shaped_spans(text):
     spans = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, (pattern, group, shortest) in SHAPES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -87,7 +87,7 @@ def test_very_long_runs_are_scanned_whole(scanner):
 def test_redaction_hides_overlapping_spans_once_and_leaves_the_rest(spark, vocabulary):
     rows = [(f'😀 token = "{"ab12" * 8}" and {random_key(2)}.', 0), ("clean", -1), (None, None)]
     redacted = redact_secrets(frame(spark, "text string, size long", rows), vocabulary, length_column="size")
-    assert_same_rows(redacted, [('😀 [REDACTED]" and [REDACTED].', 29), *rows[1:]])
+    assert_same_rows(redacted, [('😀 token = "[REDACTED]" and [REDACTED].', 38), *rows[1:]])
 
 
 def test_the_query_reports_every_document(spark, usual_dir):
