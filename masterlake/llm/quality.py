@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from masterlake.llm.columns import WORD, indexes, let, matches, unused_name, with_fields
+from masterlake.llm.columns import WORD, document_key, indexes, let, matches, unused_name, with_fields
 from masterlake.operators.skew import lookup_counted
 from masterlake.storage.scratch import Staging
 
@@ -26,6 +26,7 @@ class Rule(NamedTuple):
     two_sided: bool = False
 
 
+GROUPS = ("lang", "source")
 RULES = {
     "word_length": Rule("word_chars", "n_words", 0.6, two_sided=True),
     "symbols": Rule("n_symbols", "n_words", 0.03),
@@ -63,7 +64,7 @@ def text_counts(text: Column | str) -> Column:
 
 def judge_quality(
     docs: DataFrame,
-    groups: Sequence[str] = ("lang", "source"),
+    groups: Sequence[str] = GROUPS,
     rules: Mapping[str, Rule] = RULES,
     *,
     text_column: str = "text",
@@ -83,7 +84,7 @@ def judge_quality(
     read once and never shuffled.
     """
     staging = Staging(docs.sparkSession)
-    counts, row_count = staging.store_and_count(with_fields(docs, text_counts(text_column)).drop(text_column))
+    counts = staging.store(with_fields(docs, text_counts(text_column)).drop(text_column))
     group, fences = unused_name(counts, "group"), unused_name(counts, "fences")
     fitted = fit_fences(counts, groups, rules, reach, min_group).toDF(group, fences)
     table, group_count = staging.store_and_count(fitted)
@@ -99,6 +100,22 @@ def judge_quality(
     return joined.withColumns(verdict).drop(group, fences)
 
 
+def drop_low_quality(
+    docs: DataFrame,
+    groups: Sequence[str] = GROUPS,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    **options: object,
+) -> DataFrame:
+    """The rows that ``judge_quality`` keeps with these options, unchanged and with their texts."""
+    key = unused_name(docs, "key")
+    keyed = docs.withColumn(key, F.struct(document_key(id_column, text_column), *groups))
+    judged = judge_quality(keyed.select(key, text_column, *groups), groups, text_column=text_column, **options)
+    failed, count = Staging(docs.sparkSession).store_and_count(judged.where("NOT kept").select(key).distinct())
+    return lookup_counted(keyed, failed, [key], count, "anti").drop(key)
+
+
 def fit_fences(
     counts: DataFrame, groups: Sequence[str], rules: Mapping[str, Rule], reach: float, min_group: int
 ) -> DataFrame:

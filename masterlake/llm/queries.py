@@ -14,7 +14,7 @@ from masterlake.llm.secret_scan import KINDS, PATTERN_KINDS, find_secrets
 from masterlake.llm.sharding import assign_shards, shard_of
 from masterlake.llm.simhash import near_duplicate_groups
 from masterlake.llm.substrings import remove_repeated_passages
-from masterlake.llm.tables import held_out, read_corpus_table
+from masterlake.llm.tables import held_out, read_corpus_table, spread_documents
 from masterlake.llm.toxicity import score_toxicity, train_toxicity
 from masterlake.llm.vocabulary import load_vocabulary
 
@@ -25,7 +25,7 @@ REPEATED_PASSAGES_SQL = (files(__package__) / "sql" / "repeated_passages.sql").r
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of eight, its slot there, and its shard once a ninth is added."""
-    sized = _documents(spark, data_dir).select(
+    sized = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id", (F.length(utf8("text")).cast("long") + 1).alias("size"), F.crc32(utf8("text")).alias("text_crc32")
     )
     grown = shard_of("doc_id", (*SHARD_WEIGHTS, 1.0))
@@ -35,7 +35,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words or more that occur twice in the corpus."""
-    cut = remove_repeated_passages(_documents(spark, data_dir), window=35)
+    cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), window=35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
@@ -98,4 +98,4 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more)
+    return spread_documents(spark, data_dir).select("doc_id", "text", *more)

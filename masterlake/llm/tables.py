@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masterlake.sources.datasets import table_path
+from masterlake.storage.paths import SharedPath
+
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,6 +14,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``documents`` for work on every word. A single small file is one row group, and is dealt out to all cores."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    size = SharedPath(spark, table_path(data_dir, "documents")).file_size()
+    return docs.repartition(spark.sparkContext.defaultParallelism) if size and size < _ROW_GROUP_BYTES else docs
+
+
 def held_out() -> Column:
     """True for the third of the documents from which no model learns. A null ``doc_id`` is not among them."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)

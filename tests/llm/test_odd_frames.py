@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from masterlake.llm.bpe import encode_documents
 from masterlake.llm.decontamination import drop_contaminated, flag_contamination
 from masterlake.llm.language import identify_languages, train_languages
-from masterlake.llm.quality import judge_quality
+from masterlake.llm.quality import drop_low_quality, judge_quality
 from masterlake.llm.secret_scan import find_secrets, redact_secrets
 from masterlake.llm.sharding import assign_shards
 from masterlake.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -43,6 +43,7 @@ OPERATORS = {
     "near duplicate groups": near_duplicate_groups,
     "without near duplicates": drop_near_duplicates,
     "quality": judge_quality,
+    "without low quality": drop_low_quality,
     "languages": lambda docs: identify_languages(docs, train_languages(docs)),
     "toxicity": lambda docs: score_toxicity(docs, train_toxicity(docs, labels(docs))),
     "contamination": lambda docs: flag_contamination(docs, items(docs)),

@@ -2,7 +2,7 @@ import random
 from collections import Counter
 
 from masterlake.llm import queries
-from masterlake.llm.quality import judge_quality, text_counts
+from masterlake.llm.quality import drop_low_quality, judge_quality, text_counts
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import ODD_TEXTS, assert_native, prose, table_rows, texts_frame, words_of
 
@@ -40,6 +40,8 @@ def test_the_same_text_passes_in_one_source_and_fails_in_another(either_session)
     failed = judge_quality(frame(either_session, GROUPED, rows)).where("NOT kept").collect()
     assert {row.doc_id for row in failed} == {"in news", "in a tiny source"}
     assert all("symbols" in row.failed_rules and not row.base_failed for row in failed)
+    kept = drop_low_quality(frame(either_session, GROUPED, rows))
+    assert_same_rows(kept, [row for row in rows if row[0] not in ("in news", "in a tiny source")])
 
 
 def test_a_flood_of_copies_does_not_condemn_the_other_documents(spark):
