@@ -16,7 +16,7 @@ from masterlake.llm.decontamination import drop_contaminated
 from masterlake.llm.language import drop_unidentified, train_languages
 from masterlake.llm.secret_scan import redact_secrets
 from masterlake.llm.simhash import drop_near_duplicates
-from masterlake.llm.tables import held_out, read_corpus_table
+from masterlake.llm.tables import held_out, read_corpus_table, spread_documents
 from masterlake.llm.vocabulary import load_vocabulary
 from masterlake.session import build_session
 from masterlake.storage.scratch import Staging
@@ -60,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. A stage's files are removed once the next one is written."""
-    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
+    docs, earlier = spread_documents(spark, sf_dir), None
     for _, stage in STAGES:
         staging = Staging(spark)
         docs = staging.store(stage(spark, docs, sf_dir))
