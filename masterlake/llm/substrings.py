@@ -53,8 +53,10 @@ def remove_repeated_passages(
     These replace input columns of the same names; other columns are kept. Each row is a document, whatever its id,
     so repeated rows are copies of each other. A null text has no words, and an empty input gives no rows.
 
-    A task holds ``block_bytes`` of text, or the windows of ``slice_bytes`` of text, at a time, and needs about twenty
-    times the former in memory. Windows count as equal if their 128-bit fingerprints are.
+    Rows are dealt out by id and text. A task holds ``block_bytes`` of text, or the windows of ``slice_bytes`` of text,
+    at a time, and needs about twenty times the former in memory. Each block sends each slice one row, so beyond a
+    terabyte raise both with the square root of the corpus, which keeps those rows well filled; neither changes a
+    result. Windows count as equal if their 128-bit fingerprints are.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -9,7 +9,7 @@ than an insult saves. So the toxic dictionary is trained on the wording that set
 one on the harmless wording that resembles it most, and a window is as short as a word.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
