@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from masterlake.operators.frames import union_all
 from masterlake.operators.skew import lookup
-from masterlake.storage.scratch import LoopState
+from masterlake.storage.scratch import LoopState, Staging
 
 
 def follow_links(links: DataFrame, *, with_path: bool = False) -> DataFrame:
@@ -23,25 +24,26 @@ def follow_links(links: DataFrame, *, with_path: bool = False) -> DataFrame:
         length: The number of nodes on the walk, both ends included.
         path: With ``with_path``, those nodes from ``last`` back to this one.
     """
-    loop = LoopState(links.sparkSession)
-    walks, counts = loop.advance(
-        links.select(
-            "node",
-            "target",
-            F.col("target").alias("ahead"),
-            F.col("node").alias("last"),
-            F.lit(1).cast("long").alias("length"),
-            (F.array("node") if with_path else F.lit(None).cast("array<string>")).alias("path"),
-            F.isnotnull("target").alias("open"),
-        ),
-        open=F.count_if("open"),
+    staging = Staging(links.sparkSession)
+    start = links.select(
+        "node",
+        "target",
+        F.col("target").alias("ahead"),
+        F.col("node").alias("last"),
+        F.lit(1).cast("long").alias("length"),
+        (F.array("node") if with_path else F.lit(None).cast("array<string>")).alias("path"),
+        F.isnotnull("target").alias("open"),
     )
-    # While any open walk has an end, the one nearest to its end closes. A pass that closes none leaves only loops.
-    was_open = None
-    while counts["open"] not in (0, was_open):
-        was_open = counts["open"]
-        walks, counts = loop.advance(_double_walks(walks, was_open), open=F.count_if("open"))
-
+    latest, still_open = staging.store_and_count(start, F.col("open"))
+    # A pass writes only the walks that were open. While any has an end, the one nearest to its end closes, so a pass
+    # that closes none leaves only loops.
+    finished, was_open = [], None
+    while still_open not in (0, was_open):
+        doubled = _double_walks(latest.where("open"), union_all([*finished, latest]), still_open)
+        finished, was_open = [*finished, latest.where("NOT open")], still_open
+        latest, still_open = staging.store_and_count(doubled, F.col("open"))
+
+    walks = union_all([*finished, latest])
     results = {"last": "last", "dangling": "ahead", "length": "length"} | ({"path": "path"} if with_path else {})
     ended = [F.when(~F.col("open"), F.col(source)).alias(name) for name, source in results.items()]
     return walks.select("node", "target", F.col("open").alias("looped"), *ended)
@@ -87,9 +89,9 @@ def _with_next(state: DataFrame, hop: Column, columns: Sequence[str], row_count:
     return joined.withColumn("next", F.when(hop.isNotNull(), F.col("next")))
 
 
-def _double_walks(walks: DataFrame, open_walks: int) -> DataFrame:
-    hop = F.when(F.col("open"), F.col("ahead"))
-    return _with_next(walks, hop, ["ahead", "last", "length", "path", "open"], open_walks).selectExpr(
+def _double_walks(open_walks: DataFrame, walks: DataFrame, open_count: int) -> DataFrame:
+    onward = walks.selectExpr("node AS hop", "(ahead, last, length, path, open) AS next")
+    return lookup(open_walks.withColumn("hop", F.col("ahead")), onward, ["hop"], row_count=open_count).selectExpr(
         "node",
         "target",
         "if(next IS NULL, ahead, next.ahead) AS ahead",

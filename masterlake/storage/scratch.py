@@ -64,10 +64,10 @@ class Staging:
         """The stored rows. A reader that filters on the column ``partition_by`` opens only its own share."""
         return _written(rows, OwnFolder(self._folder.path, "rows"), partition_by)
 
-    def store_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """The stored rows and their number, which is taken during the write."""
-        observation = Observation()
-        stored = self.store(rows.observe(observation, F.count("*").alias("rows")))
+    def store_and_count(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+        """The stored rows and their number, or that of those that meet a condition. It is taken during the write."""
+        observation, count = Observation(), F.count("*") if condition is None else F.count_if(condition)
+        stored = self.store(rows.observe(observation, count.alias("rows")))
         return stored, observation.get["rows"]
 
 
