@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masterlake.operators.frames import with_costly_columns
-from masterlake.operators.skew import find_hot_keys, lookup, salted_join
+from masterlake.operators.skew import find_hot_keys, lookup, salted_join, shuffle_partitions
 from masterlake.storage.scratch import Staging, materialize
 
 # A key is taken from about this many words, of which at most the second number may be skipped.
@@ -51,7 +51,7 @@ def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
         .where(F.floor(size * least.denominator / least.numerator) > size)
     )
 
-    keys = _keys(as_larger, least).toDF("key", "a", "size_a", "unskipped_a")
+    keys = materialize(_keys(as_larger, least).toDF("key", "a", "size_a", "unskipped_a"))
     met = lookup(keys, _keys(as_smaller, least).toDF("key", "b", "size_b", "unskipped_b"), ["key"], "inner")
     needed = _ceiling(least / (1 + least), F.col("size_a") + F.col("size_b"))
     possible = met.where("(size_a, a) > (size_b, b)").where(F.least("unskipped_a", "unskipped_b") >= needed)
@@ -73,7 +73,9 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     words = sets.selectExpr("id", "explode(words) AS word").withColumn("word", F.xxhash64("word"))
     counted = lookup(words, words.groupBy("word").count(), ["word"], "inner")
     in_order = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    return materialize(counted.groupBy("id").agg(F.count("*").alias("size"), in_order.alias("words")))
+    # Making keys costs far more than reading words, so Spark must not merge these small tasks.
+    by_set = counted.repartition(shuffle_partitions(sets.sparkSession), "id").groupBy("id")
+    return materialize(by_set.agg(F.count("*").alias("size"), in_order.alias("words")))
 
 
 def _cut(larger: Column, least: Fraction) -> Column:
