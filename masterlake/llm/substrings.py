@@ -33,6 +33,8 @@ from masterlake.operators.skew import shuffle_partitions
 # One odd multiplier for each row of the sketch. With three counters per entry, 2% of single windows are suspected.
 _ROW_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _COUNTERS_PER_ENTRY = 3
+# The least and the most text that a task is given.
+_TASK_BYTES = (2**17, 2**27)
 _ADDRESS = "block int, slice int"
 _RESULT = "n_words long, n_removed long, kept_text string"
 
@@ -61,7 +63,8 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window has at least one word")
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 1
-    tasks = max(shuffle_partitions(docs.sparkSession), math.ceil(size / 2**27))
+    most_tasks, fewest_tasks = (math.ceil(size / share) for share in _TASK_BYTES)
+    tasks = min(max(shuffle_partitions(docs.sparkSession), fewest_tasks), most_tasks)
     blocks, slices = (tasks * math.ceil(size / limit / tasks) for limit in (block_bytes, slice_bytes))
 
     carried = docs.drop(text_column, *StructType.fromDDL(_RESULT).names).columns
