@@ -83,9 +83,10 @@ def drop_near_duplicates(
     keyed = docs.withColumn(key, document_key(id_column, text_column))
     named = keyed.select(F.col(key).alias("id"), fingerprint(text_column, shingle_words).alias("fingerprint"))
     kept = _leaders(materialize(named), max_distance).where("id = leader").select(F.col("id").alias(key))
-    # Spark applies the rank filter before the shuffle as well, and the join then needs no second one.
+    # The rank filter also acts before the shuffle. With keys of the very same type, the join needs no second one.
+    keyed = keyed.withColumn(key, F.col(key).cast(kept.schema[key].dataType))
     once = keyed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(rank) == 1)
-    return once.join(kept, key, "semi").drop(key, rank)
+    return once.join(kept, key).drop(key, rank)
 
 
 def fingerprint_links(

@@ -16,7 +16,7 @@ from masterlake.llm.simhash import (
     spanning_forest,
 )
 from tests.helpers import assert_same_rows, frame
-from tests.llm.corpus import ODD_TEXTS, prose, table_rows, texts_frame, words_of
+from tests.llm.corpus import ODD_TEXTS, plan_of, prose, table_rows, texts_frame, words_of
 
 
 def plain_fingerprint(text):
@@ -94,6 +94,11 @@ def test_exactly_one_row_of_each_group_stays(either_session):
     assert_same_rows(kept, [(3, f"{a} more"), (5, b), (5, c), (None, d)])
 
 
+def test_dropping_shuffles_the_texts_once(strained):
+    plan = plan_of(drop_near_duplicates(texts_frame(strained, ["a", "b"])))
+    assert "Window" in plan and "Exchange" not in plan.partition("Window")[0]
+
+
 def test_the_query_equals_brute_force(spark, usual_dir):
     prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in table_rows(usual_dir, "documents")}
     leaders = smallest_reachable(prints, all_links(prints))
