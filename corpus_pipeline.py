@@ -21,14 +21,18 @@ from masterlake.llm.vocabulary import load_vocabulary
 from masterlake.session import build_session
 from masterlake.storage.scratch import Staging
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble no language of the corpus more than by chance."""
+    _limit_python_batches(spark)
     return drop_unidentified(docs, train_languages(docs.where(~held_out())))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies, and one of repeated rows."""
+    _limit_python_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -39,16 +43,24 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with a marker in place of each secret. Where that changes a text, ``n_chars`` follows."""
+    _limit_python_batches(spark)
     return redact_secrets(docs, load_vocabulary(), length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by ``token_ids``, ``n_tokens`` and whether the ids decode to it. A null text has no ids."""
+    _limit_python_batches(spark)
     encoded = encode_documents(docs, load_vocabulary(), round_trip=True)
     lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.withColumn("decodes_to_text", lossless).drop("text", "decoded")
 
 
+def _limit_python_batches(spark: SparkSession) -> None:
+    """Batches on their way to Python lie outside the executors' heap, and Spark's default suits narrower rows."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "6m")
+
+
 STAGES = [
     ("language_id", identify_language),
     ("simhash_near_dedup", remove_near_duplicates),
