@@ -21,6 +21,7 @@ from masterlake.llm.columns import with_fields
 from masterlake.llm.kernels import Kernel, as_lists, computed, decoded, utf8
 from masterlake.llm.vocabulary import Vocabulary
 
+# A task encodes this much text at a time. More finds more repeated pre-tokens, and takes more memory.
 _PIECE_BYTES = 8 * 2**20
 
 
