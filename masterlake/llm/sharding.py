@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from masterlake.llm.columns import unused_name
-from masterlake.operators.skew import shuffle_partitions
+from masterlake.llm.numbering import numbered_by_ranges
+from masterlake.operators.skew import find_hot_keys, shuffle_partitions
 
 # Rows are numbered in blocks, several for each task. The table of block offsets is broadcast and has at most this
 # many rows, so this also bounds the number of shards.
@@ -40,15 +41,19 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float], shuffle_b
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
     Slots follow a hash of the key and the ``shuffle_by`` columns, so a shard is in random but repeatable order.
-    Name columns there that tell apart the rows of a frequent key, and they are numbered by many tasks. Rows that
-    agree in all of these get adjacent slots in no set order. Input columns called ``shard`` or ``slot`` are replaced,
-    all others are kept, and an empty input gives no rows. The input is read twice and shuffled once.
+    Rows that agree in all of these get adjacent slots in no set order. Input columns called ``shard`` or ``slot`` are
+    replaced, all others are kept, and an empty input gives no rows. The rows are shuffled once, after two passes over
+    the hashed columns. Where too many agree for one task, they are split between tasks, which also stores the rows.
     """
     shard, order, block, offset = (unused_name(rows, name) for name in ("winner", "order", "block", "offset"))
     winner = shard_of(key, weights)
     blocks = max(1, min(MOST_BLOCKS, _BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)) // len(weights))
     place = _uniform(F.lit("slot"), F.col(key).cast("string"), *shuffle_by)
     placed = rows.withColumns({shard: winner, order: place, block: F.floor(place * blocks)})
+    if find_hot_keys(rows, [key, *shuffle_by]) is not None:
+        ranged = numbered_by_ranges(placed, shard, [order], offset)
+        numbered = ranged.withColumns({"shard": F.col(shard), "slot": F.col(offset)["position"]})
+        return numbered.drop(shard, order, block, offset)
 
     rows_before = F.sum("count").over(Window.partitionBy(shard).orderBy(block)) - F.col("count")
     offsets = placed.groupBy(shard, block).count().select(shard, block, rows_before.alias(offset))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from masterlake.llm import queries
 from masterlake.llm.sharding import assign_shards, shard_of, write_shards
-from tests.helpers import bag, frame
+from tests.helpers import assert_same_rows, bag, frame
 from tests.llm.corpus import assert_native, table_rows
 
 
@@ -71,3 +71,15 @@ def test_the_query_sizes_and_places_every_document(spark, usual_dir):
     assert {row.shard for row in rows} == set(range(8))
     assert all(row.grown_shard in (row.shard, 8) for row in rows)
     assert_gapless(rows)
+
+
+def test_splitting_a_hot_key_moves_no_row(spark, strained):
+    def sharded(session):
+        keys = session.range(3_000, numPartitions=6).selectExpr("if(id % 3 = 0, NULL, id) AS key", "'old' AS slot")
+        return assign_shards(keys, "key", [1, 2, 1])
+
+    in_blocks, in_ranges = sharded(spark), sharded(strained)
+    assert in_ranges.inputFiles() and not in_blocks.inputFiles()
+    assert in_ranges.dtypes == in_blocks.dtypes
+    assert_native(in_ranges)
+    assert_same_rows(in_ranges, in_blocks)
