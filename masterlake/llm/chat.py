@@ -6,10 +6,13 @@ after every ``<`` that is followed by ``|`` or a backslash. No text can then spe
 formulas with other backslashes stay as they are.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from masterlake.llm.columns import let
+from masterlake.llm.numbering import numbered_by_ranges
+from masterlake.operators.frames import union_all
+from masterlake.operators.skew import find_hot_keys
 
 START, END, SEPARATOR, LINE_BREAK = "<|im_start|>", "<|im_end|>\n", "<|im_sep|>", "<|line_break|>"
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
@@ -19,20 +22,26 @@ _SPANS = "array<struct<start: int, end: int>>"
 def format_conversations(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``: the code points (``start``, and ``end`` exclusive)
-    of each text of the ``trained_role``. A part covers ``turns_per_part`` turn numbers, so that no conversation is
-    too long for a task. Usual ones have only part 0; the parts of a longer one are its transcript when put in order.
+    Returns ``conv_id``, ``part``, ``n_parts``, ``formatted`` and ``loss_spans``: the code points (``start``, and
+    ``end`` exclusive) of each text of the ``trained_role``. A part holds ``turns_per_part`` rows, however they are
+    numbered, so that no conversation is too long for a task. Usual ones have only part 0. The parts of a longer one
+    each open a new message, and are its transcript when put in order.
 
-    A null role or text is empty. Rows without a turn number come last, in a null part. Rows with the same number are
-    all kept, ordered by role and text. A null ``conv_id`` is a conversation like any other; no rows give none.
+    A null role or text is empty. Rows without a turn number come last. Rows with the same number are all kept, ordered
+    by role and text. A null ``conv_id`` is a conversation like any other; no rows give none.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    parts = turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).agg(
-        _merged(F.sort_array(F.collect_list(F.struct("turn", role, text)))).alias("messages")
-    )
-    rendered = F.transform("messages", lambda m: F.concat(_header(m), F.array_join(m["texts"], SEPARATOR), F.lit(END)))
-    spans = _loss_spans(F.col("messages"), trained_role)
-    return parts.select("conv_id", "part", F.array_join(rendered, "").alias("formatted"), spans.alias("loss_spans"))
+    if turns_per_part < 1:
+        raise ValueError("a part has at least one turn")
+    said = turns.select("conv_id", "turn", *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
+    order, whole = [F.asc_nulls_last("turn"), "role", "text"], Window.partitionBy("conv_id")
+    position = F.row_number().over(whole.orderBy(*order)) - 1
+    place = F.struct(position.alias("position"), F.count("*").over(whole).alias("count"))
+    if (hot := find_hot_keys(said, ["conv_id"])) is None:
+        routes = [said.withColumn("place", place)]
+    else:
+        spread = numbered_by_ranges(said.where(hot), "conv_id", order, "place")
+        routes = [said.where(~hot).withColumn("place", place), spread]
+    return union_all(_formatted_parts(placed, trained_role, turns_per_part) for placed in routes)
 
 
 def read_turns(formatted: Column) -> Column:
@@ -55,6 +64,17 @@ def text_under_mask(formatted: Column, spans: Column) -> Column:
     return F.array_join(F.transform(texts, _unescaped), "")
 
 
+def _formatted_parts(placed: DataFrame, trained_role: str, turns_per_part: int) -> DataFrame:
+    part = F.floor(F.col("place.position") / turns_per_part).alias("part")
+    n_parts = F.ceil(F.col("place.count") / turns_per_part).alias("n_parts")
+    parts = placed.groupBy("conv_id", part, n_parts).agg(
+        _merged(F.sort_array(F.collect_list(F.struct("place.position", "role", "text")))).alias("messages")
+    )
+    rendered = F.transform("messages", lambda m: F.concat(_header(m), F.array_join(m["texts"], SEPARATOR), F.lit(END)))
+    spans = _loss_spans(F.col("messages"), trained_role)
+    return parts.withColumns({"formatted": F.array_join(rendered, ""), "loss_spans": spans}).drop("messages")
+
+
 def _merged(turns: Column) -> Column:
     """Fold sorted turns into messages, each with the escaped texts of one run of a role."""
 

@@ -2,18 +2,19 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from masterlake.llm.chat import END, LINE_BREAK, SEPARATOR, START, format_conversations, read_turns, text_under_mask
 from tests.helpers import frame
-from tests.llm.corpus import assert_native
+from tests.llm.corpus import assert_native, plan_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 
 
 def read_back(formatted):
     text, spans = F.col("formatted"), F.col("loss_spans")
-    ordered = formatted.orderBy("conv_id", F.asc_nulls_last("part"))
+    ordered = formatted.orderBy("conv_id", "part")
     return ordered.select("*", read_turns(text).alias("turns"), text_under_mask(text, spans).alias("loss")).collect()
 
 
@@ -50,7 +51,7 @@ def test_nulls_ties_and_repeated_rows(spark):
     rows = [(None, None, "user", "last"), *[(None, 1, "user", text) for text in "baa"], (None, 0, None, None)]
     turns = frame(spark, TURNS, rows).withColumns({"part": F.lit("x"), "messages": F.lit(1), "formatted": F.lit(2)})
     parts = read_back(format_conversations(turns))
-    assert [row.turns for row in parts] == [[("", ""), ("user", "a"), ("user", "a"), ("user", "b")], [("user", "last")]]
+    assert [row.turns for row in parts] == [[("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]]
     assert format_conversations(turns.limit(0)).collect() == []
 
 
@@ -60,3 +61,23 @@ def test_a_long_conversation_is_formatted_in_bounded_parts(spark):
     parts = read_back(format_conversations(frame(spark, TURNS, [(1, turn, *said) for turn, said in enumerate(chat)])))
     assert max(len(row.turns) for row in parts) == 1024
     assert [turn for row in parts for turn in row.turns] == chat
+
+
+def test_turns_are_merged_however_far_apart_their_numbers_are(spark):
+    rows = [(1, turn, "user", text) for turn, text in zip([-1, 0, 1024, 1_700_000_000_000, None], "abcde", strict=True)]
+    formatted = format_conversations(frame(spark, TURNS, rows))
+    (row,) = formatted.collect()
+    assert (row.part, row.n_parts, row.formatted) == (0, 1, f"{START}user\n{SEPARATOR.join('abcde')}{END}")
+    assert plan_of(formatted).partition("Initial Plan")[0].count("Exchange") == 1
+
+
+@pytest.mark.parametrize(("conv_id", "turn"), [(1, 7), (None, None)])
+def test_parts_stay_bounded_when_all_rows_tie(either_session, conv_id, turn):
+    chat = [*[("user", "again")] * 600, *[("assistant", f"answer {n}") for n in range(430)]]
+    rows = [*[(conv_id, turn, *said) for said in chat], (2, 0, "user", "alone")]
+    turns = frame(either_session, TURNS, rows).repartition(6)
+    *parts, other = read_back(format_conversations(turns, turns_per_part=100))
+    assert [(row.part, row.n_parts) for row in parts] == [(n, 11) for n in range(11)]
+    assert [len(row.turns) for row in parts] == [100] * 10 + [30]
+    assert [said for row in parts for said in row.turns] == sorted(chat)
+    assert (other.n_parts, other.turns) == (1, [("user", "alone")])
