@@ -27,14 +27,18 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from masterlake.functions.names import quoted
+from masterlake.llm.columns import WORD, matches
 from masterlake.llm.kernels import as_lists
-from masterlake.operators.skew import shuffle_partitions
+from masterlake.operators.skew import lookup_counted, shuffle_partitions
+from masterlake.storage.scratch import materialize
 
 # One odd multiplier for each row of the sketch. With three counters per entry, 2% of single windows are suspected.
 _ROW_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _COUNTERS_PER_ENTRY = 3
 # The least and the most text that a task is given.
 _TASK_BYTES = (2**17, 2**27)
+# What a row weighs beside its text, so that empty ones fill a block too.
+_ROW_BYTES = 16
 _ADDRESS = "block int, slice int"
 _RESULT = "n_words long, n_removed long, kept_text string"
 
@@ -58,21 +62,64 @@ def remove_repeated_passages(
     Rows are dealt out by id and text. A task holds ``block_bytes`` of text, or the windows of ``slice_bytes`` of text,
     at a time, and needs about twenty times the former in memory. Each block sends each slice one row, so beyond a
     terabyte raise both with the square root of the corpus, which keeps those rows well filled; neither changes a
-    result. Windows count as equal if their 128-bit fingerprints are.
+    result. Windows count as equal if their 128-bit fingerprints are. A row that is repeated so often that its copies
+    would overfill a block is dealt only once.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 1
+    carried = docs.drop(text_column, *StructType.fromDDL(_RESULT).names).columns
+    names = [*carried, *StructType.fromDDL(_RESULT).names]
+    text = F.coalesce(text_column, F.lit(""))
+    rows = docs.select(
+        F.xxhash64(id_column, text).alias("digest"),
+        text.alias("text"),
+        *[F.col(quoted(name)).alias(f"carried_{number}") for number, name in enumerate(carried)],
+    )
+    weight = F.sum(F.octet_length("text") + _ROW_BYTES)
+    weights = rows.groupBy("digest").agg(F.count("*").alias("copies"), weight.alias("bytes"))
+    piled = (F.col("copies") > 1) & (F.col("bytes") > block_bytes)
+    size, pile_count = weights.agg(F.coalesce(F.sum("bytes"), F.lit(1)), F.count_if(piled)).first()
+
     most_tasks, fewest_tasks = (math.ceil(size / share) for share in _TASK_BYTES)
     tasks = min(max(shuffle_partitions(docs.sparkSession), fewest_tasks), most_tasks)
     blocks, slices = (tasks * math.ceil(size / limit / tasks) for limit in (block_bytes, slice_bytes))
+    if not pile_count:
+        return _cut_in_blocks(rows, window, tasks, blocks, slices).toDF(*names)
 
-    carried = docs.drop(text_column, *StructType.fromDDL(_RESULT).names).columns
-    dealt = docs.select(
-        F.pmod(F.xxhash64(id_column, text_column), blocks).cast("int").alias("block"),
-        F.coalesce(text_column, F.lit("")).alias("text"),
-        *[F.col(quoted(name)).alias(f"carried_{number}") for number, name in enumerate(carried)],
-    )
+    # One stand-in for each pile shows its windows to the other documents.
+    piles = materialize(weights.where(piled).select("digest"))
+    copies, others = (lookup_counted(rows, piles, ["digest"], pile_count, how) for how in ("semi", "anti"))
+    stand_ins = copies.select("digest", "text").distinct().withColumn("carried_stand_in", F.lit(True))
+    cut = _cut_in_blocks(others.unionByName(stand_ins, allowMissingColumns=True), window, tasks, blocks, slices)
+    real = cut.where("carried_stand_in IS NULL").drop("carried_stand_in")
+    return real.unionByName(_cut_copies(copies, window)).toDF(*names)
+
+
+def count_min(keys: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
+    """Add the counts to a sketch with ``width`` counters per row, and return each key's estimate."""
+    estimates = np.full(len(keys), np.iinfo(np.uint32).max, np.uint32)
+    for multiplier in _ROW_MULTIPLIERS:
+        cells = _scaled(keys * np.uint64(multiplier), width).view(np.int64)
+        counters = np.zeros(width, np.uint32)
+        np.add.at(counters, cells, counts)
+        np.minimum(estimates, counters[cells], out=estimates)
+    return estimates
+
+
+def _cut_copies(copies: DataFrame, window: int) -> DataFrame:
+    """Every window of a text that has a copy is repeated, so only a text too short for one keeps its words."""
+    n_words = F.size("words").cast("long")
+    outcome = {
+        "n_words": n_words,
+        "n_removed": F.when(n_words >= window, n_words).otherwise(0),
+        "kept_text": F.when(n_words >= window, "").otherwise(F.array_join("words", " ")),
+    }
+    return copies.withColumn("words", matches(F.col("text"), WORD)).withColumns(outcome).drop("digest", "text", "words")
+
+
+def _cut_in_blocks(rows: DataFrame, window: int, tasks: int, blocks: int, slices: int) -> DataFrame:
+    """The four steps on rows of a ``digest``, a ``text`` and the columns that are carried into the result."""
+    dealt = rows.select(F.pmod("digest", blocks).cast("int").alias("block"), *rows.drop("digest").columns)
     result = StructType([*dealt.schema[2:], *StructType.fromDDL(_RESULT)]).toNullable()
 
     def by(part: str, rows: DataFrame) -> GroupedData:
@@ -89,21 +136,9 @@ def remove_repeated_passages(
     )
     verdicts = by("slice", suspects).applyInArrow(_group_exactly, f"{_ADDRESS}, suspected binary, repeated binary")
     as_declared = to_arrow_schema(result)
-    cut = texts.cogroup(by("block", verdicts)).applyInArrow(
+    return texts.cogroup(by("block", verdicts)).applyInArrow(
         lambda block, answers: steps.cut(block, answers).cast(as_declared), result
     )
-    return cut.toDF(*carried, *result.names[len(carried) :])
-
-
-def count_min(keys: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
-    """Add the counts to a sketch with ``width`` counters per row, and return each key's estimate."""
-    estimates = np.full(len(keys), np.iinfo(np.uint32).max, np.uint32)
-    for multiplier in _ROW_MULTIPLIERS:
-        cells = _scaled(keys * np.uint64(multiplier), width).view(np.int64)
-        counters = np.zeros(width, np.uint32)
-        np.add.at(counters, cells, counts)
-        np.minimum(estimates, counters[cells], out=estimates)
-    return estimates
 
 
 class _Block:

@@ -5,10 +5,10 @@ import duckdb
 import numpy as np
 import pytest
 
-from masterlake.llm import queries
+from masterlake.llm import queries, substrings
 from masterlake.llm.substrings import count_min, remove_repeated_passages
 from masterlake.sources.datasets import table_path
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import ODD_TEXTS, plan_of, prose, texts_frame, words_of
 
 
@@ -45,6 +45,24 @@ def test_a_tiny_alphabet_and_the_ends_of_documents_cause_no_false_repeats(spark)
     assert_same_rows(remove_repeated_passages(texts_frame(spark, texts), 14), brute_force(texts, 14))
 
 
+def test_a_row_that_is_repeated_very_often_is_dealt_once(either_session, monkeypatch):
+    piled = prose("piled", 50)
+    single = [f"{prose(1, 20)} {piled} end", f"{prose(2, 40)} too short", prose("long", 3_000), *ODD_TEXTS]
+    repeated = [(None, piled), (50, " too  short"), (51, prose("exact", 35)), (None, None)]
+    rows = [*enumerate(single), *repeated * 700]
+    docs = frame(either_session, "number int, doc_id long, text string", [(n, *row) for n, row in enumerate(rows)])
+    dealt, cut_in_blocks = [], substrings._cut_in_blocks
+
+    def counted(rows, *sizes):
+        dealt.append(rows.count())
+        return cut_in_blocks(rows, *sizes)
+
+    monkeypatch.setattr(substrings, "_cut_in_blocks", counted)
+    cut = remove_repeated_passages(docs, block_bytes=10_000)
+    assert_same_rows(cut.drop("doc_id"), brute_force([text for _, text in rows], 35))
+    assert dealt == [len(single) + len(repeated)]
+
+
 def test_the_sketch_never_underestimates_and_clears_most_single_windows():
     keys = np.random.default_rng(0).integers(0, 2**32, 100_000, dtype=np.uint32)
     keys[:10_000] = keys[10_000:20_000]
