@@ -30,8 +30,10 @@ _COMPRESSION = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 6, "search_l
 _DICTIONARY_BYTES = 2**18
 _ORDINARY_WORDS = 7_000
 # Wording tells toxic texts apart if it is this many times as common there, with this log likelihood ratio.
-_LEAST_ODDS, _LEAST_SURPRISE = 20, 11
+_LEAST_ODDS, _LEAST_SURPRISE = 20, 8
 _STEM_BYTES = range(4, 11)
+# A text speaks for a stem with up to this many different words. More would let one text's topic pass for an insult.
+_WORDS_PER_TEXT = 2
 _FOLDS = 3
 # Lengths and gains are told apart up to this many bytes.
 _LEVELS = 40
@@ -80,7 +82,8 @@ def train_toxicity(
     """Fit a model on the documents that ``labels`` marks 1 (toxic) or 0. Null ids, labels and texts are left out.
 
     The model is fitted on a sample that is bounded for each label: at most ``sample_rows`` distinct whole texts and
-    ``sample_bytes``, chosen by a hash of the text. No other text is shuffled or collected.
+    ``sample_bytes``, chosen by a hash of the text. No other text is shuffled or collected. How common either label is
+    comes from all labelled texts, with copies counted once.
     """
     texts = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
     texts = texts.withColumn("digest", F.xxhash64("text"))
@@ -97,15 +100,20 @@ def train_toxicity(
 
     with Staging(docs.sparkSession) as staging:
         stored = staging.store(sized)
+        toxic_count, ordinary_count = stored.agg(*[F.count_if(F.col("label") == label) for label in (1, 0)]).first()
         toxic, ordinary = (choose(stored.where(F.col("label") == label)) for label in (1, 0))
     listed = ", ".join(["NULL", *(f"{digest}L" for digest in toxic + ordinary)])
     sample = texts.where(f"digest IN ({listed})").select("digest", "text").distinct().collect()
     text_of = {digest: text.decode(errors="replace") for digest, text in sample}
-    return fit_toxicity(map(text_of.get, toxic), map(text_of.get, ordinary))
+    odds = (toxic_count + 1) / (ordinary_count + 1)
+    return fit_toxicity(map(text_of.get, toxic), map(text_of.get, ordinary), odds=odds)
 
 
-def fit_toxicity(toxic_texts: Iterable[str], ordinary_texts: Iterable[str]) -> ToxicityModel:
-    """Train and calibrate on a sample. Without words under both labels, the model gives every text the score 0."""
+def fit_toxicity(toxic_texts: Iterable[str], ordinary_texts: Iterable[str], *, odds: float = 1.0) -> ToxicityModel:
+    """Train and calibrate on a sample from a corpus that has ``odds`` toxic texts for each ordinary one.
+
+    Without words under both labels, the model gives every text the score 0.
+    """
     toxic, ordinary = _novel(toxic_texts), _novel(ordinary_texts)
     if not toxic or not ordinary:
         return ToxicityModel(Dictionaries(_TAIL, _TAIL), np.zeros(_LEVELS**2), np.array([-np.inf, 0, 0]))
@@ -119,11 +127,12 @@ def fit_toxicity(toxic_texts: Iterable[str], ordinary_texts: Iterable[str]) -> T
 
     evidence = _calibrate(np.concatenate(toxic_cells), np.concatenate(ordinary_cells))
     weights = _fit_logistic(_features(toxic_cells, evidence), _features(ordinary_cells, evidence))
+    weights[0] += np.log(odds)
     return ToxicityModel(_train(toxic, ordinary), evidence, weights)
 
 
 def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
-    """A whole text's score from 0 to 1: how likely it is toxic if both labels are equally common. 0 without words."""
+    """The probability that a whole text is toxic, in a corpus like the labelled one. 0 without words."""
 
     def setup() -> Kernel:
         return lambda texts: pa.array(model.scores(decoded(texts)))

@@ -57,7 +57,7 @@ def test_too_few_labels_flag_nothing(spark, labels):
 
 
 def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit_toxicity", lambda *samples: list(map(list, samples)))
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda *samples, odds: list(map(list, samples)))
     texts = [prose(n, 100 if n % 2 else 2) for n in range(200)]
     labels = frame(spark, LABELS, [(n, n % 2) for n in range(200)])
     toxic, ordinary = train_toxicity(texts_frame(spark, texts), labels, sample_rows=20, sample_bytes=3_000)
@@ -65,6 +65,20 @@ def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
     assert 2_000 < len("".join(toxic)) <= 3_000 and set(toxic) <= set(texts[1::2])
 
 
+def test_the_odds_come_from_all_distinct_labelled_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda *samples, odds: odds)
+    texts = [*[prose(n, 5) for n in range(108)], *[prose(0, 5)] * 50]
+    labels = frame(spark, LABELS, [(n, int(n < 9 or n >= 108)) for n in range(len(texts))])
+    assert train_toxicity(texts_frame(spark, texts), labels, sample_rows=5) == pytest.approx(0.1)
+
+
+def test_rarer_toxic_texts_lower_every_score():
+    sample = [insulting(n) for n in range(30)], [prose(-n, 120) for n in range(100, 200)]
+    texts = [insulting("new"), prose("new", 120)]
+    even, rare = (fit_toxicity(*sample, odds=odds).scores(texts) for odds in (1, 0.1))
+    assert rare / (1 - rare) == pytest.approx(0.1 * even / (1 - even))
+
+
 def test_held_out_accuracy(spark, large_dir):
     truth = {label["doc_id"]: label["toxic"] for label in table_rows(large_dir, "labels")}
     rows = queries.toxicity_scores(spark, large_dir).where("held_out").collect()
