@@ -4,6 +4,9 @@ A seed is the hash of the words under a mask, whose zeros ignore a position. Doc
 joined on their seeds, and the words around each hit are then compared. The masks are *lossless* (Kucherov, Noé and
 Roytberg 2005): wherever the substitutions in a window fall, one mask fits into the window without touching them.
 So the result is that of comparing every window of every document with every window of every item.
+
+Where many items share a template, its seeds are *crowded*: each hit would meet all of these items. The windows around
+such hits are instead joined to the items' windows on one key for each way of ignoring the substitutions.
 """
 
 import math
@@ -24,6 +27,8 @@ _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 _SEGMENT = 256
 # A seed with its surrounding words is about this many times the size of a bare seed.
 _BARE_SEEDS_PER_ROW = 16
+# A seed is crowded if the items hold it in more surroundings than this. That chooses a route, and changes no result.
+_CROWD = 256
 
 
 @dataclass(frozen=True)
@@ -107,6 +112,26 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, broadcast_ro
     """The key (``owner``) of each contaminated document and what was ``found``, marked for broadcast if few."""
     staging = Staging(docs.sparkSession)
     index, seed_count = staging.store_and_count(_index(benchmark, overlap))
+    crowded = index.groupBy("seed").count().where(F.col("count") > _CROWD).select("seed")
+    if crowded.isEmpty():
+        verified = _compared_hits(docs, index, seed_count, overlap, broadcast_rows).where("matched_words >= needed")
+    else:
+        # A crowded seed stays in the index as one entry without surroundings, which only gathers its hits.
+        in_crowds, others = (lookup(index, crowded, ["seed"], how, row_count=seed_count) for how in ("semi", "anti"))
+        thinned, seed_count = staging.store_and_count(others.unionByName(crowded, allowMissingColumns=True))
+        compared = _compared_hits(docs, thinned, seed_count, overlap, broadcast_rows).drop("seed", "around_in_item")
+        hits = staging.store(compared.where("needed IS NULL OR matched_words >= needed"))
+        by_keys = _verified_by_keys(hits.where("needed IS NULL"), in_crowds, overlap)
+        verified = hits.where("needed IS NOT NULL").select(by_keys.columns).union(by_keys)
+    found = F.struct(F.max("matched_words").alias("matched_words"), F.min("item_id").alias("item_id"))
+    leaks, leak_count = staging.store_and_count(verified.groupBy("owner").agg(found.alias("found")))
+    return F.broadcast(leaks) if leak_count <= broadcast_rows else leaks
+
+
+def _compared_hits(
+    docs: DataFrame, index: DataFrame, seed_count: int, overlap: Overlap, broadcast_rows: int
+) -> DataFrame:
+    """Each meeting of a document's seed with an entry of the index, and the ``matched_words`` of its best window."""
     seeds = _seeds(docs, overlap)
     around = _surroundings(overlap).alias("around")
     if seed_count <= broadcast_rows:
@@ -119,10 +144,42 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, broadcast_ro
         hits = lookup(union_all(map(materialize, screened)), index, ["seed"], "inner")
 
     # As part of the join's condition, the verification would keep the join out of generated code.
-    verified = with_costly_columns(hits, matched_words=_best_window(overlap)).where("matched_words >= needed")
-    found = F.struct(F.max("matched_words").alias("matched_words"), F.min("item_id").alias("item_id"))
-    leaks, leak_count = staging.store_and_count(verified.groupBy("owner").agg(found.alias("found")))
-    return F.broadcast(leaks) if leak_count <= broadcast_rows else leaks
+    return with_costly_columns(hits, matched_words=_best_window(overlap))
+
+
+def _verified_by_keys(hits: DataFrame, entries: DataFrame, overlap: Overlap) -> DataFrame:
+    """The ``owner``, ``matched_words`` and ``item_id`` of matching windows, without pairing hits with entries."""
+
+    def windows(rows: DataFrame, around: str, *carried: str) -> DataFrame:
+        each = [F.slice(around, first + 1, overlap.window) for first in range(overlap.margin + 1)]
+        return rows.select(*carried, F.explode(F.array(*each)).alias("words")).distinct()
+
+    of_items = _keyed(windows(entries, "around_in_item", "needed", "item_id"), overlap)
+    first_items = of_items.where("matched_words >= needed").groupBy("key").agg(F.min("item_id").alias("item_id"))
+    in_docs = materialize(windows(hits, "around", "owner").withColumn("window", _digest(F.col("words"))))
+    met = lookup(materialize(_keyed(in_docs.drop("owner").distinct(), overlap)), first_items, ["key"], "inner")
+    best = met.groupBy("window").agg(F.max("matched_words").alias("matched_words"), F.min("item_id").alias("item_id"))
+    return lookup(in_docs.drop("words"), best, ["window"], "inner").drop("window")
+
+
+def _keyed(windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """In place of a window's ``words``: a ``key`` for each choice of ``matched_words`` that could make a match."""
+    places = range(overlap.window)
+    ignored = [chosen for count in range(overlap.substitutions + 1) for chosen in combinations(places, count)]
+    for short in range(overlap.min_item_words, overlap.window - overlap.substitutions):
+        ignored += [(*places[:first], *places[first + short :]) for first in range(overlap.window - short + 1)]
+    choices = F.lit([sum(1 << place for place in chosen) for chosen in ignored]).cast("array<long>")
+    blanked = F.transform("words", lambda word, at: F.when(F.getbit("ignored", at) == 1, "").otherwise(word))
+    return (
+        with_costly_columns(windows.withColumn("ignored", F.explode(choices)), blanked=blanked)
+        .where(F.forall("blanked", lambda word: word.isNotNull()))
+        .withColumns({"key": _digest(F.col("blanked")), "matched_words": F.size(F.array_remove("blanked", ""))})
+        .drop("words", "ignored", "blanked")
+    )
+
+
+def _digest(words: Column) -> Column:
+    return F.unhex(F.md5(F.array_join(words, " ", "")))
 
 
 def _index(benchmark: DataFrame, overlap: Overlap) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from masterlake.llm import queries
+from masterlake.llm import decontamination, queries
 from masterlake.llm.decontamination import Overlap, drop_contaminated, flag_contamination
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import ODD_TEXTS, assert_native, prose, table_rows, texts_frame
@@ -48,8 +48,9 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
     assert verdicts == [len(changed) == 2 for changed in changes]
 
 
-@pytest.mark.parametrize("broadcast_rows", [200_000, 10])
-def test_equals_brute_force_with_a_small_and_a_large_benchmark(either_session, broadcast_rows):
+@pytest.mark.parametrize(("broadcast_rows", "crowd"), [(200_000, 256), (10, 256), (200_000, 0), (10, 1)])
+def test_equals_brute_force_on_every_route(either_session, monkeypatch, broadcast_rows, crowd):
+    monkeypatch.setattr(decontamination, "_CROWD", crowd)
     generator = random.Random(3)
 
     def babble(most):
@@ -63,6 +64,23 @@ def test_equals_brute_force_with_a_small_and_a_large_benchmark(either_session, b
     assert 10 < sum(row[1] for row in expected) < 150 and expected[-1][1]
 
 
+def test_a_template_does_not_pair_each_document_with_each_item(spark, monkeypatch):
+    template = "which of the following is the right answer"
+    items = [f"{template} {' '.join(f'item{n}word{at}' for at in range(8))}" for n in range(400)]
+    texts = [f"{prose(n, 10)} {template} {prose(-n, 10)}" for n in range(1, 200)]
+    texts.append(items[7].replace("item7word1", "other").replace("item7word3", "other"))
+    meetings, compared_hits = [], decontamination._compared_hits
+
+    def counted(*arguments):
+        meetings.append(compared_hits(*arguments))
+        return meetings[-1]
+
+    monkeypatch.setattr(decontamination, "_compared_hits", counted)
+    flagged = flag_contamination(texts_frame(spark, texts), benchmark_frame(spark, items))
+    assert flagged.where("contaminated").drop("text").collect() == [(199, True, 11, 7)]
+    assert meetings[0].count() < 10 * len(texts)
+
+
 def test_rows_with_null_or_shared_ids_are_judged_by_their_own_text(spark):
     item = prose("item", 20)
     docs = frame(spark, "doc_id long, text string", [(1, item), (1, "a"), (1, "a"), (None, item), (None, None)])
