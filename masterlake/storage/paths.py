@@ -103,6 +103,8 @@ class OwnFolder:
 
     def remove(self) -> None:
         self.path._file_system.delete(self.path._path, True)
+        # A stream makes folders in every batch, and Hadoop would remember them all and look for each at the end.
+        self.path._file_system.cancelDeleteOnExit(self.path._path)
 
     def remove_on_exit(self) -> None:
         """Have the folder, which must exist by now, removed when the Spark application ends."""

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from masterlake.plans.backfill import rebuild_days
-from masterlake.storage.scratch import Staging, materialize, shared_root
+from masterlake.storage.scratch import Staging, materialize, scratch_folder, shared_root
 from masterlake.storage.tables import PartitionedTable
 from tests.helpers import assert_same_rows, description, frame, stopped_before_commit
 
@@ -129,6 +129,13 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_block_ends(sp
     assert not any(file.exists() for file in files)
 
 
+def test_a_removed_scratch_folder_is_not_remembered_until_the_application_ends(spark):
+    kept, removed = scratch_folder(spark), scratch_folder(spark)
+    removed.remove()
+    remembered = [folder.path._file_system.cancelDeleteOnExit(folder.path._path) for folder in (kept, removed)]
+    assert remembered == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     session = spark.newSession()
     monkeypatch.setattr(session.conf, "get", lambda name, default: default)
