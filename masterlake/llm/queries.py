@@ -83,7 +83,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: counts by kind, a digest of those with a well-known shape, and all spans."""
+    """The secrets in each document: counts by kind, a digest of those with a well-known shape, and all spans.
+
+    A span is the whole match of its shape, so that of an assignment starts at the name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -93,7 +96,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     *shaped, random = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     digest = F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256")
-    found = find_secrets(_documents(spark, data_dir), load_vocabulary())
+    found = find_secrets(_documents(spark, data_dir), load_vocabulary(), whole_assignments=True)
     return found.select("doc_id", *shaped, digest, listed(F.col("secrets")).alias("spans"), random)
 
 

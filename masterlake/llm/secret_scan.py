@@ -7,6 +7,7 @@ secret, so they are excluded first.
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -63,8 +64,8 @@ class Scanner:
             "scan", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
         )
 
-    def scan(self, text: str) -> list[Span]:
-        return sorted(self._spans(text), key=lambda span: (span.start, KINDS.index(span.kind)))
+    def scan(self, text: str, *, whole_assignments: bool = False) -> list[Span]:
+        return sorted(self._spans(text, whole_assignments), key=lambda span: (span.start, KINDS.index(span.kind)))
 
     def redact(self, text: str, marker: str) -> str | None:
         """The text with a marker for each stretch of overlapping spans; ``None`` if there is nothing to hide."""
@@ -75,10 +76,10 @@ class Scanner:
             end = max(end, span.end)
         return "".join([*parts, text[end:]]) if parts else None
 
-    def _spans(self, text: str) -> Iterator[Span]:
+    def _spans(self, text: str, whole_assignments: bool) -> Iterator[Span]:
         for match in _ASSIGNMENT.finditer(text):
             if len(match[2]) >= _SHORTEST_VALUE:
-                yield Span("assign", *match.span(2))
+                yield Span("assign", *match.span(0 if whole_assignments else 2))
         for kind, shape in _SHAPES.items():
             yield from (Span(kind, *match.span()) for match in shape.finditer(text))
         for match in self._candidates.finditer(text):
@@ -90,18 +91,26 @@ class Scanner:
         return len(candidate) / sum(len(self._encoding.encode_ordinary(stretch)) for stretch in stretches)
 
 
-def find_secrets(docs: DataFrame, vocabulary: Vocabulary, *, text_column: str = "text", **limits: float) -> DataFrame:
+def find_secrets(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    text_column: str = "text",
+    whole_assignments: bool = False,
+    **limits: float,
+) -> DataFrame:
     """Every row with ``secrets``: an array of ``kind``, ``start`` and ``end`` (code points, the end exclusive).
 
     Spans are ordered by start and then as in ``KINDS``. Those of one kind never overlap. An ``assign`` span covers
-    just the value. ``limits`` go to the ``Scanner``. A null text has no spans, an input column called ``secrets`` is
-    replaced, and no rows give none. Nothing is shuffled.
+    just the value, or with ``whole_assignments`` everything from the name to the end of the value. ``limits`` go to
+    the ``Scanner``. A null text has no spans, an input column called ``secrets`` is replaced, and no rows give none.
+    Nothing is shuffled.
     """
 
     def setup() -> Kernel:
-        scanner = Scanner(vocabulary, **limits)
+        scan = partial(Scanner(vocabulary, **limits).scan, whole_assignments=whole_assignments)
         spans = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
-        return lambda texts: pa.array([scanner.scan(text) for text in decoded(texts)], spans)
+        return lambda texts: pa.array([scan(text) for text in decoded(texts)], spans)
 
     result_type = "array<struct<kind: string, start: int, end: int>>"
     return docs.withColumn("secrets", computed(utf8(text_column), setup, result_type, size=2**22))

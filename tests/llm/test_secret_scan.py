@@ -29,9 +29,9 @@ def random_key(seed, length=32, alphabet=string.ascii_letters + string.digits):
     return "".join(random.Random(seed).choices(alphabet, k=length))
 
 
-def shaped_spans(text):
+def shaped_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, shortest) in SHAPES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -92,9 +92,28 @@ def test_redaction_hides_overlapping_spans_once_and_leaves_the_rest(spark, vocab
 
 def test_the_query_reports_every_document(spark, usual_dir):
     def expected(doc):
-        spans = shaped_spans(doc["text"])
+        spans = shaped_spans(doc["text"], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in SHAPES]
         return doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0
 
     assert_same_rows(queries.secret_spans(spark, usual_dir), map(expected, table_rows(usual_dir, "documents")))
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = [
+        ("password=hunter22", (1, 0, 0), "assign:0:17"),
+        ('😀 "API_Key" : "abcdef"', (1, 0, 0), "assign:3:21"),
+        (f"token = {'ab12' * 8}", (1, 0, 1), "assign:0:40,hex:8:40"),
+        (f"secret: AKIA{'X' * 16}", (1, 1, 0), "assign:0:28,access:8:28"),
+        (f"{'0' * 23}apikey=abcdef", (1, 0, 1), "hex:0:24,assign:23:36"),
+        ("password = short", (0, 0, 0), ""),
+        ("token=token = abcdef", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    texts_frame(spark, [text for text, _, _ in cases]).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0)
+        for doc_id, (_, counts, listed) in enumerate(cases)
+    ]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)), expected)
