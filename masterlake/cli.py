Find a rollback's touched rows once and reuse them

Symptom: load_rollback searched each whole bronze table up to four times for the rows of the withdrawn keys, and ranked those rows twice.
Evidence: On 1.5 million material rows, the hot-key sample, both ranking routes and the report each scanned all of bronze for the same 293,514 rows. The query read 20,459,945 rows in 124 scans and 128 stages.
Fix: Stage and count those rows once and classify them from there. withdraw_run returns the ranking and effects_of_withdrawal takes it. The report still searches bronze when it is called alone, or when the run id was withdrawn before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1637 -> 1811 s, shuffle 3.36 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 9.86 -> 7.21 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 7838 -> 6635 s, shuffle 61.29 -> 47.26 GB, spill 0.58 -> 0.63 GB, read 65.74 -> 42.13 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 873 -> 1108 MB; with hot keys, at 1 GB of input CPU 1731 -> 1515 s, shuffle 4.28 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 9.65 -> 7.74 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -70,8 +70,8 @@ def _postings(lake: Lake, given: Arguments) -> DataFrame:
 
 def _rollback(lake: Lake, given: Arguments) -> DataFrame:
     """withdraw a faulty run from bronze, silver and the quarantine, and publish what became of its keys"""
-    rollback.withdraw_run(lake, given.faulty_run_id)
-    return publish_report(lake, "load_rollback", rollback.effects_of_withdrawal(lake, given.faulty_run_id))
+    survivors = rollback.withdraw_run(lake, given.faulty_run_id)
+    return publish_report(lake, "load_rollback", rollback.effects_of_withdrawal(lake, given.faulty_run_id, survivors))
 
 
 def _json(lake: Lake, given: Arguments) -> DataFrame:

@@ -121,12 +121,21 @@ def unique_rows(bronze: DataFrame, rules: TableRules, *, up_to: str | None = Non
     return choose(valid.selectExpr(*map(quoted, columns), *loaded), key, earliest=loaded, **totals).drop(*loaded)
 
 
-def classify(bronze: DataFrame, rules: TableRules, known: DataFrame | None = None) -> DataFrame:
+def classify(
+    bronze: DataFrame,
+    rules: TableRules,
+    known: DataFrame | None = None,
+    *,
+    keep_load_time: bool = False,
+    row_count: int | None = None,
+) -> DataFrame:
     """Every row's cleaned data columns, its ``_row_class`` and its ``_missing_required_cols``.
 
     A row that lacks a required value is a bad record and never displaces a valid one. Of the others, each key's
     first row is unique and the rest are duplicates. ``known`` holds clean rows that were kept earlier. Their keys
     take part in the ranking and always win it, which spares a join.
+
+    ``keep_load_time`` leaves ``_ingestion_time`` in. A caller that has counted ``bronze`` can pass its ``row_count``.
     """
     cleaned = clean(bronze, rules)
     key, order = business_key(cleaned, rules), _load_order(cleaned)
@@ -137,9 +146,11 @@ def classify(bronze: DataFrame, rules: TableRules, known: DataFrame | None = Non
         keys = checked.limit(0).unionByName(known, allowMissingColumns=True).selectExpr(*map(quoted, key))
         rivals, _ = split_by_batch(keys, cleaned, key)
         checked = checked.unionByName(rivals.withColumn("_new", F.lit(False)), allowMissingColumns=True)
-    flagged = flag_first(checked, [*key, "_missing_required_cols"], "_first", earliest=["_new", *order]).where("_new")
+    group = [*key, "_missing_required_cols"]
+    flagged = flag_first(checked, group, "_first", earliest=["_new", *order], row_count=row_count).where("_new")
     row_class = F.when(F.isnotnull("_missing_required_cols"), BAD_RECORD).when(F.col("_first"), UNIQUE)
-    return flagged.withColumn("_row_class", row_class.otherwise(DUPLICATE)).drop("_first", "_new", *order)
+    classified = flagged.withColumn("_row_class", row_class.otherwise(DUPLICATE)).drop("_first", "_new")
+    return classified if keep_load_time else classified.drop(*order)
 
 
 def kept(classified: DataFrame) -> DataFrame:

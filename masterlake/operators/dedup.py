@@ -55,19 +55,21 @@ def first_with_totals(
     return firsts.selectExpr(*[quoted("_first", "row", name) if name in carried else quoted(name) for name in names])
 
 
-def flag_first(rows: DataFrame, key: Sequence[str], flag: str, *, earliest: Sequence[str] = ()) -> DataFrame:
+def flag_first(
+    rows: DataFrame, key: Sequence[str], flag: str, *, earliest: Sequence[str] = (), row_count: int | None = None
+) -> DataFrame:
     """All rows, with the column ``flag`` true for just one row per key: the one that ``first_per_key`` picks.
 
     Ordinary keys are ranked in one window. A hot key is cut into a fixed number of slices that are ranked apart,
     and only the slices' winners meet in one task. Slices follow input partitions too, so even exact copies are
-    spread.
+    spread. A known ``row_count`` that is too small for a hot key spares the search for one.
     """
     order = _ascending(rows, key, earliest)
 
     def leads(*slices: Column) -> Column:
         return F.row_number().over(Window.partitionBy(key_hash(key), *key, *slices).orderBy(*order)) == 1
 
-    hot = find_hot_keys(rows, key)
+    hot = find_hot_keys(rows, key, row_count)
     if hot is None:
         return rows.withColumn(flag, leads())
     slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)

@@ -1,5 +1,6 @@
 """Withdrawing a faulty run from bronze, silver and the quarantine, as if it had never been loaded."""
 
+from collections.abc import Mapping
 from functools import partial
 from hashlib import sha256
 from uuid import uuid4
@@ -11,21 +12,21 @@ from masterlake.concurrency import side_by_side
 from masterlake.functions.names import quoted
 from masterlake.functions.text import differing_fields, filled
 from masterlake.lake import Lake
-from masterlake.operators.cleaning import business_key, classify, clean, data_columns, is_valid, kept, rejected
+from masterlake.operators.cleaning import UNIQUE, business_key, classify, clean, data_columns, is_valid, kept, rejected
 from masterlake.operators.dedup import nulls_last
 from masterlake.operators.frames import no_rows, union_named, union_wide, with_costly_columns
 from masterlake.operators.keys import key_text
 from masterlake.operators.skew import lookup_counted
 from masterlake.plans import silver
 from masterlake.plans.landing_log import record_withdrawal
-from masterlake.storage.scratch import Staging
+from masterlake.storage.scratch import Staging, materialize
 from masterlake.storage.tables import Table
 from masterlake.storage.versions import latest_version
 
 _EFFECTS = "business_key string, withdrawn_rows long, quarantine_rows long, outcome string, changed_columns string"
 
 
-def withdraw_run(lake: Lake, run_id: str) -> None:
+def withdraw_run(lake: Lake, run_id: str) -> dict[str, DataFrame]:
     """Move the rows that a run loaded from each bronze table to ``<table>_withdrawn``, and mend the silver layer.
 
     Only the keys of those rows are classified again, so a duplicate that is now its key's first row leaves the
@@ -33,6 +34,9 @@ def withdraw_run(lake: Lake, run_id: str) -> None:
     withdrawn files again only once they have changed; a full refresh takes whatever lies in the landing zone.
 
     It can be repeated, also after a stop: tables that were left out of step are noticed by their labels and rebuilt.
+
+    Returns the survivors, for ``effects_of_withdrawal``: what the run's keys have left in each table that this call
+    alone withdrew the run from. They are stored until the application ends.
     """
     silver.extend_silver(lake)
     label, quarantine = uuid4().hex, silver.quarantine_table(lake)
@@ -40,24 +44,27 @@ def withdraw_run(lake: Lake, run_id: str) -> None:
         starts = [partial(_Withdrawal, lake, name, run_id, staging) for name in lake.settings.tables]
         affected = {part.name: part for part in side_by_side(lake.spark, starts) if part.key_count}
         if not affected:
-            return
+            return {}
         record_withdrawal(lake, list(affected), run_id, label)
         held, source = quarantine.read(), F.col("_source_bronze_table")
         runs = [partial(part.run, held.where(source == name), label) for name, part in affected.items()]
         mended = side_by_side(lake.spark, runs)
         quarantine.replace(union_wide([held.where(~source.isin(*affected)), *mended]), silver.present_origin(lake))
+    return {name: part.survivors for name, part in affected.items() if part.survivors is not None}
 
 
-def effects_of_withdrawal(lake: Lake, run_id: str) -> DataFrame:
+def effects_of_withdrawal(lake: Lake, run_id: str, survivors: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """For each business key that lost rows with the run: how many, its rows left in the quarantine, and its fate.
 
     The ``outcome`` is ``ABSENT`` for a key that silver never had, ``REMOVED`` for one that it has no longer,
     ``REPLACED`` with the ``changed_columns`` if its row now has other values, and else ``KEPT``.
+
+    The ``survivors`` that ``withdraw_run`` has just returned spare another search through their bronze tables.
     """
-    staging = Staging(lake.spark)
+    staging, survivors = Staging(lake.spark), survivors or {}
     archived = [name for name in lake.settings.tables if _archive(lake, name).exists()]
-    effects = side_by_side(lake.spark, [partial(_effects, lake, name, run_id, staging) for name in archived])
-    named = dict(zip(archived, effects, strict=True))
+    reports = [partial(_effects, lake, name, run_id, survivors.get(name), staging) for name in archived]
+    named = dict(zip(archived, side_by_side(lake.spark, reports), strict=True))
     return union_named(named or {"": no_rows(lake.spark, _EFFECTS)}, "table_name")
 
 
@@ -81,18 +88,28 @@ class _Withdrawal:
         self._bronze, self._rules = lake.table("bronze", name), lake.rules(name)
         self._rows = self._bronze.read()
         cleaned = clean(self._rows.where(_of_run(run_id)), self._rules)
-        self._keys = _Keys(cleaned, business_key(cleaned, self._rules), staging)
+        self._key = business_key(cleaned, self._rules)
+        self._keys = _Keys(cleaned, self._key, staging)
         self.key_count = self._keys.count
+        self.survivors: DataFrame | None = None
 
     def run(self, held: DataFrame, label: str) -> DataFrame:
         """Replace the bronze and the silver table. Returns what the quarantine should hold in place of ``held``."""
         lake, remaining = self._lake, self._rows.where(~_of_run(self._run_id))
         version = latest_version(self._bronze.location)
         once = sha256(f"{version and version.number} {self._run_id}".encode()).hexdigest()[:16]
-        _archive(lake, self.name).append(self._rows.where(_of_run(self._run_id)), once)
+        archive = _archive(lake, self.name)
+        withdrawn_before = archive.exists() and not archive.read().where(_of_run(self._run_id)).isEmpty()
+        archive.append(self._rows.where(_of_run(self._run_id)), once)
 
+        # Classifying reads its input up to three times, so the table is searched for the keys' rows beforehand.
         with_raw = clean(remaining, self._rules, keep_raw=True)
-        classified = self._staging.store(classify(self._keys.pick(with_raw, "semi").select("_raw.*"), self._rules))
+        touched, row_count = self._staging.store_and_count(self._keys.pick(with_raw, "semi").select("_raw.*"))
+        ranked = materialize(classify(touched, self._rules, keep_load_time=True, row_count=row_count))
+        # An earlier rollback of the same run id may have touched other keys, which the run's effects cover too.
+        self.survivors = None if withdrawn_before else self._winners_in_full(ranked)
+
+        classified = ranked.drop("_ingestion_time")
         provenance = (self.name, lake.settings.run_id, lake.run_time)
         table = silver.silver_table(lake, self.name)
         winners = self._with_winners(table.read(), silver.as_silver(kept(classified), *provenance))
@@ -100,6 +117,12 @@ class _Withdrawal:
         side_by_side(lake.spark, writes)
         return union_wide([self._keys.pick(held, "anti"), silver.as_quarantined(rejected(classified), *provenance)])
 
+    def _winners_in_full(self, ranked: DataFrame) -> DataFrame:
+        """Each key's first row with its load time. Of the others, which are only counted, just the key is left."""
+        names = [name for name in ranked.columns if name not in (*self._key, "_row_class")]
+        values = {name: F.when(F.col("_row_class") == UNIQUE, F.col(quoted(name))) for name in names}
+        return ranked.withColumns(values).drop("_row_class", "_missing_required_cols")
+
     def _with_winners(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
         """The silver table with the touched keys' new rows. One whose values stay keeps its audit columns too."""
         values = data_columns(stored)
@@ -110,20 +133,22 @@ class _Withdrawal:
         return self._keys.pick(stored, "anti").unionByName(stamped)
 
 
-def _effects(lake: Lake, name: str, run_id: str, staging: Staging) -> DataFrame:
+def _effects(lake: Lake, name: str, run_id: str, survivors: DataFrame | None, staging: Staging) -> DataFrame:
     rules = lake.rules(name)
     withdrawn = clean(_archive(lake, name).read().where(_of_run(run_id)), rules)
-    remaining = clean(lake.read("bronze", name).where(~_of_run(run_id)), rules)
-    keys = _Keys(withdrawn, business_key(withdrawn, rules), staging)
-    rows = withdrawn.unionByName(keys.pick(remaining, "semi"), allowMissingColumns=True)
+    if survivors is None:
+        remaining = clean(lake.read("bronze", name).where(~_of_run(run_id)), rules)
+        survivors = _Keys(withdrawn, business_key(withdrawn, rules), staging).pick(remaining, "semi")
+    rows = withdrawn.unionByName(survivors, allowMissingColumns=True)
 
     values, gone = data_columns(rows), _of_run(run_id)
     candidate = F.when(is_valid(rows, rules), nulls_last(["_ingestion_time", *values]))
+    first_gone, first_left = F.min(F.when(gone, candidate)), F.min(F.when(~gone, candidate))
     per_key = rows.groupBy(key_text(rules).alias("business_key")).agg(
         F.count_if(gone).alias("withdrawn_rows"),
         F.count_if(~gone).alias("remaining_rows"),
-        F.min(candidate).alias("old"),
-        F.min(F.when(~gone, candidate)).alias("new"),
+        F.least(first_gone, first_left).alias("old"),
+        first_left.alias("new"),
     )
     compared = with_costly_columns(per_key, changed=differing_fields("old", "new", values))
     return compared.where(filled("business_key") & (F.col("withdrawn_rows") > 0)).selectExpr(

@@ -74,8 +74,8 @@ def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_dimensions(spark, data_dir)
     side_by_side(spark, [partial(lake.table("bronze", name).replace, rows) for name, rows in tables.items()])
     silver.build_silver(lake)
-    rollback.withdraw_run(lake, "unknown")
-    return rollback.effects_of_withdrawal(lake, "unknown")
+    survivors = rollback.withdraw_run(lake, "unknown")
+    return rollback.effects_of_withdrawal(lake, "unknown", survivors)
 
 
 def dedup_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,26 @@
 """After a rollback, all layers hold what a build without the faulty run would."""
 
 from contextlib import nullcontext
+from unittest.mock import patch
 
 import pytest
 
 from masterlake import TableRules
+from masterlake.operators.cleaning import classify
 from masterlake.plans.nightly import incremental_refresh
 from masterlake.plans.rollback import effects_of_withdrawal, withdraw_run
 from masterlake.plans.silver import QUARANTINE, build_silver
 from masterlake.sources.datasets import read_table
-from tests.helpers import assert_same_rows, bag, stopped_before_commit
+from tests.helpers import assert_same_rows, bag, frame, stopped_before_commit
+from tests.odd_tables import LOADS
+
+PARTS = {"parts": TableRules(key="ID", required="SIZE")}
+
+
+def parts(spark, *rows):
+    """Bronze rows from an id, a size, the number of a load and a run id."""
+    schema = "id string, size string, _ingestion_time timestamp_ntz, _pipeline_run_id string"
+    return frame(spark, schema, [(key, size, LOADS[load], run_id) for key, size, load, run_id in rows])
 
 
 @pytest.mark.parametrize("stop", [None, ("bronze", "z_date"), ("silver", "z_prfcent"), ("silver", QUARANTINE)])
@@ -52,3 +63,52 @@ def test_later_nights_take_a_withdrawn_file_only_once_it_is_corrected(new_run, l
     land("parts/faulty.csv", "id,size\n3,c")
     incremental_refresh(run("resent"))
     assert_same_rows(clean_rows(), [("1", "a", "first"), ("2", "b", "mend"), ("3", "c", "resent")])
+
+
+def test_neither_classifying_nor_the_report_searches_bronze_again(spark, new_run):
+    lake = new_run(rules=PARTS, folders="parts")
+    bronze = lake.table("bronze", "parts")
+    bronze.replace(parts(spark, ("1", "x", 0, "faulty"), ("1", "a", 1, "sound"), ("2", "b", 1, "sound")))
+    build_silver(lake)
+    with patch("masterlake.plans.rollback.classify", wraps=classify) as classifying:
+        survivors = withdraw_run(lake, "faulty")
+
+    def reads_bronze(rows):
+        return any(f"{bronze.location.absolute}/" in file for file in rows.inputFiles())
+
+    assert reads_bronze(bronze.read())
+    assert not reads_bronze(classifying.call_args.args[0])
+    assert not reads_bronze(effects_of_withdrawal(lake, "faulty", survivors))
+
+
+def test_effects_on_odd_rows_are_the_same_with_and_without_survivors(either_session, new_run):
+    lake = new_run(either_session, PARTS, folders="parts")
+    # The blank, padded and repeated rows are made up for the test.
+    faulty = [(None, "x"), (" ", "x"), ("copy", "a"), ("copy", "a"), ("next", "x"), ("bad", None), ("only", "x")]
+    sound = [(None, "a"), ("copy", "a"), ("copy", "a"), (" next ", "b"), ("bad", ""), ("only", None), ("other", "a")]
+    rows = [(*row, 1, "faulty") for row in faulty] + [(*row, 2, "sound") for row in sound]
+    rows += [("early", "z", 0, None), ("early", "a", 1, "faulty"), ("next", "a", 3, "sound")]
+    lake.table("bronze", "parts").replace(parts(either_session, *rows))
+    build_silver(lake)
+
+    survivors = withdraw_run(lake, "faulty")
+    expected = [
+        ("copy", 2, 1, "KEPT", None),
+        ("early", 1, 0, "KEPT", None),
+        ("next", 1, 1, "REPLACED", "SIZE"),
+        ("bad", 1, 1, "ABSENT", None),
+        ("only", 1, 1, "REMOVED", None),
+    ]
+    for given in (survivors, None, withdraw_run(lake, "faulty")):
+        assert_same_rows(effects_of_withdrawal(lake, "faulty", given).drop("table_name"), expected)
+    kept = [(None, "a"), ("copy", "a"), ("early", "z"), ("next", "b"), ("other", "a")]
+    assert_same_rows(lake.read("silver", "parts").select("ID", "SIZE"), kept)
+
+
+def test_effects_cover_an_earlier_rollback_of_the_same_run_id(spark, new_run):
+    lake = new_run(rules=PARTS, folders="parts")
+    for key in "12":
+        lake.table("bronze", "parts").append(parts(spark, (key, "x", 0, "faulty"), (key, "a", 1, "sound")), key)
+        survivors = withdraw_run(lake, "faulty")
+    effects = effects_of_withdrawal(lake, "faulty", survivors)
+    assert_same_rows(effects.select("business_key", "outcome"), [("1", "REPLACED"), ("2", "REPLACED")])
