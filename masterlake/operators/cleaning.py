Stop rescanning a staged micro-batch to tell keys from rows

Symptom: stream_silver_material read each staged micro-batch up to eight times, five of them only to count it or to look for the known keys in it.
Evidence: Rows and known keys were told apart by a struct being null, which a Parquet scan cannot skip files by. On 1.5 million material rows the query read 18,320,151 rows in 14 scans and 15 stages.
Fix: Flag and count the two kinds while the batch is staged. Each reader skips the other kind's files, classify takes the counts instead of running jobs for them, and a batch without known keys does not scan for any. The checkpoint's state is unchanged.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 960 -> 939 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 11.31 -> 4.53 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4162 -> 3664 s, shuffle 15.50 -> 15.49 GB, spill 0.00 -> 0.00 GB, read 68.06 -> 27.36 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1027 -> 884 s, shuffle 2.89 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 10.84 -> 4.37 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -128,6 +128,7 @@ def classify(
     *,
     keep_load_time: bool = False,
     row_count: int | None = None,
+    known_count: int | None = None,
 ) -> DataFrame:
     """Every row's cleaned data columns, its ``_row_class`` and its ``_missing_required_cols``.
 
@@ -135,7 +136,8 @@ def classify(
     first row is unique and the rest are duplicates. ``known`` holds clean rows that were kept earlier. Their keys
     take part in the ranking and always win it, which spares a join.
 
-    ``keep_load_time`` leaves ``_ingestion_time`` in. A caller that has counted ``bronze`` can pass its ``row_count``.
+    ``keep_load_time`` leaves ``_ingestion_time`` in. A caller that has counted ``bronze`` or ``known`` spares scans of
+    them by passing ``row_count`` or ``known_count``.
     """
     cleaned = clean(bronze, rules)
     key, order = business_key(cleaned, rules), _load_order(cleaned)
@@ -144,7 +146,7 @@ def classify(
     )
     if known is not None and key:
         keys = checked.limit(0).unionByName(known, allowMissingColumns=True).selectExpr(*map(quoted, key))
-        rivals, _ = split_by_batch(keys, cleaned, key)
+        rivals, _ = split_by_batch(keys, cleaned, key, stored_count=known_count, batch_count=row_count)
         checked = checked.unionByName(rivals.withColumn("_new", F.lit(False)), allowMissingColumns=True)
     group = [*key, "_missing_required_cols"]
     flagged = flag_first(checked, group, "_first", earliest=["_new", *order], row_count=row_count).where("_new")

@@ -15,9 +15,23 @@ from masterlake.operators.skew import key_hash
 _SMALL_BATCH_ROWS = 2_000_000
 
 
-def split_by_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The stored rows whose key may be in the batch, and those whose key surely is not."""
-    if batch.count() > min(_SMALL_BATCH_ROWS, stored.count() // 10):
+def split_by_batch(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    *,
+    stored_count: int | None = None,
+    batch_count: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key may be in the batch, and those whose key surely is not.
+
+    It runs a job to count each side whose number of rows is not given.
+    """
+    stored_count = stored.count() if stored_count is None else stored_count
+    if not stored_count:
+        return stored.limit(0), stored.limit(0)
+    batch_count = batch.count() if batch_count is None else batch_count
+    if batch_count > min(_SMALL_BATCH_ROWS, stored_count // 10):
         return stored, stored.limit(0)
     hashes = F.broadcast(batch.select(key_hash(key).alias("_batch_hash")).distinct())
     in_batch = key_hash(key) == F.col("_batch_hash")

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,15 +27,19 @@ def keep_first_arrivals(lake: Lake, name: str, bronze: DataFrame, *, every: str
     stream, rules = f"silver_{name}", lake.rules(name)
     silver, quarantine = silver_table(lake, name), quarantine_table(lake, f"{name}_quarantine")
 
-    def route(rows: DataFrame, label: str, known: DataFrame | None = None) -> None:
-        append_to_silver(lake, name, rows, label, quarantine, lake.now(), known)
+    def route(rows: DataFrame, label: str, known: DataFrame | None = None, **counts: int) -> None:
+        append_to_silver(lake, name, rows, label, quarantine, lake.now(), known, **counts)
         for table in (silver, quarantine):
             table.compact(label, lake.settings.compact_after)
 
     def route_by_state(batch: DataFrame, label: str) -> None:
+        counts = Observation()
+        counted = batch.observe(counts, F.count("row").alias("row_count"), F.count("known").alias("known_count"))
         with Staging(lake.spark) as staging:
-            stored = staging.store(batch)
-            route(stored.where("row IS NOT NULL").select("row.*"), label, stored.where("row IS NULL").select("known.*"))
+            # Rows and keys land in separate files. A scan can skip files by a flag, but not by a struct being null.
+            stored = staging.store(counted.withColumn("is_key", F.isnull("row")))
+            rows, known = stored.where("NOT is_key").select("row.*"), stored.where("is_key").select("known.*")
+            route(rows, label, known, **counts.get)
 
     keys_are_in = (checkpoint_folder(lake, stream) / "keys").first_text("table" if silver.exists() else "state")
     if keys_are_in == "table":

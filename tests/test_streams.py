@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -99,6 +100,46 @@ def test_a_batch_reads_stored_keys_only_if_the_stream_started_on_them(spark, new
     assert new_run().read("silver", "z_prfcent_quarantine").select("PROFIT_CENTER_CD").collect() == [("b",)]
 
 
+@pytest.fixture
+def deliver_centers(spark, arrivals):
+    """Streams one more file of profit centers with these codes into silver."""
+
+    def deliver(lake, name, *codes):
+        rows = [bronze_row("z_prfcent", profit_center_cd=code) for code in codes]
+        write_rows(Path(arrivals) / "z_prfcent.parquet" / name, "z_prfcent", rows)
+        keep_first_arrivals(lake, "z_prfcent", stream_table(spark, arrivals, "z_prfcent"))
+
+    return deliver
+
+
+def test_a_staged_batch_is_neither_counted_again_nor_searched_for_known_keys(spark, new_run, deliver_centers, capsys):
+    def explained(*given, **named):
+        classified = cleaning.classify(*given, **named)
+        classified.explain("formatted")
+        return classified
+
+    recount = patch.object(type(spark.range(0)), "count", side_effect=AssertionError("the batch is counted again"))
+    with recount, patch("masterlake.plans.silver.classify", explained):
+        deliver_centers(new_run(), "first.parquet", "a", "b")
+        assert capsys.readouterr().out.count("ReadSchema") == 1
+        deliver_centers(new_run(), "second.parquet", "b", "c")
+        assert "PushedFilters: [IsNotNull(is_key), EqualTo(is_key,true)]" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("required", "kept"), [("", [None, "", "a", "b"]), ("PROFIT_CENTER_CD", ["a", "b"]), ("ABSENT_COLUMN", [])]
+)
+def test_blank_and_repeated_keys_are_routed_once_across_batches(new_run, deliver_centers, required, kept):
+    lake = new_run(rules={"z_prfcent": TableRules(key="PROFIT_CENTER_CD", required=required)})
+    # The blank, padded and repeated codes are made up for the test.
+    for name, codes in {"first": [None, " ", "a", "a"], "empty": [], "last": [None, "", " a", "b"]}.items():
+        deliver_centers(lake, f"{name}.parquet", *codes)
+    silver = lake.read("silver", "z_prfcent").select("PROFIT_CENTER_CD")
+    held = lake.read("silver", "z_prfcent_quarantine").select("PROFIT_CENTER_CD")
+    assert_same_rows(silver, zip(kept))
+    assert_same_rows(silver.union(held), zip([None, None, "", "", "a", "a", "a", "b"]))
+
+
 @pytest.mark.parametrize("compact_after", [200, 1])
 def test_the_latest_load_wins_in_any_order(spark, new_run, arrivals, run_with_a_stop, batch_result, compact_after):
     name, lake = "z_prfcent", new_run(compact_after=compact_after)
@@ -184,3 +225,9 @@ def test_a_stream_follows_appends_to_bronze_but_refuses_a_reload(new_run, land):
     load_bronze(lake)
     with pytest.raises(ValueError, match="has been replaced"):
         appended_rows(lake, "parts")
+
+
+def test_a_silver_stream_without_any_file_leaves_empty_tables(spark, new_run, arrivals):
+    (Path(arrivals) / "z_prfcent.parquet").mkdir(parents=True)
+    keep_first_arrivals(new_run(), "z_prfcent", stream_table(spark, arrivals, "z_prfcent"))
+    assert all(new_run().read("silver", name).isEmpty() for name in ("z_prfcent", "z_prfcent_quarantine"))
