@@ -5,6 +5,8 @@ makes Friday's A a version of its own. So every observation is kept as well, and
 the materials in its batch again from theirs.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,17 +35,19 @@ def merge_history(lake: Lake, batch: DataFrame, batch_number: int) -> None:
     that is taken raise ``BatchConflictError``.
     """
     history = _history(lake)
-    numbered = NumberedBatch(history.table, batch_number, batch)
+    numbered = NumberedBatch(history.table, batch_number, batch, deferred=True)
     if numbered.is_finished():
         return
     log = lake.table("silver", OBSERVATIONS, "Every reported state of a material's tracked columns")
-    observed = observed_states(batch, lake.rules("z_material"))
-    log.append(observed, numbered.label)
+    states_of = partial(observed_states, rules=lake.rules("z_material"))
+    numbered.append_to(log, states_of)
     log.compact(numbered.label, lake.settings.compact_after)
 
     observations, merges = log.read(), 0
     hot = find_hot_keys(observations, _KEY)
     if history.table.exists():
+        # The log has the batch narrow and cleaned, unless compacting has just mixed it with the others.
+        observed = log.read_batch(numbered.label) if numbered.label in log.labels()[1:] else states_of(batch)
         observations = salted_join(observations, observed.select(*_KEY).distinct(), _KEY, hot, "semi")
         merges = history.table.read().agg(F.max("_merge")).first()[0] or 0
     history.merge(_versions(observations, hot).withColumn("_merge", F.lit(merges + 1)), numbered.label)

@@ -1,9 +1,10 @@
 """Keyed tables whose merges write only their batch, and the record of which numbered batches a table has taken."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from masterlake.functions.names import quoted
@@ -41,20 +42,57 @@ class MergedTable:
 
 
 class NumberedBatch:
-    """Ties a number to a fingerprint of its rows for good. Making one for other rows fails, before any write."""
-
-    def __init__(self, table: Table, number: int, rows: DataFrame):
-        self.label = f"{number:d}"
-        # A hash skips nulls, so their places are hashed too.
-        values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, sorted(rows.columns)))
-        count, total = rows.agg(F.count("*"), F.expr(f"sum(CAST(xxhash64({values}) AS DECIMAL(38, 0)))")).first()
-        fingerprint, notes = f"{count} rows, checksum {total}", table.location / "_batches"
-        if (taken := (notes / self.label).first_text(fingerprint)) != fingerprint:
-            raise BatchConflictError(f"batch {number} of {table.name} had {taken}, not {fingerprint}; use a new number")
-        self._finished = notes / f"{self.label}.finished"
+    """Ties a number to a fingerprint of its rows for good. Making one for other rows fails, before any write.
+
+    ``deferred`` leaves the tying of a new number to ``append_to``, which must then be the batch's first write.
+    """
+
+    def __init__(self, table: Table, number: int, rows: DataFrame, *, deferred: bool = False):
+        self.label, self._table, self._rows = f"{number:d}", table, rows
+        notes = table.location / "_batches"
+        self._fingerprint, self._finished = notes / self.label, notes / f"{self.label}.finished"
+        if not deferred or self._fingerprint.exists():
+            self._tie()
+
+    def append_to(self, target: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Append what ``derive`` makes of the rows, one by one. The same scan takes a new number's fingerprint."""
+        if self._fingerprint.exists():
+            target.append(derive(self._rows), self.label)
+        elif target.has(self.label):
+            self._tie()
+        else:
+            observation = Observation()
+            rows = _with_hash(self._rows).observe(observation, *_totals()).drop("_row_checksum")
+            target.append(derive(rows), self.label, before_commit=lambda: self._tie(_observed(observation)))
 
     def is_finished(self) -> bool:
         return self._finished.exists()
 
     def finish(self) -> None:
         self._finished.first_text("")
+
+    def _tie(self, totals: Mapping[str, object] | None = None) -> None:
+        totals = totals or _with_hash(self._rows).agg(*_totals()).first().asDict()
+        fingerprint = f"{totals['rows']} rows, checksum {totals['checksum']}"
+        if (taken := self._fingerprint.first_text(fingerprint)) != fingerprint:
+            batch = f"batch {self.label} of {self._table.name}"
+            raise BatchConflictError(f"{batch} had {taken}, not {fingerprint}; use a new number")
+
+
+def _with_hash(rows: DataFrame) -> DataFrame:
+    """A column of its own keeps the hash in generated code; inside an observation it is far slower."""
+    # A hash skips nulls, so their places are hashed too.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, sorted(rows.columns)))
+    return rows.withColumn("_row_checksum", F.expr(f"xxhash64({values})"))
+
+
+def _totals() -> list[Column]:
+    return [F.count("*").alias("rows"), F.expr("sum(CAST(_row_checksum AS DECIMAL(38, 0)))").alias("checksum")]
+
+
+def _observed(observation: Observation) -> Mapping[str, object] | None:
+    """``None`` if Spark could tell from the plan that the result is empty, and so never read the rows."""
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return None

@@ -141,14 +141,17 @@ class Table(_ExternalTable):
         self._publish(commit(self.location, draft, label), rows.schema)
         self._tidy_up_after(draft, {"all"})
 
-    def append(self, rows: DataFrame, label: str) -> None:
+    def append(self, rows: DataFrame, label: str, before_commit: Callable[[], None] | None = None) -> None:
         """Add ``rows`` unless a write with this label is already in. New columns widen the table.
 
-        Several threads may append through the same object.
+        ``before_commit`` is called when the rows are written but not yet part of the table. Several threads may
+        append through the same object.
         """
         if self.has(checked_label(label)):
             return
         batch = self._write_draft(rows)
+        if before_commit:
+            before_commit()
         with self._changing:
             if latest := latest_version(self.location):
                 self._widen(rows.schema)

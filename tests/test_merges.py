@@ -1,12 +1,15 @@
 """Jobs that change stored material tables give the same result however their batches come."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from masterlake.plans import current
-from masterlake.plans.history import HISTORY, merge_history, read_history
+from masterlake.plans.history import HISTORY, OBSERVATIONS, merge_history, read_history
 from masterlake.plans.stewardship import RELEASED, UNREPAIRED, repair_material_types
 from masterlake.plans.surrogate_keys import assign_surrogate_keys
+from masterlake.rules import DIMENSIONS
 from masterlake.storage.merges import BatchConflictError
 from tests.helpers import assert_same_rows, frame, stopped_before_commit, stored_files
 from tests.odd_tables import LOADS, bronze_row
@@ -57,6 +60,50 @@ def test_a_late_change_splits_a_stored_version(spark, new_run):
         assert_same_rows(merged(late, 2), [*split, untouched])
 
 
+def test_the_history_reads_each_new_batch_once(spark, new_run):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(pieces):
+        for piece in pieces:
+            rows_read.add(piece.num_rows)
+            yield piece
+
+    for number in (1, 2):
+        batch = frame(spark, "z_material", [change("m", f"T{number}", number)])
+        merge_history(new_run(), batch.mapInArrow(counted, batch.schema), number)
+        assert rows_read.value == number
+    assert_same_rows(read_history(new_run()).select("version_number", "material_type"), [(1, "T1"), (2, "T2")])
+
+
+@pytest.mark.parametrize("stop", [OBSERVATIONS, HISTORY])
+def test_a_stopped_merge_keeps_its_number_for_its_own_rows(spark, new_run, stop):
+    batch = frame(spark, "z_material", [change("m", "A", 1)])
+    with stopped_before_commit(stop):
+        merge_history(new_run(), batch, 1)
+    with pytest.raises(BatchConflictError):
+        merge_history(new_run(), frame(spark, "z_material", [change("other", "A", 1)]), 1)
+    merge_history(new_run(), batch, 1)
+    assert read_history(new_run()).select("material_id").collect() == [("m",)]
+
+
+def test_odd_batches_are_merged_and_keep_their_numbers(spark, new_run):
+    absent = {"z_material": replace(DIMENSIONS["z_material"], required="ABSENT_COLUMN")}
+    # The blank, padded, repeated and undated rows are made up for the test.
+    invalid = [change(None, "B", 2), change(" ", "B", 2), change("m", None, 2), change("m", "B", 99)]
+    batches = [
+        (DIMENSIONS, []),
+        (DIMENSIONS, [change("m", "A", 1), change("m", "A", 1), change(" m ", "A", 3), *invalid]),
+        (DIMENSIONS, invalid),
+        (absent, [change("m", "B", 2)]),
+    ]
+    for number, (rules, rows) in enumerate(batches):
+        for _ in range(2):
+            merge_history(new_run(rules=rules), frame(spark, "z_material", rows), number)
+        with pytest.raises(BatchConflictError):
+            merge_history(new_run(rules=rules), frame(spark, "z_material", [*rows, invalid[0]]), number)
+    assert read_history(new_run()).select("material_id", "material_type", "is_current").collect() == [("m", "A", True)]
+
+
 @EACH_MERGE
 def test_a_replay_writes_nothing_and_a_reused_number_is_refused(spark, new_run, tmp_path, merge, read, name):
     rows = [change("m", "A", 1), change("bad", None, 1)]
