Set a rollback's touched rows apart while rewriting bronze

Symptom: load_rollback read each whole bronze table once to find the rows of the withdrawn keys, and again to rewrite it without the run.
Evidence: On 1.5 million material rows, the search read 1,492,499 rows to find 293,514, and the rewrite read the same 1,492,499 again.
Fix: The rewrite flags those rows and puts them in files of their own, and only these are read for classifying. Each task keeps both files open, with half a row group each, so the split needs no sort.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1637 -> 1811 s, shuffle 3.36 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 9.86 -> 7.21 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 7838 -> 6635 s, shuffle 61.29 -> 47.26 GB, spill 0.58 -> 0.63 GB, read 65.74 -> 42.13 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 873 -> 1108 MB; with hot keys, at 1 GB of input CPU 1731 -> 1515 s, shuffle 4.28 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 9.65 -> 7.74 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -22,6 +22,7 @@ from masterlake.plans.landing_log import record_withdrawal
 from masterlake.storage.scratch import Staging, materialize
 from masterlake.storage.tables import Table
 from masterlake.storage.versions import latest_version
+from masterlake.storage.writers import open_writers
 
 _EFFECTS = "business_key string, withdrawn_rows long, quarantine_rows long, outcome string, changed_columns string"
 
@@ -48,7 +49,8 @@ def withdraw_run(lake: Lake, run_id: str) -> dict[str, DataFrame]:
         record_withdrawal(lake, list(affected), run_id, label)
         held, source = quarantine.read(), F.col("_source_bronze_table")
         runs = [partial(part.run, held.where(source == name), label) for name, part in affected.items()]
-        mended = side_by_side(lake.spark, runs)
+        with open_writers(lake.spark, 2):
+            mended = side_by_side(lake.spark, runs)
         quarantine.replace(union_wide([held.where(~source.isin(*affected)), *mended]), silver.present_origin(lake))
     return {name: part.survivors for name, part in affected.items() if part.survivors is not None}
 
@@ -79,6 +81,12 @@ class _Keys:
         """The rows with (``semi``) or without (``anti``) one of the keys."""
         return lookup_counted(rows.withColumn("_key", self._hash), self._stored, ["_key"], self.count, how).drop("_key")
 
+    def flag(self, rows: DataFrame, column: str) -> DataFrame:
+        """All rows, with a new column that tells whether they have one of the keys."""
+        keys = self._stored.withColumn(column, F.lit(True))
+        found = lookup_counted(rows.withColumn("_key", self._hash), keys, ["_key"], self.count)
+        return found.withColumn(column, F.isnotnull(column)).drop("_key")
+
 
 class _Withdrawal:
     """One table's part of a rollback."""
@@ -102,9 +110,10 @@ class _Withdrawal:
         withdrawn_before = archive.exists() and not archive.read().where(_of_run(self._run_id)).isEmpty()
         archive.append(self._rows.where(_of_run(self._run_id)), once)
 
-        # Classifying reads its input up to three times, so the table is searched for the keys' rows beforehand.
-        with_raw = clean(remaining, self._rules, keep_raw=True)
-        touched, row_count = self._staging.store_and_count(self._keys.pick(with_raw, "semi").select("_raw.*"))
+        # The scan that rewrites the table also sets the keys' rows apart, so it is never searched for them.
+        flagged = self._keys.flag(clean(remaining, self._rules, keep_raw=True), "_touched")
+        set_apart = self._bronze.replace_split(flagged.select("_raw.*", "_touched"), "_touched", label)
+        touched, row_count = self._staging.store_and_count(set_apart)
         ranked = materialize(classify(touched, self._rules, keep_load_time=True, row_count=row_count))
         # An earlier rollback of the same run id may have touched other keys, which the run's effects cover too.
         self.survivors = None if withdrawn_before else self._winners_in_full(ranked)
@@ -112,9 +121,7 @@ class _Withdrawal:
         classified = ranked.drop("_ingestion_time")
         provenance = (self.name, lake.settings.run_id, lake.run_time)
         table = silver.silver_table(lake, self.name)
-        winners = self._with_winners(table.read(), silver.as_silver(kept(classified), *provenance))
-        writes = [partial(self._bronze.replace, remaining, label), partial(table.replace, winners, label)]
-        side_by_side(lake.spark, writes)
+        table.replace(self._with_winners(table.read(), silver.as_silver(kept(classified), *provenance)), label)
         return union_wide([self._keys.pick(held, "anti"), silver.as_quarantined(rejected(classified), *provenance)])
 
     def _winners_in_full(self, ranked: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ it once it is complete::
 
     <table>/v000007-<label>/                    a version: all that one ``replace`` wrote
     <table>/v000007-<label>/v000001-<label>/    a batch of rows appended to that version
+    <table>/v000007-<label>/part-<true|false>/  one side of a version that ``replace_split`` wrote
     <table>/v000007-<label>/<column>=<value>/   a partition, in a partitioned table
 
 Labels tell a restarted job which of its writes went through.
@@ -141,6 +142,23 @@ class Table(_ExternalTable):
         self._publish(commit(self.location, draft, label), rows.schema)
         self._tidy_up_after(draft, {"all"})
 
+    def replace_split(self, rows: DataFrame, flag: str, label: str = UNLABELLED) -> DataFrame:
+        """``replace``, with the flagged rows in files of their own. Returns those, to be read without the others.
+
+        The boolean column ``flag`` must never be null, and is not stored.
+        """
+        label, stored = checked_label(label), rows.drop(flag)
+        draft = self._write_draft(rows, flag)
+        # Under Spark's names for them, the two sides would be taken for the partitions of a partitioned table.
+        for side in draft.path.children(f"{flag}=*"):
+            (draft.path / side).rename(draft.path / f"part-{_value(side)}")
+        if not (draft.path / "part-true").exists():
+            stored.limit(0).write.parquet((draft.path / "part-true").uri)
+        version = commit(self.location, draft, label)
+        self._publish(version, stored.schema)
+        self._tidy_up_after(draft, {"all"})
+        return self.spark.read.schema(stored.schema).parquet((version.path / "part-true").uri)
+
     def append(self, rows: DataFrame, label: str, before_commit: Callable[[], None] | None = None) -> None:
         """Add ``rows`` unless a write with this label is already in. New columns widen the table.
 

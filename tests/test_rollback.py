@@ -3,6 +3,7 @@
 from contextlib import nullcontext
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from masterlake import TableRules
@@ -11,6 +12,8 @@ from masterlake.plans.nightly import incremental_refresh
 from masterlake.plans.rollback import effects_of_withdrawal, withdraw_run
 from masterlake.plans.silver import QUARANTINE, build_silver
 from masterlake.sources.datasets import read_table
+from masterlake.storage.scratch import Staging
+from masterlake.storage.tables import superseded_folders
 from tests.helpers import assert_same_rows, bag, frame, stopped_before_commit
 from tests.odd_tables import LOADS
 
@@ -81,6 +84,32 @@ def test_neither_classifying_nor_the_report_searches_bronze_again(spark, new_run
     assert not reads_bronze(effects_of_withdrawal(lake, "faulty", survivors))
 
 
+def test_rewriting_bronze_sets_the_touched_rows_apart(either_session, new_run):
+    lake = new_run(either_session, PARTS, folders="parts")
+    bronze, settings = lake.table("bronze", "parts"), either_session.conf.getAll
+    # The blank, padded and repeated rows are made up for the test.
+    sound = parts(either_session, *[(key, "a", 1, "sound") for key in (None, " 1", " 1", "", "2", "2")])
+    bronze.replace(sound.union(parts(either_session, ("1", "x", 0, "faulty"), (None, "x", 0, "faulty"))).coalesce(1))
+    build_silver(lake)
+    with patch.object(Staging, "store_and_count", autospec=True, side_effect=Staging.store_and_count) as staged:
+        withdraw_run(lake, "faulty")
+
+    files = [file.removeprefix("file://") for file in staged.call_args.args[1].inputFiles()]
+    assert sum(pq.read_metadata(file).num_rows for file in files if bronze.location.absolute in file) == 3
+    assert_same_rows(bronze.read(), sound)
+    assert len(superseded_folders(bronze.location)) == 1
+    assert either_session.conf.getAll == settings
+
+
+def test_a_table_that_loses_every_row_keeps_its_columns(spark, new_run):
+    lake, rows = new_run(rules=PARTS, folders="parts"), parts(spark, ("1", "x", 0, "faulty"))
+    lake.table("bronze", "parts").replace(rows)
+    withdraw_run(lake, "faulty")
+    spark.sql(f"DROP TABLE {lake.table('bronze', 'parts').name}")
+    left = lake.read("bronze", "parts")
+    assert left.dtypes == rows.dtypes and left.isEmpty()
+
+
 def test_effects_on_odd_rows_are_the_same_with_and_without_survivors(either_session, new_run):
     lake = new_run(either_session, PARTS, folders="parts")
     # The blank, padded and repeated rows are made up for the test.
