Stage a classified micro-batch by row class

Symptom: stream_silver_material read each classified micro-batch in full twice, for silver and for the quarantine.
Evidence: On 150,000 material rows, both writes read all 150,000, to keep 45,480 and 104,520 of them.
Fix: Stage the batch in one folder per row class, so each write opens only its own rows. Each task keeps the three files open, with a third of a row group each, so the split needs no sort.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 960 -> 939 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 11.31 -> 4.53 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4162 -> 3664 s, shuffle 15.50 -> 15.49 GB, spill 0.00 -> 0.00 GB, read 68.06 -> 27.36 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1027 -> 884 s, shuffle 2.89 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 10.84 -> 4.37 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -67,12 +67,16 @@ def append_to_silver(
     *,
     row_count: int | None = None,
     known_count: int | None = None,
+    split: bool = False,
 ) -> None:
     """Append the first valid row of each new key to the silver table, and all other rows to ``quarantine``.
 
     A caller that has the ``known`` keys among these rows at hand spares the scan of silver's keys, and can pass the
     counts that ``classify`` takes. After a stop, a call with the same rows and label completes the work and repeats
     nothing.
+
+    ``split`` stages the rows by class, so that each table's write reads only its own. Outside ``open_writers`` that
+    costs a sort.
     """
     silver, run_id = silver_table(lake, name), lake.settings.run_id
     if silver.has(label):
@@ -80,8 +84,8 @@ def append_to_silver(
     if known is None and silver.exists():
         known = silver.read()
     with Staging(lake.spark) as staging:
-        rules = lake.rules(name)
-        classified = staging.store(classify(bronze, rules, known, row_count=row_count, known_count=known_count))
+        ranked = classify(bronze, lake.rules(name), known, row_count=row_count, known_count=known_count)
+        classified = staging.store(ranked, partition_by="_row_class" if split else None)
         held = as_quarantined(rejected(classified), name, run_id, time)
         stored_columns = [quarantine.read().limit(0)] if quarantine.exists() else []
         # Silver comes last: until it has the batch, a second try sees the same known keys and routes all rows alike.

@@ -13,9 +13,11 @@ from masterlake.operators.dedup import first_with_totals
 from masterlake.plans.silver import append_to_silver, as_quarantined, quarantine_table, silver_table
 from masterlake.storage.merges import MergedTable
 from masterlake.storage.scratch import Staging
+from masterlake.storage.writers import open_writers
 from masterlake.streaming.runner import checkpoint_folder, run_stream
 
 _TOTALS = ("_ingestion_time AS last_loaded_at", "1L AS delivery_count")
+_ROW_CLASSES = (cleaning.UNIQUE, cleaning.DUPLICATE, cleaning.BAD_RECORD)
 
 
 def keep_first_arrivals(lake: Lake, name: str, bronze: DataFrame, *, every: str | None = None) -> StreamingQuery:
@@ -28,7 +30,8 @@ def keep_first_arrivals(lake: Lake, name: str, bronze: DataFrame, *, every: str
     silver, quarantine = silver_table(lake, name), quarantine_table(lake, f"{name}_quarantine")
 
     def route(rows: DataFrame, label: str, known: DataFrame | None = None, **counts: int) -> None:
-        append_to_silver(lake, name, rows, label, quarantine, lake.now(), known, **counts)
+        with open_writers(rows.sparkSession, len(_ROW_CLASSES)):
+            append_to_silver(lake, name, rows, label, quarantine, lake.now(), known, split=True, **counts)
         for table in (silver, quarantine):
             table.compact(label, lake.settings.compact_after)
 

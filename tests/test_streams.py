@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from masterlake import TableRules
@@ -14,6 +15,7 @@ from masterlake.queries.statements import sql_statements
 from masterlake.queries.streams import stream_silver_material
 from masterlake.rules import DIMENSIONS
 from masterlake.sources.datasets import read_table, stream_table
+from masterlake.storage.scratch import Staging
 from masterlake.streaming import totals
 from masterlake.streaming.bronze import appended_rows, ingest_files
 from masterlake.streaming.silver import keep_first_arrivals, keep_latest_loads, latest_loads
@@ -126,6 +128,26 @@ def test_a_staged_batch_is_neither_counted_again_nor_searched_for_known_keys(spa
         assert "PushedFilters: [IsNotNull(is_key), EqualTo(is_key,true)]" in capsys.readouterr().out
 
 
+def test_silver_and_the_quarantine_each_read_only_their_share_of_a_batch(new_run, deliver_centers):
+    store, shares = Staging.store, {}
+
+    def measured(staging, rows, partition_by=None):
+        stored = store(staging, rows, partition_by)
+        if partition_by:
+            assert int(rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 3
+            for file in (Path(uri.removeprefix("file://")) for uri in stored.inputFiles()):
+                shares[file.parent.name] = shares.get(file.parent.name, 0) + pq.read_metadata(file).num_rows
+        return stored
+
+    # The blank and repeated codes are made up for the test.
+    with patch.object(Staging, "store", measured):
+        deliver_centers(new_run(), "first.parquet", "a", "a", "b", None, "", " ")
+    assert shares == {"_row_class=UNIQUE": 2, "_row_class=DUPLICATE": 1, "_row_class=BAD_RECORD": 3}
+    assert_same_rows(new_run().read("silver", "z_prfcent").select("PROFIT_CENTER_CD"), zip("ab"))
+    held = new_run().read("silver", "z_prfcent_quarantine")
+    assert_same_rows(held.select("PROFIT_CENTER_CD"), zip(["a", None, "", ""]))
+
+
 @pytest.mark.parametrize(
     ("required", "kept"), [("", [None, "", "a", "b"]), ("PROFIT_CENTER_CD", ["a", "b"]), ("ABSENT_COLUMN", [])]
 )
