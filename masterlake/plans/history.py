@@ -16,7 +16,7 @@ from masterlake.operators.cleaning import valid_rows
 from masterlake.operators.dedup import first_per_key
 from masterlake.operators.frames import with_costly_columns, with_lower_case_names
 from masterlake.operators.ordered import Running, following, previous, rows_before, with_running
-from masterlake.operators.skew import find_hot_keys, lookup, salted_join
+from masterlake.operators.skew import find_hot_keys, key_hash, lookup, salted_join
 from masterlake.rules import TableRules
 from masterlake.storage.merges import MergedTable, NumberedBatch
 from masterlake.storage.scratch import materialize
@@ -43,14 +43,13 @@ def merge_history(lake: Lake, batch: DataFrame, batch_number: int) -> None:
     numbered.append_to(log, states_of)
     log.compact(numbered.label, lake.settings.compact_after)
 
-    observations, merges = log.read(), 0
+    observations = log.read()
     hot = find_hot_keys(observations, _KEY)
     if history.table.exists():
         # The log has the batch narrow and cleaned, unless compacting has just mixed it with the others.
         observed = log.read_batch(numbered.label) if numbered.label in log.labels()[1:] else states_of(batch)
         observations = salted_join(observations, observed.select(*_KEY).distinct(), _KEY, hot, "semi")
-        merges = history.table.read().agg(F.max("_merge")).first()[0] or 0
-    history.merge(_versions(observations, hot).withColumn("_merge", F.lit(merges + 1)), numbered.label)
+    history.merge(_versions(observations, hot).withColumn("_merge", F.lit(history.next_number())), numbered.label)
     numbered.finish()
 
 
@@ -68,11 +67,14 @@ def observed_states(materials: DataFrame, rules: TableRules) -> DataFrame:
 
 def _history(lake: Lake) -> MergedTable:
     def last_derived(versions: DataFrame) -> DataFrame:
-        last = versions.groupBy(*_KEY).agg(F.max("_merge").alias("_merge"))
-        return lookup(versions, last, [*_KEY, "_merge"], "semi")
+        # The first merge supersedes nothing, so only the later ones are searched for each material's last.
+        # Grouping by the hash too keeps the aggregation's memory out of the join's tasks.
+        later = versions.where("_merge > 1").groupBy(key_hash(_KEY), *_KEY)
+        last = later.agg(F.max("_merge").alias("_last")).select(*_KEY, "_last")
+        return lookup(versions, last, _KEY).where("_last IS NULL OR _merge = _last").drop("_last")
 
     table = lake.table("silver", HISTORY, "Versions of each material's type, product group and profit center, by merge")
-    return MergedTable(table, _KEY, last_derived, lake.settings.compact_after)
+    return MergedTable(table, _KEY, last_derived, lake.settings.compact_after, numbered_by="_merge")
 
 
 def _versions(observations: DataFrame, hot: Column | None) -> DataFrame:

@@ -21,17 +21,31 @@ class MergedTable:
     """A merge appends its rows, and reading lets ``resolve`` pick among the rows that a key has gathered.
 
     After ``compact_after`` merges the resolved table is written anew, so a reader never meets more than that many.
+
+    ``numbered_by`` names a column that numbers the merges, if there is one. Resolved rows count as merge 1, which
+    lets a filter for later merges leave out the scan of the compacted ones.
     """
 
     table: Table
     key: Sequence[str]
     resolve: Callable[[DataFrame], DataFrame]
     compact_after: int
+    numbered_by: str | None = None
 
     def read(self) -> DataFrame:
         """The resolved rows. While the merges are small beside the table, the keys that they spare are not shuffled."""
         compacted, merged = self.table.read_parts()
-        return compacted if merged is None else merge_by_key(compacted, merged, self.key, self.resolve)
+        if merged is None:
+            return compacted
+        return self._as_first(merge_by_key(self._as_first(compacted), merged, self.key, self.resolve))
+
+    def next_number(self) -> int:
+        """The value of ``numbered_by`` for the next merge, found among the merges since the last compaction."""
+        if not self.table.exists():
+            return 1
+        _, merged = self.table.read_parts()
+        last = None if merged is None else merged.agg(F.max(self.numbered_by)).first()[0]
+        return (last or 1) + 1
 
     def merge(self, resolved: DataFrame, label: str) -> None:
         """Add rows that are already resolved among themselves, unless a merge with this label is in."""
@@ -40,6 +54,9 @@ class MergedTable:
         self.table.append(resolved, label)
         self.table.compact(label, self.compact_after, self.read)
 
+    def _as_first(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.numbered_by, F.lit(1)) if self.numbered_by else rows
+
 
 class NumberedBatch:
     """Ties a number to a fingerprint of its rows for good. Making one for other rows fails, before any write.

@@ -75,6 +75,28 @@ def test_the_history_reads_each_new_batch_once(spark, new_run):
     assert_same_rows(read_history(new_run()).select("version_number", "material_type"), [(1, "T1"), (2, "T2")])
 
 
+def test_a_merge_does_not_read_the_compacted_history(spark, new_run):
+    merge_history(new_run(), frame(spark, "z_material", [change("m", "A", 1)]), 1)
+    # The corrupted content is made up for the test.
+    for file in stored_files(new_run().table("silver", HISTORY)):
+        file.write_text("Deliberately corrupted for the test: reading this fails.")
+    merge_history(new_run(), frame(spark, "z_material", [change("m", "B", 2)]), 2)
+    merged = new_run().table("silver", HISTORY).read_batch("2")
+    assert_same_rows(merged.select("material_type", "_merge"), [("A", 2), ("B", 2)])
+
+
+def test_merges_supersede_compacted_versions_of_any_number(either_session, new_run):
+    lake = new_run(either_session)
+    # The blank and repeated rows are made up for the test.
+    first = [change("m", "A", 5), change("m", "A", 5), change("other", "C", 1), change(None, "A", 1)]
+    merge_history(lake, frame(either_session, "z_material", first), 1)
+    table = lake.table("silver", HISTORY)
+    table.replace(table.read().withColumn("_merge", F.lit(200)), "1")
+    merge_history(lake, frame(either_session, "z_material", [change("m", f"T{n}", n) for n in (1, 2, 3, 4, 6)]), 2)
+    expected = [("m", n, kind) for n, kind in enumerate(["T1", "T2", "T3", "T4", "A", "T6"], 1)] + [("other", 1, "C")]
+    assert_same_rows(read_history(lake).select("material_id", "version_number", "material_type"), expected)
+
+
 @pytest.mark.parametrize("stop", [OBSERVATIONS, HISTORY])
 def test_a_stopped_merge_keeps_its_number_for_its_own_rows(spark, new_run, stop):
     batch = frame(spark, "z_material", [change("m", "A", 1)])
